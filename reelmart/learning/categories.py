@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from reelmart.sources.scratch import materialize
 
 FOLDS = 4
 
-# A model holds one weight per category and hashed word. The more categories there are, the fewer
-# word slots each gets, so that a model never exceeds MAX_WEIGHTS.
-MAX_WEIGHTS = 2**22
-MAX_WORD_SLOTS = 2**14
-MIN_WORD_SLOTS = 2**6
+# A model holds one weight per category and word. The more categories there are, the smaller the
+# vocabulary gets, so that a model never exceeds MAX_WEIGHTS.
+MAX_WEIGHTS = 2**20
+MAX_CATEGORIES = 2**14
+
+# Rarer words are mostly names, which say nothing about a category but drown the words that do.
+MIN_FILMS_PER_WORD = 10
+MIN_RELATIVE_FREQUENCY = 0.002
 
 
 def suggest_categories(films: DataFrame) -> DataFrame:
@@ -34,10 +37,10 @@ def suggest_categories(films: DataFrame) -> DataFrame:
         category_names().alias("names"),
         F.array_distinct(words(F.concat_ws(" ", "title", "description"))).alias("words"),
     )
+    texts = materialize(texts, "film-words")
     folds_by_name = _folds_by_name(texts)
-    slots = min(MAX_WORD_SLOTS, MAX_WEIGHTS // max(len(folds_by_name), 1))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
-    examples = materialize(hashing.transform(texts).drop("words"), "film-words")
+    vocabulary = _vocabulary(texts, MAX_WEIGHTS // max(len(folds_by_name), 1))
+    examples = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
 
     def judge(fold: int) -> DataFrame:
         names = sorted(name for name, folds in folds_by_name.items() if folds != [fold])
@@ -53,20 +56,28 @@ def suggest_categories(films: DataFrame) -> DataFrame:
 
 
 def _folds_by_name(texts: DataFrame) -> dict[str, list[int]]:
-    most = MAX_WEIGHTS // MIN_WORD_SLOTS
     mentions = texts.select(F.explode("names").alias("name"), "fold")
-    found = mentions.groupBy("name").agg(F.collect_set("fold")).take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"one model cannot tell more than {most} category names apart")
+    found = mentions.groupBy("name").agg(F.collect_set("fold")).take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"one model cannot tell more than {MAX_CATEGORIES} categories apart")
     return dict(found)
 
 
+def _vocabulary(texts: DataFrame, size: int) -> list[str]:
+    """The most widespread words, or just the empty one, since a model needs some feature."""
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= MIN_FILMS_PER_WORD).orderBy(F.desc("count"), "word")
+    films = dict(common.take(size))
+    floor = MIN_RELATIVE_FREQUENCY * max(films.values(), default=0)
+    return [word for word, count in films.items() if count >= floor] or [""]
+
+
 def _suggest(training: DataFrame, judged: DataFrame, names: list[str]) -> DataFrame:
     if not names:
         return judged.withColumns({"suggested_category": F.lit(None), "confidence": F.lit(None)})
     indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
     labeled = indexer.transform(training.select("features", F.explode("names").alias("name")))
-    predicted = NaiveBayes(smoothing=0.3).fit(labeled).transform(judged)
+    predicted = NaiveBayes(smoothing=0.5).fit(labeled).transform(judged)
     namer = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=names)
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return namer.transform(predicted).withColumn("confidence", confidence)

@@ -46,6 +46,7 @@ RETURN SELECT inventory_id FROM reelmart_copies
        WHERE NOT in_stock AND film_id = film AND store_id = store
 """
 
+# The argument checks are branches of their own, so that they also run in a month without payments.
 REWARDS_FUNCTION = f"""
 rewards_report(min_purchases INT, min_amount DECIMAL(22, 2), as_of DATE DEFAULT current_date())
 RETURNS TABLE
@@ -53,9 +54,9 @@ RETURN SELECT * FROM reelmart_customers
        LEFT SEMI JOIN (
            SELECT customer_id FROM reelmart_monthly_spending
            WHERE month_start = add_months(trunc(as_of, 'month'), -1)
-             AND purchases > coalesce(nullifzero(min_purchases),
-                                      raise_error('{rewards.ZERO_PURCHASES}'))
-             AND spent > coalesce(nullifzero(min_amount), raise_error('{rewards.ZERO_AMOUNT}'))
+             AND purchases > min_purchases AND spent > min_amount
+           UNION ALL SELECT raise_error('{rewards.ZERO_PURCHASES}') WHERE min_purchases = 0
+           UNION ALL SELECT raise_error('{rewards.ZERO_AMOUNT}') WHERE min_amount = 0
        ) USING (customer_id)
 """
 

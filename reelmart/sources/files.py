@@ -1,5 +1,10 @@
 """Small-file operations on whichever Hadoop file system a folder lives on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -50,5 +55,15 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 
-    def _path(self, name: str):
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder under a new random name, and remove it with its contents afterwards."""
+        name = f"run-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.locate(name)
+        finally:
+            self._fs.delete(self._path(name), True)
+
+    def _path(self, name: str) -> JavaObject:
         return self._hadoop_path(self.locate(name))

@@ -5,17 +5,37 @@ Intermediate results are written there as tables, so losing an executor loses no
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.sources.files import Folder
+
 _choosing_root = threading.Lock()
+_open_scopes: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_scratch_root(spark).rstrip('/')}/reelmart/{label}-{uuid4().hex}"
+    parent = _open_scopes[-1] if _open_scopes else _scratch_root(spark)
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep this process's scratch data in a folder of its own, and remove that at the end.
+
+    A job's result may read scratch data, so it has to be consumed inside the scope.
+    """
+    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as path:
+        _open_scopes.append(path)
+        try:
+            yield
+        finally:
+            _open_scopes.remove(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -37,15 +57,15 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
+    shared = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/reelmart"
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
         if context.getCheckpointDir() is None:
-            if not (context.master == "local" or context.master.startswith("local[")):
-                raise RuntimeError(
-                    "set spark.checkpoint.dir to a folder that all executors can reach"
-                )
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Comparing a job's rows with those of a DuckDB statement."""
+"""Reading results, and comparing them with those of a DuckDB statement."""
 
 import math
 
@@ -7,6 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelmart.model.shop import SHOP_TABLES
+from reelmart.reference_sql import with_shared_terms
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some columns of them, sorted with nulls first."""
+    found = map(tuple, result.select(*(columns or result.columns)).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def lines(result: DataFrame, *columns: str) -> list[str]:
+    """`tuples` as text, such as '1 | 2.99 | None'."""
+    return [" | ".join(map(str, row)) for row in tuples(result, *columns)]
+
+
+def query_duckdb(source_dir: str, statement: str) -> list[tuple]:
+    with open_duckdb(source_dir) as connection:
+        return connection.sql(with_shared_terms(statement)).fetchall()
 
 
 def open_duckdb(source_dir: str) -> duckdb.DuckDBPyConnection:
