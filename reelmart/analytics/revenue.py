@@ -8,7 +8,6 @@ from reelmart.functions.dates import month_key, month_number, month_of_date_key
 from reelmart.functions.money import as_total
 from reelmart.functions.text import category_names
 from reelmart.operators.joins import lookup
-from reelmart.reports.sales import copy_payments
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import Star
 
@@ -71,8 +70,10 @@ def top_films_by_category_month(shop: Shop, k: int) -> DataFrame:
     Spark keeps only each task's best `k` per category and month before it shuffles for the rank.
     """
     film_months = (
-        copy_payments(shop)
-        .groupBy("film_id", month_key("payment_date").alias("year_month"))
+        shop.payments.select("rental_id", month_key("payment_date").alias("year_month"), "amount")
+        .join(shop.rentals, "rental_id")
+        .join(shop.inventory, "inventory_id")
+        .groupBy("film_id", "year_month")
         .agg(F.sum("amount").alias("revenue"))
     )
     by_month = Window.partitionBy("film_id").orderBy(month_number("year_month"))

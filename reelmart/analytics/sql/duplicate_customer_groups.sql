@@ -16,5 +16,6 @@ reach AS (
 SELECT here AS customer_id, min(there) AS person_id, count(*) AS account_count,
        coalesce(sum(paid), 0)::DECIMAL(22, 2) AS person_paid
 FROM reach
-LEFT JOIN (SELECT customer_id AS there, sum(amount) AS paid FROM payments GROUP BY ALL) USING (there)
+LEFT JOIN (SELECT customer_id AS there, sum(amount) AS paid FROM payments GROUP BY ALL)
+    USING (there)
 GROUP BY here

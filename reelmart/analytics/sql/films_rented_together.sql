@@ -1,6 +1,8 @@
 WITH contents AS (
     SELECT *, count(*) OVER (PARTITION BY film_id) AS checkouts
-    FROM (SELECT DISTINCT (customer_id, staff_id, rental_date) AS checkout, film_id FROM film_rentals)
+    FROM (
+        SELECT DISTINCT (customer_id, staff_id, rental_date) AS checkout, film_id FROM film_rentals
+    )
 )
 SELECT a.film_id AS film_a, b.film_id AS film_b, count(*) AS together,
        a.checkouts AS checkouts_a, b.checkouts AS checkouts_b,

@@ -40,7 +40,8 @@ def suggest_categories(films: DataFrame) -> DataFrame:
     texts = materialize(texts, "film-words")
     folds_by_name = _folds_by_name(texts)
     vocabulary = _vocabulary(texts, MAX_WEIGHTS // max(len(folds_by_name), 1))
-    examples = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    examples = vectorizer.transform(texts)
 
     def judge(fold: int) -> DataFrame:
         names = sorted(name for name, folds in folds_by_name.items() if folds != [fold])

@@ -66,7 +66,8 @@ def _taste_scores(history: DataFrame, films: DataFrame) -> DataFrame:
         F.transform("names", lambda name: shelf(BROAD_SHELF_WEIGHT, name)),
         F.array(shelf(BROAD_SHELF_WEIGHT, "store_id")),
     )
-    picks = history.join(films.select("film_id", names), "film_id").select(*PAIR, F.inline(shelves))
+    picks = lookup(history, films.select("film_id", names), ["film_id"])
+    picks = picks.select(*PAIR, F.inline(shelves))
 
     likings = picks.groupBy("customer_id", "shelf").agg(F.sum("weight").alias("liking"))
     favorites = _best(likings, "customer_id", FAVORITE_SHELVES, "liking", "shelf")

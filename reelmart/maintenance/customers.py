@@ -63,7 +63,7 @@ def extend_history(draft: Draft, updates: DataFrame) -> None:
     A version keeps the `seq` that opened it, and updates up to that position are skipped.
     """
     offers = updates.select("customer_id", *TRACKED, F.col("changed_at").alias("valid_from"), "seq")
-    draft.merge(HISTORY, offers, ["customer_id"], _add_versions)
+    draft.merge(HISTORY, offers.distinct(), ["customer_id"], _add_versions)
 
 
 def _add_versions(stored: DataFrame, offers: DataFrame) -> DataFrame:

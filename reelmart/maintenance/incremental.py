@@ -6,14 +6,14 @@ Both tables are partitioned by rental month, and a merge rewrites only the month
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_of_date_key
+from reelmart.functions.dates import month_key, month_of_date_key
 from reelmart.model.star import FACT_RENTAL
 from reelmart.model.tables import by_month
-from reelmart.operators.joins import lookup
+from reelmart.operators.rowsets import union_all
 from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
-from reelmart.warehouse.aggregates import revenue, with_revenue
+from reelmart.warehouse.aggregates import rentals_with_revenue, revenue
 from reelmart.warehouse.facts import RentalDimensions, rental_facts
 from reelmart.warehouse.star import LiveStar
 
@@ -31,24 +31,26 @@ def merge_rentals(
 
 def store_rental_months(draft: Draft, shop: Shop) -> DataFrame:
     """Store rentals and revenue per rental month, film and store."""
-    star = LiveStar(shop)
-    rows = _month_totals(_rentals_by_month(star), star.payments(check_rental=False))
-    return draft.write(RENTAL_MONTHS, rows, by_month("year_month"))
+    return draft.write(RENTAL_MONTHS, _month_totals(shop), by_month("year_month"))
 
 
 def restate_rental_months(draft: Draft, shop: Shop, is_new: Column) -> None:
     """Recompute the groups reached by the rentals and payments of `shop` for which `is_new` holds.
 
     Groups are restated from all their rows instead of being added to, so a payment that came
-    before its rental is picked up, and repeating the merge counts nothing twice.
+    before its rental is picked up, and repeating the merge counts nothing twice. The large tables
+    are narrowed to those rows before any lookup or aggregate.
     """
-    star = LiveStar(shop)
-    rentals = _rentals_by_month(star)
-    new_rows = [table.where(is_new).select("rental_id") for table in (shop.rentals, shop.payments)]
-    reached = rentals.join(new_rows[0].union(new_rows[1]).distinct(), "rental_id", "left_semi")
-    groups = materialize(reached.select(*MONTH_GROUP).distinct(), "groups")
-    affected = lookup(rentals, groups, MONTH_GROUP, "left_semi")
-    totals = _month_totals(affected, star.payments(check_rental=False))
+    new_ids = union_all(t.where(is_new).select("rental_id") for t in (shop.rentals, shop.payments))
+    new_ids = materialize(new_ids.distinct(), "rental-ids")
+    rentals = shop.rentals.withColumn("year_month", month_key("rental_date"))
+    reached = rentals.join(new_ids, "rental_id", "left_semi").join(shop.inventory, "inventory_id")
+    copy_months = reached.select(*MONTH_GROUP).distinct().join(shop.inventory, MONTH_GROUP[1:])
+    copy_months = materialize(copy_months.select("inventory_id", "year_month"), "copy-months")
+
+    affected = materialize(rentals.join(copy_months, copy_months.columns, "left_semi"), "rentals")
+    payments = shop.payments.join(affected, "rental_id", "left_semi")
+    totals = _month_totals(shop.replacing(rentals=affected, payments=payments))
     draft.merge(RENTAL_MONTHS, totals, MONTH_GROUP)
 
 
@@ -64,11 +66,7 @@ def with_merge_action(before: DataFrame, after: DataFrame, key: list[str]) -> Da
     return after.join(earlier, key, "left").select(*after.columns, action.alias("action"))
 
 
-def _rentals_by_month(star: LiveStar) -> DataFrame:
+def _month_totals(shop: Shop) -> DataFrame:
     month = month_of_date_key("rental_date_id").alias("year_month")
-    return star.rentals().select("rental_key", "rental_id", month, "film_id", "store_id")
-
-
-def _month_totals(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    groups = with_revenue(rentals, payments).groupBy(*MONTH_GROUP)
+    groups = rentals_with_revenue(LiveStar(shop)).groupBy(month, "film_id", "store_id")
     return groups.agg(F.count("*").alias("rental_count"), revenue().alias("revenue"))

@@ -79,7 +79,7 @@ def upsert_stamped(draft: Draft, table: Table, feed: DataFrame) -> None:
         )
         return scan_groups(versions, key, last_real_change)
 
-    draft.merge(table.name, _as_stored(table, feed), key, combine)
+    draft.merge(table.name, _as_stored(table, feed).distinct(), key, combine)
 
 
 def _as_stored(table: Table, feed: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ accepted_updates AS (
       AND length(first_name) <= 45 AND length(last_name) <= 45
       AND coalesce(length(email), 0) <= 50
 ),
--- Every state that the film text mirror is told about. The shop's triggers see the `triggered` ones.
+-- Every state of a film's text. The shop's triggers pass on only the `triggered` ones.
 film_text_versions AS (
     WITH real_updates AS (
         SELECT *, coalesce(old_film_id <> new_film_id OR old_title <> new_title

@@ -23,7 +23,11 @@ def connected_groups(members: DataFrame, memberships: DataFrame) -> DataFrame:
 
     Returns `member`, `group_id` and `group_size`.
     """
-    anchors = memberships.groupBy("hub").agg(F.min("member").alias("right"))
+    anchors = (
+        memberships.groupBy("hub")
+        .agg(F.min("member").alias("right"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
     edges = lookup(memberships, anchors, ["hub"]).select(F.col("member").alias("left"), "right")
     labeled = members.select("member", F.col("member").alias("label"))
     if (labels := _component_labels(edges)) is not None:
@@ -37,19 +41,22 @@ def connected_groups(members: DataFrame, memberships: DataFrame) -> DataFrame:
 def distances_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     """The fewest shared hubs between the `member` rows of `start` and each reachable member.
 
-    This is a breadth-first search. A neighbor of the frontier is in it, in the level before it,
-    or new, so a step looks back only two levels.
+    This is a breadth-first search whose levels alternate between members and hubs. A neighbor of
+    the frontier is in the level before it or new, so no set of visited nodes builds up. Each level
+    is stored, so Spark knows when it is small and then only scans the memberships.
     """
     frontier, size = materialize_counted(start.select("member"), "frontier")
     levels = [frontier]
+    here, there = "member", "hub"
     while size:
-        hubs = lookup(memberships, frontier, ["member"], "left_semi").select("hub").distinct()
-        neighbors = lookup(memberships, hubs, ["hub"], "left_semi").select("member").distinct()
-        unseen = neighbors.join(union_all(levels[-2:]), "member", "left_anti")
-        frontier, size = materialize_counted(unseen, "frontier")
+        reached = memberships.join(frontier, here, "left_semi").select(there).distinct()
+        if len(levels) > 1:
+            reached = reached.join(levels[-2], there, "left_anti")
+        frontier, size = materialize_counted(reached, "frontier")
         levels.append(frontier)
+        here, there = there, here
     return union_all(
-        level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)
+        level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels[::2])
     )
 
 

@@ -95,9 +95,10 @@ def _scan_whole(
 def _scan_in_blocks(
     group: Sequence[str], rows: DataFrame, order: Order, **measures: Earlier
 ) -> DataFrame:
-    # Range bounds come from a sample, so the block numbers are stored before they are used twice.
+    # The hash lets a long run of ties be cut too. Range bounds come from a sample, so the block
+    # numbers are stored before they are used twice.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions, *group, *order)
+    ranged = rows.repartitionByRange(partitions, *group, *order, F.xxhash64(*rows.columns))
     blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
     block = [*group, "_block"]
 

@@ -16,16 +16,17 @@ from reelmart.sources.releases import Release
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar
 
+# Grouping by the balance first keeps Spark from inlining the function once for each use of it.
 BALANCES_BY_COUNTRY = """
-SELECT country, notes,
-       count(*) AS customers,
-       count_if(balance > 0) AS debtors,
-       CAST(sum(balance) AS DECIMAL(22, 2)) AS total_balance
-FROM (
-    SELECT country, notes,
-           get_customer_balance(id, CAST(:effective_at AS TIMESTAMP_NTZ)) AS balance
+WITH balances AS (
+    SELECT country, notes, get_customer_balance(id, CAST(:effective_at AS TIMESTAMP_NTZ)) AS balance
     FROM customer_list
 )
+SELECT country, notes,
+       sum(accounts) AS customers,
+       sum(if(balance > 0, accounts, 0)) AS debtors,
+       CAST(sum(balance * accounts) AS DECIMAL(22, 2)) AS total_balance
+FROM (SELECT country, notes, balance, count(*) AS accounts FROM balances GROUP BY ALL)
 GROUP BY country, notes
 """
 

@@ -13,15 +13,6 @@ from reelmart.warehouse.dimensions import with_manager
 CASE_BLIND = "UNICODE_CI_AI"
 
 
-def copy_payments(shop: Shop) -> DataFrame:
-    """The payments that name a rental of an existing copy, with that copy's film and store."""
-    return (
-        shop.payments.select("rental_id", "amount", "payment_date")
-        .join(shop.rentals.select("rental_id", "inventory_id"), "rental_id")
-        .join(shop.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-    )
-
-
 def sales_by_store(shop: Shop) -> DataFrame:
     """Sales per store that has a manager and a complete address, by country and city."""
     totals = _sales_per_copy(shop).groupBy("store_id").agg(F.sum("sales").alias("sales"))
@@ -57,9 +48,10 @@ def sales_by_film_category(shop: Shop, case_blind: bool = False) -> DataFrame:
 
 def _sales_per_copy(shop: Shop) -> DataFrame:
     return (
-        shop.payments.select("rental_id", "amount")
+        shop.payments.groupBy("rental_id")
+        .agg(F.sum("amount").alias("paid"))
         .join(shop.rentals.select("rental_id", "inventory_id"), "rental_id")
         .groupBy("inventory_id")
-        .agg(F.sum("amount").alias("sales"))
+        .agg(F.sum("paid").alias("sales"))
         .join(shop.inventory, "inventory_id")
     )

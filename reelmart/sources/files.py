@@ -20,15 +20,15 @@ class Folder:
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def subfolders(self, name: str, label: str) -> list[str]:
-        """The `label=value` folders that a partitioned write left in `name`, sorted."""
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
-        return sorted(child for child in names if child.startswith(f"{label}="))
+    def matches(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a glob pattern, sorted."""
+        found = self._fs.globStatus(self._path(pattern)) or ()
+        return [status.getPath().getName() for status in found]
 
     def last_match(self, pattern: str) -> str | None:
-        """The file name that sorts last among the matches of a glob pattern."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        """The last of `matches`, without fetching the others."""
+        found = self._fs.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

@@ -10,6 +10,7 @@ invisible. Nothing is ever overwritten or deleted::
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -95,6 +96,22 @@ class Release:
             if partitions is None or partition in partitions
         ]
 
+    def unused_paths(self, name: str) -> list[str]:
+        """A table's folders that this release does not read, for a retention job to remove.
+
+        Readers of earlier releases and drafts in progress may still need them.
+        """
+        used = self._entry(name).folders
+        used_writes = {folder.split("/")[1] for folder in used}
+        unused = []
+        for write in self._folder.matches(f"{name}/*"):
+            folder = f"{name}/{write}"
+            if write not in used_writes:
+                unused.append(folder)
+            else:
+                unused += [f"{folder}/{part}" for part in self._folder.matches(f"{folder}/*=*")]
+        return [self._folder.locate(folder) for folder in unused if folder not in used]
+
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise NotPublished(f"{self.target_dir} has no published table {name!r}")
@@ -164,6 +181,12 @@ class Draft(Release):
         unchanged = stored.join(keys, list(key), "left_anti")
         self.replace_partitions(name, touched, unchanged.unionByName(changes))
 
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
+        spread = Counter(self._entry(name).folders.values())
+        if fragmented := {value for value, folders in spread.items() if folders > max_folders}:
+            self.replace_partitions(name, fragmented, self.read(name, fragmented))
+
     def publish(self) -> Release:
         """Make all changes visible in one step."""
         number = self.number + 1
@@ -197,7 +220,7 @@ class Draft(Release):
         labeled.write.partitionBy(label).parquet(self._folder.locate(folder))
         return {
             f"{folder}/{child}": int(child.removeprefix(f"{label}="))
-            for child in self._folder.subfolders(folder, label)
+            for child in self._folder.matches(f"{folder}/{label}=*")
         }
 
 

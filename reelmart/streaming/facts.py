@@ -9,6 +9,7 @@ from reelmart.functions.rules import Rule
 from reelmart.model.shop import RENTALS
 from reelmart.model.tables import by_month
 from reelmart.operators.conform import screen
+from reelmart.operators.joins import lookup
 from reelmart.operators.parallel import run_together
 from reelmart.reports.star_reports import summarize_rentals
 from reelmart.sources.releases import Draft
@@ -82,7 +83,7 @@ def keep_linked_payments(
         if LINKED_PAYMENTS in draft:
             waiting = draft.read(LINKED_PAYMENTS, {WAITING})
             unlinked = unlinked.unionByName(waiting.select(*unlinked.columns))
-        linked = _link(unlinked, draft[RENTALS_SEEN])
+        linked = _link(materialize(unlinked, "payments"), draft[RENTALS_SEEN])
         draft.create_if_absent(LINKED_PAYMENTS, linked.schema, _PAYMENT_PARTITIONS)
         draft.replace_partitions(LINKED_PAYMENTS, {WAITING}, linked)
 
@@ -95,8 +96,8 @@ def keep_linked_payments(
 def _link(payments: DataFrame, rentals: DataFrame) -> DataFrame:
     awaited, not_found = F.col("awaited_rental_id"), F.col("rental_id").isNull()
     # The inner match comes first, so a small batch is broadcast and all rentals are only scanned.
-    named = rentals.join(payments.select(awaited.alias("rental_id")).distinct(), "rental_id")
-    return payments.join(named, awaited == F.col("rental_id"), "left").select(
+    named = rentals.join(payments.select(awaited).distinct(), awaited == F.col("rental_id"))
+    return lookup(payments, named, ["awaited_rental_id"], "left").select(
         "payment_id",
         "payment_date_id",
         "customer_id",

@@ -68,4 +68,4 @@ def _stage(work: Folder, index: int, history: History, deliveries: int) -> list[
     rows = history.rows.withColumn("delivery", delivery)
     rows.write.partitionBy("delivery").parquet(work.locate(f"staged/{index}"))
     work.make(f"landing/{index}")
-    return work.subfolders(f"staged/{index}", "delivery")
+    return work.matches(f"staged/{index}/delivery=*")

@@ -30,7 +30,8 @@ def release_sink(
 ) -> DataStreamWriter:
     """A writer that applies each batch to the tables in `target_dir`. Add a trigger and start it.
 
-    The stream's checkpoint lives in the target, because the two are only valid together.
+    The stream's checkpoint lives in the target, because the two are only valid together. Spark
+    prunes no columns on behalf of `apply_batch`, so `stream` should hold just the needed ones.
     """
     spark = stream.sparkSession
 

@@ -35,7 +35,8 @@ def keep_payment_months(
         known = months.join(customers, "customer_id", "left_semi")
         draft.merge(PAYMENT_MONTHS, known, key, combine)
 
-    return release_sink(payments, target_dir, PAYMENT_MONTHS, apply_batch)
+    needed = payments.select("customer_id", "payment_date", "amount")
+    return release_sink(needed, target_dir, PAYMENT_MONTHS, apply_batch)
 
 
 def keep_store_takings(payments: DataFrame, staff: DataFrame, target_dir: str) -> DataStreamWriter:
@@ -57,7 +58,8 @@ def keep_store_takings(payments: DataFrame, staff: DataFrame, target_dir: str) -
         draft.create_if_absent(STORE_TAKINGS, hours.schema, partitioning)
         draft.merge(STORE_TAKINGS, hours, key, lambda stored, new: _add_up(stored, new, key))
 
-    return release_sink(payments, target_dir, STORE_TAKINGS, apply_batch)
+    needed = payments.select("staff_id", "payment_date", "amount")
+    return release_sink(needed, target_dir, STORE_TAKINGS, apply_batch)
 
 
 def _add_up(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,19 +11,17 @@ from reelmart.warehouse.calendar import with_full_date
 from reelmart.warehouse.star import Star
 
 
-def with_revenue(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add each rental's number of `payments` and their sum `paid`; both null if it has none.
+def rentals_with_revenue(star: Star) -> DataFrame:
+    """Each rental with its number of `payments` and their sum `paid`; both null if it has none.
 
     Summing first keeps one row per rental, so counting rentals needs no distinct.
     """
-    per_rental = payments.groupBy("rental_key").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("paid")
+    per_rental = (
+        star.payments(check_rental=False)
+        .groupBy("rental_key")
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
     )
-    return rentals.join(per_rental, "rental_key", "left")
-
-
-def rentals_with_revenue(star: Star) -> DataFrame:
-    return with_revenue(star.rentals(), star.payments(check_rental=False))
+    return star.rentals().join(per_rental, "rental_key", "left")
 
 
 def revenue() -> Column:

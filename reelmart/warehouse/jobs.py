@@ -26,6 +26,14 @@ def dim_date(spark: SparkSession, source_dir: str, target_dir: str | None = None
     return _publish(Draft(spark, target_dir), model.DIM_DATE, days)
 
 
+def dim_date_corrected(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """The daily calendar over every rental, return and payment date."""
+    days = calendar.full_calendar(Shop.from_folder(spark, source_dir))
+    return _publish(Draft(spark, target_dir), model.DIM_DATE, days)
+
+
 def dim_date_extend(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:

@@ -21,6 +21,10 @@ def lines(result: DataFrame, *columns: str) -> list[str]:
     return [" | ".join(map(str, row)) for row in tuples(result, *columns)]
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def query_duckdb(source_dir: str, statement: str) -> list[tuple]:
     with open_duckdb(source_dir) as connection:
         return connection.sql(with_shared_terms(statement)).fetchall()

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any conversion of the shop's wall-clock times.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -15,7 +15,15 @@ from reelmart.model.tables import BIGINT, BINARY, BOOLEAN, INT, MONEY, TEXT, TIM
 
 Rows = list[dict]
 
-_FILLERS = {BIGINT: 1, INT: 3, TEXT: "x", BOOLEAN: True, BINARY: b"", MONEY: "1", TIME: "2005-01-01"}
+_FILLERS = {
+    BIGINT: 1,
+    BINARY: b"",
+    BOOLEAN: True,
+    INT: 3,
+    MONEY: "1.00",
+    TEXT: "x",
+    TIME: "2005-01-01",
+}
 
 
 def rows(columns: str, *values: tuple) -> Rows:
@@ -77,7 +85,10 @@ def corner_shop() -> dict[str, Rows]:
             (3, "GAMMA", None, 3, "4.99", None),
         ),
         "actors": rows(
-            "actor_id first_name last_name", (1, "MARY ANN", "DOE"), (2, "JO", "ROE"), (3, "AL", "POE")
+            "actor_id first_name last_name",
+            (1, "MARY ANN", "DOE"),
+            (2, "JO", "ROE"),
+            (3, "AL", "POE"),
         ),
         "film_actors": rows("actor_id film_id", (1, 1), (1, 2), (2, 1)),
         "inventory": rows(
@@ -122,6 +133,17 @@ _EDGE_TIMES = (
     "2024-12-01",
     "2025-01-01",
 )
+_CATEGORIES = (
+    (1, "Heist"),
+    (2, "Heist"),
+    (2, "heist"),
+    (3, "Été"),
+    (4, "ete"),
+    (5, "ete "),
+    (6, ""),
+    (None, "Farce"),
+    (7, None),
+)
 _NAMES = ("ULA MIR", " ula mir", "Ula Mir ", "", "ÉLO", "élo", "Жан", "🎬", "ｚ", "N" * 46)
 _AMOUNTS = ("2.99", "2.99", "2.99", "4.00", "0.00", "-1.01", "0.01", "999.99", "-1000.00")
 
@@ -138,13 +160,7 @@ def awkward_shop(seed: int) -> dict[str, Rows]:
     films, actors, copies, rentals = draw.ids(25), draw.ids(40), draw.ids(50), draw.ids(600)
     texts = (None, "", "Harbor\tlantern, HARBORS!", "harbor-ÉTÉ 42", "海灯 lantern\nlantern", "a_b")
     emails = (None, None, "", " ", "A@shop.example", " a@SHOP.example", "e" * 51)
-    entries = [None] + [
-        {"category_id": number, "name": name}
-        for number, name in (
-            (1, "Heist"), (2, "Heist"), (2, "heist"), (3, "Été"), (4, "ete"), (5, "ete "),
-            (6, ""), (None, "Farce"), (7, None),
-        )
-    ]
+    entries = [None, *rows("category_id name", *_CATEGORIES)]
 
     def person() -> dict:
         return {
@@ -173,7 +189,9 @@ def awkward_shop(seed: int) -> dict[str, Rows]:
             "categories": pick((None, *(draw.choices(entries, k=size) for size in range(5)))),
         }
 
-    checkouts = [(draw.time(), draw.reference(customers), draw.reference(staff)) for _ in range(250)]
+    checkouts = [
+        (draw.time(), draw.reference(customers), draw.reference(staff)) for _ in range(250)
+    ]
     rental_rows = []
     for rental_id in rentals:
         begun, customer, member = pick(checkouts)

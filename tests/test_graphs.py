@@ -69,7 +69,8 @@ def test_actor_influence_equals_twenty_plain_iterations(spark, awkward_shop):
         for actor, film in roles:
             scores[actor] += 0.85 * pooled[film] / casts[film]
     assert tuples(jobs.actor_influence(spark, awkward_shop)) == [
-        (actor, careers[actor], pytest.approx(scores[actor], rel=1e-12)) for actor in sorted(careers)
+        (actor, careers[actor], pytest.approx(scores[actor], rel=1e-12))
+        for actor in sorted(careers)
     ]
 
 

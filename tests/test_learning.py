@@ -12,7 +12,8 @@ from tests import shops
 from tests.comparison import query_duckdb, tuples
 
 HISTORY = """
-SELECT DISTINCT customer_id, film_id FROM film_rentals SEMI JOIN rental_customers USING (customer_id)
+SELECT DISTINCT customer_id, film_id FROM film_rentals
+SEMI JOIN rental_customers USING (customer_id)
 WHERE rental_date < '2024-10-01'
 """
 TASTES = """
@@ -92,7 +93,7 @@ def test_late_returns_are_told_apart(spark, sample):
     assert area_under_roc(scored["is_late"], scored["late_probability"]) >= 0.68
 
 
-def test_late_return_probabilities_ignore_what_happens_after_checkout(spark, awkward_shop, make_shop):
+def test_late_return_probabilities_ignore_later_events(spark, awkward_shop, make_shop):
     scored = jobs.late_return_model(spark, awkward_shop)
     assert tuples(scored, "rental_id", "is_late") == sorted(
         query_duckdb(
@@ -183,7 +184,7 @@ def test_suggested_categories_mostly_agree_with_unseen_labels(spark, sample):
 
 def test_a_film_is_never_suggested_a_label_that_only_it_has(spark, make_shop):
     films = [
-        {"film_id": n, "title": f"word{n}", "categories": [{"name": f"only {n}"}]} for n in range(12)
+        {"film_id": n, "title": f"w{n}", "categories": [{"name": f"only {n}"}]} for n in range(12)
     ]
     suggestions = tuples(jobs.film_category_suggestion(spark, make_shop(films=films)))
     assert all(name not in (None, f"only {film}") for film, _, name, _ in suggestions)

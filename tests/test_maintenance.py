@@ -141,7 +141,8 @@ def test_renumberings_follow_chains_but_not_reused_ids(spark, make_shop, target)
         inventory=rows("inventory_id film_id", (7, 1), (8, 2)),
         film_changes=rows("op seq old_film_id new_film_id", *(("update", *move) for move in moves)),
     )
-    assert lines(jobs.cascade_film_ids(spark, folder, target), "table_name", "row_id", "film_id") == [
+    renumbered = jobs.cascade_film_ids(spark, folder, target)
+    assert lines(renumbered, "table_name", "row_id", "film_id") == [
         "films | 1 | 30",
         "films | 2 | 1",
         "films | 3 | 30",

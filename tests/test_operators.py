@@ -14,7 +14,13 @@ from reelmart.operators.asof import asof_join
 from reelmart.operators.baskets import recurring_pairs
 from reelmart.operators.conform import MissingColumns, conform, with_defaults
 from reelmart.operators.numbering import assign_keys, count_smaller, number_rows
-from reelmart.operators.running import MAX_GROUP_ROWS, earlier_max, earlier_min, earlier_sum, running
+from reelmart.operators.running import (
+    MAX_GROUP_ROWS,
+    earlier_max,
+    earlier_min,
+    earlier_sum,
+    running,
+)
 from tests.comparison import lines, tuples
 
 ODD_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(100, 9000, 3)]
@@ -113,7 +119,8 @@ def test_recurring_pairs_are_exact_with_oversized_baskets(spark, small_basket_it
 
 
 def test_omitted_columns_take_defaults_and_delivered_nulls_stay(spark):
-    delivery = spark.createDataFrame([(1, "ALPHA", None)], "film_id long, title string, rating string")
+    columns = "film_id long, title string, rating string"
+    delivery = spark.createDataFrame([(1, "ALPHA", None)], columns)
     load_time = datetime(2024, 3, 10, 2, 30)
     shown = "rating", "rental_duration", "rental_rate", "length", "last_update"
     assert lines(with_defaults(delivery, FILMS, load_time), *shown) == [

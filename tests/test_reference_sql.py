@@ -1,5 +1,6 @@
 """Every job that has a reference statement returns the same rows as that statement."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -7,7 +8,7 @@ import pytest
 
 from reelmart.catalog import all_jobs
 from reelmart.reference_sql import has_reference_sql, reference_sql
-from tests.comparison import assert_matches_sql, open_duckdb
+from tests.comparison import assert_matches_sql, open_duckdb, physical_plan
 
 JOBS = {name: job for name, job in all_jobs().items() if has_reference_sql(job)}
 
@@ -33,7 +34,9 @@ def results(request, spark, source_dir) -> Iterator[dict[str, Future]]:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_statement(name, results, source_dir):
-    assert_matches_sql(results[name].result(), reference_sql(JOBS[name]), source_dir)
+    result = results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, reference_sql(JOBS[name]), source_dir)
 
 
 def test_no_comparison_on_the_awkward_shop_is_between_empty_results(awkward_shop):

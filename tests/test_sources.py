@@ -113,6 +113,20 @@ def test_large_tables_are_merged_bucket_by_bucket(spark, target, monkeypatch):
     assert tuples(draft["t"]) == [(n, "new" if n == 7 else "old") for n in range(100)]
 
 
+def test_compaction_gathers_appends_and_reports_the_folders_it_freed(spark, target):
+    draft = Draft(spark, target)
+    draft.append("t", spark.range(15), BY_TENS)
+    draft.append("t", spark.range(15, 20))
+    before = draft.publish()
+    assert before.unused_paths("t") == []
+    draft.compact("t")
+    after = draft.publish()
+    assert tuples(after["t"]) == [(n,) for n in range(20)]
+    assert (after.paths("t", {0}), len(after.paths("t", {1}))) == (before.paths("t", {0}), 1)
+    first_part, second_part = before.paths("t", {1})
+    assert set(after.unused_paths("t")) == {first_part, second_part.removesuffix("/tens=1")}
+
+
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     outside, _ = materialize_counted(spark.range(3), "kept")
     with scratch_scope(spark):

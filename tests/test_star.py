@@ -143,7 +143,8 @@ def test_failed_refresh_leaves_the_earlier_star_and_a_restart_replaces_it(
     StarRefresh(Shop.from_folder(spark, corner_shop), target).run()
     shop = Shop.from_folder(spark, awkward_shop)
     failure = F.raise_error("payments are unreadable").cast("decimal(12,2)")
-    stopped = StarRefresh(shop.replacing(payments=shop.payments.withColumn("amount", failure)), target)
+    unreadable = shop.payments.withColumn("amount", failure)
+    stopped = StarRefresh(shop.replacing(payments=unreadable), target)
     with pytest.raises(PySparkException, match="payments are unreadable"):
         stopped.run()
     with pytest.raises(RuntimeError, match="fact_payment"):

@@ -58,7 +58,8 @@ def test_late_film_changes_neither_undo_newer_ones_nor_revive_ids(
     for delivery in (later, [insert, outdated, later[0]]):
         changes.deliver(*delivery)
         release = catch_up(feeds.keep_film_text(changes.stream, shop.films, target))
-        assert lines(read_mirror(release)) == ["1 | ALPHA II | a", "3 | GAMMA | None", "5 | DELTA | d"]
+        mirror = lines(read_mirror(release))
+        assert mirror == ["1 | ALPHA II | a", "3 | GAMMA | None", "5 | DELTA | d"]
 
 
 def test_late_customer_update_never_overwrites_a_newer_one(spark, shop, tmp_path, target, catch_up):
