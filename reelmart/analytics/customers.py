@@ -10,7 +10,7 @@ from reelmart.operators.graphs import connected_groups
 from reelmart.operators.joins import lookup
 from reelmart.operators.numbering import count_smaller
 from reelmart.routines.loans import film_rentals
-from reelmart.sources.scratch import materialize_counted
+from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
 TOP_SCORE = 5
@@ -47,9 +47,8 @@ def rfm_scores(shop: Shop) -> DataFrame:
         F.count("*").alias("payment_count"),
         F.sum("amount").alias("total_amount"),
     )
-    payers, count = materialize_counted(
-        payers.join(shop.rental_customers, "customer_id", "left_semi"), "payers"
-    )
+    payers = materialize(payers.join(shop.rental_customers, "customer_id", "left_semi"), "payers")
+    count = payers.count()
     measures = {
         "recency_score": F.unix_date("last_payment_date"),
         "frequency_score": F.col("payment_count"),

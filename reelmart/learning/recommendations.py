@@ -17,7 +17,7 @@ from reelmart.functions.text import category_names
 from reelmart.operators.joins import lookup
 from reelmart.operators.numbering import number_rows
 from reelmart.routines.loans import film_rentals
-from reelmart.sources.scratch import materialize, materialize_counted
+from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
 FAVORITE_SHELVES = 5
@@ -46,8 +46,8 @@ def recommend_films(shop: Shop, cut_off: date, k: int) -> DataFrame:
 
     rented = history.groupBy("customer_id").agg(F.count("*").alias("rented"))
     short = rented.join(chosen.where(F.col("position") == k), "customer_id", "left_anti")
-    short, short_count = materialize_counted(short, "short-lists")
-    if short_count:
+    short = materialize(short, "short-lists")
+    if not short.isEmpty():
         extra = _popular_scores(history, short, k).join(chosen, PAIR, "left_anti")
         chosen = chosen.drop("position").unionByName(extra)
         chosen = _best(chosen, "customer_id", k, "score", "film_id")

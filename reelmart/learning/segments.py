@@ -1,20 +1,25 @@
 """Clustering customers by the categories they rent."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import category_names
 from reelmart.operators.joins import lookup
 from reelmart.operators.numbering import assign_keys
-from reelmart.routines.loans import copy_rentals
-from reelmart.sources.scratch import materialize, materialize_counted
+from reelmart.operators.parallel import run_together
+from reelmart.routines.loans import film_rentals
+from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
 # Cluster centers have at most this many coordinates. Beyond it, category names share them.
 MAX_COORDINATES = 256
-SEED = 1
+
+# K-means ends in a local optimum, so the best of a few starts is kept.
+SEEDS = (1, 2, 3)
 
 
 def taste_segments(shop: Shop, segments: int) -> DataFrame:
@@ -54,20 +59,22 @@ def taste_segments(shop: Shop, segments: int) -> DataFrame:
 
 
 def _category_shares(shop: Shop) -> DataFrame:
-    names = shop.films.select("film_id", F.explode(category_names()).alias("name"))
-    counts = copy_rentals(shop).join(names, "film_id").groupBy("customer_id", "name")
-    counts = counts.agg(F.count("*").alias("rentals"))
-    totals = counts.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
-    known = totals.join(shop.rental_customers, "customer_id", "left_semi")
-    share = (F.col("rentals") / F.col("total")).alias("share")
-    return counts.join(known, "customer_id").select("customer_id", "name", "rentals", share)
+    share = F.col("rentals") / F.sum("rentals").over(Window.partitionBy("customer_id"))
+    return (
+        film_rentals(shop, category_names().alias("names"))
+        .select("customer_id", F.explode("names").alias("name"))
+        .groupBy("customer_id", "name")
+        .agg(F.count("*").alias("rentals"))
+        .join(shop.rental_customers, "customer_id", "left_semi")
+        .withColumn("share", share)
+    )
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    names, count = materialize_counted(shares.select("name").distinct(), "names")
-    if count < 2:
+    names = materialize(shares.select("name").distinct(), "names")
+    width = min(names.count(), MAX_COORDINATES)
+    if width < 2:
         return shares.select("customer_id", F.lit(0).alias("segment"))
-    width = min(count, MAX_COORDINATES)
     coordinates = [
         F.zeroifnull(F.sum(F.when(F.col("number") % width == axis, F.col("share"))))
         for axis in range(width)
@@ -78,5 +85,7 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
         .agg(F.array(*coordinates).alias("profile")),
         "profiles",
     ).withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).select("customer_id", "segment")
+    starts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in SEEDS]
+    models = run_together(shares.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles).select("customer_id", "segment")

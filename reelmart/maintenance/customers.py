@@ -31,7 +31,8 @@ def accept_updates(draft: Draft, updates: DataFrame) -> DataFrame:
 def merge_dimension(draft: Draft, updates: DataFrame, addresses: DataFrame) -> None:
     """Overwrite or insert each updated customer in the stored dimension.
 
-    Stored customers keep their surrogate key, and new ones are numbered after the highest.
+    Stored customers keep their surrogate key, and new ones are numbered after the highest. The
+    dimension holds no feed position, so deliveries must be merged in the order they were sent.
     """
     stored = draft[DIM_CUSTOMER.name].select("customer_id", "customer_key")
     newest = latest(updates, ["customer_id"], "seq").join(stored, "customer_id", "left")

@@ -14,7 +14,7 @@ from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.aggregates import rentals_with_revenue, revenue
-from reelmart.warehouse.facts import RentalDimensions, rental_facts
+from reelmart.warehouse.facts import RentalDimensions, rental_measures, with_rental_keys
 from reelmart.warehouse.star import LiveStar
 
 RENTAL_MONTHS = "rental_months"
@@ -24,9 +24,16 @@ MONTH_GROUP = ["year_month", "film_id", "store_id"]
 def merge_rentals(
     draft: Draft, changed_rentals: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
 ) -> None:
-    """Upsert new and changed rentals into the stored rental fact. Stored rows keep their keys."""
-    rows = rental_facts(changed_rentals, inventory, dimensions).select(*FACT_RENTAL.columns)
-    draft.merge(FACT_RENTAL.name, rows, ["rental_id"])
+    """Give new and changed rentals the rows in the stored fact that a full rebuild would.
+
+    Stored rentals keep their keys. One whose customer or copy is no longer known is removed.
+    """
+    draft.merge(
+        FACT_RENTAL.name,
+        rental_measures(changed_rentals),
+        ["rental_id"],
+        lambda _, changed: with_rental_keys(changed, inventory, dimensions),
+    )
 
 
 def store_rental_months(draft: Draft, shop: Shop) -> DataFrame:

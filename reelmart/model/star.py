@@ -132,7 +132,7 @@ FACT_RENTAL = Table(
         ForeignKey("rental_date_id", "dim_date"),
         ForeignKey("return_date_id", "dim_date"),
     ),
-    partitioning=by_month("rental_date_id div 100"),
+    partitioning=by_month("rental_date_id", "{} div 100"),
 )
 
 FACT_PAYMENT = Table(
@@ -152,7 +152,7 @@ FACT_PAYMENT = Table(
         ForeignKey("rental_key", "fact_rental"),
         ForeignKey("payment_date_id", "dim_date"),
     ),
-    partitioning=by_month("payment_date_id div 100"),
+    partitioning=by_month("payment_date_id", "{} div 100"),
 )
 
 FACT_FILM_ACTOR = Table(

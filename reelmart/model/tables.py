@@ -54,10 +54,18 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a stored table is cut into folders `label=value`, by an integer SQL expression."""
+    """Cuts a stored table into folders `label=value`.
+
+    The value is an integer SQL `formula` in which `{}` stands for `column`.
+    """
 
     label: str
-    expression: str
+    column: str
+    formula: str = "{}"
+
+    @property
+    def expression(self) -> str:
+        return self.formula.replace("{}", self.column)
 
 
 @dataclass(frozen=True)
@@ -88,9 +96,9 @@ class Table:
         return self.primary_key[0]
 
 
-def by_month(expression: str) -> Partitioning:
-    """Partition by the yyyymm number that `expression` gives."""
-    return Partitioning("month", expression)
+def by_month(column: str, formula: str = "{}") -> Partitioning:
+    """Partition by the yyyymm number that `formula` makes of a column."""
+    return Partitioning("month", column, formula)
 
 
 def by_name(*tables: Table) -> dict[str, Table]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.rowsets import union_all
-from reelmart.sources.scratch import materialize, materialize_counted
+from reelmart.sources.scratch import materialize
 
 ITERATIONS_PER_SNAPSHOT = 5
 
@@ -45,14 +45,14 @@ def distances_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     the frontier is in the level before it or new, so no set of visited nodes builds up. Each level
     is stored, so Spark knows when it is small and then only scans the memberships.
     """
-    frontier, size = materialize_counted(start.select("member"), "frontier")
+    frontier = materialize(start.select("member"), "frontier")
     levels = [frontier]
     here, there = "member", "hub"
-    while size:
+    while not frontier.isEmpty():
         reached = memberships.join(frontier, here, "left_semi").select(there).distinct()
         if len(levels) > 1:
             reached = reached.join(levels[-2], there, "left_anti")
-        frontier, size = materialize_counted(reached, "frontier")
+        frontier = materialize(reached, "frontier")
         levels.append(frontier)
         here, there = there, here
     return union_all(
@@ -65,10 +65,8 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
 
     Returns `member`, its number of `hubs`, and a `score`. The scores add up to 1.
     """
-    degrees, size = materialize_counted(
-        memberships.groupBy("member").agg(F.count("*").alias("hubs")), "degrees"
-    )
-    uniform = 1.0 / max(size, 1)
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("hubs"))
+    uniform = 1.0 / max(degrees.count(), 1)
     scores = degrees.withColumn("score", F.lit(uniform))
     for iteration in range(1, iterations + 1):
         shares = scores.select("member", (F.col("score") / F.col("hubs")).alias("share"))
@@ -112,8 +110,8 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
         proper = edges.where(F.col("left") != F.col("right")).select(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        edges, remaining = materialize_counted(proper.distinct(), "edges")
-        if not remaining:
+        edges = materialize(proper.distinct(), "edges")
+        if edges.isEmpty():
             break
         merges.append(_smallest_neighbors(edges, seed))
         edges = _relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])

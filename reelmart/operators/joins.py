@@ -1,4 +1,4 @@
-"""A lookup join whose hot keys adaptive execution is always free to split."""
+"""Lookup joins for the shapes that Spark plans badly by itself."""
 
 from collections.abc import Sequence
 
@@ -17,3 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     aliases = {column: f"_lookup_{column}" for column in key}
     matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def fetch(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join `rows`, which are usually few and are read twice, to a large `table`.
+
+    A left join cannot broadcast its left side, so it would shuffle all of `table`. Narrowing the
+    table to the wanted keys first takes only a scan whenever those keys are few.
+    """
+    wanted = table.join(rows.select(*key).distinct(), list(key), "left_semi")
+    return lookup(rows, wanted, key, "left")

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.routines import accounts, rewards, stock
-from reelmart.sources.scratch import materialize_counted
+from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,8 @@ def rewards_report(
     """The customers who paid often enough and much enough last month. Logs how many they are."""
     shop = Shop.from_folder(spark, source_dir)
     earners = rewards.rewarded_customers(shop, as_of, min_purchases, min_amount)
-    earners, count = materialize_counted(earners, "rewards")
-    log.info("%d customers earn a reward as of %s", count, as_of)
+    earners = materialize(earners, "rewards")
+    log.info("%d customers earn a reward as of %s", earners.count(), as_of)
     return earners
 
 

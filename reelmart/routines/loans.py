@@ -1,6 +1,6 @@
 """Rentals with the copy and film that they lend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from reelmart.sources.shop import Shop
 
@@ -10,7 +10,7 @@ def copy_rentals(shop: Shop) -> DataFrame:
     return shop.rentals.join(shop.inventory.drop("last_update"), "inventory_id")
 
 
-def film_rentals(shop: Shop, *film_columns: str) -> DataFrame:
+def film_rentals(shop: Shop, *film_columns: Column | str) -> DataFrame:
     """The rentals whose copy and film exist, with `film_id`, `store_id` and the film's columns."""
     films = shop.films.select("film_id", *film_columns)
     copies = shop.inventory.drop("last_update").join(films, "film_id")

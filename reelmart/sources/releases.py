@@ -10,6 +10,7 @@ invisible. Nothing is ever overwritten or deleted::
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -166,13 +167,13 @@ class Draft(Release):
     def merge(
         self, name: str, changes: DataFrame, key: Sequence[str], combine: Combine | None = None
     ) -> None:
-        """Upsert by `key`, rewriting only the partitions that `changes` falls into.
+        """Upsert by `key`, rewriting only the partitions that `changes` touches.
 
         The stored rows that share a key with `changes` give way to `combine(those rows, changes)`,
-        or to `changes` itself. A key must stay in one partition for life.
+        or to `changes` itself.
         """
         changes = materialize(changes, "changes")
-        touched = self._partitions_of(name, changes)
+        touched = self._touched_partitions(name, changes, key)
         stored = self.read(name, touched)
         keys = changes.select(*key)
         if combine is not None:
@@ -201,11 +202,18 @@ class Draft(Release):
         self.number = number
         return Release(self.spark, self.target_dir)
 
-    def _partitions_of(self, name: str, rows: DataFrame) -> set[int | None]:
+    def _touched_partitions(
+        self, name: str, changes: DataFrame, key: Sequence[str]
+    ) -> set[int | None]:
         partitioning = self._entry(name).partitioning
         if partitioning is None:
             return {None}
-        return {value for (value,) in rows.selectExpr(partitioning.expression).distinct().collect()}
+        touched = changes.selectExpr(partitioning.expression)
+        if partitioning.column not in key:
+            # A change can move its row, so the partition that the row leaves is touched too.
+            replaced = self[name].join(changes, list(key), "left_semi")
+            touched = touched.union(replaced.selectExpr(partitioning.expression))
+        return {value for (value,) in touched.distinct().collect()}
 
     def _write_files(
         self, name: str, rows: DataFrame, partitioning: Partitioning | None
@@ -226,5 +234,5 @@ class Draft(Release):
 
 def buckets_for(rows: DataFrame, key: str) -> Partitioning | None:
     """Hash buckets sized for `rows`, so that a merge rewrites only the buckets it reaches."""
-    buckets = -(-rows.count() // ROWS_PER_BUCKET)
-    return Partitioning("bucket", f"pmod(xxhash64({key}), {buckets})") if buckets > 1 else None
+    buckets = math.ceil(rows.count() / ROWS_PER_BUCKET)
+    return Partitioning("bucket", key, f"pmod(xxhash64({{}}), {buckets})") if buckets > 1 else None

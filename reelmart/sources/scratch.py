@@ -3,39 +3,40 @@
 Intermediate results are written there as tables, so losing an executor loses nothing.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.files import Folder
 
 _choosing_root = threading.Lock()
-_open_scopes: list[str] = []
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    parent = _open_scopes[-1] if _open_scopes else _scratch_root(spark)
-    return f"{parent}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or _scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep this process's scratch data in a folder of its own, and remove that at the end.
+    """Keep the scratch data made inside in a folder of its own, and remove that at the end.
 
     A job's result may read scratch data, so it has to be consumed inside the scope.
     """
     with Folder(spark, _scratch_root(spark)).temporary_subfolder() as path:
-        _open_scopes.append(path)
+        outer = _scope.set(path)
         try:
             yield
         finally:
-            _open_scopes.remove(path)
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,13 +50,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows without another pass over them."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return stored, written.get["rows"]
-
-
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     return f"{shared.rstrip('/')}/reelmart"
@@ -67,5 +61,7 @@ def _context_checkpoint_dir(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+            own_folder = tempfile.mkdtemp(prefix="reelmart-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

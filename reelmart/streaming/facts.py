@@ -9,13 +9,14 @@ from reelmart.functions.rules import Rule
 from reelmart.model.shop import RENTALS
 from reelmart.model.tables import by_month
 from reelmart.operators.conform import screen
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import fetch, lookup
 from reelmart.operators.parallel import run_together
 from reelmart.reports.star_reports import summarize_rentals
 from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 from reelmart.streaming.sink import release_sink
+from reelmart.warehouse.facts import known_copies, payment_measures
 from reelmart.warehouse.star import LiveStar
 
 RENTAL_SUMMARY = "rental_summary"
@@ -26,7 +27,9 @@ RENTALS_SEEN = "rentals_seen"
 # Payments that name a rental not seen yet wait in a partition of their own. It is the only one
 # that a batch rewrites; the monthly ones are only appended to.
 WAITING = 0
-_PAYMENT_PARTITIONS = by_month(f"if(awaited_rental_id IS NULL, payment_date_id div 100, {WAITING})")
+_PAYMENT_PARTITIONS = by_month(
+    "payment_date_id", f"if(awaited_rental_id IS NULL, {{}} div 100, {WAITING})"
+)
 
 
 def keep_rental_summary(rentals: DataFrame, shop: Shop, target_dir: str) -> DataStreamWriter:
@@ -48,8 +51,10 @@ def keep_rental_summary(rentals: DataFrame, shop: Shop, target_dir: str) -> Data
     ]
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        found = batch.join(customers, "customer_id", "left").join(copies, "inventory_id", "left")
-        loaded, failed = screen(found, lookups)
+        its_copies = copies.join(batch.select("inventory_id").distinct(), "inventory_id")
+        found = fetch(batch, customers, ["customer_id"])
+        found = lookup(found, its_copies, ["inventory_id"], "left")
+        loaded, failed = screen(materialize(found, "rentals"), lookups)
         dated = {"full_date": F.to_date("rental_date"), "days_rented": days_rented()}
         run_together(
             draft.spark,
@@ -64,40 +69,37 @@ def keep_linked_payments(
     payments: DataFrame, rentals: DataFrame, shop: Shop, target_dir: str
 ) -> DataStreamWriter:
     """Store each payment at once, and link it to its rental whenever that arrives."""
+    star = LiveStar(shop)
+    customers = shop.rental_customers.select("customer_id")
+    copies = known_copies(shop.inventory, star.films(), star.stores())
+    copies = materialize(copies.select("inventory_id", "film_id", "store_id"), "copies")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = {
-            name: batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-            for name in ("payments", "rentals")
-        }
-        star = LiveStar(shop.replacing(**arrived))
-        draft.append(RENTALS_SEEN, star.rentals().select("rental_id", "film_id", "store_id"))
+        arrived = materialize(batch.join(customers, "customer_id"), "arrived")
+        loaded = arrived.join(copies, "inventory_id").select("rental_id", "film_id", "store_id")
+        draft.append(RENTALS_SEEN, loaded)
 
-        unlinked = star.payments(check_rental=False).select(
-            "payment_id",
-            "payment_date_id",
-            "customer_id",
-            "amount",
-            F.col("rental_id").alias("awaited_rental_id"),
-        )
+        unlinked = arrived.where(F.col("payment_id").isNotNull()).drop("inventory_id")
+        unlinked = unlinked.withColumnRenamed("rental_id", "awaited_rental_id")
         if LINKED_PAYMENTS in draft:
             waiting = draft.read(LINKED_PAYMENTS, {WAITING})
             unlinked = unlinked.unionByName(waiting.select(*unlinked.columns))
-        linked = _link(materialize(unlinked, "payments"), draft[RENTALS_SEEN])
+        linked = _link(unlinked, draft[RENTALS_SEEN])
         draft.create_if_absent(LINKED_PAYMENTS, linked.schema, _PAYMENT_PARTITIONS)
         draft.replace_partitions(LINKED_PAYMENTS, {WAITING}, linked)
 
-    both = payments.select(F.struct("*").alias("payments")).unionByName(
-        rentals.select(F.struct("*").alias("rentals")), allowMissingColumns=True
+    # One query reads both streams, so that they share a checkpoint. Only payments have a
+    # `payment_id`, and only rentals an `inventory_id`.
+    both = rentals.select("rental_id", "customer_id", "inventory_id").unionByName(
+        payment_measures(payments).drop("payment_key"), allowMissingColumns=True
     )
     return release_sink(both, target_dir, LINKED_PAYMENTS, apply_batch)
 
 
 def _link(payments: DataFrame, rentals: DataFrame) -> DataFrame:
-    awaited, not_found = F.col("awaited_rental_id"), F.col("rental_id").isNull()
-    # The inner match comes first, so a small batch is broadcast and all rentals are only scanned.
-    named = rentals.join(payments.select(awaited).distinct(), awaited == F.col("rental_id"))
-    return lookup(payments, named, ["awaited_rental_id"], "left").select(
+    offered = rentals.withColumn("awaited_rental_id", F.col("rental_id"))
+    not_found = F.col("rental_id").isNull()
+    return fetch(payments, offered, ["awaited_rental_id"]).select(
         "payment_id",
         "payment_date_id",
         "customer_id",
@@ -106,5 +108,5 @@ def _link(payments: DataFrame, rentals: DataFrame) -> DataFrame:
         "store_id",
         "amount",
         F.when(not_found, "Other").otherwise("Rental").alias("payment_type"),
-        F.when(not_found, awaited).alias("awaited_rental_id"),
+        F.when(not_found, F.col("awaited_rental_id")).alias("awaited_rental_id"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelmart.sources.releases import Draft
+from reelmart.sources.scratch import scratch_scope
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
@@ -36,13 +37,13 @@ def release_sink(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(Draft(spark, target_dir), name, batch_id, batch, apply_batch)
+        _publish_batch(Draft(spark, target_dir), name, batch_id, batch, apply_batch)
 
     writer = stream.writeStream.foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{target_dir}/_checkpoints/{name}")
 
 
-def publish_batch(
+def _publish_batch(
     draft: Draft, name: str, batch_id: int, batch: DataFrame, apply_batch: ApplyBatch
 ) -> None:
     """Apply a batch unless it is published already.
@@ -51,6 +52,7 @@ def publish_batch(
     a crash is either wholly there or wholly absent.
     """
     if batch_id > draft.marks.get(name, -1):
-        apply_batch(draft, batch)
+        with scratch_scope(draft.spark):
+            apply_batch(draft, batch)
         draft.marks[name] = batch_id
         draft.publish()

@@ -32,7 +32,7 @@ def keep_payment_months(
         )
         schema = with_mean_payment(months).schema
         draft.create_if_absent(PAYMENT_MONTHS, schema, by_month("year_month"))
-        known = months.join(customers, "customer_id", "left_semi")
+        known = months.join(customers.select("customer_id"), "customer_id")
         draft.merge(PAYMENT_MONTHS, known, key, combine)
 
     needed = payments.select("customer_id", "payment_date", "amount")
@@ -42,7 +42,7 @@ def keep_payment_months(
 def keep_store_takings(payments: DataFrame, staff: DataFrame, target_dir: str) -> DataStreamWriter:
     """Takings and refunds per clock hour and store of the staff member who took the payment."""
     key = ["store_id", "hour_start"]
-    partitioning = by_month("year(hour_start) * 100 + month(hour_start)")
+    partitioning = by_month("hour_start", "year({}) * 100 + month({})")
     amount = F.col("amount")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:

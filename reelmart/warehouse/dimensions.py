@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import category_names, full_name, sorted_list
 from reelmart.model.star import DIM_CUSTOMER
+from reelmart.operators.joins import fetch
 from reelmart.operators.numbering import assign_keys
 
 
@@ -49,7 +50,7 @@ def actor_rows(actors: DataFrame) -> DataFrame:
 
 def store_rows(stores: DataFrame, addresses: DataFrame, staff: DataFrame) -> DataFrame:
     """Stores with their location and manager, each null if unknown."""
-    described = with_manager(with_location(stores, addresses), staff)
+    described = with_manager(with_store_location(stores, addresses), staff)
     return described.select("store_id", "address", "city", "country", "manager_name")
 
 
@@ -69,6 +70,11 @@ def with_location(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     return rows.join(places, "address_id", "left")
 
 
+def with_store_location(stores: DataFrame, addresses: DataFrame) -> DataFrame:
+    places = addresses.select("address_id", "address", "city", "country")
+    return fetch(stores, places, ["address_id"])
+
+
 def with_manager(stores: DataFrame, staff: DataFrame) -> DataFrame:
     managers = staff.select(
         F.col("staff_id").alias("manager_staff_id"), full_name().alias("manager_name")

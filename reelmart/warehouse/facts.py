@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_rented
+from reelmart.model.star import FACT_RENTAL
 
 
 class RentalDimensions(NamedTuple):
@@ -46,16 +47,20 @@ def known_copies(inventory: DataFrame, films: DataFrame, stores: DataFrame) -> D
 def rental_facts(
     rentals: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
 ) -> DataFrame:
-    """The rentals whose customer, copy, film and store exist. The store is the copy's.
+    """The rentals whose customer, copy, film and store exist. The store is the copy's."""
+    return with_rental_keys(rental_measures(rentals), inventory, dimensions)
+
+
+def with_rental_keys(
+    measures: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
+) -> DataFrame:
+    """Complete `rental_measures` to rows of the fact.
 
     Films and stores are resolved per copy first, so the rentals themselves take only two joins.
     """
     copies = known_copies(inventory, dimensions.films, dimensions.stores)
-    return (
-        rental_measures(rentals)
-        .join(dimensions.customers, "customer_id")
-        .join(copies, "inventory_id")
-    )
+    keyed = measures.join(dimensions.customers, "customer_id").join(copies, "inventory_id")
+    return keyed.select(*FACT_RENTAL.columns)
 
 
 def payment_measures(payments: DataFrame) -> DataFrame:

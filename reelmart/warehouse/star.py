@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model.star import STAR_TABLES
 from reelmart.sources.releases import Release
+from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop, require_schema
 from reelmart.warehouse import dimensions, facts
 from reelmart.warehouse.calendar import full_calendar, trading_calendar
@@ -115,10 +116,10 @@ class StoredStar(Star):
 
 
 class LiveStar(Star):
-    """The star that a refresh would store, as lazy plans over the shop's tables.
+    """The star that a refresh would store, as plans over the shop's tables.
 
-    Natural ids serve as keys, since no report shows one. With `whole_calendar` the calendar covers
-    every fact date.
+    Natural ids serve as keys, since no report shows one. Only the calendar's bounds and the stores'
+    locations are computed up front. With `whole_calendar` the calendar covers every fact date.
     """
 
     def __init__(self, shop: Shop, whole_calendar: bool = False) -> None:
@@ -145,9 +146,11 @@ class LiveStar(Star):
         rows = self.shop.stores
         if "manager_name" in columns:
             rows = dimensions.with_manager(rows, self.shop.staff)
-        if not set(columns) <= set(rows.columns):
-            rows = dimensions.with_location(rows, self.shop.addresses)
-        return _keyed_by_id(rows, "store", columns)
+        if set(columns) <= set(rows.columns):
+            return _keyed_by_id(rows, "store", columns)
+        # Spark would estimate this join by the size of the addresses and shuffle the facts for it.
+        located = dimensions.with_store_location(rows, self.shop.addresses)
+        return materialize(_keyed_by_id(located, "store", columns), "stores")
 
     def rentals(
         self,

@@ -10,6 +10,7 @@ from reelmart.plans.refresh import StarRefresh
 from reelmart.reference_sql import reference_sql
 from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import Shop
+from reelmart.warehouse.star import StoredStar
 from tests import shops
 from tests.comparison import assert_matches_sql, lines, tuples
 from tests.shops import rows
@@ -103,31 +104,50 @@ def test_typed_write_sets_large_amounts_aside_and_can_be_rerun(spark, make_shop,
         assert lines(rejected, "payment_id", "amount") == ["2 | 1000.00", "4 | -1000.00"]
 
 
-def test_rental_merge_keeps_keys_and_leaves_other_months_alone(spark, corner_shop, make_shop):
-    shop = Shop.from_folder(spark, corner_shop)
-    star = StarRefresh(shop).run()
-    changed = rows(
-        "rental_id rental_date inventory_id customer_id return_date",
-        (2, "2005-05-30 10:00", 2, 1, "2005-06-09"),
-        (5, "2005-08-01", 5, 3, None),
-        (6, "2005-08-01", 99, 3, None),
-    )
-    changed = Shop.from_folder(spark, make_shop(rentals=changed)).rentals
-    draft = Draft(spark, star.release.target_dir)
-    for _ in range(2):
-        incremental.merge_rentals(draft, changed, shop.inventory, star.rental_dimensions())
-        merged = incremental.with_merge_action(star.rentals(), draft["fact_rental"], ["rental_key"])
-        assert lines(merged, "rental_id", "days_rented", "action") == [
-            "1 | 5 | kept",
-            "2 | 10 | updated",
-            "3 | 3 | kept",
-            "4 | None | kept",
-            "5 | None | inserted",
-        ]
+@pytest.fixture(scope="module")
+def star(spark, corner_shop) -> StoredStar:
+    return StarRefresh(Shop.from_folder(spark, corner_shop)).run()
+
+
+@pytest.fixture
+def merge_twice(spark, star, corner_shop, make_shop):
+    """Merges rentals into a draft of the star, and then the same rentals again."""
+
+    def merge(*changed: tuple) -> Draft:
+        rentals = rows("rental_id rental_date inventory_id customer_id return_date", *changed)
+        rentals = Shop.from_folder(spark, make_shop(rentals=rentals)).rentals
+        inventory = Shop.from_folder(spark, corner_shop).inventory
+        draft = Draft(spark, star.release.target_dir)
+        for _ in range(2):
+            incremental.merge_rentals(draft, rentals, inventory, star.rental_dimensions())
+        return draft
+
+    return merge
+
+
+def test_rental_merge_keeps_keys_and_leaves_other_months_alone(star, merge_twice):
+    draft = merge_twice((2, "2005-05-30 10:00", 2, 1, "2005-06-09"), (5, "2005-08-01", 5, 3, None))
+    merged = incremental.with_merge_action(star.rentals(), draft["fact_rental"], ["rental_key"])
+    assert lines(merged, "rental_id", "days_rented", "action") == [
+        "1 | 5 | kept",
+        "2 | 10 | updated",
+        "3 | 3 | kept",
+        "4 | None | kept",
+        "5 | None | inserted",
+    ]
     untouched = {200506, 200507}
     assert draft.paths("fact_rental", untouched) == star.release.paths("fact_rental", untouched)
 
 
+def test_corrected_rentals_change_month_or_leave_the_fact(merge_twice):
+    draft = merge_twice((2, "2005-09-30", 2, 1, None), (3, "2005-06-01", 99, 2, None))
+    assert tuples(draft["fact_rental"], "rental_id", "rental_date_id") == [
+        (1, 20050528),
+        (2, 20050930),
+        (4, 20050710),
+    ]
+
+
 def test_restating_the_aggregate_again_counts_nothing_twice(spark, awkward_shop, target):
     first = jobs.agg_rental_month_merge(spark, awkward_shop, target)
     again = jobs.agg_rental_month_merge(spark, awkward_shop, target)

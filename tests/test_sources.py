@@ -12,11 +12,11 @@ from reelmart.reports import listings
 from reelmart.sources import releases
 from reelmart.sources.normalized import normalized_shop
 from reelmart.sources.releases import Draft, NotPublished, PublishConflict, Release
-from reelmart.sources.scratch import materialize_counted, scratch_folder, scratch_scope
+from reelmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelmart.sources.shop import SchemaMismatch, Shop
 from tests.comparison import lines, tuples
 
-BY_TENS = Partitioning("tens", "id div 10")
+BY_TENS = Partitioning("tens", "id", "{} div 10")
 
 
 def test_verified_read_names_missing_and_mistyped_columns(spark, corner_shop, tmp_path):
@@ -128,11 +128,11 @@ def test_compaction_gathers_appends_and_reports_the_folders_it_freed(spark, targ
 
 
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
-    outside, _ = materialize_counted(spark.range(3), "kept")
+    outside = materialize(spark.range(3), "kept")
     with scratch_scope(spark):
-        inside, count = materialize_counted(spark.range(5), "spent")
+        inside = materialize(spark.range(5), "spent")
         files = [Path(uri.removeprefix("file://")) for uri in inside.inputFiles()]
-        assert count == 5
+        assert inside.count() == 5
         assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)

@@ -106,6 +106,16 @@ def test_late_payment_corrects_only_its_own_month(spark, shop, tmp_path, target,
     assert after.paths(name, {202412}) == before.paths(name, {202412})
 
 
+def test_batches_leave_no_scratch_data_behind(spark, shop, tmp_path, target, catch_up):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("reelmart/*"))
+    payments = Landing(spark, tmp_path, PAYMENTS)
+    payments.deliver({})
+    release = catch_up(totals.keep_store_takings(payments.stream, shop.staff, target))
+    assert release[totals.STORE_TAKINGS].count() == 1
+    assert set(scratch.glob("reelmart/*")) == before
+
+
 def test_payment_is_linked_whether_its_rental_comes_earlier_or_later(
     spark, shop, tmp_path, target, catch_up
 ):
