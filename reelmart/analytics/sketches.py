@@ -22,7 +22,8 @@ FILMS_TRACKED = 10_000
 def renter_sketches(star: Star) -> DataFrame:
     """Per rental month and store, the exact number of rentals and a sketch of the renters."""
     month = month_of_date_key("rental_date_id").alias("year_month")
-    sketches = star.rentals().groupBy(month, "store_key").agg(
+    store_months = star.rentals().groupBy(month, "store_key")
+    sketches = store_months.agg(
         F.count("*").alias("rental_count"),
         F.hll_sketch_agg("customer_key", HLL_PRECISION).alias("renters"),
     )

@@ -1,7 +1,6 @@
 """Audits of declared keys and limits. Loads do not enforce keys, so these find the breaches."""
 
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +9,7 @@ from reelmart.functions.dates import timestamp_text
 from reelmart.functions.rules import declared_rules
 from reelmart.model.tables import TIME, ForeignKey, Table
 from reelmart.operators.rowsets import union_all
-
-
-class Tables(Protocol):
-    """Anything that hands out tables by name, such as a shop or a stored star."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
+from reelmart.sources.shop import Tables
 
 
 def duplicate_keys(tables: Tables, declared: Mapping[str, Table]) -> DataFrame:

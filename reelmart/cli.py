@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,16 @@ from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar, StoredStar
 
 
+def amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(text) from error
+
+
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: amount}
+
+
 def sql(
     spark: SparkSession, source_dir: str, statement: str, star_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +76,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if kind is bool:
         settings["action"] = "store_true"
     else:
-        settings["type"] = kind.fromisoformat if kind in (date, datetime) else kind
+        settings["type"] = _PARSERS.get(kind, kind)
     if get_origin(parameter.annotation) is tuple:
         settings["nargs"] = "+"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)

@@ -11,8 +11,7 @@ from reelmart.operators.conform import screen
 from reelmart.operators.rowsets import latest, missing_rows
 from reelmart.operators.running import Scan, earlier_max, earlier_min, earlier_sum, scan_groups
 from reelmart.sources.releases import Draft, buckets_for
-from reelmart.sources.scratch import materialize
-from reelmart.warehouse.dimensions import customer_rows, with_keys
+from reelmart.warehouse.dimensions import customer_dimension
 
 REJECTED_UPDATES = "customer_updates_rejected"
 HISTORY = "dim_customer_history"
@@ -34,14 +33,9 @@ def merge_dimension(draft: Draft, updates: DataFrame, addresses: DataFrame) -> N
     Stored customers keep their surrogate key, and new ones are numbered after the highest. The
     dimension holds no feed position, so deliveries must be merged in the order they were sent.
     """
-    stored = draft[DIM_CUSTOMER.name].select("customer_id", "customer_key")
-    newest = latest(updates, ["customer_id"], "seq").join(stored, "customer_id", "left")
-    newest = materialize(newest, "customers")
-    highest = stored.agg(F.zeroifnull(F.max("customer_key"))).first()[0]
-    is_new = F.col("customer_key").isNull()
-    numbered = with_keys(newest.where(is_new).drop("customer_key"), "customer", after=highest)
-    rows = customer_rows(newest.where(~is_new).unionByName(numbered), addresses)
-    draft.merge(DIM_CUSTOMER.name, rows.select(*DIM_CUSTOMER.columns), ["customer_id"])
+    newest = latest(updates, ["customer_id"], "seq")
+    rows = customer_dimension(newest, addresses, existing=draft[DIM_CUSTOMER.name])
+    draft.merge(DIM_CUSTOMER.name, rows, ["customer_id"])
 
 
 def start_history(draft: Draft, customers: DataFrame) -> None:

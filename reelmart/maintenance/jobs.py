@@ -196,6 +196,5 @@ def _customers_and_updates(
     spark: SparkSession, source_dir: str, target_dir: str | None
 ) -> tuple[Draft, DataFrame]:
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    if CUSTOMERS.name not in draft:
-        writes.store_snapshot(draft, CUSTOMERS, shop.rental_customers)
+    writes.prepare_for_feed(draft, CUSTOMERS, shop.rental_customers)
     return draft, customers.accept_updates(draft, shop.customer_updates)

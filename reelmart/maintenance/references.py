@@ -1,35 +1,28 @@
 """The referential actions that the shop declares: cascading renumberings and guarded deletes."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.shop import SOURCE_TABLES
-from reelmart.model.tables import ForeignKey, OnDelete, Table
+from reelmart.model.tables import OnDelete, Table
 from reelmart.operators.asof import asof_join
 from reelmart.operators.graphs import chain_ends
 from reelmart.operators.joins import lookup
 from reelmart.operators.parallel import run_together
+from reelmart.operators.rowsets import union_all
 from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import materialize
-from reelmart.sources.shop import Shop
+from reelmart.sources.shop import Tables
 
 
 class DeleteBlocked(RuntimeError):
     """An all-or-nothing delete names a row that others still refer to."""
 
 
-def references_to(parent: Table) -> list[tuple[str, ForeignKey]]:
-    """The declared foreign keys that lead to `parent`, each with the name of its table."""
-    return [
-        (table.name, foreign_key)
-        for table in SOURCE_TABLES.values()
-        for foreign_key in table.foreign_keys
-        if foreign_key.parent == parent.name
-    ]
-
-
 def final_ids(renumberings: DataFrame) -> DataFrame:
     """Reduce a log of `seq`, `old_id` and `new_id` to where the rows of each `old_id` end up.
 
@@ -45,7 +38,13 @@ def final_ids(renumberings: DataFrame) -> DataFrame:
     return first_moves.join(ends, "node").select("old_id", F.col("value").alias("new_id"))
 
 
-def cascade_ids(draft: Draft, shop: Shop, parent: Table, id_map: DataFrame) -> None:
+def cascade_ids(
+    draft: Draft,
+    tables: Tables,
+    parent: Table,
+    id_map: DataFrame,
+    declared: Mapping[str, Table] = SOURCE_TABLES,
+) -> None:
     """Renumber `parent` by a map of `old_id` to `new_id`, and every column that refers to it.
 
     Each rewritten table keeps the former value as `old_COLUMN`. Parent rows that end up sharing
@@ -54,13 +53,16 @@ def cascade_ids(draft: Draft, shop: Shop, parent: Table, id_map: DataFrame) -> N
     id_map = materialize(id_map, "id-map")
     key = parent.id_column
 
-    def renumber(name: str, column: str) -> None:
-        mapped = shop[name].join(id_map, F.col(column) == F.col("old_id"), "left")
-        values = {column: F.coalesce("new_id", column), f"old_{column}": F.col(column)}
-        draft.write(name, mapped.withColumns(values).drop("old_id", "new_id"))
+    def renumber(name: str, columns: list[str]) -> None:
+        rows = tables[name]
+        for column in columns:
+            mapped = rows.join(id_map, F.col(column) == F.col("old_id"), "left")
+            values = {column: F.coalesce("new_id", column), f"old_{column}": F.col(column)}
+            rows = mapped.withColumns(values).drop("old_id", "new_id")
+        draft.write(name, rows)
 
-    columns = [(parent.name, key), *((name, fk.column) for name, fk in references_to(parent))]
-    run_together(shop.spark, *(partial(renumber, *column) for column in columns))
+    holders = {parent.name: [key]} | _referring_columns(parent, declared, *OnDelete)
+    run_together(draft.spark, *(partial(renumber, *holder) for holder in holders.items()))
 
     ids = draft[parent.name].select(key, f"old_{key}")
     shared = ids.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
@@ -68,7 +70,12 @@ def cascade_ids(draft: Draft, shop: Shop, parent: Table, id_map: DataFrame) -> N
 
 
 def delete_rows(
-    draft: Draft, shop: Shop, table: Table, condition: Column, all_or_nothing: bool = False
+    draft: Draft,
+    tables: Tables,
+    table: Table,
+    condition: Column,
+    all_or_nothing: bool = False,
+    declared: Mapping[str, Table] = SOURCE_TABLES,
 ) -> None:
     """Delete the rows of `table` that meet `condition`, as far as its foreign keys allow.
 
@@ -76,14 +83,13 @@ def delete_rows(
     delete. Where a key can restrict, `TABLE_delete_requests` reports on each requested row. Keys
     declared to set null are cleared, and their table gains the flag `detached`.
     """
-    key = table.id_column
-    rows = shop[table.name]
+    rows = tables[table.name]
     remaining = rows.where(~condition.eqNullSafe(True))
-    deleted = rows.where(condition).select(key)
-    references = references_to(table)
+    deleted = rows.where(condition).select(*table.primary_key)
 
-    if restricting := [ref for ref in references if ref[1].on_delete is OnDelete.RESTRICT]:
-        verdicts = _verdicts(shop, deleted, restricting)
+    if restricting := _referring_columns(table, declared, OnDelete.RESTRICT):
+        key = table.id_column
+        verdicts = _verdicts(tables, deleted, restricting)
         verdicts = draft.write(f"{table.name}_delete_requests", verdicts)
         refused = verdicts.where(~F.col("deleted"))
         if all_or_nothing and (example := refused.first()):
@@ -93,22 +99,32 @@ def delete_rows(
         deleted = verdicts.where("deleted").select(key)
 
     changed = {table.name: remaining} | {
-        name: _detach(shop[name], foreign_key.column, deleted)
-        for name, foreign_key in references
-        if foreign_key.on_delete is OnDelete.SET_NULL
+        name: _detach(tables[name], columns, deleted)
+        for name, columns in _referring_columns(table, declared, OnDelete.SET_NULL).items()
     }
-    run_together(shop.spark, *(partial(draft.write, *entry) for entry in changed.items()))
+    run_together(draft.spark, *(partial(draft.write, *entry) for entry in changed.items()))
+
+
+def _referring_columns(
+    parent: Table, declared: Mapping[str, Table], *actions: OnDelete
+) -> dict[str, list[str]]:
+    """Per table, its foreign keys to `parent` that take one of the `actions` on a delete."""
+    columns = defaultdict(list)
+    for table in declared.values():
+        for key in table.foreign_keys:
+            if key.parent == parent.name and key.on_delete in actions:
+                columns[table.name].append(key.column)
+    return dict(columns)
 
 
-def _verdicts(
-    shop: Shop, requests: DataFrame, restricting: list[tuple[str, ForeignKey]]
-) -> DataFrame:
+def _verdicts(tables: Tables, requests: DataFrame, restricting: dict[str, list[str]]) -> DataFrame:
     """Per requested key: `refs_in_TABLE` counts, the tables it is `blocked_by`, and `deleted`."""
     (key,) = requests.columns
     blockers = []
-    for name, foreign_key in restricting:
-        refs = shop[name].groupBy(F.col(foreign_key.column).alias(key))
-        requests = requests.join(refs.agg(F.count("*").alias(f"refs_in_{name}")), key, "left")
+    for name, columns in restricting.items():
+        refs = union_all(tables[name].select(F.col(column).alias(key)) for column in columns)
+        counts = refs.groupBy(key).agg(F.count("*").alias(f"refs_in_{name}"))
+        requests = requests.join(counts, key, "left")
         blockers.append(F.when(F.col(f"refs_in_{name}") > 0, name))
     blocked_by = F.array_compact(F.array(*blockers))
     return requests.fillna(0).withColumns(
@@ -116,8 +132,11 @@ def _verdicts(
     )
 
 
-def _detach(rows: DataFrame, column: str, deleted: DataFrame) -> DataFrame:
-    gone = F.col("_deleted")
-    marked = rows.join(deleted.toDF("_deleted"), F.col(column) == gone, "left")
-    cleared = {column: F.when(gone.isNull(), F.col(column)), "detached": gone.isNotNull()}
-    return marked.withColumns(cleared).drop("_deleted")
+def _detach(rows: DataFrame, columns: list[str], deleted: DataFrame) -> DataFrame:
+    is_gone = F.col("_deleted").isNotNull()
+    rows = rows.withColumn("detached", F.lit(False))
+    for column in columns:
+        marked = rows.join(deleted.toDF("_deleted"), F.col(column) == F.col("_deleted"), "left")
+        cleared = {column: F.when(~is_gone, F.col(column)), "detached": F.col("detached") | is_gone}
+        rows = marked.withColumns(cleared).drop("_deleted")
+    return rows

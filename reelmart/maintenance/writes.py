@@ -30,10 +30,15 @@ def insert(
     store(f"{table.name}_rejected", rejected)
 
 
-def store_snapshot(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Store a table that a feed will change. `last_seq` is the feed position that wrote a row."""
-    unfed = rows.select(*table.columns, F.lit(None).cast("long").alias("last_seq"))
-    draft.write(table.name, unfed, buckets_for(rows, table.id_column))
+def prepare_for_feed(draft: Draft, table: Table, snapshot: DataFrame) -> None:
+    """Make sure that the table is stored, with `last_seq`: the feed position that wrote each row.
+
+    A target without the table starts from `snapshot`.
+    """
+    rows = draft[table.name] if table.name in draft else snapshot.select(*table.columns)
+    if "last_seq" not in rows.columns:
+        unfed = rows.select(*table.columns, F.lit(None).cast("long").alias("last_seq"))
+        draft.write(table.name, unfed, buckets_for(rows, table.id_column))
 
 
 def insert_missing(draft: Draft, table: Table, feed: DataFrame) -> None:

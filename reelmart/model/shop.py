@@ -33,11 +33,11 @@ _FIRST_NAME = Field("first_name", TEXT, max_length=45)
 _LAST_NAME = Field("last_name", TEXT, max_length=45)
 _EMAIL = Field("email", TEXT, nullable=True, max_length=50)
 _ACTIVE = Field("active", BOOLEAN, default=True)
-_LAST_UPDATE = Field("last_update", TIME, default=Computed.LOAD_TIME)
+LAST_UPDATE = Field("last_update", TIME, default=Computed.LOAD_TIME)
 
 ACTORS = Table(
     "actors",
-    (Field("actor_id", BIGINT), _FIRST_NAME, _LAST_NAME, _LAST_UPDATE),
+    (Field("actor_id", BIGINT), _FIRST_NAME, _LAST_NAME, LAST_UPDATE),
     primary_key=("actor_id",),
 )
 
@@ -53,7 +53,7 @@ ADDRESSES = Table(
         Field("postal_code", TEXT, nullable=True, max_length=10),
         Field("phone", TEXT, max_length=20),
         Field("location", BINARY),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("address_id",),
 )
@@ -74,14 +74,14 @@ FILMS = Table(
         Field("rating", TEXT, nullable=True, default="G", allowed=RATINGS),
         Field("special_features", T.ArrayType(TEXT), nullable=True, allowed=SPECIAL_FEATURES),
         Field("categories", T.ArrayType(CATEGORY_ENTRY), nullable=True),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("film_id",),
 )
 
 FILM_ACTORS = Table(
     "film_actors",
-    (Field("actor_id", BIGINT), Field("film_id", BIGINT), _LAST_UPDATE),
+    (Field("actor_id", BIGINT), Field("film_id", BIGINT), LAST_UPDATE),
     primary_key=("actor_id", "film_id"),
     foreign_keys=(ForeignKey("actor_id", "actors"), ForeignKey("film_id", "films")),
 )
@@ -92,7 +92,7 @@ INVENTORY = Table(
         Field("inventory_id", BIGINT),
         Field("film_id", BIGINT),
         Field("store_id", BIGINT),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("inventory_id",),
     foreign_keys=(ForeignKey("film_id", "films"), ForeignKey("store_id", "stores")),
@@ -107,7 +107,7 @@ PAYMENTS = Table(
         Field("rental_id", BIGINT, nullable=True),
         Field("amount", MONEY, bounds=AMOUNT_BOUNDS),
         Field("payment_date", TIME),
-        replace(_LAST_UPDATE, nullable=True),
+        replace(LAST_UPDATE, nullable=True),
     ),
     primary_key=("payment_id",),
     foreign_keys=(
@@ -126,7 +126,7 @@ RENTALS = Table(
         Field("customer_id", BIGINT),
         Field("return_date", TIME, nullable=True),
         Field("staff_id", BIGINT),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("rental_id",),
     unique_keys=(("rental_date", "inventory_id", "customer_id"),),
@@ -150,7 +150,7 @@ CUSTOMER_ATTRIBUTES = (
 
 CUSTOMERS = Table(
     "rental_customers",
-    (Field("customer_id", BIGINT), *CUSTOMER_ATTRIBUTES, replace(_LAST_UPDATE, nullable=True)),
+    (Field("customer_id", BIGINT), *CUSTOMER_ATTRIBUTES, replace(LAST_UPDATE, nullable=True)),
     primary_key=("customer_id",),
     foreign_keys=(ForeignKey("store_id", "stores"), ForeignKey("address_id", "addresses")),
 )
@@ -168,7 +168,7 @@ STAFF = Table(
         _ACTIVE,
         Field("username", TEXT, max_length=16),
         Field("password", TEXT, nullable=True, max_length=40),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("staff_id",),
     foreign_keys=(ForeignKey("store_id", "stores"), ForeignKey("address_id", "addresses")),
@@ -180,7 +180,7 @@ STORES = Table(
         Field("store_id", BIGINT),
         Field("manager_staff_id", BIGINT),
         Field("address_id", BIGINT),
-        _LAST_UPDATE,
+        LAST_UPDATE,
     ),
     primary_key=("store_id",),
     unique_keys=(("manager_staff_id",),),

@@ -5,7 +5,7 @@ in it matters only if it recurs, so it is either listed by a small basket alread
 overlap of two oversized ones, where every pair is part of the result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
@@ -51,10 +51,9 @@ def recurring_pairs(
 
 
 def _listed_pairs(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("basket").agg(F.collect_list("item").alias("items"))
     return (
-        baskets.select(F.explode("items").alias("item_a"), "items")
-        .select("item_a", F.explode("items").alias("item_b"))
+        small.withColumn("items", F.collect_list("item").over(Window.partitionBy("basket")))
+        .select(F.col("item").alias("item_a"), F.explode("items").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("together"))

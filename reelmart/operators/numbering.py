@@ -27,6 +27,16 @@ def assign_keys(rows: DataFrame, natural_key: str, key: str, after: int = 0) ->
     return _number(blocked, [natural_key], key, after)
 
 
+def extend_keys(rows: DataFrame, natural_key: str, key: str, existing: DataFrame) -> DataFrame:
+    """Like `assign_keys`, but rows keep their key in `existing` and new ones follow its highest."""
+    existing = existing.select(natural_key, key)
+    rows = materialize(rows.join(existing, natural_key, "left"), "keys")
+    highest = existing.agg(F.zeroifnull(F.max(key))).first()[0]
+    is_new = F.col(key).isNull()
+    numbered = assign_keys(rows.where(is_new).drop(key), natural_key, key, after=highest)
+    return numbered.unionByName(rows.where(~is_new))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in a total order, from 1."""
     # Range bounds come from a sample, so the block numbers are stored before they are used twice.

@@ -39,6 +39,7 @@ def film_list(shop: Shop, readable_names: bool = False) -> DataFrame:
         .withColumn("category", F.explode_outer(F.array_distinct("mentions")))
     )
     repeats = F.size(F.filter("mentions", lambda mention: mention == F.col("category")))
+    names = F.flatten(F.array_repeat("cast", F.greatest(repeats, F.lit(1))))
     return by_category.select(
         F.col("film_id").alias("fid"),
         "title",
@@ -47,9 +48,7 @@ def film_list(shop: Shop, readable_names: bool = False) -> DataFrame:
         F.col("rental_rate").alias("price"),
         "length",
         "rating",
-        sorted_list(F.flatten(F.array_repeat("cast", F.greatest(repeats, F.lit(1))))).alias(
-            "actors"
-        ),
+        sorted_list(names).alias("actors"),
     )
 
 

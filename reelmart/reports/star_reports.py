@@ -77,14 +77,16 @@ def top_films(star: Star, k: int = 5, corrected: bool = False) -> DataFrame:
 
 def film_ranking(star: Star) -> DataFrame:
     """Each film over all stores, every rental counting once, with its rank by revenue."""
-    per_film = rentals_with_revenue(star).groupBy("film_key").agg(
+    rentals = rentals_with_revenue(star)
+    per_film = rentals.groupBy("film_key").agg(
         F.count("*").alias("rental_count"),
         F.count_distinct("store_key").alias("store_count"),
         revenue().alias("total_revenue"),
         mean_days(F.col("days_rented"), MEAN_DAYS, corrected=True).alias("avg_rental_days"),
     )
     ranked = count_smaller(materialize(per_film, "films"), {"ahead": -F.col("total_revenue")})
-    return star.films("title").join(ranked, "film_key", "left").select(
+    films = star.films("title").join(ranked, "film_key", "left")
+    return films.select(
         "film_id",
         "title",
         F.zeroifnull("rental_count").alias("rental_count"),
@@ -128,14 +130,16 @@ def top_customers(star: Star, k: int = 5, corrected: bool = False) -> DataFrame:
 
 def store_performance(star: Star) -> DataFrame:
     """Rentals, revenue, distinct renters and the mean payment of every store, idle ones too."""
-    totals = rentals_with_revenue(star).groupBy("store_key").agg(
+    rentals = rentals_with_revenue(star)
+    totals = rentals.groupBy("store_key").agg(
         F.count("*").alias("rentals"),
         revenue().alias("total_revenue"),
         F.count_distinct("customer_key").alias("renters"),
         F.sum("payments").alias("payments"),
     )
     mean_payment = exact_mean(F.col("total_revenue"), F.col("payments"), MEAN_MONEY)
-    return star.stores(*_PLACE, "manager_name").join(totals, "store_key", "left").select(
+    stores = star.stores(*_PLACE, "manager_name").join(totals, "store_key", "left")
+    return stores.select(
         "store_id",
         *_PLACE,
         "manager_name",
@@ -148,10 +152,11 @@ def store_performance(star: Star) -> DataFrame:
 
 def customer_activity(star: Star) -> DataFrame:
     """Each customer's rentals, distinct films and payments, with 0 where there are none."""
-    rented = star.rentals(check_customer=False).groupBy("customer_key").agg(
+    rentals, payments = star.rentals(check_customer=False), star.payments(check_customer=False)
+    rented = rentals.groupBy("customer_key").agg(
         F.count("*").alias("rental_count"), F.count_distinct("film_key").alias("film_count")
     )
-    paid = star.payments(check_customer=False).groupBy("customer_key").agg(
+    paid = payments.groupBy("customer_key").agg(
         F.count("*").alias("payment_count"),
         F.sum("amount").alias("total_amount"),
         F.count("rental_key").alias("linked_payments"),
@@ -175,7 +180,8 @@ def row_counts(star: StoredStar) -> DataFrame:
 
 
 def _film_store_totals(star: Star, corrected: bool, store: tuple[str, ...] = ()) -> DataFrame:
-    totals = rentals_with_revenue(star).groupBy("film_key", "store_key").agg(
+    rentals = rentals_with_revenue(star)
+    totals = rentals.groupBy("film_key", "store_key").agg(
         F.count("*").alias("rentals"),
         revenue().alias("total_revenue"),
         mean_days(F.col("days_rented"), MEAN_DAYS, corrected).alias("avg_rental_days"),

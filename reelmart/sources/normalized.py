@@ -1,32 +1,15 @@
-"""Reading a shop database that keeps its lookups in tables of their own.
-
-In that layout the tables have singular names, and `city`, `country`, `language`, `category` and
-`film_category` are separate. They are folded into the addresses and films that the jobs expect.
-"""
-
-from collections.abc import Callable
+"""Reading a shop database in the layout of `reelmart.model.normalized`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.model.normalized import NORMALIZED_NAMES
 from reelmart.model.tables import Table
-from reelmart.sources.shop import Shop
-
-Read = Callable[[str], DataFrame]
-
-# The tables that differ only in name. Those not listed here or folded below keep theirs.
-_NORMALIZED_NAMES = {
-    "actors": "actor",
-    "film_actors": "film_actor",
-    "payments": "payment",
-    "rental_customers": "customer",
-    "rentals": "rental",
-    "stores": "store",
-}
+from reelmart.sources.shop import Shop, Tables
 
 
-def normalized_shop(spark: SparkSession, read: Read) -> Shop:
-    """A shop over the sixteen normalized tables, which `read` opens by name.
+def normalized_shop(spark: SparkSession, tables: Tables) -> Shop:
+    """A shop over normalized tables, with the lookups folded into addresses and films.
 
     Narrow integer ids, integer flags and short decimals are widened to the declared types.
     """
@@ -34,28 +17,28 @@ def normalized_shop(spark: SparkSession, read: Read) -> Shop:
 
     def open_table(table: Table) -> DataFrame:
         if table.name in folded:
-            rows = folded[table.name](read)
+            rows = folded[table.name](tables)
         else:
-            rows = read(_NORMALIZED_NAMES.get(table.name, table.name))
+            rows = tables[NORMALIZED_NAMES.get(table.name, table.name)]
         return rows.select(*(F.col(field.name).cast(field.dtype) for field in table.fields))
 
     return Shop(spark, open_table)
 
 
-def _addresses(read: Read) -> DataFrame:
-    cities = read("city").join(read("country"), "country_id", "left")
-    return read("address").join(cities.select("city_id", "city", "country"), "city_id", "left")
+def _addresses(tables: Tables) -> DataFrame:
+    cities = tables["city"].join(tables["country"], "country_id", "left")
+    return tables["address"].join(cities.select("city_id", "city", "country"), "city_id", "left")
 
 
-def _films(read: Read) -> DataFrame:
-    languages = read("language").select("language_id", "name")
+def _films(tables: Tables) -> DataFrame:
+    languages = tables["language"].select("language_id", "name")
     categories = (
-        read("film_category")
-        .join(read("category"), "category_id", "left")
+        tables["film_category"]
+        .join(tables["category"], "category_id", "left")
         .groupBy("film_id")
         .agg(F.collect_set(F.struct("category_id", "name")).alias("categories"))
     )
-    films = read("film").join(categories, "film_id", "left")
+    films = tables["film"].join(categories, "film_id", "left")
     for role in ("language", "original_language"):
         films = films.join(languages.toDF(f"{role}_id", f"{role}_name"), f"{role}_id", "left")
     return films

@@ -1,18 +1,25 @@
 """Typed access to the shop's tables."""
 
-from collections.abc import Callable, Mapping
-from typing import Self
+from collections.abc import Callable
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.shop import SHOP_TABLES
 from reelmart.model.tables import Table
+from reelmart.sources.releases import Release
 
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+class Tables(Protocol):
+    """Anything that hands out tables by name, such as a shop, a stored star or a dictionary."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 class Shop:
     """The source tables and feeds by name, such as `shop.rentals` or `shop["rentals"]`.
 
@@ -39,13 +46,16 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, verify: bool = False) -> Self:
-        """Read `folder/NAME.parquet` under the declared schemas.
+        """Read `folder/NAME.parquet`, or the tables that an earlier job published in `folder`.
 
-        Parquet fills a missing column with nulls. With `verify`, the files' own schema is
-        compared with the declared one first, at the cost of one footer read per table.
+        Files are read under the declared schemas, and Parquet fills a missing column with nulls.
+        With `verify`, their own schema is compared first, at one footer read per table.
         """
+        published = Release(spark, folder)
 
         def open_table(table: Table) -> DataFrame:
+            if table.name in published:
+                return require_schema(published[table.name], table)
             path = f"{folder}/{table.name}.parquet"
             if verify:
                 require_schema(spark.read.parquet(path), table)
@@ -61,8 +71,8 @@ class Shop:
         )
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Self:
-        """Use DataFrames that the caller has opened, or the tables of a published release."""
+    def from_frames(cls, spark: SparkSession, frames: Tables) -> Self:
+        """Use DataFrames that the caller has opened."""
         return cls(spark, lambda table: require_schema(frames[table.name], table))
 
     def replacing(self, **frames: DataFrame) -> Self:

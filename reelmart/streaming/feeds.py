@@ -28,9 +28,8 @@ def keep_film_text(
 def keep_customers(updates: DataFrame, customers: DataFrame, target_dir: str) -> DataStreamWriter:
     """Apply valid customer updates to a table that starts from `customers` in an empty target."""
     start = Draft(updates.sparkSession, target_dir)
-    if CUSTOMERS.name not in start:
-        writes.store_snapshot(start, CUSTOMERS, customers)
-        start.publish()
+    writes.prepare_for_feed(start, CUSTOMERS, customers)
+    start.publish()
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         writes.upsert_latest(draft, CUSTOMERS, accept_updates(draft, batch))

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import category_names, full_name, sorted_list
 from reelmart.model.star import DIM_CUSTOMER
 from reelmart.operators.joins import fetch
-from reelmart.operators.numbering import assign_keys
+from reelmart.operators.numbering import assign_keys, extend_keys
 
 
-def with_keys(rows: DataFrame, entity: str, after: int = 0) -> DataFrame:
-    """Number the rows of a dimension: `ENTITY_key` for each `ENTITY_id`."""
-    return assign_keys(rows, f"{entity}_id", f"{entity}_key", after)
+def with_keys(rows: DataFrame, entity: str, existing: DataFrame | None = None) -> DataFrame:
+    """Add an `ENTITY_key` for each `ENTITY_id`, keeping the keys that `existing` has given out."""
+    if existing is None:
+        return assign_keys(rows, f"{entity}_id", f"{entity}_key")
+    return extend_keys(rows, f"{entity}_id", f"{entity}_key", existing)
 
 
 def customer_rows(customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -22,9 +24,12 @@ def customer_rows(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def customer_dimension(customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The whole customer dimension. Numbering comes first, so it does not repeat the join."""
-    return customer_rows(with_keys(customers, "customer"), addresses).select(*DIM_CUSTOMER.columns)
+def customer_dimension(
+    customers: DataFrame, addresses: DataFrame, existing: DataFrame | None = None
+) -> DataFrame:
+    """Rows of the customer dimension. Numbering comes first, so it does not repeat the join."""
+    keyed = with_keys(customers, "customer", existing)
+    return customer_rows(keyed, addresses).select(*DIM_CUSTOMER.columns)
 
 
 def film_rows(films: DataFrame) -> DataFrame:

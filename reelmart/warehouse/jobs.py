@@ -1,7 +1,8 @@
 """Jobs that build and publish one table of the star, and return what was stored.
 
-Each writes to `target_dir`, or to a new scratch folder if none is given. To build all tables
-together, use `reelmart.plans.jobs.star_full_refresh`.
+Each writes to `target_dir`, or to a new scratch folder if none is given. Surrogate keys that the
+target has already given out are kept, so its other tables stay valid. To build all tables together,
+use `reelmart.plans.jobs.star_full_refresh`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,12 @@ from reelmart.model.tables import Table
 from reelmart.sources.releases import Draft
 from reelmart.sources.shop import Shop
 from reelmart.warehouse import aggregates, calendar, dimensions, facts
-from reelmart.warehouse.dimensions import with_keys
-from reelmart.warehouse.key_maps import with_natural_ids, with_surrogate_keys, write_key_maps
+from reelmart.warehouse.key_maps import (
+    prepare_key_maps,
+    stored_keys,
+    with_natural_ids,
+    with_surrogate_keys,
+)
 from reelmart.warehouse.star import LiveStar
 
 _RENTAL_MONTH_MEASURES = ("rental_count", "revenue", "avg_rental_days")
@@ -51,40 +56,41 @@ def dim_date_extend(
 
 def dim_customer(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Customers with their status, flattened location and a surrogate key."""
-    shop = Shop.from_folder(spark, source_dir)
-    rows = dimensions.customer_dimension(shop.rental_customers, shop.addresses)
-    return _publish(Draft(spark, target_dir), model.DIM_CUSTOMER, rows)
+    shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
+    existing = stored_keys(draft, "customer")
+    rows = dimensions.customer_dimension(shop.rental_customers, shop.addresses, existing)
+    return _publish(draft, model.DIM_CUSTOMER, rows)
 
 
 def dim_category(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The film categories with a surrogate key."""
     rows = dimensions.category_rows(Shop.from_folder(spark, source_dir).films)
-    return _publish(Draft(spark, target_dir), model.DIM_CATEGORY, with_keys(rows, "category"))
+    return _publish_dimension(Draft(spark, target_dir), "category", rows)
 
 
 def dim_film(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Films with their language, category list and a surrogate key."""
     rows = dimensions.film_rows(Shop.from_folder(spark, source_dir).films)
-    return _publish(Draft(spark, target_dir), model.DIM_FILM, with_keys(rows, "film"))
+    return _publish_dimension(Draft(spark, target_dir), "film", rows)
 
 
 def dim_actor(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Actors with a surrogate key."""
     rows = dimensions.actor_rows(Shop.from_folder(spark, source_dir).actors)
-    return _publish(Draft(spark, target_dir), model.DIM_ACTOR, with_keys(rows, "actor"))
+    return _publish_dimension(Draft(spark, target_dir), "actor", rows)
 
 
 def dim_store(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stores with their location, manager and a surrogate key."""
     shop = Shop.from_folder(spark, source_dir)
     rows = dimensions.store_rows(shop.stores, shop.addresses, shop.staff)
-    return _publish(Draft(spark, target_dir), model.DIM_STORE, with_keys(rows, "store"))
+    return _publish_dimension(Draft(spark, target_dir), "store", rows)
 
 
 def fact_rental(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The rental fact, stored under surrogate keys and shown with the ids they lead back to."""
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    keys = facts.RentalDimensions(*write_key_maps(shop, draft, "customer", "film", "store"))
+    keys = facts.RentalDimensions(*prepare_key_maps(shop, draft, "customer", "film", "store"))
     rows = facts.rental_facts(shop.rentals, shop.inventory, keys)
     return with_natural_ids(_publish(draft, model.FACT_RENTAL, rows), *keys).select(
         "rental_key",
@@ -102,7 +108,7 @@ def fact_rental(spark: SparkSession, source_dir: str, target_dir: str | None = N
 def fact_payment(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The payment fact, stored under surrogate keys and shown with the ids they lead back to."""
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    (customers,) = write_key_maps(shop, draft, "customer")
+    (customers,) = prepare_key_maps(shop, draft, "customer")
     rows = facts.payment_facts(shop.payments, customers, LiveStar(shop).rentals())
     return with_natural_ids(_publish(draft, model.FACT_PAYMENT, rows), customers).select(
         "payment_key",
@@ -119,7 +125,7 @@ def fact_film_actor(
 ) -> DataFrame:
     """The bridge between the film and actor dimensions, shown with both natural ids."""
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    keys = write_key_maps(shop, draft, "film", "actor")
+    keys = prepare_key_maps(shop, draft, "film", "actor")
     stored = _publish(draft, model.FACT_FILM_ACTOR, facts.cast_facts(shop.film_actors, *keys))
     return with_natural_ids(stored, *keys).select("film_key", "actor_key", "film_id", "actor_id")
 
@@ -129,7 +135,7 @@ def agg_rental_by_film_store_month(
 ) -> DataFrame:
     """Rentals, revenue and mean days rented per month, film and store."""
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    keys = write_key_maps(shop, draft, "film", "store")
+    keys = prepare_key_maps(shop, draft, "film", "store")
     rows = with_surrogate_keys(aggregates.monthly_rentals(LiveStar(shop)), *keys)
     stored = with_natural_ids(_publish(draft, model.AGG_RENTAL, rows), *keys)
     return stored.select("year_month", "film_id", "store_id", *_RENTAL_MONTH_MEASURES)
@@ -140,7 +146,7 @@ def agg_payment_by_customer_month(
 ) -> DataFrame:
     """Number, sum and mean of payments per month and customer."""
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    keys = write_key_maps(shop, draft, "customer")
+    keys = prepare_key_maps(shop, draft, "customer")
     rows = with_surrogate_keys(aggregates.monthly_payments(LiveStar(shop)), *keys)
     stored = with_natural_ids(_publish(draft, model.AGG_PAYMENT, rows), *keys)
     return stored.select("year_month", "customer_id", *_PAYMENT_MONTH_MEASURES)
@@ -160,6 +166,11 @@ def agg_payment_month_corrected(spark: SparkSession, source_dir: str) -> DataFra
     return months.withColumnRenamed("customer_key", "customer_id")
 
 
+def _publish_dimension(draft: Draft, entity: str, rows: DataFrame) -> DataFrame:
+    keyed = dimensions.with_keys(rows, entity, stored_keys(draft, entity))
+    return _publish(draft, model.STAR_TABLES[f"dim_{entity}"], keyed)
+
+
 def _publish(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     stored = draft.write_table(table, rows)
     draft.publish()

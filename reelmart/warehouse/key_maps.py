@@ -1,14 +1,11 @@
-"""Tables of natural id and surrogate key, for building a fact without its whole dimensions.
-
-Keys depend only on the set of ids, so they equal those that a full refresh assigns.
-"""
+"""Tables of natural id and surrogate key, for building a fact without its whole dimensions."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reelmart.operators.parallel import run_together
-from reelmart.sources.releases import Draft
+from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.dimensions import with_keys
 
@@ -21,14 +18,27 @@ _SOURCES = {
 }
 
 
-def write_key_maps(shop: Shop, draft: Draft, *entities: str) -> list[DataFrame]:
-    """Store `ENTITY_keys` for each entity, and return the stored maps."""
+def stored_keys(release: Release, entity: str) -> DataFrame | None:
+    """The keys that a release has given out, in a dimension or else in a key map."""
+    names = (name for name in (f"dim_{entity}", f"{entity}_keys") if name in release)
+    return next((release[name] for name in names), None)
+
+
+def prepare_key_maps(shop: Shop, draft: Draft, *entities: str) -> list[DataFrame]:
+    """Per entity, the keys of its stored dimension, or else an up-to-date stored `ENTITY_keys`.
+
+    Each map starts with the surrogate key and the natural id.
+    """
 
-    def write(entity: str) -> DataFrame:
+    def prepare(entity: str) -> DataFrame:
         table, columns = _SOURCES[entity]
-        return draft.write(f"{entity}_keys", with_keys(shop[table].select(*columns), entity))
+        keys = stored_keys(draft, entity)
+        if f"dim_{entity}" not in draft:
+            rows = with_keys(shop[table].select(*columns), entity, keys)
+            keys = draft.write(f"{entity}_keys", rows)
+        return keys.select(f"{entity}_key", *columns)
 
-    return run_together(shop.spark, *(partial(write, entity) for entity in entities))
+    return run_together(shop.spark, *(partial(prepare, entity) for entity in entities))
 
 
 def with_natural_ids(rows: DataFrame, *key_maps: DataFrame) -> DataFrame:

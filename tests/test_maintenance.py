@@ -7,6 +7,7 @@ from reelmart.maintenance import incremental, jobs, references
 from reelmart.maintenance.customers import REJECTED_UPDATES
 from reelmart.model.shop import STAFF
 from reelmart.plans.refresh import StarRefresh
+from reelmart.plans.source_load import load_source
 from reelmart.reference_sql import reference_sql
 from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import Shop
@@ -39,6 +40,17 @@ def test_feed_can_be_sent_in_parts_and_resent(spark, first_half, awkward_shop, t
     assert_matches_sql(job(spark, first_half, target), reference_sql(job), awkward_shop)
 
 
+def test_feeds_and_deletes_continue_from_a_validated_load(spark, make_shop, target):
+    folder = make_shop(
+        rental_customers=rows("customer_id", (1,), (2,)),
+        customer_updates=[{"customer_id": 2, "active": False}],
+    )
+    load_source(Shop.from_folder(spark, folder), target)
+    jobs.customer_upsert_stamped(spark, folder, target)
+    jobs.delete_customers_restricted(spark, target, target)
+    assert tuples(Shop.from_folder(spark, target).rental_customers, "customer_id") == [(1,)]
+
+
 def test_triggers_overlook_a_description_set_from_null(spark, corner_shop):
     assert lines(jobs.sync_film_text(spark, corner_shop)) == [
         "1 | ALPHA II | a",

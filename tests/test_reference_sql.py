@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
-from reelmart.catalog import all_jobs
+from reelmart.catalog import Job, all_jobs
 from reelmart.reference_sql import has_reference_sql, reference_sql
 from tests.comparison import assert_matches_sql, open_duckdb, physical_plan
 
@@ -19,24 +20,28 @@ def source_dir(request, samples, awkward_shop, make_shop) -> str:
     return folders[request.param]
 
 
+def check_job(spark: SparkSession, job: Job, source_dir: str) -> None:
+    result = job(spark, source_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, reference_sql(job), source_dir)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, source_dir) -> Iterator[dict[str, Future]]:
-    """The selected jobs, started ahead of their tests because one alone leaves most cores idle."""
-    selected = [
+def checks(request, spark, source_dir) -> Iterator[dict[str, Future]]:
+    """The selected checks, started ahead of their tests as one alone leaves most cores idle."""
+    selected = dict.fromkeys(
         item.callspec.params["name"]
         for item in request.session.items
         if item.function is test_job_matches_its_statement
-    ]
+    )
     pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(JOBS[name], spark, source_dir) for name in dict.fromkeys(selected)}
+    yield {name: pool.submit(check_job, spark, JOBS[name], source_dir) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(name, results, source_dir):
-    result = results[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, reference_sql(JOBS[name]), source_dir)
+def test_job_matches_its_statement(name, checks):
+    checks[name].result()
 
 
 def test_no_comparison_on_the_awkward_shop_is_between_empty_results(awkward_shop):

@@ -6,15 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.model.shop import SOURCE_TABLES
 from reelmart.model.tables import Partitioning
 from reelmart.reports import listings
 from reelmart.sources import releases
-from reelmart.sources.normalized import normalized_shop
 from reelmart.sources.releases import Draft, NotPublished, PublishConflict, Release
 from reelmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelmart.sources.shop import SchemaMismatch, Shop
-from tests.comparison import lines, tuples
+from tests.comparison import tuples
 
 BY_TENS = Partitioning("tens", "id", "{} div 10")
 
@@ -27,6 +25,14 @@ def test_verified_read_names_missing_and_mistyped_columns(spark, corner_shop, tm
         Shop.from_folder(spark, str(tmp_path), verify=True)["actors"]
 
 
+def test_given_frames_are_checked_and_lose_undeclared_columns(spark, corner_shop):
+    stores = Shop.from_folder(spark, corner_shop).stores
+    shop = Shop.from_frames(spark, {"stores": stores.withColumn("note", F.lit(1)), "staff": stores})
+    assert shop.stores.columns == stores.columns
+    with pytest.raises(SchemaMismatch, match="staff_id"):
+        shop["staff"]
+
+
 def test_shop_reads_catalog_tables_of_any_format(spark, corner_shop):
     files = Shop.from_folder(spark, corner_shop)
     spark.sql("CREATE DATABASE corner")
@@ -36,35 +42,6 @@ def test_shop_reads_catalog_tables_of_any_format(spark, corner_shop):
     assert tuples(from_catalog) == tuples(listings.staff_list(files))
 
 
-def test_normalized_lookups_are_folded_into_addresses_and_films(spark, corner_shop):
-    files = Shop.from_folder(spark, corner_shop)
-    film_id, address_id = F.col("film_id").cast("short"), F.col("address_id").cast("short")
-    tables = {
-        "country": spark.sql("VALUES (1, 'Canada') t(country_id, country)"),
-        "city": spark.sql("VALUES (1, 'Aurora', 1), (2, 'Bright', 9) t(city_id, city, country_id)"),
-        "address": files.addresses.drop("city", "country").withColumn("city_id", address_id),
-        "language": spark.sql("VALUES (1, 'Faloric'), (2, 'Yarorish') t(language_id, name)"),
-        "category": spark.sql("VALUES (1, 'Action'), (2, 'Drama') t(category_id, name)"),
-        "film_category": spark.sql("VALUES (1, 1), (1, 2), (2, 2) t(film_id, category_id)"),
-        "film": files.films.drop("categories", "language_name", "original_language_name")
-        .withColumns({"film_id": film_id, "language_id": F.lit(1)})
-        .withColumn("original_language_id", film_id),
-        "customer": files.rental_customers.withColumn("active", F.col("active").cast("byte")),
-        "actor": files.actors,
-        "film_actor": files.film_actors,
-    }
-    shop = normalized_shop(spark, tables.__getitem__)
-    assert shop.films.schema.toNullable() == SOURCE_TABLES["films"].schema
-    assert tuples(shop.addresses, "city", "country") == [("Aurora", "Canada"), ("Bright", None)]
-    assert lines(shop.films, "film_id", "language_name", "original_language_name") == [
-        "1 | Faloric | Faloric",
-        "2 | Faloric | Yarorish",
-        "3 | Faloric | None",
-    ]
-    assert tuples(shop.rental_customers) == tuples(files.rental_customers)
-    assert tuples(listings.film_list(shop)) == tuples(listings.film_list(files))
-
-
 def test_tables_appear_together_and_open_readers_keep_their_release(spark, target):
     draft = Draft(spark, target)
     draft.write("a", spark.range(1))

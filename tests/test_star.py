@@ -19,6 +19,7 @@ from reelmart.sources.shop import Shop
 from reelmart.warehouse import jobs as table_jobs
 from reelmart.warehouse.calendar import trading_calendar
 from reelmart.warehouse.star import StoredStar
+from tests import shops
 from tests.comparison import assert_matches_sql, lines, tuples
 
 
@@ -123,6 +124,19 @@ def test_dimension_keys_are_dense_and_match_the_single_table_job(
     assert tuples(getattr(table_jobs, f"dim_{entity}")(spark, awkward_shop)) == tuples(dimension)
 
 
+def test_rebuilding_one_table_keeps_the_keys_that_stored_facts_use(
+    spark, corner_shop, make_shop, target
+):
+    facts = tuples(table_jobs.fact_film_actor(spark, corner_shop, target))
+    tables = shops.corner_shop()
+    tables["actors"] += [{"actor_id": number} for number in range(4, 30)]
+    grown = make_shop(**tables)
+    keys = tuples(table_jobs.dim_actor(spark, grown, target), "actor_key", "actor_id")
+    assert [key for key, _ in keys] == list(range(1, 30))
+    assert {(actor_key, actor_id) for _, actor_key, _, actor_id in facts} <= set(keys)
+    assert tuples(table_jobs.fact_film_actor(spark, grown, target)) == facts
+
+
 def test_stored_star_keeps_its_unique_keys_and_required_columns(awkward_star):
     assert constraints.duplicate_keys(awkward_star, STAR_TABLES).collect() == []
     assert constraints.domain_violations(awkward_star, STAR_TABLES).collect() == []
@@ -162,7 +176,7 @@ def test_source_load_quarantines_with_reasons_and_replaces_the_earlier_load(
 ):
     films = [{"film_id": 1, "title": "FINE"}, {"film_id": 2, "rating": "X", "length": -1}]
     plan_jobs.source_load_validated(spark, awkward_shop, target)
-    loaded = Shop.from_frames(spark, Release(spark, target))
+    loaded = Shop.from_folder(spark, target)
     assert constraints.domain_violations(loaded, SOURCE_TABLES).collect() == []
 
     counts = plan_jobs.source_load_validated(spark, make_shop(films=films), target)
