@@ -18,6 +18,9 @@ QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A frequent-items sketch of this size miscounts by less than 0.03% of the rows.
 FILMS_TRACKED = 10_000
 
+# Those sketches are large, so a month's are merged in lanes first instead of all in one task.
+MERGE_LANES = 256
+
 
 def renter_sketches(star: Star) -> DataFrame:
     """Per rental month and store, the exact number of rentals and a sketch of the renters."""
@@ -64,13 +67,17 @@ def popular_films(shop: Shop, min_share: float) -> DataFrame:
     if min_share <= 2 * max_error:
         raise ValueError(f"the sketch cannot resolve shares of {2 * max_error:.2%} or less")
     cut = min_share - max_error
-    leaders = F.call_function(
-        "approx_top_k", F.col("film_id"), F.lit(FILMS_TRACKED), F.lit(FILMS_TRACKED)
-    )
+    size = F.lit(FILMS_TRACKED)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("film_id"), size)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     return (
         copy_rentals(shop)
-        .groupBy(month_key("rental_date").alias("year_month"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("month_rentals"))
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(month_key("rental_date").alias("year_month"), "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rentals"))
+        .groupBy("year_month")
+        .agg(merged.alias("sketch"), F.sum("rentals").alias("month_rentals"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), size))
         .select("year_month", F.inline("leaders"), "month_rentals")
         .where(F.col("count") >= cut * F.col("month_rentals"))
         .withColumnsRenamed({"item": "film_id", "count": "estimated_rentals"})

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,10 +33,12 @@ def missing_rows(
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows with their `position` from 1.
 
-    Each task keeps only its own best `k`, and the window sees just the final `k` rows.
+    Each task keeps only its own best `k`. The final `k` rows form one sorted partition, in which
+    generated ids count up from 0.
     """
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(position.alias("position"), *rows.columns)
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return best.select(position.alias("position"), *rows.columns)
 
 
 def _pick(

@@ -1,10 +1,10 @@
 """Running aggregates within ordered groups, however large one group is.
 
 A window function sends a whole group to one task, and adaptive execution cannot split it. Here a
-frequent-items sketch first finds the crowded groups. Ordinary groups take a plain window. Crowded
-ones are range-partitioned into blocks; each block is scanned by its own task and then combined
-with the summaries of the blocks before it. The sketch decides only how the work is spread, never
-the result.
+sample of the keys first finds the crowded groups. Ordinary groups take a plain window. Crowded ones
+are range-partitioned into blocks; each block is scanned by its own task and then combined with the
+summaries of the blocks before it. The sample decides only how the work is spread: every row is
+scanned, and the result is exact.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,8 +20,11 @@ from reelmart.sources.scratch import materialize
 MAX_GROUP_ROWS = "spark.reelmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# The sketch notices every group that holds more than about 1 / SKETCH_SIZE of the rows.
-SKETCH_SIZE = 20_000
+# The sample is sized to hold about this many rows of a group at the limit.
+SAMPLED_ROWS_PER_GROUP = 100
+
+# Only the largest groups are split. Any other then holds less than one row in this many.
+MAX_SPLIT_GROUPS = 20_000
 
 Order = Sequence[Column | str]
 
@@ -74,9 +77,10 @@ def scan_groups(
 
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    size = F.lit(SKETCH_SIZE)
-    counts = F.call_function("approx_top_k", value, size, size)
-    return rows.agg(F.filter(counts, lambda entry: entry["count"] > limit)["item"]).first()[0]
+    fraction = min(SAMPLED_ROWS_PER_GROUP / limit, 1.0)
+    counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    frequent = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    return [row["value"] for row in frequent.take(MAX_SPLIT_GROUPS)]
 
 
 def _rows_before(group: Sequence[str], order: Order) -> WindowSpec:

@@ -4,7 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from reelmart.analytics import jobs
+from reelmart.analytics import jobs, sketches
+from reelmart.sources.shop import Shop
 from tests.comparison import query_duckdb, tuples
 
 
@@ -66,3 +67,14 @@ def test_every_hit_film_is_found_with_a_close_count(spark, source_dir):
             assert rentals >= 0.004 * total
             assert found == (pytest.approx(rentals, abs=0.001 * total), total)
     assert reported == {}
+
+
+def test_hits_stand_out_among_more_films_than_the_sketch_tracks(spark):
+    copies = spark.range(60_000).selectExpr("id AS inventory_id", "id AS film_id")
+    copy = "CASE WHEN id % 1000 < 5 THEN 0 WHEN id % 1000 < 8 THEN 1 ELSE 2 + id % 59998 END"
+    rentals = spark.range(200_000, numPartitions=5).selectExpr(
+        f"{copy} AS inventory_id", "TIMESTAMP_NTZ '2024-05-01' AS rental_date"
+    )
+    shop = Shop.from_frames(spark, {}).replacing(inventory=copies, rentals=rentals)
+    hits = tuples(sketches.popular_films(shop, min_share=0.005))
+    assert hits == [(202405, 0, pytest.approx(1000, abs=60), 200_000)]
