@@ -18,7 +18,7 @@ def as_total(amount: Column | str) -> Column:
 def exact_mean(total: Column, count: Column, dtype: DecimalType) -> Column:
     """`total / count` rounded half away from zero to the places of `dtype`; null for no rows.
 
-    The built-in `avg` would give a double for integers, and round decimals to six places before
-    they are rounded again.
+    The built-in `avg` gives a double for integers, and for decimals a value that is already rounded
+    to six places.
     """
     return F.try_divide(total.cast(TOTAL), count).cast(dtype)

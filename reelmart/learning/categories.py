@@ -28,7 +28,7 @@ MIN_RELATIVE_FREQUENCY = 0.002
 def suggest_categories(films: DataFrame) -> DataFrame:
     """A naive Bayes suggestion and its confidence for every film.
 
-    Films are dealt into folds by id, and each fold is judged by a model trained on the others. No
+    Films are dealt into folds by id, and each fold is scored by a model trained on the others. No
     film's own labels inform its suggestion, so agreement with them is an honest accuracy.
     """
     texts = films.select(
@@ -43,7 +43,7 @@ def suggest_categories(films: DataFrame) -> DataFrame:
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     examples = vectorizer.transform(texts)
 
-    def judge(fold: int) -> DataFrame:
+    def score(fold: int) -> DataFrame:
         names = sorted(name for name, folds in folds_by_name.items() if folds != [fold])
         in_fold = F.col("fold") == fold
         return _suggest(examples.where(~in_fold), examples.where(in_fold), names).select(
@@ -53,7 +53,7 @@ def suggest_categories(films: DataFrame) -> DataFrame:
             F.col("confidence").cast("double"),
         )
 
-    return union_all(run_together(films.sparkSession, *(partial(judge, f) for f in range(FOLDS))))
+    return union_all(run_together(films.sparkSession, *(partial(score, f) for f in range(FOLDS))))
 
 
 def _folds_by_name(texts: DataFrame) -> dict[str, list[int]]:
@@ -73,12 +73,12 @@ def _vocabulary(texts: DataFrame, size: int) -> list[str]:
     return [word for word, count in films.items() if count >= floor] or [""]
 
 
-def _suggest(training: DataFrame, judged: DataFrame, names: list[str]) -> DataFrame:
+def _suggest(training: DataFrame, held_out: DataFrame, names: list[str]) -> DataFrame:
     if not names:
-        return judged.withColumns({"suggested_category": F.lit(None), "confidence": F.lit(None)})
+        return held_out.withColumns({"suggested_category": F.lit(None), "confidence": F.lit(None)})
     indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
     labeled = indexer.transform(training.select("features", F.explode("names").alias("name")))
-    predicted = NaiveBayes(smoothing=0.5).fit(labeled).transform(judged)
+    predicted = NaiveBayes(smoothing=0.5).fit(labeled).transform(held_out)
     namer = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=names)
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return namer.transform(predicted).withColumn("confidence", confidence)

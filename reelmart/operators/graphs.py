@@ -101,9 +101,9 @@ def chain_ends(links: DataFrame) -> DataFrame:
 def _component_labels(edges: DataFrame) -> DataFrame | None:
     """Map each `node` on an edge to a `target` shared by its component; None without edges.
 
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbor
-    with the smallest hash. A constant share of the nodes disappears per pass, so even a long
-    chain needs only logarithmically many passes.
+    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node steps twice to the
+    neighbor with the smallest hash, and merges into the node it reaches. A constant share of the
+    nodes disappears per pass, so even a long chain needs only logarithmically many passes.
     """
     merges = []
     for seed in count():
@@ -113,7 +113,8 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
         edges = materialize(proper.distinct(), "edges")
         if edges.isEmpty():
             break
-        merges.append(_smallest_neighbors(edges, seed))
+        step = _smallest_neighbors(edges, seed)
+        merges.append(materialize(_relabel(step, "target", step), "merges"))
         edges = _relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])
 
     # Composing from the last and smallest map keeps the total work linear.

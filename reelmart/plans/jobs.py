@@ -68,13 +68,14 @@ def star_reports_publish(
     source_dir: str,
     target_dir: str | None = None,
     star_dir: str | None = None,
+    corrected: bool = False,
 ) -> DataFrame:
     """Write the five reports from the star in `star_dir`, and report their control totals.
 
     Without `star_dir`, a star is built from `source_dir` first.
     """
-    star = open_or_build_star(Shop.from_folder(spark, source_dir), star_dir)
-    return control_totals(publish_reports(star, target_dir))
+    star = open_or_build_star(Shop.from_folder(spark, source_dir), star_dir, corrected)
+    return control_totals(publish_reports(star, target_dir, corrected))
 
 
 def sql_views_and_routines(

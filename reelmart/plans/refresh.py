@@ -106,8 +106,8 @@ class StarRefresh:
         self._written.update(table.name for table in builders)
 
 
-def open_or_build_star(shop: Shop, star_dir: str | None) -> StoredStar:
+def open_or_build_star(shop: Shop, star_dir: str | None, corrected: bool = False) -> StoredStar:
     """The star published in `star_dir`, or without one, a new star in a scratch folder."""
     if star_dir is None:
-        return StarRefresh(shop).run()
+        return StarRefresh(shop, corrected=corrected).run()
     return StoredStar(Release(shop.spark, star_dir))

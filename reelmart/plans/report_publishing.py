@@ -1,6 +1,5 @@
 """Writing the five star reports out for reporting tools."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,14 +11,6 @@ from reelmart.reports import star_reports
 from reelmart.sources.releases import Draft, Release
 from reelmart.warehouse.star import Star, StoredStar
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "rental_summary": star_reports.rental_summary,
-    "payment_summary": star_reports.payment_summary,
-    "film_performance": star_reports.film_performance,
-    "customer_lifetime_value": star_reports.customer_lifetime_value,
-    "store_performance": star_reports.store_performance,
-}
-
 # The column whose sum lets a recipient check that a report arrived whole.
 CONTROL_COLUMNS = {
     "rental_summary": "rental_rate",
@@ -30,15 +21,24 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish_reports(star: StoredStar, target_dir: str | None = None) -> Release:
-    """Write each report to its own folder and publish them together, replacing earlier ones."""
-    spark = star.release.spark
-    draft = Draft(spark, target_dir)
+def all_reports(star: Star, corrected: bool = False) -> dict[str, DataFrame]:
+    """The five reports by name. The two summaries are as complete as the star's calendar."""
+    return {
+        "rental_summary": star_reports.rental_summary(star),
+        "payment_summary": star_reports.payment_summary(star),
+        "film_performance": star_reports.film_performance(star, corrected),
+        "customer_lifetime_value": star_reports.customer_lifetime_value(star, corrected),
+        "store_performance": star_reports.store_performance(star),
+    }
 
-    def write(name: str) -> None:
-        draft.write(name, REPORTS[name](star))
 
-    run_together(spark, *(partial(write, name) for name in REPORTS))
+def publish_reports(
+    star: StoredStar, target_dir: str | None = None, corrected: bool = False
+) -> Release:
+    """Write each report to its own folder and publish them together, replacing earlier ones."""
+    draft = Draft(star.release.spark, target_dir)
+    reports = all_reports(star, corrected)
+    run_together(draft.spark, *(partial(draft.write, *report) for report in reports.items()))
     draft.marks["star_release"] = star.release.number
     return draft.publish()
 

@@ -7,7 +7,7 @@ Routines are SQL functions. Spark inlines them and turns a call per row into one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.plans.report_publishing import REPORTS
+from reelmart.plans.report_publishing import all_reports
 from reelmart.reports import listings, sales
 from reelmart.routines import accounts, rewards, stock
 from reelmart.sources.shop import Shop
@@ -90,7 +90,7 @@ def _report_views(shop: Shop, star: Star) -> dict[str, DataFrame]:
         "actor_info": listings.actor_info(shop),
         "sales_by_store": sales.sales_by_store(shop),
         "sales_by_film_category": sales.sales_by_film_category(shop),
-        **{f"vw_{name}": report(star) for name, report in REPORTS.items()},
+        **{f"vw_{name}": report for name, report in all_reports(star).items()},
     }
 
 

@@ -10,7 +10,7 @@ from reelmart.model.shop import SOURCE_TABLES
 from reelmart.model.star import STAR_TABLES
 from reelmart.plans import jobs as plan_jobs
 from reelmart.plans.refresh import StarRefresh
-from reelmart.plans.report_publishing import REPORTS, publish_reports
+from reelmart.plans.report_publishing import CONTROL_COLUMNS, publish_reports
 from reelmart.reference_sql import reference_sql
 from reelmart.reports import jobs as report_jobs
 from reelmart.reports import star_reports
@@ -78,6 +78,15 @@ def test_corrected_star_loses_no_facts(spark, corner_shop):
         "200507 | 2 | 1 | 1 | 0.99 | None",
     ]
     assert star_reports.payment_summary(corrected).count() == 5
+    star_dir = corrected.release.target_dir
+    totals = plan_jobs.star_reports_publish(spark, corner_shop, star_dir=star_dir, corrected=True)
+    assert lines(totals) == [
+        "customer_lifetime_value | 4 | 10.47",
+        "film_performance | 4 | 8.97",
+        "payment_summary | 5 | 10.47",
+        "rental_summary | 4 | 9.96",
+        "store_performance | 3 | 8.97",
+    ]
 
 
 def test_lifetime_value_repeats_payments_per_rental_unless_corrected(star):
@@ -147,7 +156,7 @@ def test_reports_written_from_a_stored_star_replace_earlier_ones(
 ):
     publish_reports(star, target)
     written = publish_reports(awkward_star, target)
-    for name in REPORTS:
+    for name in CONTROL_COLUMNS:
         assert_matches_sql(written[name], reference_sql(getattr(report_jobs, name)), awkward_shop)
 
 

@@ -49,17 +49,18 @@ def catch_up(spark, target):
     return run
 
 
+@pytest.mark.parametrize(("corrected", "gamma"), [(False, None), (True, "g")])
 def test_late_film_changes_neither_undo_newer_ones_nor_revive_ids(
-    spark, shop, tmp_path, target, catch_up
+    spark, shop, tmp_path, target, catch_up, corrected, gamma
 ):
     changes = Landing(spark, tmp_path, FILM_CHANGES)
     insert, *later = shops.corner_shop()["film_changes"]
     outdated = {"seq": 0, "op": "insert", "new_film_id": 1, "new_title": "OLD ALPHA"}
     for delivery in (later, [insert, outdated, later[0]]):
         changes.deliver(*delivery)
-        release = catch_up(feeds.keep_film_text(changes.stream, shop.films, target))
+        release = catch_up(feeds.keep_film_text(changes.stream, shop.films, target, corrected))
         mirror = lines(read_mirror(release))
-        assert mirror == ["1 | ALPHA II | a", "3 | GAMMA | None", "5 | DELTA | d"]
+        assert mirror == ["1 | ALPHA II | a", f"3 | GAMMA | {gamma}", "5 | DELTA | d"]
 
 
 def test_late_customer_update_never_overwrites_a_newer_one(spark, shop, tmp_path, target, catch_up):
