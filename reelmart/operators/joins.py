@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with one row per key.
@@ -27,3 +29,8 @@ def fetch(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     wanted = table.join(rows.select(*key).distinct(), list(key), "left_semi")
     return lookup(rows, wanted, key, "left")
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of narrow rows if a count shows it small; else leave it to Spark."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

@@ -17,6 +17,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with the scheme of the file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -38,10 +43,13 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -22,7 +22,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_scope.get() or _scratch_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -31,7 +31,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     A job's result may read scratch data, so it has to be consumed inside the scope.
     """
-    with Folder(spark, _scratch_root(spark)).temporary_subfolder() as path:
+    with Folder(spark, scratch_root(spark)).temporary_subfolder() as path:
         outer = _scope.set(path)
         try:
             yield
@@ -39,18 +39,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a table scan.
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder under which all scratch data lies, whatever the scope."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     return f"{shared.rstrip('/')}/reelmart"
 
