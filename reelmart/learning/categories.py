@@ -1,84 +1,55 @@
 """Suggesting a category for each film from its title and description."""
 
-from functools import partial
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import category_names, words
-from reelmart.operators.parallel import run_together
-from reelmart.operators.rowsets import union_all
 from reelmart.sources.scratch import materialize
 
-FOLDS = 4
-
-# A model holds one weight per category and word. The more categories there are, the smaller the
-# vocabulary gets, so that a model never exceeds MAX_WEIGHTS.
-MAX_WEIGHTS = 2**20
-MAX_CATEGORIES = 2**14
-
-# Rarer words are mostly names, which say nothing about a category but drown the words that do.
-MIN_FILMS_PER_WORD = 10
-MIN_RELATIVE_FREQUENCY = 0.002
+# Each word is imagined in this many more films, spread over the categories by their sizes. A rare
+# word, which is often just a name, thus says little instead of being thrown away.
+PRIOR_FILMS = 20
 
 
 def suggest_categories(films: DataFrame) -> DataFrame:
-    """A naive Bayes suggestion and its confidence for every film.
+    """A naive Bayes suggestion and its confidence for every film, from all words and categories.
 
-    Films are dealt into folds by id, and each fold is scored by a model trained on the others. No
-    film's own labels inform its suggestion, so agreement with them is an honest accuracy.
+    The model is a table of how many films have each word and label, and scoring is a join with it.
+    A film's own share is taken out of every count first. Each film is so judged by a model of all
+    the others, and agreement with its labels is an honest accuracy.
     """
-    texts = films.select(
-        "film_id",
-        F.pmod(F.xxhash64("film_id"), F.lit(FOLDS)).alias("fold"),
-        category_names().alias("names"),
-        F.array_distinct(words(F.concat_ws(" ", "title", "description"))).alias("words"),
+    # The empty word is in every film, so one with no known word still gets the commonest label.
+    terms = F.array_union(words(F.concat_ws(" ", "title", "description")), F.array(F.lit("")))
+    names = F.coalesce(category_names(), F.array().cast("array<string>")).alias("names")
+    texts = materialize(films.select("film_id", names, terms.alias("words")), "film-words")
+    uses = texts.select("film_id", "names", F.explode("words").alias("word"))
+    together = uses.select("word", F.explode("names").alias("name")).groupBy("word", "name").count()
+    together = materialize(together, "word-labels")
+    sizes = together.where(F.col("word") == "").select("name", F.col("count").alias("size"))
+    labels = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+
+    own = F.array_contains("names", F.col("name")).cast("int")
+    others = F.col("count") - own
+    prior = (F.col("size") - own) / (labels - F.size("names"))
+    evidence = F.when(F.col("word") == "", F.log(prior)).otherwise(
+        F.log1p(others / (PRIOR_FILMS * prior))
+    )
+    scores = (
+        uses.join(together.join(sizes, "name"), "word")
+        .where(others > 0)
+        .groupBy("film_id", "name")
+        .agg(F.round(F.sum(evidence), 9).alias("score"))
+    )
+    has_category = (F.size("names") > 0).alias("has_category")
+    best = _likeliest(materialize(scores, "scores"))
+    return texts.select("film_id", has_category).join(best, "film_id", "left")
+
+
+def _likeliest(scores: DataFrame) -> DataFrame:
+    """Per film, the name with the highest log `score`, and its share of the probability."""
+    leader = F.min(F.struct((-F.col("score")).alias("cost"), "name")).alias("leader")
+    return (
+        scores.join(scores.groupBy("film_id").agg(leader), "film_id")
+        .groupBy("film_id", F.col("leader.name").alias("suggested_category"))
+        .agg((1 / F.sum(F.exp(F.col("score") + F.col("leader.cost")))).alias("confidence"))
     )
-    texts = materialize(texts, "film-words")
-    folds_by_name = _folds_by_name(texts)
-    vocabulary = _vocabulary(texts, MAX_WEIGHTS // max(len(folds_by_name), 1))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    examples = vectorizer.transform(texts)
-
-    def score(fold: int) -> DataFrame:
-        names = sorted(name for name, folds in folds_by_name.items() if folds != [fold])
-        in_fold = F.col("fold") == fold
-        return _suggest(examples.where(~in_fold), examples.where(in_fold), names).select(
-            "film_id",
-            (F.size("names") > 0).eqNullSafe(True).alias("has_category"),
-            F.col("suggested_category").cast("string"),
-            F.col("confidence").cast("double"),
-        )
-
-    return union_all(run_together(films.sparkSession, *(partial(score, f) for f in range(FOLDS))))
-
-
-def _folds_by_name(texts: DataFrame) -> dict[str, list[int]]:
-    mentions = texts.select(F.explode("names").alias("name"), "fold")
-    found = mentions.groupBy("name").agg(F.collect_set("fold")).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"one model cannot tell more than {MAX_CATEGORIES} categories apart")
-    return dict(found)
-
-
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
-    """The most widespread words, or just the empty one, since a model needs some feature."""
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_FILMS_PER_WORD).orderBy(F.desc("count"), "word")
-    films = dict(common.take(size))
-    floor = MIN_RELATIVE_FREQUENCY * max(films.values(), default=0)
-    return [word for word, count in films.items() if count >= floor] or [""]
-
-
-def _suggest(training: DataFrame, held_out: DataFrame, names: list[str]) -> DataFrame:
-    if not names:
-        return held_out.withColumns({"suggested_category": F.lit(None), "confidence": F.lit(None)})
-    indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
-    labeled = indexer.transform(training.select("features", F.explode("names").alias("name")))
-    predicted = NaiveBayes(smoothing=0.5).fit(labeled).transform(held_out)
-    namer = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=names)
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return namer.transform(predicted).withColumn("confidence", confidence)

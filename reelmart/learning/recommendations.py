@@ -1,10 +1,10 @@
 """Recommending films from the shelves that a customer browses.
 
-A shelf is a category at a store, a whole store, or a category across the chain. The model is
-sparse by design: it knows each customer's favorite shelves and each shelf's best films, and scores
-a film by the customer's liking for the shelves that feature it. All other films score below those,
-in order of overall popularity. Its best films are thus found exactly, at a fixed cost per customer,
-where a dense factor model would score every customer against every film.
+A shelf is a category at a store, a category across the chain, a whole store, or the whole chain. On
+a shelf, a film scores the customer's liking for that shelf times the film's share of its renters,
+and a film's score is that on its best shelf. The best k unseen films are therefore among the first
+k unseen ones of each shelf. Walking every shelf that far finds them exactly, at a cost that follows
+the customer's own history, where a dense model would score every customer against every film.
 """
 
 from datetime import date
@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import wall_clock
 from reelmart.functions.text import category_names
 from reelmart.operators.joins import lookup
-from reelmart.operators.numbering import number_rows
+from reelmart.operators.running import earlier_sum, running
 from reelmart.routines.loans import film_rentals
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
-FAVORITE_SHELVES = 5
-FEATURED_FILMS = 15
+# What one rental adds to the liking for the wider shelves, against 1 for a category at a store.
 BROAD_SHELF_WEIGHT = 0.5
+CHAIN_WEIGHT = 0.1
 
 # Renters added to each shelf's total, so that a nearly empty shelf promises little.
 SHELF_PRIOR = 10
 
-POSITIONS_PER_BLOCK = 1_000
+PLACES_PER_BLOCK = 1_000
 PAIR = ["customer_id", "film_id"]
 
 
@@ -41,21 +41,21 @@ def recommend_films(shop: Shop, cut_off: date, k: int) -> DataFrame:
         .agg(F.min("store_id").alias("store_id")),
         "history",
     )
-    by_taste = _taste_scores(history, shop.films).join(history, PAIR, "left_anti")
-    chosen = materialize(_best(by_taste, "customer_id", k, "score", "film_id"), "recommendations")
-
-    rented = history.groupBy("customer_id").agg(F.count("*").alias("rented"))
-    short = rented.join(chosen.where(F.col("position") == k), "customer_id", "left_anti")
-    short = materialize(short, "short-lists")
-    if not short.isEmpty():
-        extra = _popular_scores(history, short, k).join(chosen, PAIR, "left_anti")
-        chosen = chosen.drop("position").unionByName(extra)
-        chosen = _best(chosen, "customer_id", k, "score", "film_id")
-    return chosen.select("customer_id", "position", "film_id", "score")
+    picks = _shelf_picks(history, shop.films)
+    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
+    return (
+        _places_to_visit(picks, k)
+        .join(_shelf_charts(picks), ["shelf", "place"])
+        .groupBy(*PAIR)
+        .agg(F.max(F.col("liking") * F.col("share")).alias("score"))
+        .join(history, PAIR, "left_anti")
+        .select("customer_id", F.row_number().over(ranking).alias("position"), "film_id", "score")
+        .where(F.col("position") <= k)
+    )
 
 
-def _taste_scores(history: DataFrame, films: DataFrame) -> DataFrame:
-    """Positive scores for the featured films of each customer's favorite shelves."""
+def _shelf_picks(history: DataFrame, films: DataFrame) -> DataFrame:
+    """Each customer and film once for every `shelf` that it was on, with the shelf's `weight`."""
 
     def shelf(weight: float, *identity: Column | str) -> Column:
         return F.struct(F.xxhash64(*identity).alias("shelf"), F.lit(weight).alias("weight"))
@@ -64,47 +64,30 @@ def _taste_scores(history: DataFrame, films: DataFrame) -> DataFrame:
     shelves = F.concat(
         F.transform("names", lambda name: shelf(1.0, "store_id", name)),
         F.transform("names", lambda name: shelf(BROAD_SHELF_WEIGHT, name)),
-        F.array(shelf(BROAD_SHELF_WEIGHT, "store_id")),
+        F.array(shelf(BROAD_SHELF_WEIGHT, "store_id"), shelf(CHAIN_WEIGHT, F.lit(True))),
     )
     picks = lookup(history, films.select("film_id", names), ["film_id"])
-    picks = picks.select(*PAIR, F.inline(shelves))
-
-    likings = picks.groupBy("customer_id", "shelf").agg(F.sum("weight").alias("liking"))
-    favorites = _best(likings, "customer_id", FAVORITE_SHELVES, "liking", "shelf")
-    renters = picks.groupBy("shelf", "film_id").agg(F.count("*").alias("renters"))
-    totals = renters.groupBy("shelf").agg((F.sum("renters") + SHELF_PRIOR).alias("total"))
-    featured = _best(renters, "shelf", FEATURED_FILMS, "renters", "film_id").join(totals, "shelf")
-    offers = featured.groupBy("shelf").agg(
-        F.collect_list(F.struct("film_id", (F.col("renters") / F.col("total")).alias("share")))
-    )
-    return (
-        lookup(favorites, offers.toDF("shelf", "offers"), ["shelf"])
-        .select("customer_id", "liking", F.inline("offers"))
-        .groupBy(*PAIR)
-        .agg(F.sum(F.col("liking") * F.col("share")).alias("score"))
-    )
+    return picks.select(*PAIR, F.inline(shelves))
 
 
-def _popular_scores(history: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """Negative scores down the popularity list, far enough to pass `k` films not yet `rented`."""
-    renters = history.groupBy("film_id").count()
-    charts = number_rows(renters, [F.desc("count"), "film_id"], "chart_position")
-    depth = F.col("rented") + k
-    block_end = F.least(F.col("block") + POSITIONS_PER_BLOCK - 1, depth)
-    # The list of a customer who has seen most films is long, so it is dealt out in blocks.
-    return (
-        customers.withColumn(
-            "block", F.explode(F.sequence(F.lit(1), depth, F.lit(POSITIONS_PER_BLOCK)))
-        )
-        .repartition("customer_id", "block")
-        .withColumn("chart_position", F.explode(F.sequence("block", block_end)))
-        .join(charts, "chart_position")
-        .select(*PAIR, (-F.col("chart_position")).cast("double").alias("score"))
-        .join(history, PAIR, "left_anti")
-    )
+def _shelf_charts(picks: DataFrame) -> DataFrame:
+    """Each film's `place` on each shelf, from 0, and its `share` of the shelf's renters."""
+    renters = materialize(picks.groupBy("shelf", "film_id").count(), "shelves")
+    totals = renters.groupBy("shelf").agg((F.sum("count") + SHELF_PRIOR).alias("total"))
+    ranked = running(renters, ["shelf"], [F.desc("count"), "film_id"], ahead=earlier_sum(F.lit(1)))
+    place, share = F.zeroifnull("ahead"), F.col("count") / F.col("total")
+    charts = lookup(ranked, totals, ["shelf"]).withColumns({"place": place, "share": share})
+    return materialize(charts.select("shelf", "place", "film_id", "share"), "charts")
 
 
-def _best(rows: DataFrame, group: str, k: int, measure: str, tie_break: str) -> DataFrame:
-    """The best `k` rows per group. Spark applies the limit in each task before it shuffles."""
-    ranking = Window.partitionBy(group).orderBy(F.desc(measure), tie_break)
-    return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
+def _places_to_visit(picks: DataFrame, k: int) -> DataFrame:
+    """On each of a customer's shelves, enough places to pass `k` films that they have not seen."""
+    likings = picks.groupBy("customer_id", "shelf").agg(
+        (F.count("*") * F.max("weight")).alias("liking"), (F.count("*") + k - 1).alias("last")
+    )
+    # The walk of a customer who has seen most films is long, so it is dealt out in blocks.
+    blocks = F.explode(F.sequence(F.lit(0), "last", F.lit(PLACES_PER_BLOCK)))
+    places = F.explode(F.sequence("block", F.least(F.col("block") + PLACES_PER_BLOCK - 1, "last")))
+    tasks = int(picks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = likings.withColumn("block", blocks).repartition(tasks, "customer_id", "block")
+    return dealt.select("customer_id", "shelf", "liking", places.alias("place"))

@@ -1,26 +1,15 @@
 """Clustering customers by the categories they rent."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import category_names
+from reelmart.learning.kmeans import cluster_profiles
 from reelmart.operators.joins import lookup
-from reelmart.operators.numbering import assign_keys
-from reelmart.operators.parallel import run_together
 from reelmart.routines.loans import film_rentals
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
 
-# Cluster centers have at most this many coordinates. Beyond it, category names share them.
-MAX_COORDINATES = 256
-
-# K-means ends in a local optimum, so the best of a few starts is kept.
-SEEDS = (1, 2, 3)
-
 
 def taste_segments(shop: Shop, segments: int) -> DataFrame:
     """Each renting customer's top category, k-means segment, and distance to the segment's mean.
@@ -28,7 +17,8 @@ def taste_segments(shop: Shop, segments: int) -> DataFrame:
     A customer's profile is the share of each category name in their rentals.
     """
     shares = materialize(_category_shares(shop), "tastes")
-    assigned = materialize(_cluster(shares, segments), "segments")
+    clusters = cluster_profiles(shares.withColumnRenamed("customer_id", "member"), segments)
+    assigned = materialize(clusters.toDF("customer_id", "segment"), "segments")
 
     members = shares.join(assigned, "customer_id")
     sizes = assigned.groupBy("segment").count()
@@ -59,33 +49,13 @@ def taste_segments(shop: Shop, segments: int) -> DataFrame:
 
 
 def _category_shares(shop: Shop) -> DataFrame:
-    share = F.col("rentals") / F.sum("rentals").over(Window.partitionBy("customer_id"))
-    return (
+    counts = (
         film_rentals(shop, category_names().alias("names"))
         .select("customer_id", F.explode("names").alias("name"))
         .groupBy("customer_id", "name")
         .agg(F.count("*").alias("rentals"))
         .join(shop.rental_customers, "customer_id", "left_semi")
-        .withColumn("share", share)
     )
-
-
-def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    names = materialize(shares.select("name").distinct(), "names")
-    width = min(names.count(), MAX_COORDINATES)
-    if width < 2:
-        return shares.select("customer_id", F.lit(0).alias("segment"))
-    coordinates = [
-        F.zeroifnull(F.sum(F.when(F.col("number") % width == axis, F.col("share"))))
-        for axis in range(width)
-    ]
-    profiles = materialize(
-        shares.join(assign_keys(names, "name", "number"), "name")
-        .groupBy("customer_id")
-        .agg(F.array(*coordinates).alias("profile")),
-        "profiles",
-    ).withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in SEEDS]
-    models = run_together(shares.sparkSession, *(partial(start.fit, profiles) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).select("customer_id", "segment")
+    totals = counts.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
+    share = F.col("rentals") / F.col("total")
+    return lookup(counts, totals, ["customer_id"]).withColumn("share", share).drop("total")

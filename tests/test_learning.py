@@ -88,6 +88,26 @@ def test_customers_get_ten_unseen_films_or_all_that_are_left(spark, awkward_shop
     assert not lists
 
 
+def catalog_shop(make_shop, categories: list[str], loans: list[tuple[int, int]]) -> str:
+    """One film with one copy per given category name, and a rental per customer and film."""
+    numbers, numbered = range(len(categories)), ((n, *loan) for n, loan in enumerate(loans))
+    return make_shop(
+        films=[{"film_id": n, "categories": [{"name": categories[n]}]} for n in numbers],
+        inventory=shops.rows("inventory_id film_id", *((n, n) for n in numbers)),
+        rental_customers=[{"customer_id": customer} for customer in dict(loans)],
+        rentals=shops.rows("rental_id customer_id inventory_id", *numbered),
+    )
+
+
+def test_a_regular_is_led_past_the_hits_of_their_shelf(spark, make_shop):
+    hits = [(customer, film) for customer in (1, 2, 3) for film in range(20)]
+    rest = [(2, film) for film in range(20, 23)]
+    farces = [(customer, film) for customer in (4, 5) for film in range(23, 30)]
+    folder = catalog_shop(make_shop, ["Heist"] * 23 + ["Farce"] * 7, hits + rest + farces)
+    listed = jobs.film_recommendations(spark, folder, k=3).where("customer_id = 1")
+    assert tuples(listed, "film_id") == [(20,), (21,), (22,)]
+
+
 def test_late_returns_are_told_apart(spark, sample):
     scored = jobs.late_return_model(spark, sample).toPandas()
     assert area_under_roc(scored["is_late"], scored["late_probability"]) >= 0.68
@@ -172,6 +192,27 @@ def test_segments_explain_tastes_and_distances_are_exact(request, spark, shop):
     assert distances.sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).sum(axis=1).sum()
 
 
+def test_three_hundred_categories_keep_their_own_coordinates(spark, make_shop):
+    # Eight circles of customers; each shares one category, and nobody shares any other.
+    loans = [(customer, film) for customer in range(8, 300) for film in (customer, customer % 8)]
+    loans += [(customer, customer % 8) for customer in range(8, 300)]
+    folder = catalog_shop(make_shop, [f"name {n}" for n in range(300)], loans)
+    found = tuples(jobs.customer_taste_segments(spark, folder), "customer_id", "segment")
+    circles = {(customer % 8, segment) for customer, segment in found}
+    assert len(circles) == len({segment for _, segment in circles}) == 8
+
+
+def test_a_rare_word_reveals_one_label_among_three_hundred(spark, make_shop):
+    films = [
+        {"film_id": n, "title": f"The Tale of w{n // 2}", "categories": [{"name": f"c{n // 2}"}]}
+        for n in range(600)
+    ]
+    suggestions = jobs.film_category_suggestion(spark, make_shop(films=films))
+    assert tuples(suggestions, "film_id", "suggested_category") == [
+        (n, f"c{n // 2}") for n in range(600)
+    ]
+
+
 def test_suggested_categories_mostly_agree_with_unseen_labels(spark, sample):
     labels = set(query_duckdb(sample, "SELECT film_id, name FROM category_entries"))
     suggestions = tuples(jobs.film_category_suggestion(spark, sample))
