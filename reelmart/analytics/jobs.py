@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import casts, customers, occupancy, revenue, sketches
+from reelmart.analytics import casts, customers, occupancy, proximity, revenue, sketches
 from reelmart.sources.releases import Draft
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar
@@ -103,3 +103,8 @@ def approx_popular_films(
 ) -> DataFrame:
     """Each month's hit films, with rental counts of bounded error."""
     return sketches.popular_films(Shop.from_folder(spark, source_dir), min_share)
+
+
+def customer_nearest_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's nearest store, beside the distance to their home store."""
+    return proximity.nearest_stores(Shop.from_folder(spark, source_dir))

@@ -9,7 +9,7 @@ from reelmart.functions.dates import timestamp_text
 from reelmart.functions.rules import declared_rules
 from reelmart.model.tables import TIME, ForeignKey, Table
 from reelmart.operators.rowsets import union_all
-from reelmart.sources.shop import Tables
+from reelmart.sources.tables import Tables
 
 
 def duplicate_keys(tables: Tables, declared: Mapping[str, Table]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_of_date_key
 from reelmart.functions.money import as_total
 from reelmart.sources.shop import Shop
-from reelmart.warehouse.calendar import with_full_date
 from reelmart.warehouse.star import LiveStar
 
 FATES = ("unknown_customer", "outside_calendar", "rental", "other")
@@ -23,14 +22,13 @@ def reconcile_revenue(shop: Shop) -> DataFrame:
     payments = star.payments(check_customer=False).join(known, "customer_key", "left")
     fate = (
         F.when(F.col("is_known").isNull(), "unknown_customer")
-        .when(F.col("full_date").isNull(), "outside_calendar")
+        .when(~star.in_calendar("payment_date"), "outside_calendar")
         .when(F.col("rental_key").isNotNull(), "rental")
         .otherwise("other")
     )
-    by_fate = (
-        with_full_date(payments, "payment_date_id", star.calendar, "left")
-        .groupBy(month_of_date_key("payment_date_id").alias("year_month"), fate.alias("fate"))
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    month = month_of_date_key("payment_date_id").alias("year_month")
+    by_fate = payments.groupBy(month, fate.alias("fate")).agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
     return by_fate.groupBy("year_month").agg(
         F.sum("payments").alias("payment_count"),

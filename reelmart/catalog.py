@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from importlib import import_module
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,11 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name. Each takes a session and the source folder; all else has a default."""
-    modules = [import_module(f"reelmart.{package}.jobs") for package in PACKAGES]
+    return jobs_in(*(import_module(f"reelmart.{package}.jobs") for package in PACKAGES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules

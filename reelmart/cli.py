@@ -3,20 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
-
-from reelmart.catalog import all_jobs
-from reelmart.plans.sql_interface import register_sql
+from reelmart import commands
+from reelmart.catalog import Job, all_jobs, jobs_in
 from reelmart.session import build_session
-from reelmart.sources.releases import Release
 from reelmart.sources.scratch import scratch_scope
-from reelmart.sources.shop import Shop
-from reelmart.warehouse.star import LiveStar, StoredStar
+from reelmart.sources.shop import NORMALIZED_SOURCE
 
 
 def amount(text: str) -> Decimal:
@@ -29,21 +25,13 @@ def amount(text: str) -> Decimal:
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: amount}
 
 
-def sql(
-    spark: SparkSession, source_dir: str, statement: str, star_dir: str | None = None
-) -> DataFrame:
-    """Run a SQL statement over the views and routines, using the star in `star_dir` if given."""
-    shop = Shop.from_folder(spark, source_dir)
-    register_sql(shop, StoredStar(Release(spark, star_dir)) if star_dir else LiveStar(shop))
-    return spark.sql(statement)
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("show")
+    settings = {NORMALIZED_SOURCE: "true"} if options.pop("normalized", False) else {}
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
-    spark = build_session(f"reelmart {job.__name__}")
+    spark = build_session(f"reelmart {job.__name__}", settings=settings)
     with scratch_scope(spark):
         result = job(spark, **options)
         if output:
@@ -52,12 +40,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reelmart", description="Run a job of the rental warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (all_jobs() | {"sql": sql}).items():
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser for the given jobs, by default those of the warehouse."""
+    parser = argparse.ArgumentParser("reelmart", description="Run a job.")
+    if jobs is None:
+        jobs = all_jobs() | jobs_in(commands)
+        purpose = "read the source folder in the normalized layout"
+        parser.add_argument("--normalized", action="store_true", help=purpose)
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
@@ -69,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=_PARSERS.get(parameter.annotation, str))
         return
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     settings = {"default": parameter.default, "help": "default: %(default)s"}

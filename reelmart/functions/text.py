@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 # A word is a longest run of Unicode letters and numbers.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
+# The Unicode root collation at primary strength, which ignores case and accents.
+CASE_BLIND = "UNICODE_CI_AI"
+
+
+def compared(text: Column, case_blind: bool = True) -> Column:
+    """A text as it is matched and sorted: as in the shop's database, or else by code point."""
+    return F.collate(text, CASE_BLIND) if case_blind else text
+
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
     """First name, a space and last name; null if either is."""

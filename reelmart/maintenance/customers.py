@@ -1,4 +1,8 @@
-"""Applying the stores' customer feed to the customer dimension and its history."""
+"""Applying the stores' customer feed to the customer dimension and its history.
+
+Accepted updates are stored beside the tables. The customers that a delivery touches are rebuilt
+from them, so the outcome does not depend on how the feed is cut, ordered or repeated.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +10,34 @@ from pyspark.sql import functions as F
 from reelmart.functions.rules import declared_rules
 from reelmart.model.shop import CUSTOMER_ATTRIBUTES
 from reelmart.model.star import DIM_CUSTOMER
-from reelmart.model.tables import TIME
+from reelmart.model.tables import TIME, Fold
 from reelmart.operators.conform import screen
-from reelmart.operators.rowsets import latest, missing_rows
+from reelmart.operators.joins import rows_with_ids
 from reelmart.operators.running import Scan, earlier_max, earlier_min, earlier_sum, scan_groups
 from reelmart.sources.releases import Draft, buckets_for
+from reelmart.sources.scratch import materialize
 from reelmart.warehouse.dimensions import customer_dimension
 
 REJECTED_UPDATES = "customer_updates_rejected"
+NEWEST_UPDATES = "dim_customer_updates"
 HISTORY = "dim_customer_history"
+HISTORY_UPDATES = "dim_customer_history_updates"
 TRACKED = ("store_id", "address_id", "active")
 
 
 def accept_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     """Return the valid updates, and quarantine the others once each with the rules they break."""
     accepted, rejected = screen(updates, declared_rules(CUSTOMER_ATTRIBUTES))
-    draft.create_if_absent(REJECTED_UPDATES, rejected.schema)
-    unseen = missing_rows(draft[REJECTED_UPDATES], rejected.distinct(), ["seq"])
-    draft.append(REJECTED_UPDATES, unseen)
+    draft.append(REJECTED_UPDATES, rejected, fold=Fold.latest(rejected.columns, ["seq"], "seq"))
     return accepted
 
 
 def merge_dimension(draft: Draft, updates: DataFrame, addresses: DataFrame) -> None:
-    """Overwrite or insert each updated customer in the stored dimension.
+    """Give each updated customer the attributes of their newest update ever delivered.
 
-    Stored customers keep their surrogate key, and new ones are numbered after the highest. The
-    dimension holds no feed position, so deliveries must be merged in the order they were sent.
+    Stored customers keep their surrogate key, and new ones are numbered after the highest.
     """
-    newest = latest(updates, ["customer_id"], "seq")
+    newest = _remember(draft, NEWEST_UPDATES, updates, ["customer_id"])
     rows = customer_dimension(newest, addresses, existing=draft[DIM_CUSTOMER.name])
     draft.merge(DIM_CUSTOMER.name, rows, ["customer_id"])
 
@@ -55,24 +59,24 @@ def start_history(draft: Draft, customers: DataFrame) -> None:
 def extend_history(draft: Draft, updates: DataFrame) -> None:
     """Open a version for each update that changes a customer's store, address or status.
 
-    A version keeps the `seq` that opened it, and updates up to that position are skipped.
+    A late update takes its place by `seq`, and the versions after it are renumbered.
     """
     offers = updates.select("customer_id", *TRACKED, F.col("changed_at").alias("valid_from"), "seq")
-    draft.merge(HISTORY, offers.distinct(), ["customer_id"], _add_versions)
+    offers = _remember(draft, HISTORY_UPDATES, offers, ["customer_id", "seq"])
+    draft.merge(HISTORY, offers, ["customer_id"], _rebuild_versions)
 
 
-def _add_versions(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    current = stored.where("is_current")
-    applied = current.select("customer_id", F.col("seq").alias("applied_seq"))
-    unapplied = offers.join(applied, "customer_id", "left").where(
-        F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
-    )
-    # Version numbers are a running sum of steps, which starts at the current version's number.
-    candidates = current.select(*offers.columns, F.col("version").alias("step")).unionByName(
-        unapplied.select(*offers.columns, F.lit(1).alias("step"))
-    )
-    reopened = scan_groups(candidates, ["customer_id"], _number_versions)
-    return stored.where(~F.col("is_current")).unionByName(reopened.select(*stored.columns))
+def _remember(draft: Draft, name: str, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Store the newest update per `key`; return all that is stored about the same customers."""
+    fold = Fold.latest(updates.columns, key, "seq")
+    draft.append(name, updates, sorted_by="customer_id", fold=fold)
+    return rows_with_ids(draft[name], updates.select("customer_id"))
+
+
+def _rebuild_versions(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    from_snapshot = stored.where(F.col("seq").isNull()).select(*offers.columns)
+    versions = scan_groups(from_snapshot.unionByName(offers), ["customer_id"], _number_versions)
+    return versions.select(*stored.columns)
 
 
 def _number_versions(candidates: DataFrame, scan: Scan) -> DataFrame:
@@ -81,11 +85,11 @@ def _number_versions(candidates: DataFrame, scan: Scan) -> DataFrame:
     versions = scan(candidates, ["seq"], previous=previous).where(
         ~F.col("previous.tracked").eqNullSafe(tracked)
     )
-    versions = scan(versions.drop("previous"), ["seq"], steps=earlier_sum(F.col("step")))
+    versions = scan(versions.drop("previous"), ["seq"], earlier=earlier_sum(F.lit(1)))
     versions = scan(versions, [F.desc("seq")], next=earlier_min(F.struct("seq", "valid_from")))
     return versions.withColumns(
         {
-            "version": (F.zeroifnull("steps") + F.col("step")).cast("int"),
+            "version": (F.zeroifnull("earlier") + 1).cast("int"),
             "valid_to": F.col("next.valid_from"),
             "is_current": F.col("next").isNull(),
         }

@@ -11,7 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import compared
 from reelmart.model.shop import FILM_TEXT
+from reelmart.model.tables import Fold
 from reelmart.operators.rowsets import latest
 from reelmart.sources.releases import Draft, Release, buckets_for
 
@@ -26,21 +28,19 @@ def read_mirror(release: Release) -> DataFrame:
     return release[FILM_TEXT.name].where(~F.col("removed")).select(*FILM_TEXT.columns)
 
 
-def apply_changes(draft: Draft, changes: DataFrame, corrected: bool = False) -> None:
-    """Merge a part of the film change log into the stored mirror.
+def apply_changes(
+    draft: Draft, changes: DataFrame, corrected: bool = False, case_blind: bool = False
+) -> None:
+    """Append the effects of a part of the film change log to the stored mirror.
 
     Like the shop's triggers, this overlooks an update that only sets a text to or from null,
-    unless `corrected`.
+    unless `corrected`. With `case_blind` it also overlooks changes of only case or accents.
     """
-    effects = _effects(changes)
+    effects = _effects(changes, case_blind)
     if not corrected:
         effects = effects.where("triggered")
-    draft.merge(
-        FILM_TEXT.name,
-        effects.drop("triggered"),
-        ["film_id"],
-        lambda stored, new: latest(stored.unionByName(new), ["film_id"], "seq"),
-    )
+    effects = effects.drop("triggered")
+    draft.append(FILM_TEXT.name, effects, fold=Fold.latest(effects.columns, ["film_id"], "seq"))
 
 
 def repaired_mirror(films: DataFrame, changes: DataFrame) -> DataFrame:
@@ -72,13 +72,15 @@ def _snapshot_rows(films: DataFrame) -> DataFrame:
     )
 
 
-def _effects(changes: DataFrame) -> DataFrame:
+def _effects(changes: DataFrame, case_blind: bool = False) -> DataFrame:
     """The puts and removals in a change log. `triggered` is false for those triggers overlook."""
     images = [(F.col(f"old_{name}"), F.col(f"new_{name}")) for name in FILM_TEXT.columns]
     old_id, new_id = images[0]
     op = F.col("op")
-    differs = reduce(or_, (~old.eqNullSafe(new) for old, new in images))
-    values_differ = reduce(or_, (old != new for old, new in images)).eqNullSafe(True)
+    texts = (tuple(compared(text, case_blind) for text in pair) for pair in images[1:])
+    pairs = [(old_id, new_id), *texts]
+    differs = reduce(or_, (~old.eqNullSafe(new) for old, new in pairs))
+    values_differ = reduce(or_, (old != new for old, new in pairs)).eqNullSafe(True)
     updates = (op == "update") & old_id.isNotNull() & new_id.isNotNull() & differs
 
     def effect(applies: Column, removed: bool, *values: Column) -> Column:

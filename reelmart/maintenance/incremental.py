@@ -1,64 +1,114 @@
 """Bringing stored facts and aggregates up to date without rebuilding them.
 
-Both tables are partitioned by rental month, and a merge rewrites only the months that it reaches.
+Each step finds the stored rows that a delivery concerns, works out what they should be, and keeps
+only the differences. Those tell the next step what to look at. Facts are stored by month and sorted
+by rental, so a step reads the files that hold its ids and rewrites only the months that differ.
+Repeating a delivery finds no differences and writes nothing.
 """
 
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_key, month_of_date_key
-from reelmart.model.star import FACT_RENTAL
-from reelmart.model.tables import by_month
+from reelmart.functions.dates import month_of_date_key
+from reelmart.model.star import AGG_PAYMENT, AGG_RENTAL, DIM_DATE, FACT_PAYMENT, FACT_RENTAL
+from reelmart.model.tables import Table
+from reelmart.operators.joins import rows_with_ids
+from reelmart.operators.parallel import run_together
 from reelmart.operators.rowsets import union_all
-from reelmart.sources.releases import Draft
+from reelmart.sources.releases import Draft, Release
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
-from reelmart.warehouse.aggregates import rentals_with_revenue, revenue
-from reelmart.warehouse.facts import RentalDimensions, rental_measures, with_rental_keys
-from reelmart.warehouse.star import LiveStar
+from reelmart.warehouse import calendar, facts
+from reelmart.warehouse.aggregates import payment_month_totals, rental_month_totals, with_revenue
+from reelmart.warehouse.star import CORRECTED
 
-RENTAL_MONTHS = "rental_months"
-MONTH_GROUP = ["year_month", "film_id", "store_id"]
+# Rentals and revenue per month, film and store, which unlike the star's aggregate has no calendar.
+RENTAL_MONTHS = replace(AGG_RENTAL, name="rental_months", fields=AGG_RENTAL.fields[:-1])
 
+# The tables that a delivery changes, and the column whose sum shows that each is whole.
+CONTROL_COLUMNS = {
+    FACT_RENTAL: "rental_rate",
+    FACT_PAYMENT: "amount",
+    AGG_RENTAL: "revenue",
+    AGG_PAYMENT: "total_amount",
+}
 
-def merge_rentals(
-    draft: Draft, changed_rentals: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
-) -> None:
-    """Give new and changed rentals the rows in the stored fact that a full rebuild would.
+_AGGREGATE_INPUTS = {
+    AGG_RENTAL: (FACT_PAYMENT, DIM_DATE),
+    AGG_PAYMENT: (FACT_PAYMENT, DIM_DATE),
+    RENTAL_MONTHS: (FACT_PAYMENT,),
+}
 
-    Stored rentals keep their keys. One whose customer or copy is no longer known is removed.
-    """
-    draft.merge(
-        FACT_RENTAL.name,
-        rental_measures(changed_rentals),
-        ["rental_id"],
-        lambda _, changed: with_rental_keys(changed, inventory, dimensions),
-    )
 
+class Delivery(NamedTuple):
+    """New and corrected source rows, each id once, and the ids of rows deleted after that."""
+
+    rentals: DataFrame
+    payments: DataFrame | None = None
+    deleted_rentals: DataFrame | None = None
+    deleted_payments: DataFrame | None = None
+
+    def written_through(self) -> date | None:
+        """The day of the newest stamp in whichever of the two tables lags; None without stamps."""
+        newest = F.to_date(F.max("last_update")).alias("day")
+        days = union_all(rows.agg(newest) for rows in (self.rentals, self.payments) if rows)
+        return days.agg(F.min("day")).first()[0]
 
-def store_rental_months(draft: Draft, shop: Shop) -> DataFrame:
-    """Store rentals and revenue per rental month, film and store."""
-    return draft.write(RENTAL_MONTHS, _month_totals(shop), by_month("year_month"))
 
+def changes_since(shop: Shop, moment: Column) -> Delivery:
+    """The rentals and payments written at or after a time, and those without a stamp."""
+    is_recent = F.col("last_update").isNull() | (F.col("last_update") >= moment)
+    return Delivery(shop.rentals.where(is_recent), shop.payments.where(is_recent))
 
-def restate_rental_months(draft: Draft, shop: Shop, is_new: Column) -> None:
-    """Recompute the groups reached by the rentals and payments of `shop` for which `is_new` holds.
 
-    Groups are restated from all their rows instead of being added to, so a payment that came
-    before its rental is picked up, and repeating the merge counts nothing twice. The large tables
-    are narrowed to those rows before any lookup or aggregate.
+def merge_delivery(
+    draft: Draft, shop: Shop, delivery: Delivery, dimensions: facts.RentalDimensions
+) -> None:
+    """Give the draft's facts, calendar and aggregates the rows that a full rebuild would.
+
+    It must hold the rental fact; whichever of the others it holds are kept in step with that.
+    `shop` is the source with the delivery applied. Only its copies and the bounds of its dates are
+    read. Stored rows keep their keys, and the dimensions are taken as they are.
     """
-    new_ids = union_all(t.where(is_new).select("rental_id") for t in (shop.rentals, shop.payments))
-    new_ids = materialize(new_ids.distinct(), "rental-ids")
-    rentals = shop.rentals.withColumn("year_month", month_key("rental_date"))
-    reached = rentals.join(new_ids, "rental_id", "left_semi").join(shop.inventory, "inventory_id")
-    copy_months = reached.select(*MONTH_GROUP).distinct().join(shop.inventory, MONTH_GROUP[1:])
-    copy_months = materialize(copy_months.select("inventory_id", "year_month"), "copy-months")
+    for aggregate, inputs in _AGGREGATE_INPUTS.items():
+        if aggregate.name in draft and (absent := [t.name for t in inputs if t.name not in draft]):
+            raise ValueError(f"{aggregate.name} cannot be kept current without {', '.join(absent)}")
+    rental_changes = _merge_rentals(draft, delivery, shop.inventory, dimensions)
+    if FACT_PAYMENT.name not in draft:
+        return
+    if delivery.payments is None:
+        delivery = delivery._replace(payments=shop.payments.limit(0))
+    corrected = bool(draft.marks.get(CORRECTED))
+    payment_changes, moved_days = run_together(
+        draft.spark,
+        partial(_merge_payments, draft, delivery, rental_changes, dimensions.customers),
+        partial(_merge_calendar, draft, shop, corrected),
+    )
+    days = None if corrected else moved_days
+    run_together(
+        draft.spark,
+        partial(_restate_rentals, draft, rental_changes, payment_changes, days),
+        partial(_restate_payments, draft, payment_changes, days),
+    )
+
 
-    affected = materialize(rentals.join(copy_months, copy_months.columns, "left_semi"), "rentals")
-    payments = shop.payments.join(affected, "rental_id", "left_semi")
-    totals = _month_totals(shop.replacing(rentals=affected, payments=payments))
-    draft.merge(RENTAL_MONTHS, totals, MONTH_GROUP)
+def store_facts(draft: Draft, shop: Shop, dimensions: facts.RentalDimensions) -> None:
+    """Write both facts afresh, as the start for later merges."""
+    rentals = facts.rental_facts(shop.rentals, shop.inventory, dimensions)
+    rentals = draft.write_table(FACT_RENTAL, rentals)
+    payments = facts.payment_facts(shop.payments, dimensions.customers, rentals)
+    draft.write_table(FACT_PAYMENT, payments)
+
+
+def store_rental_months(draft: Draft) -> None:
+    """Add `RENTAL_MONTHS` to stored facts."""
+    rentals = with_revenue(draft[FACT_RENTAL.name], draft[FACT_PAYMENT.name])
+    draft.write_table(RENTAL_MONTHS, rental_month_totals(rentals, corrected=True))
 
 
 def with_merge_action(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
@@ -73,7 +123,155 @@ def with_merge_action(before: DataFrame, after: DataFrame, key: list[str]) -> Da
     return after.join(earlier, key, "left").select(*after.columns, action.alias("action"))
 
 
-def _month_totals(shop: Shop) -> DataFrame:
-    month = month_of_date_key("rental_date_id").alias("year_month")
-    groups = rentals_with_revenue(LiveStar(shop)).groupBy(month, "film_id", "store_id")
-    return groups.agg(F.count("*").alias("rental_count"), revenue().alias("revenue"))
+def monthly_changes(before: Release, after: Release) -> DataFrame:
+    """Per fact or aggregate and month: rows inserted, updated and deleted, and what it now holds.
+
+    A row that moves to another month is deleted in one and inserted in the other. Only months that
+    were rewritten are compared row by row.
+    """
+    return union_all(_changes_in(table, before, after) for table in CONTROL_COLUMNS)
+
+
+class _CalendarChange(NamedTuple):
+    before: calendar.Span
+    after: calendar.Span
+
+    def crossed_by(self, date_id: str) -> Column:
+        """Whether a day has entered or left the calendar."""
+        was, now = self.before.holds_key(date_id), self.after.holds_key(date_id)
+        return F.lit(False) if self.before == self.after else (was & ~now) | (now & ~was)
+
+
+def _merge_rentals(
+    draft: Draft, delivery: Delivery, inventory: DataFrame, dimensions: facts.RentalDimensions
+) -> DataFrame:
+    ids, remaining = _apply_deletions(delivery.rentals, delivery.deleted_rentals, "rental_id")
+    wanted = facts.rental_facts(remaining, inventory, dimensions)
+    return _replace(draft, FACT_RENTAL, rows_with_ids(draft[FACT_RENTAL.name], ids), wanted)
+
+
+def _merge_payments(
+    draft: Draft, delivery: Delivery, rental_changes: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Take in delivered payments, and link anew those whose rental has come or gone."""
+    ids, remaining = _apply_deletions(delivery.payments, delivery.deleted_payments, "payment_id")
+    came_or_went = rental_changes.groupBy("rental_id").agg(F.sum("sign").alias("sign"))
+    came_or_went = came_or_went.where(F.col("sign") != 0).select("rental_id")
+    replaced = rows_with_ids(draft[FACT_PAYMENT.name], ids)
+    relinked = rows_with_ids(draft[FACT_PAYMENT.name], came_or_went).join(ids, ids.columns, "anti")
+
+    unlinked = relinked.drop("rental_key")
+    delivered = facts.payment_measures(remaining).join(customers, "customer_id")
+    unlinked = materialize(unlinked.unionByName(delivered.select(*unlinked.columns)), "payments")
+    named = rows_with_ids(draft[FACT_RENTAL.name], unlinked.select("rental_id"))
+    stored = replaced.unionByName(relinked)
+    return _replace(draft, FACT_PAYMENT, stored, facts.link_rentals(unlinked, named))
+
+
+def _merge_calendar(draft: Draft, shop: Shop, corrected: bool) -> _CalendarChange:
+    if DIM_DATE.name not in draft:
+        return _CalendarChange(calendar.Span(), calendar.Span())
+    before = calendar.span_of(draft[DIM_DATE.name])
+    after = calendar.full_span(shop) if corrected else calendar.trading_span(shop)
+    if after != before:
+        draft.write_table(DIM_DATE, calendar.calendar_of(draft.spark, after))
+    return _CalendarChange(before, after)
+
+
+def _restate_rentals(
+    draft: Draft, changes: DataFrame, payment_changes: DataFrame, days: _CalendarChange | None
+) -> None:
+    """Recompute the groups that a rental entered or left, or in which one was paid differently."""
+    tables = [table for table in (AGG_RENTAL, RENTAL_MONTHS) if table.name in draft]
+    if not tables:
+        return
+    fact = draft[FACT_RENTAL.name]
+    reached = [changes.drop("sign"), rows_with_ids(fact, payment_changes.select("rental_id"))]
+    if days is not None:
+        reached.append(fact.where(days.crossed_by("rental_date_id")))
+    groups, months, members = _groups_of(draft, FACT_RENTAL, tables[0], reached)
+    members = materialize(members, "rentals")
+    payments = rows_with_ids(draft[FACT_PAYMENT.name], members.select("rental_id"))
+    for table in tables:
+        counted = with_revenue(members, payments)
+        if days is not None and table is AGG_RENTAL:
+            counted = counted.where(days.after.holds_key("rental_date_id"))
+        stored = draft.read(table.name, months).join(groups, groups.columns, "left_semi")
+        _replace(draft, table, stored, rental_month_totals(counted, corrected=days is None))
+
+
+def _restate_payments(draft: Draft, changes: DataFrame, days: _CalendarChange | None) -> None:
+    if AGG_PAYMENT.name not in draft:
+        return
+    reached = [changes.drop("sign")]
+    if days is not None:
+        reached.append(draft[FACT_PAYMENT.name].where(days.crossed_by("payment_date_id")))
+    groups, months, members = _groups_of(draft, FACT_PAYMENT, AGG_PAYMENT, reached)
+    if days is not None:
+        members = members.where(days.after.holds_key("payment_date_id"))
+    stored = draft.read(AGG_PAYMENT.name, months).join(groups, groups.columns, "left_semi")
+    _replace(draft, AGG_PAYMENT, stored, payment_month_totals(members))
+
+
+def _groups_of(
+    draft: Draft, fact: Table, aggregate: Table, reached: list[DataFrame]
+) -> tuple[DataFrame, set[int | None], DataFrame]:
+    """The aggregate's groups of some fact rows, their months, and all stored rows in them."""
+    month = month_of_date_key(fact.partitioning.column)
+    groups = union_all(reached).withColumn("year_month", month).select(*aggregate.primary_key)
+    groups = materialize(groups.distinct(), "groups")
+    months = draft.partitions_of(aggregate.name, groups)
+    rows = draft.read(fact.name, months).withColumn("year_month", month)
+    return groups, months, rows.join(groups, groups.columns, "left_semi")
+
+
+def _apply_deletions(
+    rows: DataFrame, deleted: DataFrame | None, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """All ids that a delivery concerns, and its rows that are not deleted again."""
+    rows = rows.withColumn("deleted", F.lit(False))
+    if deleted is not None:
+        gone = deleted.select(key, F.lit(True).alias("deleted"))
+        rows = rows.join(gone, key, "left_anti").unionByName(gone, allowMissingColumns=True)
+    rows = materialize(rows, "delivery")
+    return rows.select(key), rows.where(~F.col("deleted"))
+
+
+def _replace(draft: Draft, table: Table, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Swap some stored rows for others. Returns the rows that left (`sign` -1) and came (1)."""
+    signed = union_all(
+        rows.select(*table.columns).to(table.schema).withColumn("sign", F.lit(sign))
+        for rows, sign in ((stored, -1), (wanted, 1))
+    )
+    netted = signed.groupBy(*table.columns).agg(F.sum("sign").alias("sign"))
+    changes = materialize(netted.where(F.col("sign") != 0), "changes")
+    if months := draft.partitions_of(table.name, changes):
+        unchanged = draft.read(table.name, months).join(changes, list(table.primary_key), "anti")
+        came = changes.where(F.col("sign") > 0).drop("sign")
+        draft.replace_partitions(table.name, months, unchanged.unionByName(came))
+    return changes
+
+
+def _changes_in(table: Table, before: Release, after: Release) -> DataFrame:
+    def side(release: Release, months: set[int | None], name: str) -> DataFrame:
+        month = F.expr(table.partitioning.expression).cast("int").alias("month")
+        rows = release.read(table.name, months)
+        return rows.select(month, *table.primary_key, F.struct("*").alias(name))
+
+    months = before.partitions(table.name) | after.partitions(table.name)
+    same = {m for m in months if before.paths(table.name, {m}) == after.paths(table.name, {m})}
+    earlier, later = side(before, months - same, "old"), side(after, months - same, "new")
+    old, new = F.col("old"), F.col("new")
+    total = F.zeroifnull(F.sum(new[CONTROL_COLUMNS[table]])).cast("decimal(38,2)")
+    return (
+        earlier.join(later, ["month", *table.primary_key], "full")
+        .unionByName(side(after, same, "new").withColumn("old", new))
+        .groupBy(F.lit(table.name).alias("table_name"), F.col("month").alias("year_month"))
+        .agg(
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count_if(old != new).alias("updated"),
+            F.count_if(new.isNull()).alias("deleted"),
+            F.count(new).alias("row_count"),
+            total.alias("control_total"),
+        )
+    )

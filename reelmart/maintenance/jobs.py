@@ -4,21 +4,38 @@ Each publishes to `target_dir`, or to a new scratch folder if none is given. Job
 start an empty target from the snapshot in `source_dir`, and otherwise continue with what is stored.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from reelmart.functions.dates import month_key, wall_clock
-from reelmart.maintenance import customers, film_text, incremental, references, writes
+from reelmart.maintenance import (
+    customers,
+    film_text,
+    incremental,
+    integrity,
+    lookups,
+    payment_loads,
+    references,
+    writes,
+)
+from reelmart.model.normalized import BASE_TABLES
 from reelmart.model.shop import CUSTOMERS, FILM_TEXT, FILMS, RENTALS
-from reelmart.model.star import DIM_CUSTOMER
+from reelmart.model.star import DIM_CUSTOMER, FACT_PAYMENT, FACT_RENTAL
 from reelmart.model.tables import BIGINT, INT, TIME, Field, Table, by_month
 from reelmart.operators.rowsets import union_all
+from reelmart.sources.normalized import NormalizedFolder
 from reelmart.sources.releases import Draft, buckets_for
+from reelmart.sources.retention import compact_all, expire_releases
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.dimensions import customer_dimension
+from reelmart.warehouse.facts import RentalDimensions
+from reelmart.warehouse.key_maps import prepare_key_maps, with_natural_ids
+
+# The mark that holds the day, as an ordinal, through which both rentals and payments are merged.
+MERGED_THROUGH = "merged_through"
 
 TYPED_PAYMENTS = Table(
     "typed_payments",
@@ -96,7 +113,10 @@ def customer_upsert_stamped(
 def dim_customer_merge(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge the customer feed into the stored dimension, and show each key before and after."""
+    """Merge the customer feed into the stored dimension, and show each key before and after.
+
+    `is_new` marks the customers that only the feed knows, whichever run first brought them.
+    """
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
     if DIM_CUSTOMER.name not in draft:
         rows = customer_dimension(shop.rental_customers, shop.addresses)
@@ -105,8 +125,10 @@ def dim_customer_merge(
     updates = customers.accept_updates(draft, shop.customer_updates)
     customers.merge_dimension(draft, updates, shop.addresses)
     merged = draft.publish()[DIM_CUSTOMER.name].join(before, "customer_id", "left")
-    is_new = F.col("previous_key").isNull().alias("is_new")
-    return merged.select("customer_key", "previous_key", *DIM_CUSTOMER.columns[1:], is_new)
+    in_snapshot = shop.rental_customers.select("customer_id", F.lit(False).alias("is_new"))
+    merged = merged.join(in_snapshot, "customer_id", "left").fillna({"is_new": True})
+    previous_key = F.when(~F.col("is_new"), F.col("previous_key")).alias("previous_key")
+    return merged.select("customer_key", previous_key, *DIM_CUSTOMER.columns[1:], "is_new")
 
 
 def dim_customer_history(
@@ -125,23 +147,75 @@ def agg_rental_month_merge(
     source_dir: str,
     target_dir: str | None = None,
     loaded_until: datetime = datetime(2024, 12, 1),
+    resume: bool = False,
 ) -> DataFrame:
     """Restate the monthly rental aggregate with the rows written since `loaded_until`.
 
-    An empty target is first loaded with the rows written before that time.
+    An empty target is first loaded with the rows written before that time. With `resume`, the day
+    of the newest rows that earlier runs merged takes its place. Rows without a stamp are compared
+    each time, but like all others they restate nothing unless they have changed.
     """
     shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
-    stamp, cut_off = F.col("last_update"), wall_clock(loaded_until)
-    if incremental.RENTAL_MONTHS not in draft:
-        earlier = shop.replacing(
-            rentals=shop.rentals.where(stamp < cut_off),
-            payments=shop.payments.where(stamp < cut_off),
-        )
-        incremental.store_rental_months(draft, earlier)
-    before = draft[incremental.RENTAL_MONTHS]
-    incremental.restate_rental_months(draft, shop, is_new=stamp.isNull() | (stamp >= cut_off))
-    after = draft.publish()[incremental.RENTAL_MONTHS]
-    return incremental.with_merge_action(before, after, incremental.MONTH_GROUP)
+    keys = RentalDimensions(*prepare_key_maps(shop, draft, "customer", "film", "store"))
+    table, cut_off = incremental.RENTAL_MONTHS, wall_clock(loaded_until)
+    if FACT_RENTAL.name not in draft or FACT_PAYMENT.name not in draft:
+        older = {n: shop[n].where(F.col("last_update") < cut_off) for n in ("rentals", "payments")}
+        incremental.store_facts(draft, shop.replacing(**older), keys)
+    if table.name not in draft:
+        incremental.store_rental_months(draft)
+    if resume and MERGED_THROUGH in draft.marks:
+        cut_off = wall_clock(date.fromordinal(draft.marks[MERGED_THROUGH]))
+
+    before, delivery = draft[table.name], incremental.changes_since(shop, cut_off)
+    incremental.merge_delivery(draft, shop, delivery, keys)
+    if newest := delivery.written_through():
+        draft.marks[MERGED_THROUGH] = newest.toordinal()
+    after = draft.publish()[table.name]
+    merged = incremental.with_merge_action(before, after, list(table.primary_key))
+    return with_natural_ids(merged, keys.films, keys.stores).select(
+        "year_month", "film_id", "store_id", "rental_count", "revenue", "action"
+    )
+
+
+def fact_compact_expire(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    loads_until: tuple[date, ...] = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1)),
+    keep: int = 2,
+) -> DataFrame:
+    """Load a payment fact in steps, compact it before the last, and expire all but `keep` releases.
+
+    Each load and the compaction is a release. Returns the monthly totals of the retained ones.
+    """
+    shop, draft = Shop.from_folder(spark, source_dir), Draft(spark, target_dir)
+    for day in loads_until:
+        written = shop.payments.where(F.col("last_update") < wall_clock(day))
+        payment_loads.append_payments(draft, written, shop.rental_customers)
+        draft.publish()
+    compact_all(draft)
+    payment_loads.append_payments(draft, shop.payments, shop.rental_customers)
+    newest = draft.publish()
+    expire_releases(draft, keep)
+    return payment_loads.retained_month_totals(newest)
+
+
+def lookup_merge_cascade(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Merge the lookups of a normalized export that were keyed in twice, and list what followed."""
+    draft = Draft(spark, target_dir)
+    lookups.merge_lookups(draft, NormalizedFolder(spark, source_dir))
+    return draft.publish()[lookups.CHANGES]
+
+
+def source_integrity_repair(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Audit all foreign keys of a normalized export, and publish a copy in which they hold."""
+    draft = Draft(spark, target_dir)
+    integrity.repair_references(draft, NormalizedFolder(spark, source_dir), BASE_TABLES)
+    return draft.publish()[integrity.FINDINGS]
 
 
 def cascade_film_ids(

@@ -11,12 +11,12 @@ from reelmart.model.shop import SOURCE_TABLES
 from reelmart.model.tables import OnDelete, Table
 from reelmart.operators.asof import asof_join
 from reelmart.operators.graphs import chain_ends
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import follow, lookup
 from reelmart.operators.parallel import run_together
 from reelmart.operators.rowsets import union_all
 from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import materialize
-from reelmart.sources.shop import Tables
+from reelmart.sources.tables import Tables
 
 
 class DeleteBlocked(RuntimeError):
@@ -99,7 +99,7 @@ def delete_rows(
         deleted = verdicts.where("deleted").select(key)
 
     changed = {table.name: remaining} | {
-        name: _detach(tables[name], columns, deleted)
+        name: _detach(tables[name], declared[name], columns, deleted)
         for name, columns in _referring_columns(table, declared, OnDelete.SET_NULL).items()
     }
     run_together(draft.spark, *(partial(draft.write, *entry) for entry in changed.items()))
@@ -132,11 +132,11 @@ def _verdicts(tables: Tables, requests: DataFrame, restricting: dict[str, list[s
     )
 
 
-def _detach(rows: DataFrame, columns: list[str], deleted: DataFrame) -> DataFrame:
-    is_gone = F.col("_deleted").isNotNull()
+def _detach(rows: DataFrame, table: Table, columns: list[str], deleted: DataFrame) -> DataFrame:
+    is_gone, spread = F.col("_deleted").isNotNull(), F.xxhash64(*table.primary_key)
     rows = rows.withColumn("detached", F.lit(False))
     for column in columns:
-        marked = rows.join(deleted.toDF("_deleted"), F.col(column) == F.col("_deleted"), "left")
+        marked = follow(rows, column, deleted.toDF("_deleted"), "_deleted", spread)
         cleared = {column: F.when(~is_gone, F.col(column)), "detached": F.col("detached") | is_gone}
         rows = marked.withColumns(cleared).drop("_deleted")
     return rows

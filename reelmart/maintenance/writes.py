@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.model.tables import Table
+from reelmart.model.tables import Fold, Table
 from reelmart.operators.conform import conform
+from reelmart.operators.joins import rows_with_ids
 from reelmart.operators.rowsets import latest, missing_rows
 from reelmart.operators.running import Scan, earlier_max, scan_groups
 from reelmart.sources.releases import Draft, buckets_for
@@ -50,41 +51,37 @@ def insert_missing(draft: Draft, table: Table, feed: DataFrame) -> None:
 
 
 def upsert_latest(draft: Draft, table: Table, feed: DataFrame) -> None:
-    """Let the feed row with the highest `seq` win, whenever it arrives."""
-    key = table.primary_key
-    draft.merge(
-        table.name,
-        _as_stored(table, feed),
-        key,
-        lambda stored, new: latest(stored.unionByName(new), key, "last_seq"),
-    )
+    """Let the feed row with the highest `seq` win, whenever it arrives. Nothing stored is read."""
+    rows = _as_stored(table, feed)
+    draft.append(table.name, rows, fold=Fold.latest(rows.columns, table.primary_key, "last_seq"))
 
 
 def upsert_stamped(draft: Draft, table: Table, feed: DataFrame) -> None:
     """Apply a feed in `seq` order, moving `last_update` only where a row is new or changes.
 
-    A row ends up as the last version that differs from the one before it. Each call must bring
-    all feed rows since the previous call, though it may repeat older ones.
+    A row ends up as the last version that differs from the one before it. A late row can turn an
+    update that changed nothing into a change, so `NAME_versions` keeps every version of the rows
+    that the feed has touched, and deliveries may come in any order.
     """
-    key = table.primary_key
-    content = F.struct(*(name for name in table.columns if name not in (*key, "last_update")))
-    # A resent feed row sorts before the stored row that it once produced.
-    order = ["last_seq", "is_stored"]
-    previous = earlier_max(F.struct(*order, content.alias("content")))
+    key, log = table.id_column, f"{table.name}_versions"
+    content = F.struct(*(name for name in table.columns if name not in (key, "last_update")))
+    previous = earlier_max(F.struct("last_seq", content.alias("content")))
 
     def last_real_change(versions: DataFrame, scan: Scan) -> DataFrame:
-        changes = scan(versions, order, previous=previous).where(
-            F.col("is_stored") | ~F.col("previous.content").eqNullSafe(content)
+        changes = scan(versions, ["last_seq"], previous=previous).where(
+            ~F.col("previous.content").eqNullSafe(content)
         )
-        return latest(changes.drop("previous"), key, *order).drop("is_stored")
+        return latest(changes.drop("previous"), [key], "last_seq")
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            new.withColumn("is_stored", F.lit(False))
-        )
-        return scan_groups(versions, key, last_real_change)
-
-    draft.merge(table.name, _as_stored(table, feed).distinct(), key, combine)
+        # Inside a struct, the snapshot row's null position is a key like any other.
+        versions = stored.unionByName(new).withColumn("position", F.struct("last_seq"))
+        fold = Fold.latest(versions.columns, [key, "position"], "last_seq")
+        draft.append(log, versions, sorted_by=key, fold=fold)
+        touched = rows_with_ids(draft[log], new.select(key)).drop("position")
+        return scan_groups(touched, [key], last_real_change)
+
+    draft.merge(table.name, _as_stored(table, feed), [key], combine)
 
 
 def _as_stored(table: Table, feed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The shop database in its fully normalized layout.
+"""The shop database in its fully normalized layout: sixteen tables with 22 foreign keys.
 
-Its tables have singular names, and cities, countries, languages and categories are tables of
-their own instead of being folded into addresses and films.
+Countries, cities, languages and categories are tables of their own, and `address_rows` and
+`film_rows` refer to them by id where `addresses` and `films` hold their names.
 """
 
 from dataclasses import replace
@@ -9,64 +9,81 @@ from dataclasses import replace
 from reelmart.model import shop
 from reelmart.model.tables import BIGINT, TEXT, Field, ForeignKey, Table, by_name
 
-NORMALIZED_NAMES = {
-    "actors": "actor",
-    "addresses": "address",
-    "film_actors": "film_actor",
-    "films": "film",
-    "inventory": "inventory",
-    "payments": "payment",
-    "rental_customers": "customer",
-    "rentals": "rental",
-    "staff": "staff",
-    "stores": "store",
-}
+_RENAMED = {"addresses": "address_rows", "films": "film_rows"}
 
 # The columns that lookups are folded into, and the keys that stand for them in this layout.
-_FOLDED_COLUMNS = ("city", "country", "language_name", "original_language_name", "categories")
-_LOOKUP_KEYS = {
-    "addresses": {Field("city_id", BIGINT): "city"},
-    "films": {
-        Field("language_id", BIGINT): "language",
-        Field("original_language_id", BIGINT, nullable=True): "language",
-    },
+_FOLDED_COLUMNS = {
+    "city": [Field("city_id", BIGINT)],
+    "country": [],
+    "language_name": [Field("language_id", BIGINT)],
+    "original_language_name": [Field("original_language_id", BIGINT, nullable=True)],
+    "categories": [],
 }
 
 
-def _unfolded(table: Table) -> Table:
-    lookups = _LOOKUP_KEYS.get(table.name, {})
+def _unfolded(table: Table, **lookups: str) -> Table:
+    keys = (replace(key, parent=_RENAMED.get(key.parent, key.parent)) for key in table.foreign_keys)
     return replace(
         table,
-        name=NORMALIZED_NAMES[table.name],
-        fields=(*(field for field in table.fields if field.name not in _FOLDED_COLUMNS), *lookups),
-        foreign_keys=(
-            *(replace(key, parent=NORMALIZED_NAMES[key.parent]) for key in table.foreign_keys),
-            *(ForeignKey(field.name, parent) for field, parent in lookups.items()),
-        ),
+        name=_RENAMED.get(table.name, table.name),
+        fields=tuple(new for old in table.fields for new in _FOLDED_COLUMNS.get(old.name, [old])),
+        foreign_keys=(*keys, *(ForeignKey(*reference) for reference in lookups.items())),
     )
 
 
-def _lookup(name: str, *fields: Field, foreign_keys: tuple[ForeignKey, ...] = ()) -> Table:
-    columns = (Field(f"{name}_id", BIGINT), *fields, shop.LAST_UPDATE)
-    return Table(name, columns, primary_key=(f"{name}_id",), foreign_keys=foreign_keys)
+def _lookup(name: str, key: str, *fields: Field, parent: ForeignKey | None = None) -> Table:
+    columns = (Field(key, BIGINT), *fields, shop.LAST_UPDATE)
+    return Table(name, columns, primary_key=(key,), foreign_keys=(parent,) if parent else ())
+
 
+COUNTRIES = _lookup("countries", "country_id", Field("country", TEXT, max_length=50))
+CITIES = _lookup(
+    "cities",
+    "city_id",
+    Field("city", TEXT, max_length=50),
+    Field("country_id", BIGINT, nullable=True),
+    parent=ForeignKey("country_id", "countries"),
+)
+LANGUAGES = _lookup("languages", "language_id", Field("name", TEXT, max_length=20))
+CATEGORIES = _lookup("categories", "category_id", Field("name", TEXT, max_length=25))
+
+ADDRESS_ROWS = _unfolded(shop.ADDRESSES, city_id="cities")
+FILM_ROWS = _unfolded(shop.FILMS, language_id="languages", original_language_id="languages")
+FILM_TEXTS = replace(shop.FILM_TEXT, name="film_texts")
+FILM_CATEGORIES = Table(
+    "film_categories",
+    (Field("film_id", BIGINT), Field("category_id", BIGINT), shop.LAST_UPDATE),
+    primary_key=("film_id", "category_id"),
+    foreign_keys=(ForeignKey("film_id", "film_rows"), ForeignKey("category_id", "categories")),
+)
 
-NORMALIZED_TABLES = by_name(
-    *map(_unfolded, shop.SOURCE_TABLES.values()),
-    shop.FILM_TEXT,
-    _lookup("country", Field("country", TEXT, max_length=50)),
-    _lookup(
-        "city",
-        Field("city", TEXT, max_length=50),
-        Field("country_id", BIGINT),
-        foreign_keys=(ForeignKey("country_id", "country"),),
-    ),
-    _lookup("language", Field("name", TEXT, max_length=20)),
-    _lookup("category", Field("name", TEXT, max_length=25)),
-    Table(
-        "film_category",
-        (Field("film_id", BIGINT), Field("category_id", BIGINT), shop.LAST_UPDATE),
-        primary_key=("film_id", "category_id"),
-        foreign_keys=(ForeignKey("film_id", "film"), ForeignKey("category_id", "category")),
-    ),
+# All but the text mirror, which only repeats the films.
+BASE_TABLES = by_name(
+    COUNTRIES,
+    CITIES,
+    LANGUAGES,
+    CATEGORIES,
+    ADDRESS_ROWS,
+    FILM_ROWS,
+    FILM_CATEGORIES,
+    *(_unfolded(table) for name, table in shop.SOURCE_TABLES.items() if name not in _RENAMED),
 )
+NORMALIZED_TABLES = BASE_TABLES | by_name(FILM_TEXTS)
+
+# An export holds the four lookups in one file, in which `kind` names a row's table.
+LOOKUPS = _lookup(
+    "lookups",
+    "lookup_id",
+    Field("kind", TEXT),
+    Field("name", TEXT),
+    Field("country_id", BIGINT, nullable=True),
+)
+LOOKUP_KINDS = {
+    "countries": "country",
+    "cities": "city",
+    "languages": "language",
+    "categories": "category",
+}
+
+# The files that an export has in place of `addresses` and `films`.
+EXPORT_FILES = by_name(LOOKUPS, ADDRESS_ROWS, FILM_ROWS, FILM_CATEGORIES)

@@ -99,6 +99,23 @@ film_text_versions AS (
     UNION ALL
     SELECT new_film_id, new_title, new_description, seq, true, triggered FROM real_updates
 ),
+-- The four tables in the export's lookups. `spelling` stands in for the root collation.
+countries AS (
+    SELECT lookup_id AS country_id, name AS country, lower(strip_accents(name)) AS spelling
+    FROM lookups WHERE kind = 'country'
+),
+cities AS (
+    SELECT lookup_id AS city_id, name AS city, country_id, lower(strip_accents(name)) AS spelling
+    FROM lookups WHERE kind = 'city'
+),
+languages AS (
+    SELECT lookup_id AS language_id, name, lower(strip_accents(name)) AS spelling
+    FROM lookups WHERE kind = 'language'
+),
+categories AS (
+    SELECT lookup_id AS category_id, name, lower(strip_accents(name)) AS spelling
+    FROM lookups WHERE kind = 'category'
+),
 film_words AS (
     SELECT film_id, lower(unnest(regexp_extract_all(title, '[\p{L}\p{N}]+'))) AS word,
            true AS in_title

@@ -133,6 +133,7 @@ FACT_RENTAL = Table(
         ForeignKey("return_date_id", "dim_date"),
     ),
     partitioning=by_month("rental_date_id", "{} div 100"),
+    sorted_by="rental_id",
 )
 
 FACT_PAYMENT = Table(
@@ -144,6 +145,8 @@ FACT_PAYMENT = Table(
         Field("customer_key", BIGINT),
         Field("rental_key", BIGINT, nullable=True),
         Field("amount", MONEY),
+        # The rental that the payment names, loaded or not, so that a later load can link it.
+        Field("rental_id", BIGINT, nullable=True),
     ),
     primary_key=("payment_key",),
     unique_keys=(("payment_id",),),
@@ -153,6 +156,7 @@ FACT_PAYMENT = Table(
         ForeignKey("payment_date_id", "dim_date"),
     ),
     partitioning=by_month("payment_date_id", "{} div 100"),
+    sorted_by="rental_id",
 )
 
 FACT_FILM_ACTOR = Table(

@@ -1,8 +1,10 @@
 """The vocabulary for declaring tables. Readers, writers and audits all work from it."""
 
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum
+from typing import Self
 
 from pyspark.sql import types as T
 
@@ -68,9 +70,32 @@ class Partitioning:
         return self.formula.replace("{}", self.column)
 
 
+@dataclass(frozen=True)
+class Fold:
+    """Makes one row of the appended rows that share a `key`, so changes need only be appended.
+
+    `aggregates` gives each other column as a SQL aggregate, whose result must not depend on how
+    the rows are ordered or grouped beforehand. Rows for which `keep` is false vanish.
+    """
+
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
+    keep: str = "true"
+
+    @classmethod
+    def latest(cls, columns: Iterable[str], key: Sequence[str], order: str) -> Self:
+        """The row with the highest `order` wins; a null counts as lowest."""
+        return cls(key, {c: f"max_by({c}, struct({order}))" for c in columns if c not in key})
+
+    @classmethod
+    def balance(cls, key: Sequence[str], column: str) -> Self:
+        """Amounts add up, and a row that comes to zero is forgotten."""
+        return cls(key, {column: f"sum({column})"}, f"{column} != 0")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table with its constraints, and the partitioning it gets when stored."""
+    """A table with its constraints, and the partitioning and order that it gets when stored."""
 
     name: str
     fields: tuple[Field, ...]
@@ -78,6 +103,7 @@ class Table:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partitioning: Partitioning | None = None
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -1,23 +1,29 @@
 """Exact counts of the item pairs that recur in baskets.
 
-Small baskets list their pairs, at a bounded cost per row. An oversized basket never does. A pair
-in it matters only if it recurs, so it is either listed by a small basket already or lies in the
-overlap of two oversized ones, where every pair is part of the result.
+Items that are too rare to be in such a pair are dropped first. Baskets then list their pairs in
+blocks of bounded size, and each task counts what it lists before anything is shuffled.
+
+A giant basket, one with more pairs than the input has rows, is not listed in full. A pair in it
+matters only if it recurs, so it is either listed by an ordinary basket or made of items that
+several giants hold. Only those items are listed, and bit masks say how many giants hold a pair.
+That never lists more pairs than the basket has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
+from reelmart.operators.rowsets import top
 from reelmart.sources.scratch import materialize
 
-SMALL_BASKET_ITEMS = 64
-OVERLAP_SLICES = 64
-PAIR = ["item_a", "item_b"]
+BLOCK_ITEMS = 256
+
+# A mask has one bit per giant. Any further ones are listed like ordinary baskets.
+MASK_BITS = 64
 
 
 def recurring_pairs(
-    contents: DataFrame, min_together: int = 2, small_basket_items: int = SMALL_BASKET_ITEMS
+    contents: DataFrame, min_together: int = 2, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Pairs `item_a < item_b` that share at least `min_together` baskets.
 
@@ -27,65 +33,58 @@ def recurring_pairs(
     if min_together < 2:
         raise ValueError("a recurring pair shares at least two baskets")
     contents = materialize(contents.select("basket", "item").distinct(), "baskets")
-    sizes = contents.groupBy("basket").count()
-    is_oversized = F.col("count") > small_basket_items
-    baskets, oversized_baskets = sizes.agg(F.count("*"), F.count_if(is_oversized)).first()
-
-    if oversized_baskets:
-        oversized = materialize(sizes.where(is_oversized).select("basket"), "oversized")
-        small = lookup(contents, oversized, ["basket"], "left_anti")
-        large = lookup(contents, oversized, ["basket"], "left_semi")
-        pairs = _add_oversized(
-            materialize(_listed_pairs(small), "pairs"), materialize(large, "oversized")
-        )
-    else:
-        pairs = _listed_pairs(contents)
-
-    pairs = pairs.where(F.col("together") >= min_together)
-    per_item = contents.groupBy("item").count()
-    for side in "ab":
-        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
-    observed = F.col("together").cast("double") * baskets
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", observed / by_chance)
+    rows, baskets = contents.agg(F.count("*"), F.count_distinct("basket")).first()
+    counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = lookup(contents, counts.where(F.col("baskets") >= min_together), ["item"])
+    frequent = materialize(frequent, "baskets")
 
+    giants = top(_sizes(frequent).where(F.col("size") ** 2 > 2 * rows), MASK_BITS, F.desc("size"))
+    bits = materialize(giants.selectExpr("basket", "shiftleft(1L, position - 1) AS bit"), "giants")
+    marked = frequent.join(F.broadcast(bits), "basket", "left")
+    items = marked.groupBy("item", "baskets").agg(F.zeroifnull(F.bit_or("bit")).alias("giants"))
+    items = materialize(items, "items")
+    in_giant = F.col("bit").isNotNull()
+    shared = items.where(F.bit_count("giants") >= min_together)
+    of_giants = marked.where(in_giant).join(shared, "item", "left_semi")
+    listed = marked.where(~in_giant).unionByName(of_giants)
+    weighted = listed.select("basket", "item", (~in_giant).cast("int").alias("weight"))
 
-def _listed_pairs(small: DataFrame) -> DataFrame:
-    return (
-        small.withColumn("items", F.collect_list("item").over(Window.partitionBy("basket")))
-        .select(F.col("item").alias("item_a"), F.explode("items").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("together"))
+    pairs = _listed_pairs(weighted, block_items)
+    for side in "ab":
+        described = items.toDF(*(f"{column}_{side}" for column in items.columns))
+        pairs = lookup(pairs, described, [f"item_{side}"])
+    together = F.col("listings") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = together.cast("double") * baskets / by_chance
+    return pairs.where(together >= min_together).select(
+        "item_a", "item_b", together.alias("together"), "baskets_a", "baskets_b", lift.alias("lift")
     )
 
 
-def _add_oversized(listed: DataFrame, large: DataFrame) -> DataFrame:
-    candidates = listed.select(*PAIR).unionByName(_overlap_pairs(large)).distinct()
-    found = (
-        candidates.join(large.withColumnRenamed("item", "item_a"), "item_a")
-        .join(large.withColumnRenamed("item", "item_b"), ["basket", "item_b"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("together"))
-    )
-    return listed.unionByName(found).groupBy(*PAIR).agg(F.sum("together").alias("together"))
+def _sizes(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _overlap_pairs(large: DataFrame) -> DataFrame:
-    """Pairs that two oversized baskets share. Each overlap is sliced across many tasks."""
-    overlaps = (
-        large.withColumnRenamed("basket", "first")
-        .join(large.withColumnRenamed("basket", "second"), "item")
-        .where(F.col("first") < F.col("second"))
-    )
-    slice_key = ["first", "second", "slice"]
-    own_slice = overlaps.withColumn("slice", F.pmod(F.hash("item"), F.lit(OVERLAP_SLICES)))
-    every_slice = overlaps.withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_SLICES - 1)))
+def _listed_pairs(contents: DataFrame, block_items: int) -> DataFrame:
+    """Per pair, the sum of the `weight` of its baskets. A basket's blocks spread over all tasks."""
+    sized = lookup(contents, _sizes(contents).where(F.col("size") > 1), ["basket"])
+    block = F.pmod(F.hash("item"), F.ceil(F.col("size") / block_items)).alias("block")
+    blocks = sized.groupBy("basket", "weight", block).agg(F.collect_list("item").alias("items"))
+    blocks = materialize(blocks, "blocks")
+    later = blocks.where(F.col("block") > 0).selectExpr(
+        "basket", "explode(sequence(0, block - 1)) AS block", "items AS others"
     )
+    tiles = blocks.unionByName(lookup(later, blocks, ["basket", "block"]), allowMissingColumns=True)
+
+    # A tile is small but yields many pairs, so Spark must not merge these partitions by size.
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partners = F.coalesce("others", F.slice("items", 1, F.col("place")))
+    pair = F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
     return (
-        own_slice.withColumnRenamed("item", "item_a")
-        .repartition(OVERLAP_SLICES, *slice_key)
-        .join(every_slice.withColumnRenamed("item", "item_b"), slice_key)
-        .where(F.col("item_a") < F.col("item_b"))
-        .select(*PAIR)
+        tiles.select("weight", "items", "others")
+        .repartition(tasks)
+        .select("*", F.posexplode("items").alias("place", "item"))
+        .select("weight", "item", F.explode(partners).alias("other"))
+        .groupBy(*pair)
+        .agg(F.sum("weight").alias("listings"))
     )

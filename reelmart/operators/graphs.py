@@ -98,6 +98,22 @@ def chain_ends(links: DataFrame) -> DataFrame:
     return links.drop("next")
 
 
+def leading_to(ends: DataFrame, links: DataFrame) -> DataFrame:
+    """The `node` rows of `ends`, and every `node` from which following `next` reaches one of them.
+
+    Links may form cycles. Each pass doubles how far they reach, so a long chain needs few passes.
+    """
+    found = materialize(ends.select("node"), "reached")
+    while True:
+        links = materialize(links.select("node", "next").distinct(), "links")
+        arriving = links.join(found.toDF("next"), "next", "left_semi").select("node").distinct()
+        new = materialize(arriving.join(found, "node", "left_anti"), "reached")
+        if new.isEmpty():
+            return found
+        found = found.unionByName(new)
+        links = links.toDF("node", "via").join(links.toDF("via", "next"), "via")
+
+
 def _component_labels(edges: DataFrame) -> DataFrame | None:
     """Map each `node` on an edge to a `target` shared by its component; None without edges.
 

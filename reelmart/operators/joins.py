@@ -1,12 +1,19 @@
 """Lookup joins for the shapes that Spark plans badly by itself."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Ids are summarized in this many cells per doubling of their size, and then in this many ranges.
+CELLS_PER_DOUBLING = 512
+MAX_RANGES = 24
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with one row per key.
@@ -34,3 +41,36 @@ def fetch(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Broadcast a stored table of narrow rows if a count shows it small; else leave it to Spark."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def follow(rows: DataFrame, column: str, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left-join an optional reference in `column` to the differently named `key` of `table`.
+
+    Rows without a reference would all be shuffled to one task, so they travel by `spread` instead.
+    """
+    named = F.col(column)
+    return rows.join(table, (F.coalesce(named, spread) == F.col(key)) & named.isNotNull(), "left")
+
+
+def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a stored `table` that match the one column of `ids`, which is read twice.
+
+    A few ranges that cover the ids are pushed into the scan. Where files are sorted by that column,
+    the cost then follows the ids asked for instead of the size of the table.
+    """
+    (name,) = ids.columns
+    narrowed = table.where(covering_ranges(ids))
+    return narrowed.join(ids.distinct(), name, "left_semi").select(*table.columns)
+
+
+def covering_ranges(ids: DataFrame) -> Column:
+    """A condition that holds for all values of the one column, and skips the widest gaps."""
+    value = F.col(ids.columns[0])
+    cell = F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * CELLS_PER_DOUBLING)
+    spans = ids.dropna().groupBy(cell).agg(F.min(value), F.max(value))
+    cells = sorted((low, high) for _, low, high in spans.collect())
+    if not cells:
+        return F.lit(False)
+    widest_first = sorted(range(1, len(cells)), key=lambda i: cells[i - 1][1] - cells[i][0])
+    cuts = pairwise([0, *sorted(widest_first[: MAX_RANGES - 1]), len(cells)])
+    return reduce(or_, (value.between(cells[start][0], cells[end - 1][1]) for start, end in cuts))

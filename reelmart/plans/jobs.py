@@ -4,14 +4,18 @@ Each writes to `target_dir`, or to a new scratch folder if none is given.
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plans.catalog_publishing import catalog_rows, publish_catalog
+from reelmart.plans.normalized_load import load_normalized, load_report
 from reelmart.plans.refresh import StarRefresh, open_or_build_star
 from reelmart.plans.report_publishing import control_totals, publish_reports
 from reelmart.plans.source_load import load_counts, load_source
-from reelmart.plans.sql_interface import register_sql
-from reelmart.reports.star_reports import customer_activity, row_counts
+from reelmart.plans.sql_interface import register_counts, register_sql
+from reelmart.reports.star_reports import category_trade, customer_activity, row_counts
+from reelmart.sources.normalized import NormalizedFolder
 from reelmart.sources.releases import Release
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar
@@ -30,6 +34,21 @@ FROM (SELECT country, notes, balance, count(*) AS accounts FROM balances GROUP B
 GROUP BY country, notes
 """
 
+ROUTINE_COUNTS = """
+WITH shelves AS (
+    SELECT film_id, store_id,
+           film_in_stock_count(film_id, store_id) AS film_in_stock,
+           film_not_in_stock_count(film_id, store_id) AS film_not_in_stock
+    FROM (SELECT DISTINCT film_id, store_id FROM reelmart_copies)
+)
+SELECT routine, film_id, store_id, CAST(NULL AS INT) AS year_month, result_count
+FROM shelves UNPIVOT INCLUDE NULLS (result_count FOR routine IN (film_in_stock, film_not_in_stock))
+UNION ALL
+SELECT 'rewards_report', NULL, NULL, year(month_start) * 100 + month(month_start),
+       rewards_report_count(:min_purchases, :min_amount, add_months(month_start, 1))
+FROM (SELECT DISTINCT month_start FROM reelmart_monthly_spending)
+"""
+
 
 def source_load_validated(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
@@ -38,6 +57,14 @@ def source_load_validated(
     return load_counts(load_source(Shop.from_folder(spark, source_dir, verify=True), target_dir))
 
 
+def source_load_normalized(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the sixteen normalized tables, and fold their lookups into addresses and films."""
+    tables = NormalizedFolder(spark, source_dir, verify=True)
+    return load_report(load_normalized(spark, tables, target_dir))
+
+
 def star_full_refresh(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, corrected: bool = False
 ) -> DataFrame:
@@ -45,6 +72,15 @@ def star_full_refresh(
     return row_counts(StarRefresh(Shop.from_folder(spark, source_dir), target_dir, corrected).run())
 
 
+def star_from_normalized(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Build the star from the normalized tables, and report the trade of every category."""
+    tables = NormalizedFolder(spark, source_dir)
+    star = StarRefresh(Shop.from_normalized(spark, tables), target_dir).run()
+    return category_trade(star, tables["film_categories"])
+
+
 def star_refresh_restart(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +114,17 @@ def star_reports_publish(
     return control_totals(publish_reports(star, target_dir, corrected))
 
 
+def catalog_publish_collated(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, exact: bool = False
+) -> DataFrame:
+    """Publish the catalog, filmographies and text mirror, comparing text as the shop does.
+
+    Case and accents do not matter, unless `exact`.
+    """
+    shop = Shop.from_folder(spark, source_dir)
+    return catalog_rows(publish_catalog(shop, target_dir, case_blind=not exact))
+
+
 def sql_views_and_routines(
     spark: SparkSession,
     source_dir: str,
@@ -87,3 +134,14 @@ def sql_views_and_routines(
     shop = Shop.from_folder(spark, source_dir)
     register_sql(shop, LiveStar(shop))
     return spark.sql(BALANCES_BY_COUNTRY, args={"effective_at": effective_at.isoformat()})
+
+
+def sql_routine_counts(
+    spark: SparkSession,
+    source_dir: str,
+    min_purchases: int = 4,
+    min_amount: Decimal = Decimal("12.00"),
+) -> DataFrame:
+    """Call the three counting routines from SQL, for every film and store and for every month."""
+    register_counts(Shop.from_folder(spark, source_dir))
+    return spark.sql(ROUTINE_COUNTS, {"min_purchases": min_purchases, "min_amount": min_amount})

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from reelmart.maintenance.incremental import RENTAL_MONTHS, store_rental_months
 from reelmart.model import star as model
 from reelmart.model.tables import Table
 from reelmart.operators.parallel import run_together
@@ -12,7 +13,7 @@ from reelmart.sources.shop import Shop
 from reelmart.warehouse import aggregates, dimensions, facts
 from reelmart.warehouse.calendar import full_calendar, trading_calendar
 from reelmart.warehouse.dimensions import with_keys
-from reelmart.warehouse.star import StoredStar
+from reelmart.warehouse.star import CORRECTED, StoredStar
 
 
 class StarRefresh:
@@ -54,9 +55,7 @@ class StarRefresh:
                 model.DIM_STORE: lambda: with_keys(
                     dimensions.store_rows(shop.stores, shop.addresses, shop.staff), "store"
                 ),
-                model.DIM_CATEGORY: lambda: with_keys(
-                    dimensions.category_rows(shop.films), "category"
-                ),
+                model.DIM_CATEGORY: lambda: with_keys(dimensions.category_rows(shop), "category"),
             }
         )
 
@@ -88,9 +87,12 @@ class StarRefresh:
                 model.AGG_PAYMENT: lambda: aggregates.monthly_payments(self._star, self._corrected),
             }
         )
+        if RENTAL_MONTHS.name in self._draft:
+            store_rental_months(self._draft)
 
     def publish(self) -> StoredStar:
         self._require(*model.STAR_TABLES)
+        self._draft.marks[CORRECTED] = int(self._corrected)
         return StoredStar(self._draft.publish())
 
     def _require(self, *names: str) -> None:

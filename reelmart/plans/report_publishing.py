@@ -9,6 +9,8 @@ from reelmart.operators.parallel import run_together
 from reelmart.operators.rowsets import union_all
 from reelmart.reports import star_reports
 from reelmart.sources.releases import Draft, Release
+from reelmart.sources.scratch import materialize
+from reelmart.warehouse.aggregates import rentals_with_revenue
 from reelmart.warehouse.star import Star, StoredStar
 
 # The column whose sum lets a recipient check that a report arrived whole.
@@ -21,14 +23,16 @@ CONTROL_COLUMNS = {
 }
 
 
-def all_reports(star: Star, corrected: bool = False) -> dict[str, DataFrame]:
+def all_reports(
+    star: Star, corrected: bool = False, rentals: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The five reports by name. The two summaries are as complete as the star's calendar."""
     return {
         "rental_summary": star_reports.rental_summary(star),
         "payment_summary": star_reports.payment_summary(star),
-        "film_performance": star_reports.film_performance(star, corrected),
+        "film_performance": star_reports.film_performance(star, corrected, rentals),
         "customer_lifetime_value": star_reports.customer_lifetime_value(star, corrected),
-        "store_performance": star_reports.store_performance(star),
+        "store_performance": star_reports.store_performance(star, rentals),
     }
 
 
@@ -37,7 +41,10 @@ def publish_reports(
 ) -> Release:
     """Write each report to its own folder and publish them together, replacing earlier ones."""
     draft = Draft(star.release.spark, target_dir)
-    reports = all_reports(star, corrected)
+    # The film and store reports share the one join that shuffles both facts.
+    shared = "film_key", "store_key", "customer_key", "days_rented", "payments", "paid"
+    rentals = materialize(rentals_with_revenue(star).select(*shared), "rental-revenue")
+    reports = all_reports(star, corrected, rentals)
     run_together(draft.spark, *(partial(draft.write, *report) for report in reports.items()))
     draft.marks["star_release"] = star.release.number
     return draft.publish()

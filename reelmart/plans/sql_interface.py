@@ -60,7 +60,34 @@ RETURN SELECT * FROM reelmart_customers
        ) USING (customer_id)
 """
 
-FUNCTIONS = (
+AVAILABLE_COUNT_FUNCTION = """
+film_in_stock_count(film BIGINT, store BIGINT) RETURNS BIGINT
+RETURN SELECT count(*) FROM reelmart_copies WHERE in_stock AND film_id = film AND store_id = store
+"""
+
+RENTED_COUNT_FUNCTION = """
+film_not_in_stock_count(film BIGINT, store BIGINT) RETURNS BIGINT
+RETURN SELECT count(*) FROM reelmart_copies
+       WHERE NOT in_stock AND film_id = film AND store_id = store
+"""
+
+# Unlike the list, the count includes payers who have no account.
+REWARDS_COUNT_FUNCTION = f"""
+rewards_report_count(
+    min_purchases INT, min_amount DECIMAL(22, 2), as_of DATE DEFAULT current_date()
+) RETURNS BIGINT
+RETURN CASE
+    WHEN min_purchases = 0 THEN raise_error('{rewards.ZERO_PURCHASES}')
+    WHEN min_amount = 0 THEN raise_error('{rewards.ZERO_AMOUNT}')
+    ELSE (SELECT count(*)
+          FROM (SELECT as_of AS day, min_purchases AS times, min_amount AS amount) AS request
+          JOIN reelmart_monthly_spending
+            ON month_start = add_months(trunc(request.day, 'month'), -1)
+           AND purchases > request.times AND spent > request.amount)
+END
+"""
+
+ROUTINES = (
     BALANCE_FUNCTION,
     IN_STOCK_FUNCTION,
     HOLDER_FUNCTION,
@@ -68,16 +95,38 @@ FUNCTIONS = (
     RENTED_COPIES_FUNCTION,
     REWARDS_FUNCTION,
 )
+COUNTS = (AVAILABLE_COUNT_FUNCTION, RENTED_COUNT_FUNCTION, REWARDS_COUNT_FUNCTION)
 
 
 def register_sql(shop: Shop, star: Star) -> None:
-    """Define twelve views and six functions in the shop's session, replacing earlier ones.
+    """Define twelve views and nine functions in the shop's session, replacing earlier ones.
 
-    Views whose names start with `reelmart_` only serve the functions.
+    Nothing is computed from the shop until a query runs. Views whose names start with `reelmart_`
+    only serve the functions.
     """
-    for name, rows in (_report_views(shop, star) | _routine_views(shop)).items():
+    register_counts(shop)
+    owed = F.coalesce(accounts.charge(), -F.col("amount"))
+    views = {
+        "reelmart_ledger": accounts.ledger(shop).withColumn("owed", owed),
+        "reelmart_customers": shop.rental_customers,
+    }
+    _define(shop, views | _report_views(shop, star.deferred()), ROUTINES)
+
+
+def register_counts(shop: Shop) -> None:
+    """Define just the three counting functions, which need only copies, rentals and payments."""
+    month_start = F.trunc(F.to_date("payment_date"), "month").alias("month_start")
+    spending = shop.payments.groupBy("customer_id", month_start).agg(
+        F.count("*").alias("purchases"), F.sum("amount").alias("spent")
+    )
+    views = {"reelmart_copies": stock.copy_status(shop), "reelmart_monthly_spending": spending}
+    _define(shop, views, COUNTS)
+
+
+def _define(shop: Shop, views: dict[str, DataFrame], functions: tuple[str, ...]) -> None:
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    for definition in FUNCTIONS:
+    for definition in functions:
         shop.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
@@ -92,16 +141,3 @@ def _report_views(shop: Shop, star: Star) -> dict[str, DataFrame]:
         "sales_by_film_category": sales.sales_by_film_category(shop),
         **{f"vw_{name}": report for name, report in all_reports(star).items()},
     }
-
-
-def _routine_views(shop: Shop) -> dict[str, DataFrame]:
-    owed = F.coalesce(accounts.charge(), -F.col("amount"))
-    month_start = F.trunc(F.to_date("payment_date"), "month").alias("month_start")
-    return {
-        "reelmart_ledger": accounts.ledger(shop).withColumn("owed", owed),
-        "reelmart_copies": stock.copy_status(shop),
-        "reelmart_customers": shop.rental_customers,
-        "reelmart_monthly_spending": shop.payments.groupBy("customer_id", month_start).agg(
-            F.count("*").alias("purchases"), F.sum("amount").alias("spent")
-        ),
-    }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import capitalized, category_mentions, full_name, sorted_list
+from reelmart.functions.text import capitalized, category_mentions, compared, full_name, sorted_list
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.dimensions import category_entries, with_location
 
@@ -19,12 +19,21 @@ def staff_list(shop: Shop) -> DataFrame:
     return _directory(shop.staff, "staff_id", shop.addresses)
 
 
-def film_list(shop: Shop, readable_names: bool = False) -> DataFrame:
+def film_list(shop: Shop, readable_names: bool = False, case_blind: bool = False) -> DataFrame:
     """One row per film and category name, with the price and the sorted cast.
 
     Where several of a film's categories share a name, that row lists each actor once for each.
-    The cast is one text in the result, so a film's names do meet in one task.
+    With `case_blind`, names that differ only in case or accents count as one, under the first by
+    code point. The cast is one text in the result, so a film's names do meet in one task.
     """
+
+    def spellings(category: Column) -> Column:
+        wanted = compared(category, case_blind)
+        return F.filter("mentions", lambda mention: compared(mention, case_blind) == wanted)
+
+    categories = F.col("mentions")
+    if case_blind:
+        categories = F.transform(categories, lambda mention: F.array_min(spellings(mention)))
     name = full_name()
     if readable_names:
         name = full_name(capitalized("first_name"), capitalized("last_name"))
@@ -36,9 +45,9 @@ def film_list(shop: Shop, readable_names: bool = False) -> DataFrame:
     by_category = (
         shop.films.withColumn("mentions", category_mentions())
         .join(casts, "film_id", "left")
-        .withColumn("category", F.explode_outer(F.array_distinct("mentions")))
+        .withColumn("category", F.explode_outer(F.array_distinct(categories)))
     )
-    repeats = F.size(F.filter("mentions", lambda mention: mention == F.col("category")))
+    repeats = F.size(spellings(F.col("category")))
     names = F.flatten(F.array_repeat("cast", F.greatest(repeats, F.lit(1))))
     return by_category.select(
         F.col("film_id").alias("fid"),
@@ -52,16 +61,29 @@ def film_list(shop: Shop, readable_names: bool = False) -> DataFrame:
     )
 
 
-def actor_info(shop: Shop) -> DataFrame:
-    """Each actor's filmography as one text, such as 'Farce: A, B; Heist: A'."""
-    entries = category_entries(shop.films, "film_id", "title")
-    section = F.concat("name", F.lit(": "), sorted_list(F.collect_list("title")))
+def actor_info(shop: Shop, case_blind: bool = False) -> DataFrame:
+    """Each actor's filmography as one text, such as 'Farce: A, B; Heist: A'.
+
+    With `case_blind`, titles and categories sort regardless of case and accents, and of sections
+    that differ in nothing else only the first stays.
+    """
+
+    def sortable(key: Column, text: Column) -> Column:
+        return F.struct(compared(key, case_blind).alias("key"), text.alias("text"))
+
+    titles = F.sort_array(F.collect_list("title"))
+    if case_blind:
+        titles = F.sort_array(F.collect_list(sortable(F.col("title"), F.col("title"))))["text"]
+    section = sortable(F.col("name"), F.concat("name", F.lit(": "), F.array_join(titles, ", ")))
     sections = (
-        shop.film_actors.join(entries, "film_id")
+        shop.film_actors.join(category_entries(shop.films, "film_id", "title"), "film_id")
         .groupBy("actor_id", "category_id", "name")
         .agg(section.alias("section"))
     )
-    in_order = F.sort_array(F.collect_set(F.struct("name", "section")))["section"]
+    if case_blind:
+        alike = sections.groupBy("actor_id", compared(F.col("section.text")))
+        sections = alike.agg(F.min("section").alias("section"))
+    in_order = F.array_distinct(F.sort_array(F.collect_list("section"))["text"])
     texts = sections.groupBy("actor_id").agg(F.array_join(in_order, "; ").alias("film_info"))
     return shop.actors.select("actor_id", "first_name", "last_name").join(texts, "actor_id", "left")
 

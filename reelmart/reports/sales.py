@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import category_mentions
+from reelmart.functions.text import category_mentions, compared
 from reelmart.model.tables import TOTAL
 from reelmart.reports.listings import with_complete_location
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.dimensions import with_manager
 
-# The Unicode root collation at primary strength, which ignores case and accents.
-CASE_BLIND = "UNICODE_CI_AI"
-
 
 def sales_by_store(shop: Shop) -> DataFrame:
     """Sales per store that has a manager and a complete address, by country and city."""
@@ -39,7 +36,7 @@ def sales_by_film_category(shop: Shop, case_blind: bool = False) -> DataFrame:
     totals = per_film.join(mentions, "film_id").groupBy("category")
     totals = totals.agg(F.sum("sales").alias("sales"))
     if case_blind:
-        totals = totals.groupBy(F.collate("category", CASE_BLIND).alias("spelling")).agg(
+        totals = totals.groupBy(compared(F.col("category")).alias("spelling")).agg(
             F.min("category").alias("category"), F.sum("sales").alias("sales")
         )
     total_sales = F.col("sales").cast(TOTAL).alias("total_sales")

@@ -12,7 +12,6 @@ from reelmart.operators.numbering import count_smaller
 from reelmart.operators.rowsets import top, union_all
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse.aggregates import mean_days, rentals_with_revenue, revenue
-from reelmart.warehouse.calendar import with_full_date
 from reelmart.warehouse.star import Star, StoredStar
 
 _NAMES = ("first_name", "last_name")
@@ -22,7 +21,7 @@ _PLACE = ("city", "country")
 def rental_summary(star: Star) -> DataFrame:
     """Each rental begun inside the calendar, with its customer, film and store location."""
     rentals = star.rentals(customer=_NAMES, film=("title", "category"), store=_PLACE)
-    return summarize_rentals(with_full_date(rentals, "rental_date_id", star.calendar))
+    return summarize_rentals(rentals.where(star.in_calendar("rental_date")))
 
 
 def summarize_rentals(described: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def summarize_rentals(described: DataFrame) -> DataFrame:
         F.col("title").alias("film_title"),
         "category",
         *_PLACE,
-        F.col("full_date").alias("rental_date"),
+        date_of_key("rental_date_id").alias("rental_date"),
         "days_rented",
         "rental_rate",
     )
@@ -43,20 +42,26 @@ def summarize_rentals(described: DataFrame) -> DataFrame:
 def payment_summary(star: Star) -> DataFrame:
     """Each payment inside the calendar, with the payer's location and what it was for."""
     payments = star.payments(customer=(*_NAMES, *_PLACE))
-    return with_full_date(payments, "payment_date_id", star.calendar).select(
+    return payments.where(star.in_calendar("payment_date")).select(
         "payment_id",
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
         *_PLACE,
-        F.col("full_date").alias("payment_date"),
+        date_of_key("payment_date_id").alias("payment_date"),
         "amount",
         F.when(F.col("rental_key").isNull(), "Other").otherwise("Rental").alias("payment_type"),
     )
 
 
-def film_performance(star: Star, corrected: bool = False) -> DataFrame:
-    """Rentals, revenue and averages per film and store. A film never rented has one empty row."""
-    return _film_store_totals(star, corrected, store=_PLACE).select(
+def film_performance(
+    star: Star, corrected: bool = False, rentals: DataFrame | None = None
+) -> DataFrame:
+    """Rentals, revenue and averages per film and store. A film never rented has one empty row.
+
+    `rentals` can supply a stored `rentals_with_revenue`, which saves joining the two facts.
+    """
+    rentals = rentals_with_revenue(star) if rentals is None else rentals
+    return _film_store_totals(star, rentals, corrected, store=_PLACE).select(
         "title",
         "category",
         *_PLACE,
@@ -69,7 +74,7 @@ def film_performance(star: Star, corrected: bool = False) -> DataFrame:
 
 def top_films(star: Star, k: int = 5, corrected: bool = False) -> DataFrame:
     """The `k` film and store pairs with the most revenue, so a title can appear twice."""
-    pairs = _film_store_totals(star, corrected)
+    pairs = _film_store_totals(star, rentals_with_revenue(star), corrected)
     return top(pairs, k, F.desc("total_revenue"), "film_id", "store_id").select(
         "position", "title", "category", "rental_count", "total_revenue", "avg_rental_days"
     )
@@ -105,8 +110,7 @@ def customer_lifetime_value(star: Star, corrected: bool = False) -> DataFrame:
     """
     payments = star.payments(check_customer=False, check_rental=False)
     if not corrected:
-        inside = F.when(F.col("full_date").isNotNull(), F.col("payment_date_id"))
-        payments = with_full_date(payments, "payment_date_id", star.calendar, "left")
+        inside = F.when(star.in_calendar("payment_date"), F.col("payment_date_id"))
         payments = payments.withColumn("payment_date_id", inside)
     return _customer_totals(star, payments, corrected, customer=_PLACE).select(
         "customer_id",
@@ -128,9 +132,12 @@ def top_customers(star: Star, k: int = 5, corrected: bool = False) -> DataFrame:
     )
 
 
-def store_performance(star: Star) -> DataFrame:
-    """Rentals, revenue, distinct renters and the mean payment of every store, idle ones too."""
-    rentals = rentals_with_revenue(star)
+def store_performance(star: Star, rentals: DataFrame | None = None) -> DataFrame:
+    """Rentals, revenue, distinct renters and the mean payment of every store, idle ones too.
+
+    `rentals` is as in `film_performance`.
+    """
+    rentals = rentals_with_revenue(star) if rentals is None else rentals
     totals = rentals.groupBy("store_key").agg(
         F.count("*").alias("rentals"),
         revenue().alias("total_revenue"),
@@ -170,6 +177,24 @@ def customer_activity(star: Star) -> DataFrame:
     )
 
 
+def category_trade(star: StoredStar, film_categories: DataFrame) -> DataFrame:
+    """Every category with its films, rentals and revenue. A film counts fully in each of them."""
+    per_film = rentals_with_revenue(star).groupBy("film_key")
+    per_film = per_film.agg(F.count("*").alias("rentals"), revenue().alias("paid"))
+    totals = (
+        film_categories.join(star.films().join(per_film, "film_key", "left"), "film_id")
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("film_count"),
+            F.sum("rentals").alias("rental_count"),
+            revenue().alias("revenue"),
+        )
+    )
+    categories = star["dim_category"]
+    measures = (F.zeroifnull(name).alias(name) for name in totals.columns[1:])
+    return categories.join(totals, "category_id", "left").select(*categories.columns, *measures)
+
+
 def row_counts(star: StoredStar) -> DataFrame:
     """The number of rows in each stored table, sorted by its label."""
     counts = (
@@ -179,8 +204,9 @@ def row_counts(star: StoredStar) -> DataFrame:
     return union_all(counts).orderBy("table_name")
 
 
-def _film_store_totals(star: Star, corrected: bool, store: tuple[str, ...] = ()) -> DataFrame:
-    rentals = rentals_with_revenue(star)
+def _film_store_totals(
+    star: Star, rentals: DataFrame, corrected: bool, store: tuple[str, ...] = ()
+) -> DataFrame:
     totals = rentals.groupBy("film_key", "store_key").agg(
         F.count("*").alias("rentals"),
         revenue().alias("total_revenue"),

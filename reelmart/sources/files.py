@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        self._own_names: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -35,6 +37,10 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -53,6 +59,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like `create_text`, but nobody ever sees the file half written."""
+        pending = f"{name}.{uuid4().hex}.pending"
+        self.create_text(pending, text)
+        self.rename(pending, name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         target = self._path(new_name)
@@ -63,15 +75,29 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 
+    def new_name(self, prefix: str) -> str:
+        """A random name for a new subfolder. Only such folders can be removed again."""
+        name = f"{prefix}{uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a folder if this very object named it or a folder above it; say whether it did."""
+        path = PurePosixPath(name)
+        if ".." in path.parts or self._own_names.isdisjoint(map(str, (path, *path.parents))):
+            return False
+        self._fs.delete(self._path(name), True)
+        return True
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a folder under a new random name, and remove it with its contents afterwards."""
-        name = f"run-{uuid4().hex}"
+        name = self.new_name("run-")
         self.make(name)
         try:
             yield self.locate(name)
         finally:
-            self._fs.delete(self._path(name), True)
+            self.remove_if_own(name)
 
     def _path(self, name: str) -> JavaObject:
         return self._hadoop_path(self.locate(name))

@@ -1,44 +1,62 @@
 """Reading a shop database in the layout of `reelmart.model.normalized`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.model.normalized import NORMALIZED_NAMES
+from reelmart.model.normalized import (
+    FILM_ROWS,
+    FILM_TEXTS,
+    LOOKUP_KINDS,
+    LOOKUPS,
+    NORMALIZED_TABLES,
+)
+from reelmart.model.shop import FEEDS
 from reelmart.model.tables import Table
-from reelmart.sources.shop import Shop, Tables
+from reelmart.sources.tables import TableFolder, Tables
 
 
-def normalized_shop(spark: SparkSession, tables: Tables) -> Shop:
-    """A shop over normalized tables, with the lookups folded into addresses and films.
+class NormalizedFolder(TableFolder):
+    """The normalized tables and the feeds by name.
 
-    Narrow integer ids, integer flags and short decimals are widened to the declared types.
+    An export holds the four lookups in the one file `lookups`, and has no file for the text mirror.
     """
-    folded = {"addresses": _addresses, "films": _films}
 
-    def open_table(table: Table) -> DataFrame:
-        if table.name in folded:
-            rows = folded[table.name](tables)
-        else:
-            rows = tables[NORMALIZED_NAMES.get(table.name, table.name)]
-        return rows.select(*(F.col(field.name).cast(field.dtype) for field in table.fields))
+    def __getitem__(self, name: str) -> DataFrame:
+        table = (NORMALIZED_TABLES | FEEDS)[name]
+        if name in self._published:
+            return self.open(table)
+        if name in LOOKUP_KINDS:
+            entries = self.open(LOOKUPS).where(F.col("kind") == LOOKUP_KINDS[name])
+            return entries.select("lookup_id", "name", *table.columns[2:]).toDF(*table.columns)
+        return self.open(FILM_ROWS if table is FILM_TEXTS else table).select(*table.columns)
 
-    return Shop(spark, open_table)
+
+def folded_table(tables: Tables, table: Table) -> DataFrame:
+    """A table of the shop from normalized ones, with lookups folded into addresses and films.
+
+    Links go by id alone, and one that leads nowhere gives no name. Narrow integer ids, integer
+    flags and short decimals are widened to the declared types.
+    """
+    fold = {"addresses": _addresses, "films": _films}.get(table.name)
+    rows = fold(tables) if fold else tables[table.name]
+    return rows.select(*(F.col(field.name).cast(field.dtype) for field in table.fields))
 
 
 def _addresses(tables: Tables) -> DataFrame:
-    cities = tables["city"].join(tables["country"], "country_id", "left")
-    return tables["address"].join(cities.select("city_id", "city", "country"), "city_id", "left")
+    cities = tables["cities"].join(tables["countries"], "country_id", "left")
+    places = cities.select("city_id", "city", "country")
+    return tables["address_rows"].join(places, "city_id", "left")
 
 
 def _films(tables: Tables) -> DataFrame:
-    languages = tables["language"].select("language_id", "name")
+    languages = tables["languages"].select("language_id", "name")
     categories = (
-        tables["film_category"]
-        .join(tables["category"], "category_id", "left")
+        tables["film_categories"]
+        .join(tables["categories"], "category_id")
         .groupBy("film_id")
-        .agg(F.collect_set(F.struct("category_id", "name")).alias("categories"))
+        .agg(F.sort_array(F.collect_list(F.struct("category_id", "name"))).alias("categories"))
     )
-    films = tables["film"].join(categories, "film_id", "left")
+    films = tables["film_rows"].join(categories, "film_id", "left")
     for role in ("language", "original_language"):
         films = films.join(languages.toDF(f"{role}_id", f"{role}_name"), f"{role}_id", "left")
     return films

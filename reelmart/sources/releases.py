@@ -3,7 +3,7 @@
 Every write goes to a new folder, and a small JSON manifest names the folders that make up each
 table. Publishing renames the next manifest into place. Readers therefore see all of a load or
 none of it, a job can read the table that it replaces, and the files of a failed run stay
-invisible. Nothing is ever overwritten or deleted::
+invisible. Nothing is ever overwritten::
 
     target/_releases/0000000002.json
     target/fact_rental/<write id>/month=202401/part-....parquet
@@ -11,28 +11,28 @@ invisible. Nothing is ever overwritten or deleted::
 
 import json
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.model.tables import Partitioning, Table
+from reelmart.model.tables import Fold, Partitioning, Table
 from reelmart.sources.files import Folder
 from reelmart.sources.scratch import materialize, scratch_folder
 
 MANIFESTS = "_releases"
+OLDEST = ".oldest"
 ROWS_PER_BUCKET = 2_000_000
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class NotPublished(LookupError):
-    """The release has no table of that name."""
+    """There is no such release, or it has no table of that name."""
 
 
 class PublishConflict(RuntimeError):
@@ -46,27 +46,41 @@ class _Entry:
     schema: dict
     partitioning: Partitioning | None
     folders: dict[str, int | None]
+    sorted_by: str | None = None
+    fold: Fold | None = None
 
     @classmethod
     def from_json(cls, value: dict) -> Self:
         partitioning = value["partitioning"] and Partitioning(**value["partitioning"])
-        return cls(value["schema"], partitioning, value["folders"])
+        fold = value.get("fold") and Fold(**value["fold"])
+        return cls(value["schema"], partitioning, value["folders"], value.get("sorted_by"), fold)
+
+    def by_partition(self, wanted: Collection[int | None] | None = None) -> list[list[str]]:
+        """The folders of each partition, oldest first."""
+        groups = defaultdict(list)
+        for folder, partition in self.folders.items():
+            if wanted is None or partition in wanted:
+                groups[partition].append(folder)
+        return list(groups.values())
 
 
 class Release:
-    """The tables most recently published in a target folder, as `release[name]`.
+    """The tables published in a target folder, as `release[name]`; by default the newest.
 
     `number` counts the publications, and is 0 before the first. `marks` holds progress markers
     that were published together with the tables, such as the last batch of a stream.
     """
 
-    def __init__(self, spark: SparkSession, target_dir: str) -> None:
+    def __init__(self, spark: SparkSession, target_dir: str, number: int | None = None) -> None:
         self.spark = spark
         self.target_dir = target_dir
-        self._folder = Folder(spark, target_dir)
+        self.folder = Folder(spark, target_dir)
         manifest = {"number": 0, "marks": {}, "tables": {}}
-        if newest := self._folder.last_match(f"{MANIFESTS}/*.json"):
-            manifest = json.loads(self._folder.read_text(f"{MANIFESTS}/{newest}"))
+        wanted = "*" if number is None else f"{number:010d}"
+        if found := self.folder.last_match(f"{MANIFESTS}/{wanted}.json"):
+            manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{found}"))
+        if number is not None and not (found and number >= self.oldest_retained()):
+            raise NotPublished(f"{target_dir} does not retain a release {number}")
         self.number: int = manifest["number"]
         self.marks: dict[str, int] = manifest["marks"]
         self._entries = {name: _Entry.from_json(e) for name, e in manifest["tables"].items()}
@@ -81,43 +95,51 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
         """A table under the schema it was written with, or only some of its partitions."""
-        schema = StructType.fromJson(self._entry(name).schema)
-        if paths := self.paths(name, partitions):
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The Parquet folders of a table, for tools that read files directly."""
-        return [
-            self._folder.locate(folder)
-            for folder, partition in self._entry(name).folders.items()
-            if partitions is None or partition in partitions
-        ]
-
-    def unused_paths(self, name: str) -> list[str]:
-        """A table's folders that this release does not read, for a retention job to remove.
+        entry = self._entry(name)
+        groups = entry.by_partition(partitions)
+        oldest, later = [g[0] for g in groups], [folder for g in groups for folder in g[1:]]
+        if entry.fold is None or not later:
+            return self._scan(entry, oldest + later)
+        # No folder holds a key twice, so the bulk of the rows can bypass the aggregate.
+        bulk, changes, key = self._scan(entry, oldest), self._scan(entry, later), [*entry.fold.key]
+        changed = bulk.join(changes, key, "left_semi").unionByName(changes)
+        rows = bulk.join(changes, key, "left_anti").unionByName(_folded(changed, entry.fold))
+        return rows.select(*bulk.columns)
+
+    def paths(self, name: str, partitions: Collection[int | None] | None = None) -> list[str]:
+        """The Parquet folders of a table. Compact a folded table before other tools read them."""
+        groups = self._entry(name).by_partition(partitions)
+        return [self.folder.locate(folder) for group in groups for folder in group]
+
+    def partitions(self, name: str) -> set[int | None]:
+        return set(self._entry(name).folders.values())
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int | None]:
+        """The partitions of a table into which `rows` fall. None stands for a whole table."""
+        partitioning = self._entry(name).partitioning
+        if partitioning is None:
+            return {None}
+        return {value for (value,) in rows.selectExpr(partitioning.expression).distinct().collect()}
 
-        Readers of earlier releases and drafts in progress may still need them.
-        """
-        used = self._entry(name).folders
-        used_writes = {folder.split("/")[1] for folder in used}
-        unused = []
-        for write in self._folder.matches(f"{name}/*"):
-            folder = f"{name}/{write}"
-            if write not in used_writes:
-                unused.append(folder)
-            else:
-                unused += [f"{folder}/{part}" for part in self._folder.matches(f"{folder}/*=*")]
-        return [self._folder.locate(folder) for folder in unused if folder not in used]
+    def oldest_retained(self) -> int:
+        """The number of the first release that has not expired."""
+        marker = self.folder.last_match(f"{MANIFESTS}/*{OLDEST}")
+        return int(marker.removesuffix(OLDEST)) if marker else 1
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise NotPublished(f"{self.target_dir} has no published table {name!r}")
         return self._entries[name]
 
+    def _scan(self, entry: _Entry, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*map(self.folder.locate, folders))
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self.spark.range(1).select(*nulls).limit(0)
+
 
 class Draft(Release):
     """The next release. It starts as the current one, and only its owner sees its changes.
@@ -130,50 +152,62 @@ class Draft(Release):
         super().__init__(spark, target_dir or scratch_folder(spark, "target"))
 
     def write(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        sorted_by: str | None = None,
     ) -> DataFrame:
-        """Replace a table, and return a scan of what was written."""
-        folders = self._write_files(name, rows, partitioning)
-        self._entries[name] = _Entry(rows.schema.toNullable().jsonValue(), partitioning, folders)
+        """Replace a table, and return a scan of what was written.
+
+        Files are sorted by `sorted_by`, so that Parquet statistics let lookups skip most of them.
+        """
+        entry = _Entry(rows.schema.toNullable().jsonValue(), partitioning, {}, sorted_by)
+        self._entries[name] = replace(entry, folders=self._write_files(name, rows, entry))
         return self[name]
 
     def write_table(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`write` with the name, columns, types and partitioning that `table` declares."""
-        return self.write(
-            table.name, rows.select(*table.columns).to(table.schema), table.partitioning
-        )
-
-    def create_if_absent(
-        self, name: str, schema: StructType, partitioning: Partitioning | None = None
+        """`write` with the name, columns, types and layout that `table` declares."""
+        typed = rows.select(*table.columns).to(table.schema)
+        return self.write(table.name, typed, table.partitioning, table.sorted_by)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        sorted_by: str | None = None,
+        fold: Fold | None = None,
     ) -> None:
-        """Start an empty table, unless there is one of that name."""
-        self._entries.setdefault(name, _Entry(schema.toNullable().jsonValue(), partitioning, {}))
+        """Add rows without reading or touching stored files. The layout applies to a new table.
 
-    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Add rows without touching stored files. `partitioning` applies to a new table."""
-        self.create_if_absent(name, rows.schema, partitioning)
-        self.replace_partitions(name, (), rows)
+        With `fold`, readers from now on see the rows combined with stored rows of the same key.
+        """
+        new = _Entry(rows.schema.toNullable().jsonValue(), partitioning, {}, sorted_by)
+        entry = self._entries.get(name, new)
+        self._swap(name, replace(entry, fold=fold or entry.fold), (), rows)
 
     def replace_partitions(
         self, name: str, partitions: Collection[int | None], rows: DataFrame
     ) -> None:
         """Drop the given partitions and add `rows`, whichever partitions they fall into."""
         entry = self._entry(name)
-        schema = StructType.fromJson(entry.schema)
-        added = self._write_files(name, rows.select(*schema.names).to(schema), entry.partitioning)
-        kept = {folder: value for folder, value in entry.folders.items() if value not in partitions}
-        self._entries[name] = replace(entry, folders=kept | added)
+        dropped = {folder for group in entry.by_partition(partitions) for folder in group}
+        self._swap(name, entry, dropped, rows)
 
     def merge(
         self, name: str, changes: DataFrame, key: Sequence[str], combine: Combine | None = None
     ) -> None:
-        """Upsert by `key`, rewriting only the partitions that `changes` touches.
+        """Upsert by a `key` that fixes the partition, rewriting only the partitions touched.
 
         The stored rows that share a key with `changes` give way to `combine(those rows, changes)`,
         or to `changes` itself.
         """
+        partitioning = self._entry(name).partitioning
+        if partitioning is not None and partitioning.column not in key:
+            raise ValueError(f"the key must include {partitioning.column}, which partitions {name}")
         changes = materialize(changes, "changes")
-        touched = self._touched_partitions(name, changes, key)
+        touched = self.partitions_of(name, changes)
         stored = self.read(name, touched)
         keys = changes.select(*key)
         if combine is not None:
@@ -183,55 +217,66 @@ class Draft(Release):
         self.replace_partitions(name, touched, unchanged.unionByName(changes))
 
     def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
-        spread = Counter(self._entry(name).folders.values())
-        if fragmented := {value for value, folders in spread.items() if folders > max_folders}:
-            self.replace_partitions(name, fragmented, self.read(name, fragmented))
+        """Gather the smallest folders of each partition that has more than `max_folders`.
+
+        A folder is taken beyond need only if it is at most twice the size of the smaller ones
+        together. Over many appends a row is therefore copied only a few times.
+        """
+        entry, gathered = self._entry(name), []
+        for group in entry.by_partition():
+            if len(group) > max_folders:
+                sizes, folders = zip(*sorted((self.folder.size(f), f) for f in group), strict=True)
+                taken = len(group) - max_folders + 1
+                while taken < len(group) and sizes[taken] <= 2 * sum(sizes[:taken]):
+                    taken += 1
+                gathered += folders[:taken]
+        if gathered:
+            self._swap(name, entry, set(gathered), self._scan(entry, gathered).hint("rebalance"))
 
     def publish(self) -> Release:
         """Make all changes visible in one step."""
         number = self.number + 1
         tables = {name: asdict(entry) for name, entry in self._entries.items()}
-        pending = f"{MANIFESTS}/{uuid4().hex}.pending"
         manifest = {"number": number, "marks": self.marks, "tables": tables}
-        self._folder.create_text(pending, json.dumps(manifest))
         try:
-            self._folder.rename(pending, f"{MANIFESTS}/{number:010d}.json")
+            self.folder.publish_text(f"{MANIFESTS}/{number:010d}.json", json.dumps(manifest))
         except FileExistsError as error:
             raise PublishConflict(f"{self.target_dir} already has release {number}") from error
         self.number = number
         return Release(self.spark, self.target_dir)
 
-    def _touched_partitions(
-        self, name: str, changes: DataFrame, key: Sequence[str]
-    ) -> set[int | None]:
-        partitioning = self._entry(name).partitioning
-        if partitioning is None:
-            return {None}
-        touched = changes.selectExpr(partitioning.expression)
-        if partitioning.column not in key:
-            # A change can move its row, so the partition that the row leaves is touched too.
-            replaced = self[name].join(changes, list(key), "left_semi")
-            touched = touched.union(replaced.selectExpr(partitioning.expression))
-        return {value for (value,) in touched.distinct().collect()}
-
-    def _write_files(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None
-    ) -> dict[str, int | None]:
-        folder = f"{name}/{uuid4().hex}"
-        if partitioning is None:
-            rows.write.parquet(self._folder.locate(folder))
+    def _swap(self, name: str, entry: _Entry, dropped: Collection[str], rows: DataFrame) -> None:
+        schema = StructType.fromJson(entry.schema)
+        if entry.fold is not None:
+            rows = _folded(rows, entry.fold)
+        added = self._write_files(name, rows.select(*schema.names).to(schema), entry)
+        kept = {folder: value for folder, value in entry.folders.items() if folder not in dropped}
+        self._entries[name] = replace(entry, folders=kept | added)
+
+    def _write_files(self, name: str, rows: DataFrame, entry: _Entry) -> dict[str, int | None]:
+        folder = self.folder.new_name(f"{name}/")
+        if entry.partitioning is None:
+            ordered = rows.sort(entry.sorted_by) if entry.sorted_by else rows
+            ordered.write.parquet(self.folder.locate(folder))
             return {folder: None}
-        label = partitioning.label
+        label, value = entry.partitioning.label, F.expr(entry.partitioning.expression)
         # Rebalancing splits a large partition over many tasks and keeps a small one in one file.
-        labeled = rows.withColumn(label, F.expr(partitioning.expression)).hint("rebalance", label)
-        labeled.write.partitionBy(label).parquet(self._folder.locate(folder))
+        labeled = rows.withColumn(label, value).hint("rebalance", label)
+        if entry.sorted_by:
+            labeled = labeled.sortWithinPartitions(label, entry.sorted_by)
+        labeled.write.partitionBy(label).parquet(self.folder.locate(folder))
         return {
             f"{folder}/{child}": int(child.removeprefix(f"{label}="))
-            for child in self._folder.matches(f"{folder}/{label}=*")
+            for child in self.folder.matches(f"{folder}/{label}=*")
         }
 
 
+def _folded(rows: DataFrame, fold: Fold) -> DataFrame:
+    types = dict(rows.dtypes)
+    values = (F.expr(sql).cast(types[name]).alias(name) for name, sql in fold.aggregates.items())
+    return rows.groupBy(*fold.key).agg(*values).where(fold.keep)
+
+
 def buckets_for(rows: DataFrame, key: str) -> Partitioning | None:
     """Hash buckets sized for `rows`, so that a merge rewrites only the buckets it reaches."""
     buckets = math.ceil(rows.count() / ROWS_PER_BUCKET)

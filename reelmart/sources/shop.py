@@ -1,23 +1,17 @@
 """Typed access to the shop's tables."""
 
 from collections.abc import Callable
-from typing import Protocol, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.shop import SHOP_TABLES
 from reelmart.model.tables import Table
-from reelmart.sources.releases import Release
+from reelmart.sources.normalized import NormalizedFolder, folded_table
+from reelmart.sources.tables import TableFolder, Tables, require_schema
 
-
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
-class Tables(Protocol):
-    """Anything that hands out tables by name, such as a shop, a stored star or a dictionary."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
+# The session setting that makes every job read its source folder in the normalized layout.
+NORMALIZED_SOURCE = "spark.reelmart.normalizedSource"
 
 
 class Shop:
@@ -39,29 +33,28 @@ class Shop:
     staff: DataFrame
     stores: DataFrame
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Table], DataFrame],
+        normalized: Tables | None = None,
+    ) -> None:
         self.spark = spark
+        self.normalized = normalized
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, verify: bool = False) -> Self:
-        """Read `folder/NAME.parquet`, or the tables that an earlier job published in `folder`.
-
-        Files are read under the declared schemas, and Parquet fills a missing column with nulls.
-        With `verify`, their own schema is compared first, at one footer read per table.
-        """
-        published = Release(spark, folder)
+        """Read a `TableFolder`, or a `NormalizedFolder` if the session sets `NORMALIZED_SOURCE`."""
+        if spark.conf.get(NORMALIZED_SOURCE, "false").lower() == "true":
+            return cls.from_normalized(spark, NormalizedFolder(spark, folder, verify))
+        return cls(spark, TableFolder(spark, folder, verify).open)
 
-        def open_table(table: Table) -> DataFrame:
-            if table.name in published:
-                return require_schema(published[table.name], table)
-            path = f"{folder}/{table.name}.parquet"
-            if verify:
-                require_schema(spark.read.parquet(path), table)
-            return spark.read.schema(table.schema).parquet(path)
-
-        return cls(spark, open_table)
+    @classmethod
+    def from_normalized(cls, spark: SparkSession, tables: Tables) -> Self:
+        """Fold the lookups of normalized tables, which stay at hand as `normalized`."""
+        return cls(spark, lambda table: folded_table(tables, table), tables)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
@@ -77,7 +70,7 @@ class Shop:
 
     def replacing(self, **frames: DataFrame) -> Self:
         """The same shop with some tables swapped, such as for their state at an earlier time."""
-        shop = type(self)(self.spark, lambda table: self[table.name])
+        shop = type(self)(self.spark, lambda table: self[table.name], self.normalized)
         shop._opened.update(frames)
         return shop
 
@@ -90,17 +83,3 @@ class Shop:
         if name not in SHOP_TABLES:
             raise AttributeError(f"the shop has no table {name!r}")
         return self[name]
-
-
-def require_schema(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns of `rows`; raises `SchemaMismatch` naming each one that is off."""
-    found = dict(rows.dtypes)
-    faults = [
-        f"{field.name} should be {field.dtype.simpleString()} "
-        f"but is {found.get(field.name, 'missing')}"
-        for field in table.fields
-        if found.get(field.name) != field.dtype.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
-    return rows.select(*table.columns)

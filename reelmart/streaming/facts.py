@@ -1,15 +1,17 @@
 """Rentals and payments loaded as they arrive, against shop tables that stand still."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.dates import days_rented
+from reelmart.functions.dates import date_key, days_rented
 from reelmart.functions.rules import Rule
 from reelmart.model.shop import RENTALS
-from reelmart.model.tables import by_month
+from reelmart.model.tables import Fold, by_month
 from reelmart.operators.conform import screen
-from reelmart.operators.joins import fetch, lookup
+from reelmart.operators.joins import fetch, follow, lookup, rows_with_ids
 from reelmart.operators.parallel import run_together
 from reelmart.reports.star_reports import summarize_rentals
 from reelmart.sources.releases import Draft
@@ -23,13 +25,9 @@ RENTAL_SUMMARY = "rental_summary"
 REJECTED_RENTALS = "rentals_rejected"
 LINKED_PAYMENTS = "linked_payments"
 RENTALS_SEEN = "rentals_seen"
+WAITING_PAYMENTS = "payments_waiting"
 
-# Payments that name a rental not seen yet wait in a partition of their own. It is the only one
-# that a batch rewrites; the monthly ones are only appended to.
-WAITING = 0
-_PAYMENT_PARTITIONS = by_month(
-    "payment_date_id", f"if(awaited_rental_id IS NULL, {{}} div 100, {WAITING})"
-)
+_PAYMENT = ["named_id", "payment_id", "payment_date_id", "customer_id", "amount"]
 
 
 def keep_rental_summary(rentals: DataFrame, shop: Shop, target_dir: str) -> DataStreamWriter:
@@ -55,7 +53,7 @@ def keep_rental_summary(rentals: DataFrame, shop: Shop, target_dir: str) -> Data
         found = fetch(batch, customers, ["customer_id"])
         found = lookup(found, its_copies, ["inventory_id"], "left")
         loaded, failed = screen(materialize(found, "rentals"), lookups)
-        dated = {"full_date": F.to_date("rental_date"), "days_rented": days_rented()}
+        dated = {"rental_date_id": date_key("rental_date"), "days_rented": days_rented()}
         run_together(
             draft.spark,
             lambda: draft.append(RENTAL_SUMMARY, summarize_rentals(loaded.withColumns(dated))),
@@ -77,29 +75,34 @@ def keep_linked_payments(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = materialize(batch.join(customers, "customer_id"), "arrived")
         loaded = arrived.join(copies, "inventory_id").select("rental_id", "film_id", "store_id")
-        draft.append(RENTALS_SEEN, loaded)
-
-        unlinked = arrived.where(F.col("payment_id").isNotNull()).drop("inventory_id")
-        unlinked = unlinked.withColumnRenamed("rental_id", "awaited_rental_id")
-        if LINKED_PAYMENTS in draft:
-            waiting = draft.read(LINKED_PAYMENTS, {WAITING})
-            unlinked = unlinked.unionByName(waiting.select(*unlinked.columns))
-        linked = _link(unlinked, draft[RENTALS_SEEN])
-        draft.create_if_absent(LINKED_PAYMENTS, linked.schema, _PAYMENT_PARTITIONS)
-        draft.replace_partitions(LINKED_PAYMENTS, {WAITING}, linked)
+        loaded = materialize(loaded, "rentals")
+        draft.append(RENTALS_SEEN, loaded, sorted_by="rental_id")
+        new = arrived.where(F.col("payment_id").isNotNull())
+        _link_payments(draft, new.withColumnRenamed("rental_id", "named_id"), loaded)
 
     # One query reads both streams, so that they share a checkpoint. Only payments have a
     # `payment_id`, and only rentals an `inventory_id`.
     both = rentals.select("rental_id", "customer_id", "inventory_id").unionByName(
-        payment_measures(payments).drop("payment_key"), allowMissingColumns=True
+        payment_measures(payments).drop("payment_key", "payment_date"), allowMissingColumns=True
     )
     return release_sink(both, target_dir, LINKED_PAYMENTS, apply_batch)
 
 
-def _link(payments: DataFrame, rentals: DataFrame) -> DataFrame:
-    offered = rentals.withColumn("awaited_rental_id", F.col("rental_id"))
+def _link_payments(draft: Draft, new: DataFrame, new_rentals: DataFrame) -> None:
+    """Append the new payments, and append again those that were waiting for the new rentals.
+
+    Seen rentals and waiting payments are sorted by rental, and only the batch's ids are read.
+    """
+    payments = new.select(*_PAYMENT, F.lit(0).alias("waiting"))
+    if WAITING_PAYMENTS in draft:
+        ids = new_rentals.selectExpr("rental_id AS named_id")
+        payments = payments.unionByName(rows_with_ids(draft[WAITING_PAYMENTS], ids))
+    named = rows_with_ids(draft[RENTALS_SEEN], payments.selectExpr("named_id AS rental_id"))
+    linked = follow(payments, "named_id", named, "rental_id", spread=F.col("payment_id"))
+    linked = materialize(linked, "payments")
+
     not_found = F.col("rental_id").isNull()
-    return fetch(payments, offered, ["awaited_rental_id"]).select(
+    rows = linked.select(
         "payment_id",
         "payment_date_id",
         "customer_id",
@@ -108,5 +111,14 @@ def _link(payments: DataFrame, rentals: DataFrame) -> DataFrame:
         "store_id",
         "amount",
         F.when(not_found, "Other").otherwise("Rental").alias("payment_type"),
-        F.when(not_found, F.col("awaited_rental_id")).alias("awaited_rental_id"),
+    )
+    months = by_month("payment_date_id", "{} div 100")
+    link_wins = Fold.latest(rows.columns, ["payment_id"], "rental_id")
+    waits = (not_found & F.col("named_id").isNotNull()).cast("int") - F.col("waiting")
+    moves = linked.where(waits != 0).select(*_PAYMENT, waits.alias("waiting"))
+    netted = Fold.balance(_PAYMENT, "waiting")
+    run_together(
+        draft.spark,
+        partial(draft.append, LINKED_PAYMENTS, rows, months, fold=link_wins),
+        partial(draft.append, WAITING_PAYMENTS, moves, sorted_by="named_id", fold=netted),
     )

@@ -1,6 +1,8 @@
-"""Jobs that backfill a streamed table by replaying the shop's stored rows through its stream.
+"""Jobs that bring a streamed table up to date and return it.
 
-Each needs an empty `target_dir`, or takes a new scratch folder, and returns the final table.
+With `landing_dir`, a job applies the files that have arrived under `landing_dir/TABLE` since its
+last run, at most `max_files` to a batch. Without, it backfills the table by replaying the shop's
+stored rows. Either way, running it again on the same `target_dir` resumes where it stopped.
 """
 
 from functools import partial
@@ -9,72 +11,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.maintenance.film_text import read_mirror
-from reelmart.model.shop import CUSTOMERS
+from reelmart.model.shop import CUSTOMERS, FILM_TEXT, SHOP_TABLES
+from reelmart.sources.releases import Release
 from reelmart.sources.shop import Shop
 from reelmart.streaming import facts, feeds, totals
-from reelmart.streaming.replay import History, replay
+from reelmart.streaming.replay import FILES_PER_BATCH, BuildWriter, History, catch_up, replay
+
+# Per streamed table, the shop tables that feed it, and when a row of each arrived.
+_INPUTS = {
+    FILM_TEXT.name: ["film_changes"],
+    CUSTOMERS.name: ["customer_updates"],
+    facts.RENTAL_SUMMARY: ["rentals"],
+    facts.LINKED_PAYMENTS: ["payments", "rentals"],
+    totals.PAYMENT_MONTHS: ["payments"],
+    totals.STORE_TAKINGS: ["payments"],
+}
+_ARRIVALS = {
+    "film_changes": "changed_at",
+    "customer_updates": "changed_at",
+    "rentals": "last_update",
+    "payments": "coalesce(last_update, payment_date)",
+}
 
 
 def sync_film_text_stream(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the film text mirror current while changes arrive as a stream."""
     shop = Shop.from_folder(spark, source_dir)
-    changes = History(shop.film_changes, F.col("changed_at"))
     writer = partial(feeds.keep_film_text, films=shop.films)
-    return read_mirror(replay([changes], writer, target_dir))
+    release = _run(shop, FILM_TEXT.name, writer, target_dir, landing_dir, max_files)
+    return read_mirror(release)
 
 
 def stream_customer_upsert(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the customer table current from a stream of repeated and out-of-order updates."""
     shop = Shop.from_folder(spark, source_dir)
-    updates = History(shop.customer_updates, F.col("changed_at"))
     writer = partial(feeds.keep_customers, customers=shop.rental_customers)
-    return replay([updates], writer, target_dir)[CUSTOMERS.name].drop("last_update")
+    release = _run(shop, CUSTOMERS.name, writer, target_dir, landing_dir, max_files)
+    return release[CUSTOMERS.name].drop("last_update")
 
 
 def stream_rental_summary(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Enrich rentals with customer, film and store details as they arrive."""
     shop = Shop.from_folder(spark, source_dir)
     writer = partial(facts.keep_rental_summary, shop=shop)
-    return replay([_rentals(shop)], writer, target_dir)[facts.RENTAL_SUMMARY]
+    release = _run(shop, facts.RENTAL_SUMMARY, writer, target_dir, landing_dir, max_files)
+    return release[facts.RENTAL_SUMMARY]
 
 
 def stream_fact_payment(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load payments and rentals as two streams, linking them whichever arrives first."""
     shop = Shop.from_folder(spark, source_dir)
     writer = partial(facts.keep_linked_payments, shop=shop)
-    release = replay([_payments(shop), _rentals(shop)], writer, target_dir)
-    return release[facts.LINKED_PAYMENTS].drop("awaited_rental_id")
+    release = _run(shop, facts.LINKED_PAYMENTS, writer, target_dir, landing_dir, max_files)
+    return release[facts.LINKED_PAYMENTS]
 
 
 def stream_payment_months(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the monthly payment aggregate per customer current, late payments included."""
     shop = Shop.from_folder(spark, source_dir)
     writer = partial(totals.keep_payment_months, customers=shop.rental_customers)
-    return replay([_payments(shop)], writer, target_dir)[totals.PAYMENT_MONTHS]
+    release = _run(shop, totals.PAYMENT_MONTHS, writer, target_dir, landing_dir, max_files)
+    return release[totals.PAYMENT_MONTHS]
 
 
 def stream_store_takings(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep hourly takings and refunds per store current from the payment stream."""
     shop = Shop.from_folder(spark, source_dir)
     writer = partial(totals.keep_store_takings, staff=shop.staff)
-    return replay([_payments(shop)], writer, target_dir)[totals.STORE_TAKINGS]
-
-
-def _payments(shop: Shop) -> History:
-    return History(shop.payments, F.coalesce("last_update", "payment_date"))
-
-
-def _rentals(shop: Shop) -> History:
-    return History(shop.rentals, F.col("last_update"))
+    release = _run(shop, totals.STORE_TAKINGS, writer, target_dir, landing_dir, max_files)
+    return release[totals.STORE_TAKINGS]
+
+
+def _run(
+    shop: Shop,
+    name: str,
+    writer: BuildWriter,
+    target_dir: str | None,
+    landing_dir: str | None,
+    max_files: int,
+) -> Release:
+    if landing_dir is None:
+        histories = [History(shop[table], F.expr(_ARRIVALS[table])) for table in _INPUTS[name]]
+        return replay(name, histories, writer, target_dir, max_files)
+    if target_dir is None:
+        raise ValueError("a stream from a landing folder needs a target_dir to keep its progress")
+    tables = [SHOP_TABLES[table] for table in _INPUTS[name]]
+    return catch_up(shop.spark, landing_dir, tables, writer, target_dir, max_files)

@@ -1,13 +1,18 @@
-"""Backfilling a stream from stored tables, in the order in which their rows were written."""
+"""Running a stream over what has arrived: files in a landing folder, or a replay of stored tables.
 
+All progress is kept under the target, so a run that stops is resumed by starting it again.
+"""
+
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart.model.tables import Table
 from reelmart.operators.parallel import run_together
 from reelmart.sources.files import Folder
 from reelmart.sources.releases import Release
@@ -15,6 +20,12 @@ from reelmart.sources.scratch import scratch_folder
 from reelmart.streaming.sink import read_landing
 
 DELIVERIES = 3
+FILES_PER_BATCH = 1000
+
+_PLAN = "deliveries.json"
+
+# Gets one streaming DataFrame per input and the keyword `target_dir`.
+BuildWriter = Callable[..., DataStreamWriter]
 
 
 class History(NamedTuple):
@@ -24,48 +35,69 @@ class History(NamedTuple):
     arrived_at: Column
 
 
+def catch_up(
+    spark: SparkSession,
+    landing_dir: str,
+    tables: Sequence[Table],
+    build_writer: BuildWriter,
+    target_dir: str,
+    max_files: int = FILES_PER_BATCH,
+) -> Release:
+    """Apply the files under `landing_dir/TABLE` that the target has not seen, and then stop."""
+    streams = [read_landing(spark, f"{landing_dir}/{t.name}", t.schema, max_files) for t in tables]
+    writer = build_writer(*streams, target_dir=target_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return Release(spark, target_dir)
+
+
 def replay(
+    name: str,
     histories: Sequence[History],
-    build_writer: Callable[..., DataStreamWriter],
+    build_writer: BuildWriter,
     target_dir: str | None = None,
+    max_files: int = FILES_PER_BATCH,
     deliveries: int = DELIVERIES,
 ) -> Release:
-    """Feed each history to a stream in `deliveries` batches of similar size.
+    """Backfill the stream `name` with each history, cut into `deliveries` of similar size.
 
-    `build_writer` gets one streaming DataFrame per history and the keyword `target_dir`. The
-    stream is stopped after each delivery and resumed from its checkpoint for the next.
+    The first run copies the histories under the target. The stream is stopped after each delivery
+    and resumed from its checkpoint for the next. A later run delivers only what is still waiting.
     """
     spark = histories[0].rows.sparkSession
     target_dir = target_dir or scratch_folder(spark, "target")
-    if Release(spark, target_dir).number:
-        raise ValueError(f"a replay would count rows twice in {target_dir}, which is not empty")
-    work = Folder(spark, scratch_folder(spark, "replay"))
-    stagings = (partial(_stage, work, i, h, deliveries) for i, h in enumerate(histories))
-    staged = run_together(spark, *stagings)
-    streams = [
-        read_landing(spark, work.locate(f"landing/{index}"), history.rows.schema)
-        for index, history in enumerate(histories)
-    ]
+    work = Folder(spark, f"{target_dir}/replay/{name}")
+    if not work.matches(_PLAN):
+        if name in Release(spark, target_dir).marks:
+            raise ValueError(f"a replay would count rows twice: {target_dir} is fed from elsewhere")
+        stagings = (partial(_stage, work, history, deliveries) for history in histories)
+        work.publish_text(_PLAN, json.dumps(run_together(spark, *stagings)))
+    staged = json.loads(work.read_text(_PLAN))
+
+    streams = []
+    for index, history in enumerate(histories):
+        work.make(landing := f"landing/{index}")
+        streams.append(read_landing(spark, work.locate(landing), history.rows.schema, max_files))
     writer = build_writer(*streams, target_dir=target_dir).trigger(availableNow=True)
-    for number in range(deliveries):
-        for index, folders in enumerate(staged):
-            if f"delivery={number}" in folders:
-                work.rename(f"staged/{index}/delivery={number}", f"landing/{index}/{number}")
+    for number, folders in enumerate(zip(*staged, strict=True)):
+        for index, folder in enumerate(folders):
+            if work.matches(folder):
+                work.rename(folder, f"landing/{index}/{number}")
         writer.start().awaitTermination()
     return Release(spark, target_dir)
 
 
-def _stage(work: Folder, index: int, history: History, deliveries: int) -> list[str]:
-    """Write a history as one folder per delivery, and return the folders' names."""
+def _stage(work: Folder, history: History, deliveries: int) -> list[str]:
+    """Write a history, and name one folder per delivery. That of an empty one does not exist."""
+    staged = work.new_name("staged-")
+    folders = [f"{staged}/delivery={number}" for number in range(deliveries)]
     day = F.unix_date(F.to_date(history.arrived_at))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     last_days = history.rows.agg(F.percentile_approx(day, shares, 100)).first()[0]
     if last_days is None:
         # One empty file still makes a batch, in which the stream creates its tables.
-        history.rows.write.parquet(work.locate(f"landing/{index}/0"))
-        return []
-    delivery = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
-    rows = history.rows.withColumn("delivery", delivery)
-    rows.write.partitionBy("delivery").parquet(work.locate(f"staged/{index}"))
-    work.make(f"landing/{index}")
-    return work.matches(f"staged/{index}/delivery=*")
+        history.rows.write.parquet(work.locate(folders[0]))
+    else:
+        delivery = sum((F.when(day > last, 1).otherwise(0) for last in last_days[:-1]), F.lit(0))
+        rows = history.rows.withColumn("delivery", delivery)
+        rows.write.partitionBy("delivery").parquet(work.locate(staged))
+    return folders

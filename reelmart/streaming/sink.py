@@ -2,6 +2,9 @@
 
 The stored tables are the state. Shop rows can be weeks late and must still count, so no watermark
 could ever evict anything from a state store; it would only be a second copy of the table.
+
+Batches only append, so what they write follows their own size. The sink gathers up their folders
+now and then, which keeps the number of folders per partition bounded.
 """
 
 from collections.abc import Callable
@@ -13,6 +16,8 @@ from pyspark.sql.types import StructType
 from reelmart.sources.releases import Draft
 from reelmart.sources.scratch import scratch_scope
 
+MAX_FOLDERS = 12
+
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
 
@@ -20,7 +25,8 @@ def read_landing(
     spark: SparkSession, landing_dir: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under a folder, `max_files` to a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that is moved in a week after it was written.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="3650d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_dir)
@@ -54,5 +60,7 @@ def _publish_batch(
     if batch_id > draft.marks.get(name, -1):
         with scratch_scope(draft.spark):
             apply_batch(draft, batch)
+        for table in draft.names:
+            draft.compact(table, MAX_FOLDERS)
         draft.marks[name] = batch_id
         draft.publish()

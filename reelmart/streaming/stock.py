@@ -1,12 +1,16 @@
 """The stock status of every copy, kept current from checkouts and returns."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.model.tables import BIGINT, TEXT, TIME, Field, Table
+from reelmart.model.tables import BIGINT, TEXT, TIME, Field, Fold, Table
+from reelmart.operators.joins import rows_with_ids
 from reelmart.routines.stock import holders
-from reelmart.sources.releases import Draft, buckets_for
+from reelmart.sources.releases import Draft, Release
+from reelmart.sources.scratch import materialize
 from reelmart.streaming.sink import release_sink
 
 STOCK_STATUS = "stock_status"
@@ -24,6 +28,17 @@ STOCK_EVENTS = Table(
     primary_key=("rental_id", "kind"),
 )
 
+_PER_RENTAL = Fold.balance(["inventory_id", "rental_id", "customer_id"], "out")
+_PER_COPY = Fold(
+    ["inventory_id"],
+    {
+        "checkouts": "sum(checkouts)",
+        **{c: f"max_by({c}, release_no)" for c in ("open_rentals", "in_stock", "holder_id")},
+        "last_event_at": "max(last_event_at)",
+        "release_no": "max(release_no)",
+    },
+)
+
 
 def keep_stock_status(events: DataFrame, inventory: DataFrame, target_dir: str) -> DataStreamWriter:
     """Apply a stream of `STOCK_EVENTS`; those of unknown copies are ignored.
@@ -33,9 +48,14 @@ def keep_stock_status(events: DataFrame, inventory: DataFrame, target_dir: str)
     """
     draft = Draft(events.sparkSession, target_dir)
     if STOCK_STATUS not in draft:
-        draft.write(STOCK_STATUS, _never_rented(inventory), buckets_for(inventory, "inventory_id"))
+        draft.write(STOCK_STATUS, _never_rented(inventory))
         draft.publish()
-    return release_sink(events, target_dir, STOCK_STATUS, _apply_events)
+    return release_sink(events, target_dir, STOCK_STATUS, partial(_apply_events, inventory))
+
+
+def read_stock_status(release: Release) -> DataFrame:
+    """The status of every copy, without bookkeeping."""
+    return release[STOCK_STATUS].drop("release_no")
 
 
 def _never_rented(inventory: DataFrame) -> DataFrame:
@@ -46,31 +66,26 @@ def _never_rented(inventory: DataFrame) -> DataFrame:
         F.lit(True).alias("in_stock"),
         F.lit(None).cast(BIGINT).alias("holder_id"),
         F.lit(None).cast(TIME).alias("last_event_at"),
+        F.lit(0).alias("release_no"),
     )
 
 
-def _apply_events(draft: Draft, events: DataFrame) -> None:
+def _apply_events(inventory: DataFrame, draft: Draft, events: DataFrame) -> None:
     is_checkout = F.col("kind") == "checkout"
-    rental = ["inventory_id", "rental_id", "customer_id"]
-    moves = events.select(*rental, F.when(is_checkout, 1).otherwise(-1).alias("out"))
-    if UNPAIRED_EVENTS in draft:
-        moves = moves.unionByName(draft[UNPAIRED_EVENTS])
-    netted = moves.groupBy(*rental).agg(F.sum("out").alias("out"))
-    unpaired = draft.write(UNPAIRED_EVENTS, netted.where(F.col("out") != 0))
-
-    def combine(stored: DataFrame, activity: DataFrame) -> DataFrame:
-        out = holders(unpaired.where(F.col("out") > 0))
-        copies = stored.drop("open_rentals").join(activity, "inventory_id")
-        return copies.join(out, "inventory_id", "left").select(
-            "inventory_id",
-            (F.col("checkouts") + F.col("new_checkouts")).alias("checkouts"),
-            F.zeroifnull("open_rentals").alias("open_rentals"),
-            F.col("open_rentals").isNull().alias("in_stock"),
-            F.col("customer_id").alias("holder_id"),
-            F.greatest("last_event_at", "event_at").alias("last_event_at"),
-        )
+    events = materialize(events.join(inventory, "inventory_id", "left_semi"), "events")
+    moves = events.select(*_PER_RENTAL.key, F.when(is_checkout, 1).otherwise(-1).alias("out"))
+    draft.append(UNPAIRED_EVENTS, moves, sorted_by="inventory_id", fold=_PER_RENTAL)
 
+    unpaired = rows_with_ids(draft[UNPAIRED_EVENTS], events.select("inventory_id"))
     activity = events.groupBy("inventory_id").agg(
-        F.count_if(is_checkout).alias("new_checkouts"), F.max("event_at").alias("event_at")
+        F.count_if(is_checkout).alias("checkouts"), F.max("event_at").alias("last_event_at")
+    )
+    status = activity.join(holders(unpaired.where("out > 0")), "inventory_id", "left").withColumns(
+        {
+            "open_rentals": F.zeroifnull("open_rentals"),
+            "in_stock": F.col("open_rentals").isNull(),
+            "holder_id": F.col("customer_id"),
+            "release_no": F.lit(draft.number + 1),
+        }
     )
-    draft.merge(STOCK_STATUS, activity, ["inventory_id"], combine)
+    draft.append(STOCK_STATUS, status, fold=_PER_COPY)

@@ -1,6 +1,7 @@
-"""Payment totals kept current. A late payment corrects its own month or hour, however old."""
+"""Payment totals kept current. A late payment corrects its own month or hour, however old.
 
-from collections.abc import Sequence
+A batch appends its own subtotals and reads nothing stored; readers and compaction add them up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +9,40 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.functions.dates import hour_start, month_key
 from reelmart.functions.money import as_total
-from reelmart.model.tables import by_month
+from reelmart.model.tables import Fold, by_month
 from reelmart.sources.releases import Draft
 from reelmart.streaming.sink import release_sink
-from reelmart.warehouse.aggregates import with_mean_payment
 
 PAYMENT_MONTHS = "payment_months"
 STORE_TAKINGS = "store_takings"
 
+_PER_MONTH = Fold(
+    ["year_month", "customer_id"],
+    {
+        "total_payments": "sum(total_payments)",
+        "total_amount": "sum(total_amount)",
+        "avg_payment": "CAST(sum(total_amount) AS DECIMAL(22, 2)) / sum(total_payments)",
+    },
+)
+_PER_HOUR = Fold(
+    ["store_id", "hour_start"],
+    {name: f"sum({name})" for name in ("payment_count", "takings", "refunds")},
+)
+
 
 def keep_payment_months(
     payments: DataFrame, customers: DataFrame, target_dir: str
 ) -> DataStreamWriter:
     """Number, sum and mean of payments per month and known customer."""
-    key = ["year_month", "customer_id"]
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return with_mean_payment(_add_up(stored.drop("avg_payment"), new, key))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         months = batch.groupBy(month_key("payment_date").alias("year_month"), "customer_id").agg(
-            F.count("*").alias("total_payments"), F.sum("amount").alias("total_amount")
+            F.count("*").alias("total_payments"),
+            F.sum("amount").alias("total_amount"),
+            as_total(F.avg("amount")).alias("avg_payment"),
         )
-        schema = with_mean_payment(months).schema
-        draft.create_if_absent(PAYMENT_MONTHS, schema, by_month("year_month"))
-        known = months.join(customers.select("customer_id"), "customer_id")
-        draft.merge(PAYMENT_MONTHS, known, key, combine)
+        known = months.join(customers.select("customer_id"), "customer_id").select(*months.columns)
+        draft.append(PAYMENT_MONTHS, known, by_month("year_month"), fold=_PER_MONTH)
 
     needed = payments.select("customer_id", "payment_date", "amount")
     return release_sink(needed, target_dir, PAYMENT_MONTHS, apply_batch)
@@ -41,27 +50,18 @@ def keep_payment_months(
 
 def keep_store_takings(payments: DataFrame, staff: DataFrame, target_dir: str) -> DataStreamWriter:
     """Takings and refunds per clock hour and store of the staff member who took the payment."""
-    key = ["store_id", "hour_start"]
     partitioning = by_month("hour_start", "year({}) * 100 + month({})")
     amount = F.col("amount")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        hours = (
-            batch.join(staff.select("staff_id", "store_id"), "staff_id")
-            .groupBy("store_id", hour_start("payment_date").alias("hour_start"))
-            .agg(
-                F.count("*").alias("payment_count"),
-                F.sum(amount).alias("takings"),
-                as_total(F.sum(F.when(amount < 0, -amount))).alias("refunds"),
-            )
+        takings = batch.join(staff.select("staff_id", "store_id"), "staff_id").select(
+            "store_id",
+            hour_start("payment_date").alias("hour_start"),
+            F.lit(1).cast("long").alias("payment_count"),
+            as_total(amount).alias("takings"),
+            as_total(F.when(amount < 0, -amount)).alias("refunds"),
         )
-        draft.create_if_absent(STORE_TAKINGS, hours.schema, partitioning)
-        draft.merge(STORE_TAKINGS, hours, key, lambda stored, new: _add_up(stored, new, key))
+        draft.append(STORE_TAKINGS, takings, partitioning, fold=_PER_HOUR)
 
     needed = payments.select("staff_id", "payment_date", "amount")
     return release_sink(needed, target_dir, STORE_TAKINGS, apply_batch)
-
-
-def _add_up(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in new.dtypes if name not in key]
-    return stored.unionByName(new).groupBy(*key).agg(*sums)

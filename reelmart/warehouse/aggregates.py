@@ -7,21 +7,22 @@ from pyspark.sql.types import DecimalType
 from reelmart.functions.dates import month_of_date_key
 from reelmart.functions.money import exact_mean
 from reelmart.model.tables import TOTAL
-from reelmart.warehouse.calendar import with_full_date
 from reelmart.warehouse.star import Star
 
 
 def rentals_with_revenue(star: Star) -> DataFrame:
+    return with_revenue(star.rentals(), star.payments(check_rental=False))
+
+
+def with_revenue(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     """Each rental with its number of `payments` and their sum `paid`; both null if it has none.
 
     Summing first keeps one row per rental, so counting rentals needs no distinct.
     """
-    per_rental = (
-        star.payments(check_rental=False)
-        .groupBy("rental_key")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+    per_rental = payments.groupBy("rental_key").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("paid")
     )
-    return star.rentals().join(per_rental, "rental_key", "left")
+    return rentals.join(per_rental, "rental_key", "left")
 
 
 def revenue() -> Column:
@@ -46,10 +47,14 @@ def monthly_rentals(star: Star, corrected: bool = False) -> DataFrame:
     is weighted by payments. `corrected` removes all three distortions.
     """
     rentals = rentals_with_revenue(star)
-    days = F.col("days_rented")
     if not corrected:
-        rentals = with_full_date(rentals, "rental_date_id", star.calendar)
-        days = F.zeroifnull(days)
+        rentals = rentals.where(star.in_calendar("rental_date"))
+    return rental_month_totals(rentals, corrected)
+
+
+def rental_month_totals(rentals: DataFrame, corrected: bool) -> DataFrame:
+    """The rows of the monthly aggregate for the given rentals with their revenue."""
+    days = F.col("days_rented") if corrected else F.zeroifnull("days_rented")
     month = month_of_date_key("rental_date_id").alias("year_month")
     return rentals.groupBy(month, "film_key", "store_key").agg(
         F.count("*").alias("rental_count"),
@@ -65,14 +70,15 @@ def monthly_payments(star: Star, corrected: bool = False) -> DataFrame:
     """
     payments = star.payments(check_customer=False, check_rental=False)
     if not corrected:
-        payments = with_full_date(payments, "payment_date_id", star.calendar)
-    month = month_of_date_key("payment_date_id").alias("year_month")
-    months = payments.groupBy(month, "customer_key").agg(
-        F.count("*").alias("total_payments"), F.sum("amount").alias("total_amount")
-    )
-    return with_mean_payment(star.of_known_customers(months))
+        payments = payments.where(star.in_calendar("payment_date"))
+    return star.of_known_customers(payment_month_totals(payments))
 
 
-def with_mean_payment(months: DataFrame) -> DataFrame:
-    mean = exact_mean(F.col("total_amount"), F.col("total_payments"), TOTAL)
-    return months.withColumn("avg_payment", mean)
+def payment_month_totals(payments: DataFrame) -> DataFrame:
+    """The rows of the monthly aggregate for the given payments."""
+    month = month_of_date_key("payment_date_id").alias("year_month")
+    return payments.groupBy(month, "customer_key").agg(
+        F.count("*").alias("total_payments"),
+        F.sum("amount").alias("total_amount"),
+        exact_mean(F.sum("amount"), F.count("*"), TOTAL).alias("avg_payment"),
+    )

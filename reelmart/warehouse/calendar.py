@@ -1,18 +1,38 @@
 """The daily calendar dimension."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key
 from reelmart.model.star import DIM_DATE
+from reelmart.model.tables import TIME
 from reelmart.operators.rowsets import missing_rows
 from reelmart.sources.releases import Draft
 from reelmart.sources.shop import Shop
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+DAYS_PER_TASK = 100_000
 
 
-def trading_calendar(shop: Shop) -> DataFrame:
+class Span(NamedTuple):
+    """The days of a calendar from `first` through `last`, numbered from 1970-01-01.
+
+    A calendar has no gaps, so matching facts to it takes no join, only a filter on their scan.
+    """
+
+    first: int = 0
+    last: int = -1
+
+    def holds_key(self, date_id: str) -> Column:
+        return F.col(date_id).between(*(date_key(_date(F.lit(day))) for day in self))
+
+    def holds_time(self, moment: str) -> Column:
+        return _on_days(moment, *map(F.lit, self))
+
+
+def trading_span(shop: Shop) -> Span:
     """The days from the first rental through the last return, or the last payment if none.
 
     Facts can be dated outside these days. They load, but drop out of reports that need a date.
@@ -20,46 +40,54 @@ def trading_calendar(shop: Shop) -> DataFrame:
     first, last = shop.rentals.agg(_day(F.min("rental_date")), _day(F.max("return_date"))).first()
     if last is None:
         last = shop.payments.agg(_day(F.max("payment_date"))).first()[0]
-    return _calendar(shop.spark, first, last)
+    return _span(first, last)
+
+
+def in_trading_span(shop: Shop, moment: str) -> Column:
+    """`trading_span` as a condition whose bounds are looked up each time a query runs."""
+    first, last_return, last_payment = (
+        rows.agg(_day(bound)).scalar()
+        for rows, bound in (
+            (shop.rentals, F.min("rental_date")),
+            (shop.rentals, F.max("return_date")),
+            (shop.payments, F.max("payment_date")),
+        )
+    )
+    return _on_days(moment, first, F.coalesce(last_return, last_payment))
 
 
-def full_calendar(shop: Shop) -> DataFrame:
+def full_span(shop: Shop) -> Span:
     """The days from the earliest through the latest rental, return or payment."""
     rented = shop.rentals.select(
         F.least("rental_date", "return_date").alias("first"),
         F.greatest("rental_date", "return_date").alias("last"),
     )
     paid = shop.payments.selectExpr("payment_date AS first", "payment_date AS last")
-    first, last = rented.unionByName(paid).agg(_day(F.min("first")), _day(F.max("last"))).first()
-    return _calendar(shop.spark, first, last)
+    return _span(*rented.unionByName(paid).agg(_day(F.min("first")), _day(F.max("last"))).first())
 
 
-def extend_calendar(draft: Draft, days: DataFrame) -> None:
-    """Append the `days` that the stored calendar lacks."""
-    draft.append(DIM_DATE.name, missing_rows(draft[DIM_DATE.name], days, ["date_id"]))
+def span_of(calendar: DataFrame) -> Span:
+    return _span(*calendar.agg(_day(F.min("full_date")), _day(F.max("full_date"))).first())
+
 
+def trading_calendar(shop: Shop) -> DataFrame:
+    return calendar_of(shop.spark, trading_span(shop))
 
-def with_full_date(
-    facts: DataFrame, date_id: str, calendar: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Add `full_date` for a date key; an inner join drops the facts outside the calendar.
 
-    The calendar is broadcast: at one row a day its size does not depend on the volume of trade.
-    """
-    days = calendar.select(F.col("date_id").alias(date_id), "full_date")
-    return facts.join(F.broadcast(days), date_id, how)
+def full_calendar(shop: Shop) -> DataFrame:
+    return calendar_of(shop.spark, full_span(shop))
 
 
-def _day(moment: Column) -> Column:
-    return F.unix_date(moment.cast("date"))
+def extend_calendar(draft: Draft, days: DataFrame) -> None:
+    """Append the `days` that the stored calendar lacks."""
+    draft.append(DIM_DATE.name, missing_rows(draft[DIM_DATE.name], days, ["date_id"]))
 
 
-def _calendar(spark: SparkSession, first: int | None, last: int | None) -> DataFrame:
-    if first is None or last is None:
-        first, last = 0, -1
-    days = spark.range(first, max(last + 1, first), numPartitions=1).select(
-        F.date_from_unix_date(F.col("id").cast("int")).alias("full_date")
-    )
+def calendar_of(spark: SparkSession, span: Span) -> DataFrame:
+    """The rows of the date dimension."""
+    tasks = abs(span.last - span.first) // DAYS_PER_TASK + 1
+    numbers = spark.range(span.first, span.last + 1, numPartitions=tasks)
+    days = numbers.select(_date(F.col("id")).alias("full_date"))
     weekday = F.weekday("full_date")
     return days.select(
         date_key("full_date").alias("date_id"),
@@ -72,3 +100,20 @@ def _calendar(spark: SparkSession, first: int | None, last: int | None) -> DataF
         F.date_format(F.trunc("full_date", "month"), "MMMM").alias("month_name"),
         (weekday >= DAY_NAMES.index("Saturday")).alias("is_weekend"),
     )
+
+
+def _span(first: int | None, last: int | None) -> Span:
+    return Span() if first is None or last is None or last < first else Span(first, last)
+
+
+def _day(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
+def _date(day: Column) -> Column:
+    return F.date_from_unix_date(day.cast("int"))
+
+
+def _on_days(moment: str, first: Column, last: Column) -> Column:
+    start, end = (_date(day).cast(TIME) for day in (first, last + 1))
+    return (F.col(moment) >= start) & (F.col(moment) < end)

@@ -7,6 +7,7 @@ from reelmart.functions.text import category_names, full_name, sorted_list
 from reelmart.model.star import DIM_CUSTOMER
 from reelmart.operators.joins import fetch
 from reelmart.operators.numbering import assign_keys, extend_keys
+from reelmart.sources.shop import Shop
 
 
 def with_keys(rows: DataFrame, entity: str, existing: DataFrame | None = None) -> DataFrame:
@@ -59,9 +60,15 @@ def store_rows(stores: DataFrame, addresses: DataFrame, staff: DataFrame) -> Dat
     return described.select("store_id", "address", "city", "country", "manager_name")
 
 
-def category_rows(films: DataFrame) -> DataFrame:
-    """The categories that films mention. An id with several names takes the first in order."""
-    return category_entries(films).groupBy("category_id").agg(F.min("name").alias("category_name"))
+def category_rows(shop: Shop) -> DataFrame:
+    """All categories of a normalized shop, used or not; otherwise those that films mention.
+
+    An id that films give several names takes the first in order.
+    """
+    if shop.normalized is not None:
+        return shop.normalized["categories"].selectExpr("category_id", "name AS category_name")
+    entries = category_entries(shop.films)
+    return entries.groupBy("category_id").agg(F.min("name").alias("category_name"))
 
 
 def category_entries(films: DataFrame, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_rented
 from reelmart.model.star import FACT_RENTAL
+from reelmart.operators.joins import follow
 
 
 class RentalDimensions(NamedTuple):
@@ -33,6 +34,7 @@ def rental_measures(rentals: DataFrame) -> DataFrame:
         date_key("rental_date").alias("rental_date_id"),
         date_key("return_date").alias("return_date_id"),
         days_rented().alias("days_rented"),
+        "rental_date",
         "inventory_id",
         "customer_id",
     )
@@ -47,17 +49,11 @@ def known_copies(inventory: DataFrame, films: DataFrame, stores: DataFrame) -> D
 def rental_facts(
     rentals: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
 ) -> DataFrame:
-    """The rentals whose customer, copy, film and store exist. The store is the copy's."""
-    return with_rental_keys(rental_measures(rentals), inventory, dimensions)
-
-
-def with_rental_keys(
-    measures: DataFrame, inventory: DataFrame, dimensions: RentalDimensions
-) -> DataFrame:
-    """Complete `rental_measures` to rows of the fact.
+    """The rentals whose customer, copy, film and store exist. The store is the copy's.
 
     Films and stores are resolved per copy first, so the rentals themselves take only two joins.
     """
+    measures = rental_measures(rentals)
     copies = known_copies(inventory, dimensions.films, dimensions.stores)
     keyed = measures.join(dimensions.customers, "customer_id").join(copies, "inventory_id")
     return keyed.select(*FACT_RENTAL.columns)
@@ -70,6 +66,7 @@ def payment_measures(payments: DataFrame) -> DataFrame:
         "payment_id",
         date_key("payment_date").alias("payment_date_id"),
         "amount",
+        "payment_date",
         "customer_id",
         "rental_id",
     )
@@ -77,7 +74,8 @@ def payment_measures(payments: DataFrame) -> DataFrame:
 
 def link_rentals(payments: DataFrame, rentals: DataFrame) -> DataFrame:
     """Add `rental_key`, which is null unless the payment names a rental in the fact `rentals`."""
-    return payments.join(rentals.select("rental_id", "rental_key"), "rental_id", "left")
+    keys = rentals.select("rental_key")
+    return follow(payments, "rental_id", keys, "rental_key", spread=F.col("payment_id"))
 
 
 def payment_facts(payments: DataFrame, customers: DataFrame, rentals: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def dim_customer(spark: SparkSession, source_dir: str, target_dir: str | None =
 
 def dim_category(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The film categories with a surrogate key."""
-    rows = dimensions.category_rows(Shop.from_folder(spark, source_dir).films)
+    rows = dimensions.category_rows(Shop.from_folder(spark, source_dir))
     return _publish_dimension(Draft(spark, target_dir), "category", rows)
 
 

@@ -3,19 +3,24 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.star import STAR_TABLES
 from reelmart.sources.releases import Release
 from reelmart.sources.scratch import materialize
-from reelmart.sources.shop import Shop, require_schema
+from reelmart.sources.shop import Shop
+from reelmart.sources.tables import require_schema
 from reelmart.warehouse import dimensions, facts
-from reelmart.warehouse.calendar import full_calendar, trading_calendar
+from reelmart.warehouse.calendar import Span, in_trading_span, span_of, trading_span
 
 Columns = Sequence[str]
 
+# The mark that is 1 in the release of a star with the whole calendar and undistorted aggregates.
+CORRECTED = "corrected_star"
+
 
 class Star(ABC):
     """Facts and dimensions. Callers name the dimension columns they need and pay for no others.
@@ -25,10 +30,9 @@ class Star(ABC):
     which lets the match happen after an aggregate instead of on every fact row.
     """
 
-    @property
     @abstractmethod
-    def calendar(self) -> DataFrame:
-        """The date dimension."""
+    def in_calendar(self, date: str) -> Column:
+        """Whether the `rental_date` or `payment_date` of a fact row is a day of the calendar."""
 
     @abstractmethod
     def customers(self, *columns: str) -> DataFrame:
@@ -62,6 +66,10 @@ class Star(ABC):
     def of_known_customers(self, rows: DataFrame) -> DataFrame:
         """Catch up on a customer check that was waived."""
 
+    def deferred(self) -> Self:
+        """The star for long-lived views: it holds no figures that could go stale."""
+        return self
+
 
 class StoredStar(Star):
     """A star in a release or a draft. Its keys were checked when it was loaded."""
@@ -76,6 +84,13 @@ class StoredStar(Star):
     def calendar(self) -> DataFrame:
         return self["dim_date"]
 
+    @cached_property
+    def _span(self) -> Span:
+        return span_of(self.calendar)
+
+    def in_calendar(self, date: str) -> Column:
+        return self._span.holds_key(f"{date}_id")
+
     def customers(self, *columns: str) -> DataFrame:
         return self["dim_customer"].select("customer_key", "customer_id", *columns)
 
@@ -119,16 +134,26 @@ class LiveStar(Star):
     """The star that a refresh would store, as plans over the shop's tables.
 
     Natural ids serve as keys, since no report shows one. Only the calendar's bounds and the stores'
-    locations are computed up front. With `whole_calendar` the calendar covers every fact date.
+    locations are computed up front, and with `lazy` nothing is. With `whole_calendar` the calendar
+    covers every fact date.
     """
 
-    def __init__(self, shop: Shop, whole_calendar: bool = False) -> None:
+    def __init__(self, shop: Shop, whole_calendar: bool = False, lazy: bool = False) -> None:
         self.shop = shop
-        self._build_calendar = full_calendar if whole_calendar else trading_calendar
+        self._whole_calendar = whole_calendar
+        self._lazy = lazy
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        return self._build_calendar(self.shop)
+    def _span(self) -> Span:
+        return trading_span(self.shop)
+
+    def in_calendar(self, date: str) -> Column:
+        if self._whole_calendar:
+            return F.lit(True)
+        return in_trading_span(self.shop, date) if self._lazy else self._span.holds_time(date)
+
+    def deferred(self) -> Self:
+        return type(self)(self.shop, self._whole_calendar, lazy=True)
 
     def customers(self, *columns: str) -> DataFrame:
         rows = self.shop.rental_customers
@@ -150,7 +175,8 @@ class LiveStar(Star):
             return _keyed_by_id(rows, "store", columns)
         # Spark would estimate this join by the size of the addresses and shuffle the facts for it.
         located = dimensions.with_store_location(rows, self.shop.addresses)
-        return materialize(_keyed_by_id(located, "store", columns), "stores")
+        located = _keyed_by_id(located, "store", columns)
+        return located if self._lazy else materialize(located, "stores")
 
     def rentals(
         self,

@@ -6,8 +6,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmart.model.shop import SHOP_TABLES
 from reelmart.reference_sql import with_shared_terms
+from tests.shops import ALL_FILES
 
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
@@ -25,6 +25,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the first scan of a plan without adaptive execution reads from its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def query_duckdb(source_dir: str, statement: str) -> list[tuple]:
     with open_duckdb(source_dir) as connection:
         return connection.sql(with_shared_terms(statement)).fetchall()
@@ -33,7 +40,7 @@ def query_duckdb(source_dir: str, statement: str) -> list[tuple]:
 def open_duckdb(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view over each of the shop's tables."""
     connection = duckdb.connect()
-    for name in SHOP_TABLES:
+    for name in ALL_FILES:
         connection.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
     return connection
 

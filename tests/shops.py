@@ -10,11 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelmart.model.normalized import EXPORT_FILES
 from reelmart.model.shop import SHOP_TABLES
 from reelmart.model.tables import BIGINT, BINARY, BOOLEAN, INT, MONEY, TEXT, TIME, Field, Table
 
 Rows = list[dict]
 
+ALL_FILES = SHOP_TABLES | EXPORT_FILES
+
 _FILLERS = {
     BIGINT: 1,
     BINARY: b"",
@@ -39,7 +42,7 @@ def write_rows(path: Path, table: Table, content: Iterable[dict]) -> None:
 
 
 def write_shop(folder: Path, tables: Mapping[str, Rows]) -> str:
-    for name, table in SHOP_TABLES.items():
+    for name, table in ALL_FILES.items():
         write_rows(folder / f"{name}.parquet", table, tables.get(name, []))
     return str(folder)
 
@@ -290,7 +293,39 @@ def awkward_shop(seed: int) -> dict[str, Rows]:
         "film_changes": film_changes,
         "customer_updates": customer_updates,
     }
-    return {name: draw.sample(content, len(content)) for name, content in tables.items()}
+    tables = {name: draw.sample(content, len(content)) for name, content in tables.items()}
+    return tables | _normalized_export(tables, draw)
+
+
+def _normalized_export(tables: Mapping[str, Rows], draw: "_Dice") -> dict[str, Rows]:
+    """Lookups keyed in under several spellings, and the addresses and films that refer to them."""
+    ids = draw.ids(40)
+    names = "country", "city", "language", "category", "City"
+    kinds = {kind: ids[number::5] for number, kind in enumerate(names)}
+    countries, cities, languages, categories, _ = kinds.values()
+    spellings = ("Été", "ETE", "ete", "ete ", "e-te", "Farce")
+    film_ids = [film["film_id"] for film in tables["films"]]
+    pairs = {(draw.reference(film_ids), draw.reference(categories)) for _ in range(70)}
+    return {
+        "lookups": [
+            {
+                "lookup_id": lookup_id,
+                "kind": kind,
+                "name": draw.choice(spellings),
+                "country_id": draw.choice((None, *[draw.reference(countries)] * 4)),
+            }
+            for kind, members in kinds.items()
+            for lookup_id in members
+        ],
+        "address_rows": [row | {"city_id": draw.reference(cities)} for row in tables["addresses"]],
+        "film_rows": [
+            row
+            | {"language_id": draw.reference(languages)}
+            | {"original_language_id": draw.choice((None, None, draw.reference(languages)))}
+            for row in tables["films"]
+        ],
+        "film_categories": rows("film_id category_id", *sorted(pairs)),
+    }
 
 
 class _Dice(random.Random):

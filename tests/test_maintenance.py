@@ -1,17 +1,16 @@
 """Changing stored tables: repeated and partial feeds, quarantine, cascades and deletes."""
 
+import random
+
 import pytest
-from pyspark.sql import functions as F
 
-from reelmart.maintenance import incremental, jobs, references
+from reelmart.maintenance import jobs, references
 from reelmart.maintenance.customers import REJECTED_UPDATES
 from reelmart.model.shop import STAFF
-from reelmart.plans.refresh import StarRefresh
 from reelmart.plans.source_load import load_source
 from reelmart.reference_sql import reference_sql
 from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import Shop
-from reelmart.warehouse.star import StoredStar
 from tests import shops
 from tests.comparison import assert_matches_sql, lines, tuples
 from tests.shops import rows
@@ -20,6 +19,7 @@ FEED_JOBS = [
     jobs.sync_film_text,
     jobs.customer_insert_missing,
     jobs.customer_upsert_stamped,
+    jobs.dim_customer_merge,
     jobs.dim_customer_history,
 ]
 
@@ -40,6 +40,26 @@ def test_feed_can_be_sent_in_parts_and_resent(spark, first_half, awkward_shop, t
     assert_matches_sql(job(spark, first_half, target), reference_sql(job), awkward_shop)
 
 
+@pytest.mark.parametrize("job", FEED_JOBS[2:])
+def test_customer_feed_can_be_dealt_at_random_into_deliveries(
+    spark, awkward_shop, make_shop, target, job
+):
+    tables = shops.awkward_shop(seed=1)
+    random.Random(3).shuffle(tables["customer_updates"])
+    for part in range(3):
+        delivery = make_shop(**tables | {"customer_updates": tables["customer_updates"][part::3]})
+        result = job(spark, delivery, target)
+    assert_matches_sql(result, reference_sql(job), awkward_shop)
+
+
+def test_a_late_update_turns_an_identical_one_into_a_change(spark, make_shop, target):
+    updates = rows("seq changed_at last_name", (5, "2025-01-05", "LEE"), (3, "2025-01-03", "OLD"))
+    for update in updates:
+        folder = make_shop(rental_customers=[{"last_name": "LEE"}], customer_updates=[update])
+        customers = jobs.customer_upsert_stamped(spark, folder, target)
+    assert lines(customers, "last_name", "last_update") == ["LEE | 2025-01-05 00:00:00"]
+
+
 def test_feeds_and_deletes_continue_from_a_validated_load(spark, make_shop, target):
     folder = make_shop(
         rental_customers=rows("customer_id", (1,), (2,)),
@@ -95,9 +115,7 @@ def test_dimension_merge_keeps_keys_and_numbers_newcomers_after_them(spark, awkw
     stored = len(shops.read_rows(awkward_shop, "rental_customers"))
     assert len(keys) > stored
     assert keys == [(n, n if n <= stored else None) for n in range(1, len(keys) + 1)]
-    again = jobs.dim_customer_merge(spark, awkward_shop, target)
-    changing = "previous_key", "is_new"
-    assert tuples(again.drop(*changing)) == tuples(merged.drop(*changing))
+    assert tuples(jobs.dim_customer_merge(spark, awkward_shop, target)) == tuples(merged)
 
 
 def test_typed_write_sets_large_amounts_aside_and_can_be_rerun(spark, make_shop, target):
@@ -116,56 +134,6 @@ def test_typed_write_sets_large_amounts_aside_and_can_be_rerun(spark, make_shop,
         assert lines(rejected, "payment_id", "amount") == ["2 | 1000.00", "4 | -1000.00"]
 
 
-@pytest.fixture(scope="module")
-def star(spark, corner_shop) -> StoredStar:
-    return StarRefresh(Shop.from_folder(spark, corner_shop)).run()
-
-
-@pytest.fixture
-def merge_twice(spark, star, corner_shop, make_shop):
-    """Merges rentals into a draft of the star, and then the same rentals again."""
-
-    def merge(*changed: tuple) -> Draft:
-        rentals = rows("rental_id rental_date inventory_id customer_id return_date", *changed)
-        rentals = Shop.from_folder(spark, make_shop(rentals=rentals)).rentals
-        inventory = Shop.from_folder(spark, corner_shop).inventory
-        draft = Draft(spark, star.release.target_dir)
-        for _ in range(2):
-            incremental.merge_rentals(draft, rentals, inventory, star.rental_dimensions())
-        return draft
-
-    return merge
-
-
-def test_rental_merge_keeps_keys_and_leaves_other_months_alone(star, merge_twice):
-    draft = merge_twice((2, "2005-05-30 10:00", 2, 1, "2005-06-09"), (5, "2005-08-01", 5, 3, None))
-    merged = incremental.with_merge_action(star.rentals(), draft["fact_rental"], ["rental_key"])
-    assert lines(merged, "rental_id", "days_rented", "action") == [
-        "1 | 5 | kept",
-        "2 | 10 | updated",
-        "3 | 3 | kept",
-        "4 | None | kept",
-        "5 | None | inserted",
-    ]
-    untouched = {200506, 200507}
-    assert draft.paths("fact_rental", untouched) == star.release.paths("fact_rental", untouched)
-
-
-def test_corrected_rentals_change_month_or_leave_the_fact(merge_twice):
-    draft = merge_twice((2, "2005-09-30", 2, 1, None), (3, "2005-06-01", 99, 2, None))
-    assert tuples(draft["fact_rental"], "rental_id", "rental_date_id") == [
-        (1, 20050528),
-        (2, 20050930),
-        (4, 20050710),
-    ]
-
-
-def test_restating_the_aggregate_again_counts_nothing_twice(spark, awkward_shop, target):
-    first = jobs.agg_rental_month_merge(spark, awkward_shop, target)
-    again = jobs.agg_rental_month_merge(spark, awkward_shop, target)
-    assert tuples(again) == tuples(first.withColumn("action", F.lit("kept")))
-
-
 def test_renumberings_follow_chains_but_not_reused_ids(spark, make_shop, target):
     moves = [(1, 1, 10), (2, 2, 1), (3, 10, 3), (3, 10, 3), (4, 3, 30)]
     folder = make_shop(

@@ -4,22 +4,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart import cli
 from reelmart.audits import constraints
-from reelmart.maintenance import references
-from reelmart.model.normalized import NORMALIZED_NAMES, NORMALIZED_TABLES
+from reelmart.maintenance import jobs, references
+from reelmart.model.normalized import BASE_TABLES, NORMALIZED_TABLES
 from reelmart.model.shop import SOURCE_TABLES
+from reelmart.plans.jobs import source_load_normalized
 from reelmart.reports import listings
-from reelmart.sources.normalized import normalized_shop
-from reelmart.sources.releases import Draft
-from reelmart.sources.shop import Shop
+from reelmart.sources.releases import Draft, Release
+from reelmart.sources.shop import NORMALIZED_SOURCE, Shop
 from tests.comparison import lines, tuples
+from tests.shops import rows
 
 LOOKUPS = {
-    "country": "VALUES (1, 'Canada') t(country_id, country)",
-    "city": "VALUES (1, 'Aurora', 1), (2, 'Bright', 9) t(city_id, city, country_id)",
-    "language": "VALUES (1, 'Faloric'), (2, 'Yarorish'), (4, 'Unused') t(language_id, name)",
-    "category": "VALUES (1, 'Action'), (2, 'Drama') t(category_id, name)",
-    "film_category": "VALUES (1, 1), (1, 2), (2, 2) t(film_id, category_id)",
+    "countries": "VALUES (1, 'Canada') t(country_id, country)",
+    "cities": "VALUES (1, 'Aurora', 1), (2, 'Bright', 9) t(city_id, city, country_id)",
+    "languages": "VALUES (1, 'Faloric'), (2, 'Yarorish'), (4, 'Unused') t(language_id, name)",
+    "categories": "VALUES (1, 'Action'), (2, 'Drama') t(category_id, name)",
+    "film_categories": "VALUES (1, 1), (1, 2), (2, 2) t(film_id, category_id)",
 }
 
 
@@ -27,21 +29,22 @@ LOOKUPS = {
 def tables(spark, corner_shop) -> dict[str, DataFrame]:
     """The corner shop with narrow types, an unknown country and an unknown original language."""
     shop = Shop.from_folder(spark, corner_shop)
-    found = {name: shop[folded] for folded, name in NORMALIZED_NAMES.items()}
+    found = {name: shop[name] for name in SOURCE_TABLES.keys() & NORMALIZED_TABLES.keys()}
     found |= {name: spark.sql(values) for name, values in LOOKUPS.items()}
     film_id = F.col("film_id").cast("short")
     films = shop.films.drop("categories", "language_name", "original_language_name")
-    found["film"] = films.withColumns(
+    found["film_rows"] = films.withColumns(
         {"film_id": film_id, "language_id": F.lit(1), "original_language_id": film_id}
     )
     addresses = shop.addresses.drop("city", "country")
-    found["address"] = addresses.withColumn("city_id", F.col("address_id"))
-    found["customer"] = shop.rental_customers.withColumn("active", F.col("active").cast("byte"))
+    found["address_rows"] = addresses.withColumn("city_id", F.col("address_id"))
+    flag = F.col("active").cast("byte")
+    found["rental_customers"] = shop.rental_customers.withColumn("active", flag)
     return found
 
 
 def test_lookups_are_folded_into_addresses_and_films(spark, tables, corner_shop):
-    shop, folded = normalized_shop(spark, tables), Shop.from_folder(spark, corner_shop)
+    shop, folded = Shop.from_normalized(spark, tables), Shop.from_folder(spark, corner_shop)
     assert all(shop[name].dtypes == folded[name].dtypes for name in SOURCE_TABLES)
     assert tuples(shop.addresses, "city", "country") == [("Aurora", "Canada"), ("Bright", None)]
     assert lines(shop.films, "film_id", "language_name", "original_language_name") == [
@@ -57,23 +60,69 @@ def test_all_twenty_two_foreign_keys_are_audited(tables):
     findings = lines(constraints.orphans(tables, NORMALIZED_TABLES))
     assert (len(NORMALIZED_TABLES), len(findings)) == (16, 22)
     assert [finding for finding in findings if not finding.endswith("0 | 0")] == [
-        "city | country_id | country | 1 | 1",
-        "film | original_language_id | language | 1 | 1",
+        "cities | country_id | countries | 1 | 1",
+        "film_rows | original_language_id | languages | 1 | 1",
     ]
 
 
 def test_renumbering_a_language_reaches_both_columns_of_a_film(spark, tables):
-    draft, language = Draft(spark), NORMALIZED_TABLES["language"]
+    draft, language = Draft(spark), NORMALIZED_TABLES["languages"]
     id_map = spark.sql("VALUES (1, 10) t(old_id, new_id)")
     references.cascade_ids(draft, tables, language, id_map, NORMALIZED_TABLES)
-    languages = tuples(draft["film"], "film_id", "language_id", "original_language_id")
+    languages = tuples(draft["film_rows"], "film_id", "language_id", "original_language_id")
     assert languages == [(1, 10, 10), (2, 10, 2), (3, 10, 3)]
 
 
 def test_only_unused_languages_go_while_bridge_rows_go_freely(spark, tables):
     draft = Draft(spark)
-    for name in ("language", "film_category"):
+    for name in ("languages", "film_categories"):
         table = NORMALIZED_TABLES[name]
         references.delete_rows(draft, tables, table, F.lit(True), declared=NORMALIZED_TABLES)
-    assert tuples(draft["language"], "language_id") == [(1,), (2,)]
-    assert draft["film_category"].isEmpty()
+    assert tuples(draft["languages"], "language_id") == [(1,), (2,)]
+    assert draft["film_categories"].isEmpty()
+
+
+def test_the_command_line_reads_an_export_and_keeps_an_unused_category(
+    spark, make_shop, target, configure
+):
+    configure({NORMALIZED_SOURCE: "false"})
+    lookups = rows("lookup_id kind name", (7, "category", "Unused"), (8, "language", "Faloric"))
+    cli.main(["--normalized", "dim_category", make_shop(lookups=lookups), "--target-dir", target])
+    assert tuples(Release(spark, target)["dim_category"]) == [(1, 7, "Unused")]
+
+
+def test_a_loaded_export_is_a_source_in_both_layouts(spark, awkward_shop, target):
+    report = tuples(source_load_normalized(spark, awkward_shop, target))
+    assert tuples(source_load_normalized(spark, target)) == report
+    assert Shop.from_folder(spark, target).films.count() == 25
+
+
+def test_merging_merged_lookups_changes_nothing(spark, awkward_shop, target):
+    assert jobs.lookup_merge_cascade(spark, awkward_shop, target).where("removed").count() > 0
+    merged = Release(spark, target)
+    assert jobs.lookup_merge_cascade(spark, target, target).collect() == []
+    for name in BASE_TABLES.keys() & merged.names:
+        assert Release(spark, target)[name].count() == merged[name].count()
+
+
+def test_a_fault_runs_along_a_chain_of_stores_and_managers_but_spares_a_sound_pair(
+    spark, make_shop, target
+):
+    # The manager of each store works at the next, and the last at one that does not exist.
+    chain = range(1, 12)
+    folder = make_shop(
+        lookups=[{"kind": "city"}],
+        address_rows=[{}],
+        stores=rows("store_id manager_staff_id", (50, 50), *((n, n) for n in chain)),
+        staff=rows("staff_id store_id", (50, 50), *((n, n + 1) for n in chain)),
+        rental_customers=rows("customer_id store_id", (1, 1), (2, 50)),
+        payments=rows("payment_id customer_id staff_id rental_id", (1, 1, 99, 7), (2, 2, 50, 7)),
+    )
+    jobs.source_integrity_repair(spark, folder, target)
+    release = Release(spark, target)
+    assert tuples(release["stores"], "store_id") == tuples(release["staff"], "staff_id") == [(50,)]
+    assert tuples(release["payments"], "payment_id", "rental_id") == [(2, None)]
+    assert tuples(release["payments_set_aside"], "rental_id", "broken_references") == [
+        (7, ["customer_id:set_aside", "staff_id:missing"])
+    ]
+    assert constraints.orphans(release, BASE_TABLES).where("orphan_rows > 0").collect() == []

@@ -13,6 +13,7 @@ from reelmart.model.shop import FILMS, PAYMENTS
 from reelmart.operators.asof import asof_join
 from reelmart.operators.baskets import recurring_pairs
 from reelmart.operators.conform import MissingColumns, conform, with_defaults
+from reelmart.operators.joins import rows_with_ids
 from reelmart.operators.numbering import assign_keys, count_smaller, number_rows
 from reelmart.operators.running import (
     MAX_GROUP_ROWS,
@@ -105,19 +106,39 @@ def test_asof_join_finds_the_nearest_row_also_for_a_hot_key(spark, configure, fo
     assert tuples(joined, "id", "offered", "offer") == [*expected, (999, None, None)]
 
 
-@pytest.mark.parametrize("small_basket_items", [4, 100])
-def test_recurring_pairs_are_exact_with_oversized_baskets(spark, small_basket_items):
+@pytest.mark.parametrize(
+    ("sizes", "block_items"),
+    [([1, 2, 3, 4] * 20 + [12, 15, 20, 60, 70, 90], 4), ([3] * 30 + [500], 100), ([65] * 400, 30)],
+)
+def test_recurring_pairs_are_exact_with_oversized_baskets(spark, sizes, block_items):
     draw = random.Random(0)
-    baskets = [draw.choices(range(40), k=size) for size in [1, 2, 3, 4] * 20 + [12, 15, 20, 60]]
+    baskets = [draw.choices(range(80), k=size) for size in sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     contents = spark.createDataFrame(rows, "basket int, item int")
-    found = recurring_pairs(contents, small_basket_items=small_basket_items)
+    found = recurring_pairs(contents, block_items=block_items)
     assert tuples(found, "item_a", "item_b", "together") == sorted(
         (*pair, count) for pair, count in together.items() if count >= 2
     )
 
 
+def test_a_giant_basket_is_not_listed_pair_by_pair(spark):
+    # Listing it would take five billion pairs. Every item is frequent, so none can be dropped.
+    giant = spark.range(100_000).selectExpr("-1 AS basket", "id AS item")
+    found = recurring_pairs(giant.union(giant.selectExpr("item div 2", "item")))
+    assert tuples(found.groupBy(F.expr("item_b - item_a AS gap"), "together").count()) == [
+        (1, 2, 50_000)
+    ]
+
+
+def test_rows_are_found_by_id_across_wide_gaps(spark):
+    wanted = [-(2**63), -5, 0, *(3**power for power in range(39)), 2**63 - 1]
+    ids = spark.createDataFrame([(number,) for number in (*wanted, None, 0)], "id long")
+    table = ids.distinct().union(spark.range(10, 20))
+    assert tuples(rows_with_ids(table, ids)) == [(number,) for number in wanted]
+    assert rows_with_ids(table, ids.limit(0)).collect() == []
+
+
 def test_omitted_columns_take_defaults_and_delivered_nulls_stay(spark):
     columns = "film_id long, title string, rating string"
     delivery = spark.createDataFrame([(1, "ALPHA", None)], columns)

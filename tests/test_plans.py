@@ -14,11 +14,17 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.parallel import run_together
 from reelmart.operators.running import MAX_GROUP_ROWS
 from reelmart.plans import jobs as plans
+from reelmart.plans.refresh import StarRefresh
+from reelmart.plans.sql_interface import register_sql
 from reelmart.reference_sql import reference_sql
 from reelmart.reports import jobs as reports
+from reelmart.reports.star_reports import payment_summary
 from reelmart.routines.rewards import rewarded_customers
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.shop import Shop
-from tests.comparison import assert_matches_sql, physical_plan
+from reelmart.warehouse.facts import link_rentals
+from reelmart.warehouse.star import LiveStar
+from tests.comparison import assert_matches_sql, physical_plan, tuples
 
 # Settings under which a few thousand rows are planned like tables too large to broadcast.
 AS_IF_LARGE = {
@@ -80,6 +86,38 @@ def test_rewards_month_is_pushed_into_the_scan(spark, corner_shop):
     assert "LessThan(payment_date,2005-01-01T00:00)" in physical_plan(earners)
 
 
+def test_the_calendar_is_a_filter_on_the_scan_and_no_join(spark, corner_shop):
+    live = physical_plan(reports.rental_summary(spark, corner_shop))
+    assert "GreaterThanOrEqual(rental_date,2005-05-28T00:00)" in live
+    assert "LessThan(rental_date,2005-06-05T00:00)" in live
+    star = StarRefresh(Shop.from_folder(spark, corner_shop)).run()
+    stored = physical_plan(payment_summary(star))
+    assert "LessThanOrEqual(payment_date_id,20050604)" in stored
+    assert "Range (" not in live and "dim_date" not in stored
+
+
+def test_payments_without_a_rental_do_not_meet_in_one_task(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    payments = spark.range(6400).selectExpr("id AS payment_id", "if(id < 0, id, NULL) AS rental_id")
+    linked = link_rentals(payments, spark.range(6400).toDF("rental_key"))
+    per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("rental_key"))
+    assert all(rows < 200 and links == 0 for _, rows, links in per_task.collect())
+
+
+def test_registering_sql_runs_no_job_and_needs_no_scratch_data(spark, corner_shop):
+    shop, context = Shop.from_folder(spark, corner_shop), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "registering")
+    try:
+        with scratch_scope(spark):
+            register_sql(shop, LiveStar(shop))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    for name in ("rental_summary", "customer_lifetime_value"):
+        report = getattr(reports, name)(spark, corner_shop)
+        assert tuples(spark.table(f"vw_{name}")) == tuples(report)
+    assert context.statusTracker().getJobIdsForGroup("registering") == []
+
+
 def test_balance_function_becomes_one_join_over_the_ledger(spark, corner_shop):
     tables = scanned_tables(plans.sql_views_and_routines(spark, corner_shop))
     assert (tables.count("payments"), tables.count("rentals")) == (1, 1)

@@ -47,6 +47,8 @@ def test_rewards_need_strictly_more_than_both_minimums(
     assert f"{len(rewarded)} customers earn a reward" in caplog.text
     from_sql = sql(f"SELECT * FROM rewards_report({purchases}, {amount}, DATE '2005-06-15')")
     assert tuples(from_sql) == tuples(report)
+    count = sql(f"SELECT rewards_report_count({purchases}, {amount}, DATE '2005-06-15')")
+    assert count.first()[0] == len(rewarded)
 
 
 @pytest.mark.parametrize(("purchases", "amount"), [(0, "5.00"), (1, "0.00")])
@@ -55,6 +57,8 @@ def test_rewards_refuse_a_zero_minimum(spark, sql, corner_shop, purchases, amoun
         jobs.rewards_report(spark, corner_shop, min_purchases=purchases, min_amount=Decimal(amount))
     with pytest.raises(PySparkException, match="must not be zero"):
         sql(f"SELECT * FROM rewards_report({purchases}, {amount})").collect()
+    with pytest.raises(PySparkException, match="must not be zero"):
+        sql(f"SELECT rewards_report_count({purchases}, {amount})").collect()
 
 
 def test_strict_mode_fails_only_on_a_copy_that_is_out_twice(spark, corner_shop, make_shop):
@@ -71,6 +75,8 @@ def test_copies_of_one_film_at_one_store(spark, sql, corner_shop):
     assert tuples(jobs.film_not_in_stock(spark, corner_shop, 1, 1)) == [(1, 1, 2, 1)]
     assert tuples(sql("SELECT * FROM film_in_stock(1, 1)")) == [(1,)]
     assert tuples(sql("SELECT * FROM film_not_in_stock(1, 1)")) == [(2,)]
+    counts = "SELECT id, film_in_stock_count(id, 1) AS here, film_not_in_stock_count(id, 1) AS lent"
+    assert tuples(sql(f"{counts} FROM range(1, 4)")) == [(1, 1, 1), (2, 0, 1), (3, 0, 0)]
 
 
 def test_sql_functions_answer_for_known_and_unknown_ids(sql):

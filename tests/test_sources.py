@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.model.tables import Partitioning
+from reelmart import commands
+from reelmart.model.tables import Fold, Partitioning
 from reelmart.reports import listings
 from reelmart.sources import releases
 from reelmart.sources.releases import Draft, NotPublished, PublishConflict, Release
+from reelmart.sources.retention import compact_all, expire_releases
 from reelmart.sources.scratch import materialize, scratch_folder, scratch_scope
-from reelmart.sources.shop import SchemaMismatch, Shop
+from reelmart.sources.shop import Shop
+from reelmart.sources.tables import SchemaMismatch
 from tests.comparison import tuples
 
 BY_TENS = Partitioning("tens", "id", "{} div 10")
@@ -90,18 +93,49 @@ def test_large_tables_are_merged_bucket_by_bucket(spark, target, monkeypatch):
     assert tuples(draft["t"]) == [(n, "new" if n == 7 else "old") for n in range(100)]
 
 
-def test_compaction_gathers_appends_and_reports_the_folders_it_freed(spark, target):
+@pytest.fixture
+def appended(spark, target) -> Draft:
+    """The draft behind two releases, each of which appended to the tens from 10 to 19."""
     draft = Draft(spark, target)
-    draft.append("t", spark.range(15), BY_TENS)
-    draft.append("t", spark.range(15, 20))
-    before = draft.publish()
-    assert before.unused_paths("t") == []
-    draft.compact("t")
-    after = draft.publish()
-    assert tuples(after["t"]) == [(n,) for n in range(20)]
+    for numbers in (spark.range(15), spark.range(15, 20)):
+        draft.append("t", numbers, BY_TENS)
+        draft.publish()
+    return draft
+
+
+def test_compaction_gathers_appends_and_expiry_removes_what_it_freed(spark, appended, target):
+    before = Release(spark, target)
+    after = compact_all(appended)
     assert (after.paths("t", {0}), len(after.paths("t", {1}))) == (before.paths("t", {0}), 1)
-    first_part, second_part = before.paths("t", {1})
-    assert set(after.unused_paths("t")) == {first_part, second_part.removesuffix("/tens=1")}
+    assert expire_releases(appended, keep=2) == []
+    assert tuples(Release(spark, target, 2)["t"]) == [(n,) for n in range(20)]
+
+    assert expire_releases(appended, keep=1) == []
+    assert sorted(map(str, Path(target).glob("t/*/tens=*"))) == sorted(after.paths("t"))
+    assert tuples(after["t"]) == [(n,) for n in range(20)]
+    with pytest.raises(NotPublished):
+        Release(spark, target, 2)
+
+
+def test_data_of_earlier_runs_is_listed_but_never_deleted(spark, appended, target):
+    first_part, second_part = appended.paths("t", {1})
+    unused = {path for (path,) in tuples(commands.compact_and_expire(spark, target, keep=1))}
+    assert unused == {first_part, second_part.removesuffix("/tens=1")}
+    assert all(Path(path).exists() for path in unused)
+
+
+def test_appends_fold_on_read_and_stay_in_few_folders_without_copying_the_bulk(spark, target):
+    draft, netted = Draft(spark, target), Fold.balance(["id"], "amount")
+    draft.append("t", spark.range(50_000).withColumn("amount", F.lit(3)), fold=netted)
+    (bulk,) = draft.paths("t")
+    for number in range(7):
+        changes = spark.sql(f"VALUES ({number % 2}L, -1), (-1L, 2) t(id, amount)")
+        draft.append("t", changes)
+        draft.compact("t", max_folders=3)
+        assert len(draft.paths("t")) <= 3 and bulk in draft.paths("t")
+    expected = [(-1, 14), (0, -1), (2, 3)]
+    assert tuples(draft.publish()["t"].where("id < 3")) == expected
+    assert tuples(compact_all(draft)["t"].where("id < 3")) == expected
 
 
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):

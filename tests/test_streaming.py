@@ -2,21 +2,27 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart import cli
 from reelmart.maintenance.customers import REJECTED_UPDATES
 from reelmart.maintenance.film_text import read_mirror
 from reelmart.model.shop import CUSTOMER_UPDATES, FILM_CHANGES, PAYMENTS, RENTALS
 from reelmart.model.tables import Table
+from reelmart.operators.joins import rows_with_ids
+from reelmart.reference_sql import reference_sql
 from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import Shop
-from reelmart.streaming import facts, feeds, jobs, stock, totals
+from reelmart.streaming import facts, feeds, jobs, sink, stock, totals
 from reelmart.streaming.sink import read_landing
 from tests import shops
-from tests.comparison import lines, tuples
+from tests.comparison import assert_matches_sql, lines, rows_scanned, tuples
+from tests.failures import power_cut_in_batch
 from tests.shops import rows
 
 
@@ -156,7 +162,7 @@ def test_early_return_does_not_hide_another_open_rental(spark, shop, tmp_path, t
 
     def status() -> list[str]:
         release = catch_up(stock.keep_stock_status(events.stream, shop.inventory, target))
-        return lines(release[stock.STOCK_STATUS].where("inventory_id IN (1, 2, 99)"))
+        return lines(stock.read_stock_status(release).where("inventory_id IN (1, 2, 99)"))
 
     never_rented = "2 | 0 | 0 | True | None | None"
     events.deliver(*rows(columns, (1, "return", 7, "2024-01-02"), (2, "checkout", 8, "2024-01-03")))
@@ -168,8 +174,72 @@ def test_early_return_does_not_hide_another_open_rental(spark, shop, tmp_path, t
     assert status() == ["1 | 2 | 0 | True | None | 2024-01-04 00:00:00", never_rented]
 
 
-def test_replay_runs_several_batches_and_refuses_a_used_target(spark, awkward_shop, target):
-    jobs.stream_rental_summary(spark, awkward_shop, target)
-    assert Release(spark, target).marks == {facts.RENTAL_SUMMARY: 2}
-    with pytest.raises(ValueError, match="not empty"):
-        jobs.stream_rental_summary(spark, awkward_shop, target)
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.sync_film_text_stream,
+        jobs.stream_customer_upsert,
+        jobs.stream_rental_summary,
+        jobs.stream_fact_payment,
+        jobs.stream_payment_months,
+        jobs.stream_store_takings,
+    ],
+)
+def test_a_job_that_fails_midway_resumes_on_the_same_target(spark, awkward_shop, target, job):
+    with power_cut_in_batch(1):
+        job(spark, awkward_shop, target)
+    assert list(Release(spark, target).marks.values()) == [0]
+    assert_matches_sql(job(spark, awkward_shop, target), reference_sql(job), awkward_shop)
+    assert list(Release(spark, target).marks.values()) == [2]
+    assert_matches_sql(job(spark, awkward_shop, target), reference_sql(job), awkward_shop)
+
+
+def test_a_command_reads_a_landing_folder_in_bounded_batches_and_folders(
+    spark, corner_shop, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr(sink, "MAX_FOLDERS", 2)
+    payments = Landing(spark, tmp_path, PAYMENTS)
+    options = ["--target-dir", target, "--landing-dir", str(tmp_path), "--max-files", "1"]
+    for files in (3, 2):
+        for _ in range(files):
+            payments.deliver({})
+        cli.main(["stream_store_takings", corner_shop, *options])
+    release, name = Release(spark, target), totals.STORE_TAKINGS
+    assert (release.marks[name], release[name].first().payment_count) == (4, 5)
+    assert len(release.paths(name)) <= 2
+    with pytest.raises(ValueError, match="twice"):
+        jobs.stream_store_takings(spark, corner_shop, target)
+
+
+@pytest.mark.parametrize(
+    ("keep", "table", "start", "row", "written"),
+    [
+        (feeds.keep_customers, CUSTOMER_UPDATES, "rental_customers", {}, 1),
+        (feeds.keep_film_text, FILM_CHANGES, "films", {"op": "delete", "old_film_id": 1}, 1),
+        (stock.keep_stock_status, stock.STOCK_EVENTS, "inventory", {"kind": "checkout"}, 2),
+    ],
+)
+@pytest.mark.parametrize("stored", [1000, 10_000])
+def test_rows_written_by_a_batch_do_not_grow_with_the_stored_table(
+    spark, shop, tmp_path, target, catch_up, keep, table, start, row, written, stored
+):
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(stored)))
+    landing = Landing(spark, tmp_path, table)
+    landing.deliver(row)
+    snapshot = shop[start].limit(1).withColumn(shop[start].columns[0], ids)
+    catch_up(keep(landing.stream, snapshot, target))
+    files = Path(target).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == stored + written
+
+
+def test_a_batch_of_payments_reads_only_the_seen_rentals_near_its_own(
+    spark, shop, tmp_path, target, catch_up, configure
+):
+    payments, rentals = Landing(spark, tmp_path, PAYMENTS), Landing(spark, tmp_path, RENTALS)
+    for first in (1000, 2000, 3000):
+        rentals.deliver(*({"rental_id": first + number} for number in range(100)))
+    release = catch_up(facts.keep_linked_payments(payments.stream, rentals.stream, shop, target))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    ids = spark.sql("VALUES (1007L), (3007L) t(rental_id)")
+    found = rows_with_ids(release[facts.RENTALS_SEEN], ids)
+    assert rows_scanned(found) == 200
