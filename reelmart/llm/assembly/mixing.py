@@ -13,12 +13,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.assembly.pfair import MAX_PERIOD, Turn, one_period, whole_shares
+from reelmart.llm.assembly.pfair import Turn, one_period, whole_shares
 from reelmart.llm.common.tasks import local_table
 from reelmart.sources.scratch import materialize
 
 MIN_LANES = 512
 
+# Without given weights, the sources beyond this many largest share one stream and one weight.
+MAX_STREAMS = 10_000
+POOLED = "(small sources)"
+
 Source = str | None
 
 _SOURCES = "name string, number long, total long, share long, weight double"
@@ -92,14 +96,17 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe, size: Column | None)
     size = F.greatest(F.octet_length("text") if size is None else size, F.lit(1)).cast("long")
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 1)
     rows = docs.select(source, size.alias("size"), lot.alias("lot"), carried.alias("carried"))
-    streams, sizes = _lay_out(rows)
+    streams, totals = _lay_out(rows.withColumn("stream", F.col("source")))
+    if recipe.weights is None and totals.count() > MAX_STREAMS:
+        streams, totals = _lay_out(_pool_small_sources(rows, totals))
+    sizes = dict(totals.orderBy("stream").collect())
     shares, slots = recipe.shares_and_slots(sizes)
     sources, turns = _timetable(docs.sparkSession, sizes, shares)
 
     period_start = F.expr("block div share") * sum(shares)
     times = [(period_start + F.col(name)).alias(name) for name in ("release", "deadline", "slot")]
     return (
-        streams.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+        streams.join(F.broadcast(sources), F.col("stream").eqNullSafe(F.col("name")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("offset", F.col("offset") + F.col("epoch") * F.col("total"))
         .withColumn("block", F.expr(f"offset div {recipe.block_size}"))
@@ -110,23 +117,28 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe, size: Column | None)
     )
 
 
-def _lay_out(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
-    """Add each row's `offset` in its source, in the order of `lot`; also give the sources' sizes.
+def _lay_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add each row's `offset` in its `stream`, in the order of `lot`; also give each stream's size.
 
-    A source is split into lanes by ranges of `lot`, so the largest still spreads over all tasks.
+    A stream is split into lanes by ranges of `lot`, so the largest still spreads over all tasks.
     """
     count = max(MIN_LANES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    lane = F.struct("source", F.expr(f"lot div {2**63 // count}").alias("number"))
+    lane = F.struct("stream", F.expr(f"lot div {2**63 // count}").alias("number"))
     rows = rows.withColumn("lane", lane)
-    totals = rows.groupBy("lane").agg(F.sum("size").alias("size"))
-    lanes = materialize(totals.withColumn("before", _size_before("lane.source", "lane")), "lanes")
-    per_source = lanes.groupBy("lane.source").sum("size").take(MAX_PERIOD + 1)
-    if len(per_source) > MAX_PERIOD:
-        raise ValueError(f"cannot give each of over {MAX_PERIOD} sources a share; group them first")
-    sizes = dict(sorted(per_source, key=lambda row: (row[0] is not None, row[0])))
+    size = F.sum("size").alias("size")
+    lanes = rows.groupBy("lane").agg(size).withColumn("before", _size_before("lane.stream", "lane"))
+    lanes = materialize(lanes, "lanes")
     within = rows.withColumn("offset", _size_before("lane", "lot", "size"))
     placed = within.join(lanes.drop("size"), "lane")
-    return placed.withColumn("offset", F.col("before") + F.col("offset")), sizes
+    placed = placed.withColumn("offset", F.col("before") + F.col("offset"))
+    return placed, lanes.groupBy("lane.stream").agg(size)
+
+
+def _pool_small_sources(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    largest = totals.orderBy(F.desc("size"), "stream").limit(MAX_STREAMS).toDF("stream", "own_size")
+    marked = rows.join(F.broadcast(largest), F.col("source").eqNullSafe(F.col("stream")), "left")
+    stream = F.when(F.col("own_size").isNull(), POOLED).otherwise(F.col("stream"))
+    return marked.select(*rows.columns, stream.alias("stream"))
 
 
 def _size_before(group: str, *order: str) -> Column:
@@ -137,7 +149,7 @@ def _size_before(group: str, *order: str) -> Column:
 def _timetable(
     spark: SparkSession, sizes: dict[Source, int], shares: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """The sources and the turns of one period. Neither has more than twice `MAX_PERIOD` rows."""
+    """The streams and the turns of one period. Neither grows with the corpus."""
     weights = np.array(shares) / max(sum(shares), 1)
     sources = [list(sizes), np.arange(len(sizes)), list(sizes.values()), shares, weights]
     turns = np.array(one_period(shares), np.int64).reshape(-1, len(Turn._fields)).T

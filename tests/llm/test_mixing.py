@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelmart.llm.assembly import mixing
 from reelmart.llm.assembly.mixing import Recipe, mix_documents, schedule_mixture
 from reelmart.llm.assembly.pfair import one_period, whole_shares
 from tests.comparison import tuples
@@ -57,6 +58,16 @@ def test_default_weights_thin_out_a_large_source_and_spare_the_small(spark):
     assert Counter(row.source for row in drawn) == {"large": 733, "medium": 100, "tiny": 1}
 
 
+def test_a_long_tail_of_sources_shares_one_stream(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STREAMS", 2)
+    sizes = {"large": 20, None: 10} | {f"site {number}": 1 for number in range(10)}
+    recipe = Recipe(size_exponent=1, block_size=1)
+    drawn = schedule_mixture(one_byte_documents(spark, sizes), recipe).collect()
+    assert Counter(row.source for row in drawn) == sizes
+    assert sorted(row.slot for row in drawn) == list(range(40))
+    assert {row.weight for row in drawn if row.source != "large"} == {0.25}
+
+
 def test_odd_rows_are_laid_end_to_end_whatever_the_partitioning(odd_docs, configure):
     recipe = Recipe(size_exponent=1, block_size=2000)
     schedule = schedule_mixture(odd_docs, recipe)
