@@ -11,6 +11,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size, which for a scan is that of the files. Nothing is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Per key, the row with the highest `order`; a null counts as lowest."""
     return _pick(rows, key, order, F.max_by)

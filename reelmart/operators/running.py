@@ -14,15 +14,9 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.operators.hot_keys import crowded_values
 from reelmart.sources.scratch import materialize
 
-# The session setting that says from how many rows on a group is split, and its default.
-MAX_GROUP_ROWS = "spark.reelmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-# The sample is sized to hold about this many rows of a group at the limit.
-SAMPLED_ROWS_PER_GROUP = 100
-
 # Only the largest groups are split. Any other then holds less than one row in this many.
 MAX_SPLIT_GROUPS = 20_000
 
@@ -67,22 +61,14 @@ def scan_groups(
     """Run `steps`, which may scan the groups several times, sharing one shuffle where it can."""
     group_hash = F.xxhash64(*group)
     scan_whole = partial(_scan_whole, group)
-    crowded = _frequent_values(rows, group_hash)
+    crowded = crowded_values(rows, group_hash, MAX_SPLIT_GROUPS)
     if not crowded:
         return steps(rows, scan_whole)
-    is_crowded = group_hash.isin(crowded)
+    is_crowded = group_hash.isin(*crowded)
     ordinary = steps(rows.where(~is_crowded), scan_whole)
     return ordinary.unionByName(steps(rows.where(is_crowded), partial(_scan_in_blocks, group)))
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(SAMPLED_ROWS_PER_GROUP / limit, 1.0)
-    counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row["value"] for row in frequent.take(MAX_SPLIT_GROUPS)]
-
-
 def _rows_before(group: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -4,8 +4,8 @@ Dimensions are passed as their key, their natural id and any columns to carry al
 key is its natural id, which is unique already: numbering the largest tables would cost a shuffle
 and would not stay stable across incremental loads.
 
-No dimension is broadcast by force. Spark does that below its size threshold, and beyond it splits
-the partitions of hot customers and copies.
+No dimension is broadcast by force. Spark does that below its size threshold, and beyond it the rows
+of hot customers and copies are salted.
 """
 
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_rented
 from reelmart.model.star import FACT_RENTAL
+from reelmart.operators.hot_keys import join_salted
 from reelmart.operators.joins import follow
 
 
@@ -53,10 +54,9 @@ def rental_facts(
 
     Films and stores are resolved per copy first, so the rentals themselves take only two joins.
     """
-    measures = rental_measures(rentals)
     copies = known_copies(inventory, dimensions.films, dimensions.stores)
-    keyed = measures.join(dimensions.customers, "customer_id").join(copies, "inventory_id")
-    return keyed.select(*FACT_RENTAL.columns)
+    keyed = join_salted(rental_measures(rentals), dimensions.customers, "customer_id", rentals)
+    return join_salted(keyed, copies, "inventory_id", rentals).select(*FACT_RENTAL.columns)
 
 
 def payment_measures(payments: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def link_rentals(payments: DataFrame, rentals: DataFrame) -> DataFrame:
 
 def payment_facts(payments: DataFrame, customers: DataFrame, rentals: DataFrame) -> DataFrame:
     """The payments whose customer exists, linked to the rental fact where possible."""
-    return link_rentals(payment_measures(payments).join(customers, "customer_id"), rentals)
+    keyed = join_salted(payment_measures(payments), customers, "customer_id", payments)
+    return link_rentals(keyed, rentals)
 
 
 def cast_facts(film_actors: DataFrame, films: DataFrame, actors: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.star import STAR_TABLES
+from reelmart.operators.hot_keys import join_salted
 from reelmart.sources.releases import Release
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
@@ -133,9 +134,9 @@ class StoredStar(Star):
 class LiveStar(Star):
     """The star that a refresh would store, as plans over the shop's tables.
 
-    Natural ids serve as keys, since no report shows one. Only the calendar's bounds and the stores'
-    locations are computed up front, and with `lazy` nothing is. With `whole_calendar` the calendar
-    covers every fact date.
+    Natural ids serve as keys, since no report shows one. Only the calendar's bounds, the stores'
+    locations and the hot keys are found up front, and with `lazy` nothing is. With `whole_calendar`
+    the calendar covers every fact date.
     """
 
     def __init__(self, shop: Shop, whole_calendar: bool = False, lazy: bool = False) -> None:
@@ -187,8 +188,9 @@ class LiveStar(Star):
     ) -> DataFrame:
         films, stores = self.films("rental_rate", *film), self.stores(*store)
         copies = facts.known_copies(self.shop.inventory, films, stores)
-        rows = facts.rental_measures(self.shop.rentals)
-        return self._with_customer(rows, customer, check_customer).join(copies, "inventory_id")
+        source = self.shop.rentals
+        rows = self._with_customer(facts.rental_measures(source), customer, check_customer, source)
+        return self._join(rows, copies, "inventory_id", source)
 
     def payments(
         self, customer: Columns = (), check_customer: bool = True, check_rental: bool = True
@@ -198,16 +200,21 @@ class LiveStar(Star):
             rows = facts.link_rentals(rows, self.rentals())
         else:
             rows = rows.withColumn("rental_key", F.col("rental_id"))
-        return self._with_customer(rows, customer, check_customer)
+        return self._with_customer(rows, customer, check_customer, self.shop.payments)
 
     def of_known_customers(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.customers(), "customer_key", "left_semi").select(*rows.columns)
 
-    def _with_customer(self, rows: DataFrame, columns: Columns, check: bool) -> DataFrame:
+    def _with_customer(
+        self, rows: DataFrame, columns: Columns, check: bool, source: DataFrame
+    ) -> DataFrame:
         if check or columns:
-            return rows.join(self.customers(*columns), "customer_id")
+            return self._join(rows, self.customers(*columns), "customer_id", source)
         return rows.withColumnRenamed("customer_id", "customer_key")
 
+    def _join(self, rows: DataFrame, table: DataFrame, key: str, source: DataFrame) -> DataFrame:
+        return rows.join(table, key) if self._lazy else join_salted(rows, table, key, source)
+
 
 def _keyed_by_id(rows: DataFrame, entity: str, columns: Columns) -> DataFrame:
     return rows.select(F.col(f"{entity}_id").alias(f"{entity}_key"), f"{entity}_id", *columns)

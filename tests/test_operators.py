@@ -13,15 +13,10 @@ from reelmart.model.shop import FILMS, PAYMENTS
 from reelmart.operators.asof import asof_join
 from reelmart.operators.baskets import recurring_pairs
 from reelmart.operators.conform import MissingColumns, conform, with_defaults
+from reelmart.operators.hot_keys import MAX_GROUP_ROWS
 from reelmart.operators.joins import rows_with_ids
 from reelmart.operators.numbering import assign_keys, count_smaller, number_rows
-from reelmart.operators.running import (
-    MAX_GROUP_ROWS,
-    earlier_max,
-    earlier_min,
-    earlier_sum,
-    running,
-)
+from reelmart.operators.running import earlier_max, earlier_min, earlier_sum, running
 from tests.comparison import lines, tuples
 
 ODD_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(100, 9000, 3)]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics import jobs as analytics
 from reelmart.catalog import all_jobs
+from reelmart.operators.hot_keys import MAX_GROUP_ROWS, join_salted
 from reelmart.operators.joins import lookup
 from reelmart.operators.parallel import run_together
-from reelmart.operators.running import MAX_GROUP_ROWS
 from reelmart.plans import jobs as plans
 from reelmart.plans.refresh import StarRefresh
 from reelmart.plans.sql_interface import register_sql
@@ -53,6 +53,14 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
     assert "skew=true" in executed_plan(lookup(rows, totals, ["key"]).agg(checksum))
 
 
+def test_salting_deals_a_hot_key_evenly_without_adaptive_execution(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false", MAX_GROUP_ROWS: "100"})
+    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    joined = join_salted(rows, spark.range(60_000).toDF("key"), "key", source=rows)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 2 * 60_000 / 64
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -62,6 +70,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
         "customer_upsert_stamped",
         "dim_customer_history",
         "cascade_film_ids",
+        "payment_summary",
+        "star_reports_publish",
     ],
 )
 def test_jobs_give_the_same_rows_when_groups_are_split(spark, awkward_shop, configure, name):
