@@ -15,7 +15,6 @@ from reelmart.operators.conform import screen
 from reelmart.operators.joins import rows_with_ids
 from reelmart.operators.running import Scan, earlier_max, earlier_min, earlier_sum, scan_groups
 from reelmart.sources.releases import Draft, buckets_for
-from reelmart.sources.scratch import materialize
 from reelmart.warehouse.dimensions import customer_dimension
 
 REJECTED_UPDATES = "customer_updates_rejected"

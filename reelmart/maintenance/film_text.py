@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import compared
 from reelmart.model.shop import FILM_TEXT
 from reelmart.model.tables import Fold
-from reelmart.operators.rowsets import latest
 from reelmart.sources.releases import Draft, Release, buckets_for
 
 

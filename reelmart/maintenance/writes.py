@@ -34,12 +34,13 @@ def insert(
 def prepare_for_feed(draft: Draft, table: Table, snapshot: DataFrame) -> None:
     """Make sure that the table is stored, with `last_seq`: the feed position that wrote each row.
 
-    A target without the table starts from `snapshot`.
+    A target without the table starts from `snapshot`. A table loaded afresh forgets earlier feeds.
     """
     rows = draft[table.name] if table.name in draft else snapshot.select(*table.columns)
     if "last_seq" not in rows.columns:
         unfed = rows.select(*table.columns, F.lit(None).cast("long").alias("last_seq"))
         draft.write(table.name, unfed, buckets_for(rows, table.id_column))
+        draft.drop(_versions_of(table))
 
 
 def insert_missing(draft: Draft, table: Table, feed: DataFrame) -> None:
@@ -63,7 +64,7 @@ def upsert_stamped(draft: Draft, table: Table, feed: DataFrame) -> None:
     update that changed nothing into a change, so `NAME_versions` keeps every version of the rows
     that the feed has touched, and deliveries may come in any order.
     """
-    key, log = table.id_column, f"{table.name}_versions"
+    key, log = table.id_column, _versions_of(table)
     content = F.struct(*(name for name in table.columns if name not in (key, "last_update")))
     previous = earlier_max(F.struct("last_seq", content.alias("content")))
 
@@ -84,6 +85,10 @@ def upsert_stamped(draft: Draft, table: Table, feed: DataFrame) -> None:
     draft.merge(table.name, _as_stored(table, feed), [key], combine)
 
 
+def _versions_of(table: Table) -> str:
+    return f"{table.name}_versions"
+
+
 def _as_stored(table: Table, feed: DataFrame) -> DataFrame:
     stamped = feed.withColumnsRenamed({"changed_at": "last_update", "seq": "last_seq"})
     return stamped.select(*table.columns, "last_seq")

@@ -171,6 +171,10 @@ class Draft(Release):
         typed = rows.select(*table.columns).to(table.schema)
         return self.write(table.name, typed, table.partitioning, table.sorted_by)
 
+    def drop(self, name: str) -> None:
+        """Leave a table out of the next release, if there is one of that name. Its files stay."""
+        self._entries.pop(name, None)
+
     def append(
         self,
         name: str,

@@ -60,6 +60,15 @@ def test_a_late_update_turns_an_identical_one_into_a_change(spark, make_shop, ta
     assert lines(customers, "last_name", "last_update") == ["LEE | 2025-01-05 00:00:00"]
 
 
+def test_a_fresh_load_forgets_the_versions_of_earlier_feeds(spark, make_shop, target):
+    for stored, seq, sent in (("LEE", 9, "OLD"), ("KIM", 1, "KIM")):
+        update = {"seq": seq, "last_name": sent}
+        folder = make_shop(rental_customers=[{"last_name": stored}], customer_updates=[update])
+        load_source(Shop.from_folder(spark, folder), target)
+        customers = jobs.customer_upsert_stamped(spark, folder, target)
+    assert tuples(customers, "last_name", "last_update") == [("KIM", None)]
+
+
 def test_feeds_and_deletes_continue_from_a_validated_load(spark, make_shop, target):
     folder = make_shop(
         rental_customers=rows("customer_id", (1,), (2,)),
