@@ -18,3 +18,9 @@ def rescaled(vectors: np.ndarray, axis: int | None = 1) -> np.ndarray:
     """Bring the largest component of each row, or of all rows, near 1 without rounding any."""
     _, exponent = np.frexp(np.abs(vectors).max(axis=axis, keepdims=True))
     return np.ldexp(vectors, -exponent)
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero rows at length 1."""
+    scaled = rescaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

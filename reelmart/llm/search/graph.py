@@ -10,7 +10,7 @@ from typing import Self
 import numpy as np
 
 from reelmart.llm.common.arrays import ranks_in_runs
-from reelmart.llm.common.vectors import rescaled
+from reelmart.llm.common.vectors import directions, rescaled
 
 SEARCHES_AT_ONCE = 256
 EXPANSIONS_PER_STEP = 4
@@ -101,6 +101,14 @@ class Graph:
             beams[active] = np.sort(np.hstack(offers))[:, :width]
         return np.minimum(_nodes_of(beams), size), np.column_stack(visited)
 
+    def recall(self, targets: np.ndarray, probes: np.ndarray, width: int, k: int) -> float:
+        """The share of the probes' true best `k` that a beam of this width finds, ties alike."""
+        k = min(k, len(targets))
+        products = np.pad(probes @ targets.T, ((0, 0), (0, 1)), constant_values=-np.inf)
+        found = np.take_along_axis(products, self.beam_search(targets, probes, width)[0], axis=1)
+        good_enough = found >= np.partition(products, -k)[:, [-k]]
+        return np.minimum(good_enough.sum(axis=1), k).mean() / k
+
     def unreachable(self) -> np.ndarray:
         """The nodes to which no path leads from an entry point."""
         reached = np.zeros(len(self.edges) + 1, bool)
@@ -164,11 +172,10 @@ def _placed(vectors: np.ndarray) -> np.ndarray:
     That brings long vectors nearer to all others, and so gives them the many incoming edges that
     their many wins call for. It is a mild form of the inversion of Zhou et al. (2019).
     """
-    scaled = rescaled(vectors)
-    directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    sizes = np.log(np.abs(vectors).max(axis=1)) - np.log(np.abs(directions).max(axis=1))
+    units = directions(vectors)
+    sizes = np.log(np.abs(vectors).max(axis=1)) - np.log(np.abs(units).max(axis=1))
     radii = np.exp(-INWARD_PULL * np.clip(sizes - np.median(sizes), -2, 2))
-    return (directions * radii[:, None]).astype(np.float32)
+    return (units * radii[:, None]).astype(np.float32)
 
 
 def _beam_entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:

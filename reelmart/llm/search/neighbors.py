@@ -20,9 +20,15 @@ from reelmart.llm.common.vectors import checked_vectors, rescaled
 from reelmart.llm.search.graph import SEARCHES_AT_ONCE, Graph, GraphShape
 from reelmart.sources.scratch import materialize
 
-SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 8192
-SEARCH_BEAM = 128
+# Small shards build in parallel, but every query visits every shard. Their size and their number
+# therefore both grow with the square root of the rows, until a shard fills its share of memory.
+MIN_SHARD_ROWS = 8192
+SHARD_GROWTH = 1024
+MAX_SHARD_COMPONENTS = 8_000_000
+
+MIN_BEAM = 96
+RECALL = 0.96
+CALIBRATION_QUERIES = 48
 
 _NODES = (
     "shard long, node int, ids array<long>, vector array<double>, edges array<int>, entry boolean"
@@ -36,10 +42,11 @@ class GraphIndex:
 
     nodes: DataFrame
     shards: int
+    shard_rows: int
 
 
 def build_index(
-    embeddings: DataFrame, shape: GraphShape = GraphShape(), shard_rows: int = SHARD_ROWS
+    embeddings: DataFrame, shape: GraphShape = GraphShape(), shard_rows: int | None = None
 ) -> GraphIndex:
     """Index every row, in stored shards of about `shard_rows` that each have a graph of their own.
 
@@ -48,36 +55,43 @@ def build_index(
     that share an id, the one with the greatest vector stands for all.
     """
     vectors = _one_per_id(embeddings)
-    shards = max(math.ceil(embeddings.count() / shard_rows), 1)
+    rows, dimensions = embeddings.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if shard_rows is None:
+        fitting = MAX_SHARD_COMPONENTS // max(dimensions or 0, shape.capacity)
+        shard_rows = min(max(math.isqrt(rows * SHARD_GROWTH), MIN_SHARD_ROWS), fitting + 1)
+    shards = max(math.ceil(rows / shard_rows), 1)
     schema = arrow_schema(_NODES)
 
-    def build(rows: pa.Table) -> pa.Table:
-        return pa.table(list(_build_shard(rows, shape)), schema)
+    def build(members: pa.Table) -> pa.Table:
+        return pa.table(list(_build_shard(members, shape)), schema)
 
     supply_library(embeddings.sparkSession)
     dealt = vectors.withColumn("shard", _deal(shards))
     spread = dealt.repartition(_tasks(embeddings, shards), "shard")
     nodes = spread.groupBy("shard").applyInArrow(build, _NODES)
-    return GraphIndex(materialize(nodes, "graph"), shards)
+    return GraphIndex(materialize(nodes, "graph"), shards, shard_rows)
 
 
 def nearest_neighbors(
     index: GraphIndex,
     queries: DataFrame,
     k: int,
-    beam: int = SEARCH_BEAM,
-    block_rows: int = QUERY_BLOCK_ROWS,
+    recall: float = RECALL,
+    min_beam: int = MIN_BEAM,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The `k` best rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Each block of queries searches each shard with a beam of width `beam`. What the beams hold is
-    scored exactly, as the inner product of the original vectors in double precision; ties go to
-    the smaller id. A query never finds the row with its own id. Queries are read like the indexed
-    rows, shorter vectors count as padded with zeros, and an empty side gives no rows.
+    Each block of queries searches each shard. A few of them are first compared with brute force,
+    and the beam is widened until they reach `recall`. What the beams hold is scored exactly, as the
+    inner product of the original vectors in double precision; ties go to the smaller id.
+
+    A query never finds the row with its own id. Queries are read like the indexed rows, shorter
+    vectors count as padded with zeros, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    blocks = max(math.ceil(queries.count() / (block_rows or index.shard_rows)), 1)
     asked = _one_per_id(queries).withColumn("block", _deal(blocks))
     asked = asked.withColumn("shard", _each_of(index.shards))
     nodes = index.nodes.withColumn("block", _each_of(blocks))
@@ -86,7 +100,7 @@ def nearest_neighbors(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return schema.empty_table()
-        return pa.table(list(_search_shard(shard, block, k, max(beam, k + 1))), schema)
+        return pa.table(list(_search_shard(shard, block, k, recall, max(min_beam, k + 1))), schema)
 
     supply_library(queries.sparkSession)
     tasks, pair = _tasks(queries, index.shards * blocks), ("shard", "block")
@@ -137,18 +151,22 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> Columns:
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Columns:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, recall: float, beam: int) -> Columns:
     shard, block = shard.sort_by("node"), block.sort_by("vec_id")
     graph = Graph(_matrix(shard["edges"], np.int32, len(shard)), np.flatnonzero(shard["entry"]))
     vectors, queries = (_matrix(side["vector"], np.float64) for side in (shard, block))
     shared = min(vectors.shape[1], queries.shape[1])
     vectors, queries = vectors[:, :shared], queries[:, :shared]
     targets = rescaled(vectors, axis=None).astype(np.float32)
+    probes = rescaled(queries).astype(np.float32)
+    trial = probes[:: len(probes) // CALIBRATION_QUERIES + 1]
+    while beam < len(targets) and graph.recall(targets, trial, beam, k + 1) < recall:
+        beam += beam // 2
     ids, query_ids = shard["ids"].combine_chunks(), block["vec_id"].to_numpy()
     results = []
     for start in range(0, len(queries), SEARCHES_AT_ONCE):
         some = slice(start, start + SEARCHES_AT_ONCE)
-        found, _ = graph.beam_search(targets, rescaled(queries[some]).astype(np.float32), beam)
+        found, _ = graph.beam_search(targets, probes[some], beam)
         scores = np.array(
             [
                 (vectors.take(nodes, axis=0, mode="clip") * query).sum(axis=1)

@@ -49,6 +49,15 @@ def test_shards_and_query_blocks_merge_into_exactly_scored_ranks(spark):
     assert np.mean([vec_id in best[query] for query, _, vec_id, _ in found]) > 0.95
 
 
+def test_the_beam_widens_until_a_poor_graph_reaches_the_wanted_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 100))
+    rows = embeddings(spark, enumerate(vectors))
+    index = build_index(rows, GraphShape(degree=4, build_beam=8))
+    found = tuples(nearest_neighbors(index, rows.where("vec_id < 100"), 10, min_beam=1))
+    best = np.argsort(-vectors[:100] @ vectors.T)[:, 1:11]
+    assert np.mean([vec_id in best[query] for query, _, vec_id, _ in found]) > 0.9
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     unusable = [None, [0.0, 0.0], [9.0, None], [float("nan"), 9.0], [float("inf"), 9.0]]
     copies = [(n, [1.0, 2.0]) for n in (*range(40, 9, -1), 11)]
