@@ -36,6 +36,9 @@ class Recipe:
     With `weights`, other sources are left out, and the mixture ends when a source has been used
     `max_epochs` times. Without, weights follow size ** `size_exponent` and aim at the size of the
     corpus, except that no source is asked for more than `max_epochs` times what it has.
+
+    Weights are kept to one part in `pfair.MAX_PERIOD`. A source whose derived weight is rounded up
+    beyond what it has leaves its last slots empty.
     """
 
     weights: Mapping[Source, float] | None = None
@@ -69,9 +72,9 @@ def schedule_mixture(
 ) -> DataFrame:
     """One row each time a document is drawn. The mixture's order is by `slot`, then `offset`.
 
-    Returns `doc_id`, `source`, its target `weight`, the document's `size`, the `epoch`, its `offset`
-    and `block` in the source's stream, and the block's `release`, `deadline` and `slot`. After any
-    number of slots, every source is less than one block away from its weight.
+    Returns `doc_id`, `source`, its target `weight`, the document's `size`, the `epoch`, its
+    `offset` and `block` in the source's stream, and the block's `release`, `deadline` and `slot`.
+    After any number of slots, every source is less than one block away from its weight.
 
     `size` is what the weights apply to, by default the bytes of `text`; it counts as at least 1, so
     null and empty texts are drawn too. A null `source` is a source of its own. Weights of sources

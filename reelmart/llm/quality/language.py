@@ -103,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0. Ties go to the language that sorts
     first. Repeated rows and null ids are treated like the others; an empty table gives no rows.
     """
-    measured = docs.select("doc_id", _has_letter().alias("ok"), _verdict(docs, model).alias("it"))
+    measured = docs.select("doc_id", _has_letter().alias("ok"), _prediction(docs, model).alias("it"))
     return measured.select(
         "doc_id",
         F.when(F.col("ok"), F.col("it.language")).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -122,9 +122,9 @@ def keep_languages(
     All columns are kept and nothing is shuffled. A model that knows fewer than two languages is
     sure of every text, and so rejects only those without a letter.
     """
-    verdict = _verdict(docs, model)
-    wanted = verdict["language"].isin(list(model.languages if languages is None else languages))
-    return docs.where(_has_letter() & wanted & (verdict["score"] >= min_score))
+    predicted = _prediction(docs, model)
+    wanted = predicted["language"].isin(list(model.languages if languages is None else languages))
+    return docs.where(_has_letter() & wanted & (predicted["score"] >= min_score))
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -147,12 +147,12 @@ def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
-def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
-    def judge(texts: pa.Array) -> Columns:
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    def predict(texts: pa.Array) -> Columns:
         pooled = model.pooled(texts)
         return pa.array(model.languages).take(pooled.argmax(axis=1)), pooled.max(axis=1)
 
-    return text_measures(docs.sparkSession, judge, "language string, score double")
+    return text_measures(docs.sparkSession, predict, "language string, score double")
 
 
 def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

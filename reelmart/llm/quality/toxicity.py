@@ -55,8 +55,8 @@ def learn_lexicon(
     keep the company of insults. Without toxic examples the lexicon is empty.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = materialize(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = materialize(per_id.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     chosen = F.broadcast(balanced_sample(present, "toxic", max_examples))
     texts = docs.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))

@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.rowsets import estimated_bytes
+
+# Up to this size a file is usually one row group, which Spark cannot split between tasks.
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(source_dir).rstrip('/')}/{name}.parquet")
+    """A Parquet table. If it is one small file, its rows are dealt out so that all cores work."""
+    rows = spark.read.parquet(f"{str(source_dir).rstrip('/')}/{name}.parquet")
+    size = estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    is_one_piece = size < ROW_GROUP_BYTES and len(rows.inputFiles()) == 1
+    return rows.repartition(tasks) if is_one_piece and tasks > 1 else rows
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:

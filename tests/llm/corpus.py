@@ -48,7 +48,7 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    return table(spark, [(number, text, None, None) for number, text in enumerate(texts)], DOCUMENTS)
+    return table(spark, [(n, text, None, None) for n, text in enumerate(texts)], DOCUMENTS)
 
 
 def odd_rows() -> list[tuple]:

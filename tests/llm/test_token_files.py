@@ -62,7 +62,7 @@ def test_blocks_decode_to_what_was_coded(runs, block, max_bits):
     assert (code.decode(data.tobytes(), marks, block_sizes(sizes, block)) == symbols).all()
 
 
-def test_files_hold_all_ids_in_order_and_allow_random_access(odd_docs, encoder, library_ids, target):
+def test_files_hold_all_ids_in_order_for_random_access(odd_docs, encoder, library_ids, target):
     write_token_files(odd_docs, target, encoder, block_tokens=50, file_tokens=25_000)
     stored = sorted((row[0], library_ids(row[1])) for row in odd_rows() if row[0] is not None)
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
