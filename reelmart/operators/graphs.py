@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
 from reelmart.operators.rowsets import union_all
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import LoopState, materialize
 
 ITERATIONS_PER_SNAPSHOT = 5
 
@@ -68,6 +68,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     degrees = memberships.groupBy("member").agg(F.count("*").alias("hubs"))
     uniform = 1.0 / max(degrees.count(), 1)
     scores = degrees.withColumn("score", F.lit(uniform))
+    state = LoopState(memberships.sparkSession, "scores")
     for iteration in range(1, iterations + 1):
         shares = scores.select("member", (F.col("score") / F.col("hubs")).alias("share"))
         sent = lookup(memberships, shares, ["member"])
@@ -79,7 +80,7 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
         )
         # Between snapshots the iterations form one plan, which shuffles the memberships once.
         if iteration % ITERATIONS_PER_SNAPSHOT == 0 and iteration < iterations:
-            scores = materialize(scores, "scores")
+            scores = state.advance(scores)
     return scores
 
 
@@ -89,12 +90,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
     The links must have no cycles. Each pass doubles how far a link reaches, and finished nodes
     leave the loop.
     """
-    links = materialize(links.select("node", "next", "value"), "links")
+    state = LoopState(links.sparkSession, "links")
+    links = state.advance(links.select("node", "next", "value"))
     while not (unfinished := links.where(F.col("next").isNotNull())).isEmpty():
         ahead = links.select(F.col("node").alias("via"), "next", "value")
         advanced = unfinished.select("node", F.col("next").alias("via")).join(ahead, "via")
         finished = links.where(F.col("next").isNull())
-        links = materialize(finished.unionByName(advanced.drop("via")), "links")
+        links = state.advance(finished.unionByName(advanced.drop("via")))
     return links.drop("next")
 
 
@@ -104,8 +106,9 @@ def leading_to(ends: DataFrame, links: DataFrame) -> DataFrame:
     Links may form cycles. Each pass doubles how far they reach, so a long chain needs few passes.
     """
     found = materialize(ends.select("node"), "reached")
+    state = LoopState(links.sparkSession, "links")
     while True:
-        links = materialize(links.select("node", "next").distinct(), "links")
+        links = state.advance(links.select("node", "next").distinct())
         arriving = links.join(found.toDF("next"), "next", "left_semi").select("node").distinct()
         new = materialize(arriving.join(found, "node", "left_anti"), "reached")
         if new.isEmpty():
@@ -121,12 +124,12 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
     neighbor with the smallest hash, and merges into the node it reaches. A constant share of the
     nodes disappears per pass, so even a long chain needs only logarithmically many passes.
     """
-    merges = []
+    merges, state = [], LoopState(edges.sparkSession, "edges")
     for seed in count():
         proper = edges.where(F.col("left") != F.col("right")).select(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        edges = materialize(proper.distinct(), "edges")
+        edges = state.advance(proper.distinct())
         if edges.isEmpty():
             break
         step = _smallest_neighbors(edges, seed)

@@ -44,10 +44,23 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label), compression)
+
+
+class LoopState:
+    """`materialize` for a loop in which each step needs only the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, label))
+        self._current: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step, and then remove the previous one, which must not be read again."""
+        previous, self._current = self._current, self._folder.new_name("step-")
+        stored = _store(rows, self._folder.locate(self._current))
+        if previous is not None:
+            self._folder.remove_if_own(previous)
+        return stored
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -56,6 +69,11 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/reelmart"
 
 
+def _store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:

@@ -12,7 +12,7 @@ from reelmart.reports import listings
 from reelmart.sources import releases
 from reelmart.sources.releases import Draft, NotPublished, PublishConflict, Release
 from reelmart.sources.retention import compact_all, expire_releases
-from reelmart.sources.scratch import materialize, scratch_folder, scratch_scope
+from reelmart.sources.scratch import LoopState, materialize, scratch_folder, scratch_scope
 from reelmart.sources.shop import Shop
 from reelmart.sources.tables import SchemaMismatch
 from tests.comparison import tuples
@@ -150,6 +150,16 @@ def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    state = LoopState(spark, "doubling")
+    numbers, files = spark.range(3), []
+    for _ in range(3):
+        numbers = state.advance(numbers.selectExpr("2 * id AS id"))
+        files.append(Path(numbers.inputFiles()[0].removeprefix("file://")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert tuples(numbers) == [(0,), (8,), (16,)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
