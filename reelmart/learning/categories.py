@@ -8,7 +8,7 @@ from reelmart.sources.scratch import materialize
 
 # Each word is imagined in this many more films, spread over the categories by their sizes. A rare
 # word, which is often just a name, thus says little instead of being thrown away.
-PRIOR_FILMS = 20
+PRIOR_FILMS = 80
 
 
 def suggest_categories(films: DataFrame) -> DataFrame:
