@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.common.arrays import numpy_columns, scramble
 from reelmart.llm.common.tasks import Columns, map_batches
 from reelmart.operators.joins import broadcast_if_few, lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import LoopState, materialize
 
 LINKS_PER_TASK = 500_000
 
@@ -61,10 +61,10 @@ def _component_labels(links: DataFrame, links_per_task: int) -> DataFrame | None
     any task offers it. Roots are ranked anew at random in each pass, so the graph shrinks by a
     constant factor even along chains. The last pass is the one whose links fit in a single task.
     """
-    merges = []
+    merges, state = [], LoopState(links.sparkSession, "links")
     for seed in count():
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        links = materialize(links.where("left != right").select(*ends).distinct(), "links")
+        links = state.advance(links.where("left != right").select(*ends).distinct())
         tasks = math.ceil(links.count() / links_per_task)
         if tasks == 1:
             merges.append(materialize(_offer_roots(links.coalesce(1), seed).drop("rank"), "merges"))
