@@ -70,17 +70,19 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     max_examples: int = MAX_EXAMPLES,
+    excerpt_characters: int = EXCERPT_CHARACTERS,
     hidden: int | None = None,
     steps: int = TRAINING_STEPS,
 ) -> LanguageModel:
-    """Learn the values of `lang` from excerpts of at most `max_examples` documents.
+    """Learn the values of `lang` from at most `max_examples` documents.
 
+    Each gives `excerpt_characters` from a random place in its text, which bounds the sample.
     Rows with a null `lang` or without a letter teach nothing. Languages are shown equally often,
     so a rare one is not drowned out. The same rows give the same model however they are laid out.
     """
     text = F.col("text").cast("string")
-    room = F.greatest(F.length(text) - EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash(text), room) + 1, EXCERPT_CHARACTERS)
+    room = F.greatest(F.length(text) - excerpt_characters + 1, F.lit(1))
+    excerpt = F.substring(text, F.pmod(F.hash(text), room) + 1, excerpt_characters)
     labeled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "doc_id", F.col("lang").cast("string"), excerpt.alias("text")
     )

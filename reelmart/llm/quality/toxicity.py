@@ -1,5 +1,6 @@
 """Toxicity: learning a weighted lexicon from labeled documents, and scoring texts with it."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,12 +18,13 @@ from reelmart.sources.scratch import materialize
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 20_000
 STEM_LENGTHS = range(4, 9)
 
-# A candidate occurs in this many toxic examples, and this many times as often as in clean ones.
+# A candidate occurs in this many toxic examples, this many times as often as in clean ones, and
+# with this log-likelihood ratio against being unrelated to the label.
 MIN_TOXIC_EXAMPLES = 2
 MIN_RATE_RATIO = 4
+MIN_EVIDENCE = 3.8
 
 # A stem is left out if one longer term accounts for this share of its toxic examples.
 STEM_OVERLAP = 0.9
@@ -45,12 +47,11 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Learn terms and weights from at most `max_examples` of the documents that `labels` covers.
 
     `labels` has `doc_id` and `toxic` (1 or 0); null labels are ignored, and a document labeled both
-    ways counts as toxic. Candidates are the `max_terms` words and stems most typical of toxic
+    ways counts as toxic. Candidates are all words and stems that are clearly more common in toxic
     examples. Non-negative logistic regression then weighs them, which discounts words that only
     keep the company of insults. Without toxic examples the lexicon is empty.
     """
@@ -61,7 +62,7 @@ def learn_lexicon(
     texts = docs.select("doc_id", text_bytes().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = materialize(one_per_id, "examples")
-    terms, evidence = _candidate_terms(examples, max_terms)
+    terms, evidence = _candidate_terms(examples)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
     decay = WEIGHT_DECAY * (1 + (CHANCE_EVIDENCE / np.maximum(evidence, 1)) ** 3)
@@ -117,7 +118,7 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
+def _candidate_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """The terms, and the log-likelihood ratio of each against being unrelated to the label."""
     toxic = F.col("toxic")
     all_toxic, all_clean = examples.agg(F.count_if(toxic) + 1, F.count_if(~toxic) + 1).first()
@@ -130,9 +131,10 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], np
         for found, size in ((in_toxic, all_toxic), (in_clean, all_clean))
     )
     typical = in_toxic / all_toxic >= MIN_RATE_RATIO * (in_clean + 0.5) / all_clean
-    candidates = totals.where(typical & (in_toxic >= MIN_TOXIC_EXAMPLES))
-    ranked = candidates.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term")
-    best = {row["term"]: row for row in ranked.take(max_terms)}
+    # With very few examples, even a term in all the toxic ones and no other has little evidence.
+    needed = min(MIN_EVIDENCE, all_toxic * math.log1p(all_clean / all_toxic) / 2)
+    candidates = totals.where(typical & (in_toxic >= MIN_TOXIC_EXAMPLES) & (evidence >= needed))
+    best = {row["term"]: row for row in candidates.withColumn("evidence", evidence).collect()}
     needless = {
         stem
         for term, row in best.items()
