@@ -74,6 +74,20 @@ class LoadedShards:
         tokens, counts = (flat_values(rows[name], np.int64)[0] for name in ("tokens", "counts"))
         return cls(cells, offsets_of(sizes), tokens, counts)
 
+    @classmethod
+    def from_model(cls, model: NgramModel) -> Self:
+        """All shards, fetched a partition at a time and copied straight into their places."""
+        names = "cells", "tokens", "counts"
+        sizes = np.zeros((model.shards, len(names)), np.int64)
+        for shard, *lengths in model.table.select("shard", *map(F.length, names)).collect():
+            sizes[shard] = lengths
+        offsets = [offsets_of(column // 8) for column in sizes.T]
+        cells, tokens, counts = arrays = [np.empty(ends[-1], np.int64) for ends in offsets]
+        for shard, *parts in model.table.select("shard", *names).toLocalIterator():
+            for array, ends, part in zip(arrays, offsets, parts, strict=True):
+                array[ends[shard] : ends[shard + 1]] = np.frombuffer(part, np.int64)
+        return cls(cells.view(np.uint64), offsets[0], tokens, counts)
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's level in the filter, and its exact count if it is a single token."""
         keys, inverse = np.unique(keys, return_inverse=True)

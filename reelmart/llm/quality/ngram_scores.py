@@ -78,9 +78,7 @@ def score_texts(
 
 
 def _score_by_broadcast(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
-    table = model.table.toArrow().sort_by("shard")
-    rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
-    shared = docs.sparkSession.sparkContext.broadcast(LoadedShards.from_rows(rows, model.shards))
+    shared = docs.sparkSession.sparkContext.broadcast(LoadedShards.from_model(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):
