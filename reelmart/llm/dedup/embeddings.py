@@ -1,25 +1,36 @@
 """Near-duplicate embeddings: pairs with a high cosine, and the groups that they form."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.common.arrays import matrix_column, numpy_columns, padded_matrix
+from reelmart.llm.common.arrays import (
+    binary_column,
+    flat_values,
+    matrix_column,
+    numpy_columns,
+    padded_matrix,
+)
 from reelmart.llm.common.tasks import Columns, supply_library
 from reelmart.llm.common.tiles import map_tiles
 from reelmart.llm.common.vectors import checked_vectors, rescaled
 from reelmart.llm.dedup.components import local_components, with_component_ids
 from reelmart.llm.dedup.cross_polytope import PROBES, CrossPolytopeHash, visits
-from reelmart.operators.joins import lookup
+from reelmart.llm.dedup.crowds import NO_CROWD, Crowds, keep_crowds_apart, links_within_crowds
+from reelmart.llm.dedup.sketches import SKETCH_WORDS, differences, max_differences, sketches
+from reelmart.operators.joins import broadcast_if_few, lookup
 from reelmart.sources.scratch import materialize
 
 BLOCK_ROWS = 512
 
+_CODES = "keys array<long>, sketch binary"
+_LINKS = "node long, root long, partners long"
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -31,7 +42,8 @@ def near_duplicate_vectors(
 
     Hashing proposes pairs, and a pair links only if its cosine in double precision is `threshold`
     or more. A pair right at the threshold is proposed with probability `recall`, and nearer ones
-    more surely. Equal vectors are hashed once and counted by their number.
+    more surely. Equal vectors are hashed once and counted by their number, and tight crowds of near
+    copies are linked without comparing their members.
 
     Vectors that are null, zero or have a null or non-finite component link with nothing. Shorter
     vectors count as padded with zeros. Repeated rows are separate vectors that link with each
@@ -63,38 +75,82 @@ def near_duplicate_vectors(
 
 
 def _find_links(nodes: DataFrame, threshold: float, recall: float, block_rows: int) -> DataFrame:
-    """Per tile and linked `node`: its new `partners` there, and a `root` connected to it."""
+    """Rows of a linked `node`, some of its `partners`, and a `root` connected to it."""
     rows, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    hashing = CrossPolytopeHash.tuned(rows or 1, dimensions or 1, threshold, recall)
+    miss_rate = (1 - recall) / 2
+    hashing = CrossPolytopeHash.tuned(rows or 1, dimensions or 1, threshold, 1 - miss_rate)
+    supply_library(nodes.sparkSession)
+    codes = _of_vectors(partial(_hash, hashing), hashing.dimensions, _CODES).alias("codes")
+    hashed = nodes.select("node", "copies", "vector", codes).select("*", "codes.*").drop("codes")
+    hashed = materialize(hashed, "hashed").withColumn("crowd", F.lit(NO_CROWD))
 
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        keys = hashing.keys(rescaled(padded_matrix(vectors, hashing.dimensions, np.float64)))
-        return matrix_column(keys.reshape(len(vectors), -1))
+    def entries(members: DataFrame) -> DataFrame:
+        probes = members.select("*", F.posexplode("keys").alias("probe", "bucket"))
+        roles = {"resident": F.col("probe") % PROBES == 0, "visitor": F.lit(True)}
+        probes = probes.withColumns(roles)
+        return keep_crowds_apart(probes) if len(crowds.centers) else probes
+
+    filed = hashed.select("node", "vector", F.col("keys")[0].alias("bucket"))
+    crowds = Crowds.find(filed, hashing.dimensions, threshold, block_rows)
+    if len(crowds.centers):
+        crowd = _of_vectors(lambda some: pa.array(crowds.of(some)), hashing.dimensions, "long")
+        hashed = materialize(hashed.withColumn("crowd", crowd), "hashed")
+
+    # Every vector visits many buckets, so at first only its sketch does.
+    screen = partial(_screen, max_differences(threshold, miss_rate))
+    light = entries(hashed).select("bucket", "node", "resident", "visitor", "sketch")
+    suspects = materialize(map_tiles(light, screen, "node long", block_rows).distinct(), "suspects")
+    full = entries(hashed.drop("sketch").join(broadcast_if_few(suspects), "node", "left_semi"))
+    verified = map_tiles(full, partial(_verify, hashing, threshold), _LINKS, block_rows)
+    return verified.unionByName(links_within_crowds(hashed))
+
+
+def _of_vectors(work: Callable[[np.ndarray], pa.Array], dimensions: int, result: str) -> Column:
+    def apply(vectors: pa.Array) -> pa.Array:
+        return work(rescaled(padded_matrix(vectors, dimensions, np.float64)))
+
+    return F.arrow_udf(apply, result)("vector")
 
-    supply_library(nodes.sparkSession)
-    keys = F.arrow_udf(hash_vectors, "array<long>")("vector").alias("keys")
-    hashed = materialize(nodes.select("node", "copies", "vector", keys), "hashed")
-    probes = hashed.select("*", F.posexplode("keys").alias("probe", "bucket"))
-    entries = probes.withColumns({"resident": F.col("probe") % PROBES == 0, "visitor": F.lit(True)})
-    verify = partial(_verify, hashing, threshold)
-    return map_tiles(entries, verify, "node long, root long, partners long", block_rows)
+
+def _hash(hashing: CrossPolytopeHash, vectors: np.ndarray) -> pa.Array:
+    keys = matrix_column(hashing.keys(vectors).reshape(len(vectors), -1))
+    sketch = binary_column(sketches(vectors).ravel(), np.arange(len(vectors) + 1) * SKETCH_WORDS)
+    return pa.StructArray.from_arrays([keys, sketch.cast(pa.binary())], ["keys", "sketch"])
+
+
+def _tile_roles(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The row numbers of each tile's residents and of its visitors."""
+    roles = numpy_columns(batch, "resident", "visitor")
+    for start, end in pairwise(tiles):
+        yield [start + np.flatnonzero(role[start:end]) for role in roles]
+
+
+def _screen(limit: int, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
+    """The nodes that meet another whose sketch differs in at most `limit` bits."""
+    bits = flat_values(batch["sketch"], np.uint64)[0].reshape(-1, SKETCH_WORDS)
+    suspect = np.zeros(len(batch), bool)
+    for hosts, guests in _tile_roles(batch, tiles):
+        near = (differences(bits[hosts], bits[guests]) <= limit) & (hosts[:, None] != guests)
+        suspect[hosts[near.any(axis=1)]] = suspect[guests[near.any(axis=0)]] = True
+    yield [batch["node"].filter(suspect)]
 
 
 def _verify(
     hashing: CrossPolytopeHash, threshold: float, batch: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[Columns]:
-    names = "node", "copies", "probe", "resident", "visitor"
-    nodes, copies, probe, resident, visitor = numpy_columns(batch, *names)
+    nodes, copies, crowd, probe = numpy_columns(batch, "node", "copies", "crowd", "probe")
     keys = batch["keys"].flatten().to_numpy().reshape(len(batch), hashing.tables, PROBES)
     vectors = rescaled(padded_matrix(batch["vector"], hashing.dimensions, np.float64))
     norms = np.linalg.norm(vectors, axis=1)
+    # Links within a crowd are counted elsewhere. A vector in none is like a crowd of its own.
+    side = np.where(crowd == NO_CROWD, -1 - np.arange(len(batch)), crowd)
     results = []
-    for start, end in pairwise(tiles):
-        hosts, guests = (start + np.flatnonzero(role[start:end]) for role in (resident, visitor))
+    for hosts, guests in _tile_roles(batch, tiles):
         cosines = vectors[hosts] @ vectors[guests].T / np.outer(norms[hosts], norms[guests])
-        host, guest = np.nonzero((cosines >= threshold) & (hosts[:, None] != guests))
+        host, guest = np.nonzero((cosines >= threshold) & (side[hosts, None] != side[guests]))
         if not len(host):
             continue
+        start = hosts[0]
         table = probe[start] // PROBES
         host, guest = _first_meetings(hosts[host], guests[guest], nodes, keys[:, : table + 1])
         members, roots = local_components(host, guest)

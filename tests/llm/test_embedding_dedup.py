@@ -5,6 +5,7 @@ import pytest
 
 from reelmart.llm.dedup.cross_polytope import CrossPolytopeHash, hadamard, visits
 from reelmart.llm.dedup.embeddings import near_duplicate_vectors
+from reelmart.llm.dedup.sketches import max_differences, sketches
 from tests.comparison import tuples
 from tests.llm.corpus import embeddings, smallest_reachable
 
@@ -28,7 +29,9 @@ def test_links_and_groups_equal_brute_force_around_a_crowd(spark):
     source = np.random.default_rng(0)
     centers = source.normal(size=(60, 48))
     borderline = centers.repeat(8, axis=0) + source.normal(0, 0.33, (480, 48))
-    crowd = centers[0] + source.normal(0, 0.25, (300, 48))
+    # Two overlapping crowds, each tight at its core and loose at its edge.
+    middles = centers[0] + source.normal(0, 0.3, (2, 48)).repeat(200, axis=0)
+    crowd = middles + source.normal(size=(400, 48)) * source.uniform(0.02, 0.35, (400, 1))
     vectors = np.vstack([borderline, crowd, crowd[[0] * 100], 7 * borderline[:20]])
     vectors = source.permutation(vectors)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -39,9 +42,23 @@ def test_links_and_groups_equal_brute_force_around_a_crowd(spark):
     assert tuples(found) == expected
 
 
+def test_a_large_tight_crowd_is_linked_without_comparing_its_members(spark):
+    # Comparing them would take over a billion pairs in every table.
+    noise = "transform(sequence(1, 8), n -> n + hash(id, n) / 1e11)"
+    crowd = spark.range(50_000).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    found = near_duplicate_vectors(crowd).groupBy("n_links", "component_id").count()
+    assert tuples(found) == [(49_999, 0, 50_000)]
+
+
+def test_sketches_rarely_differ_in_more_bits_than_allowed():
+    pairs = np.linalg.qr(np.random.default_rng(6).normal(size=(5000, 40, 2))).Q
+    apart = np.bitwise_count(sketches(pairs[..., 0]) ^ sketches(pairs @ [0.9, 0.19**0.5]))
+    assert 0.002 < np.mean(apart.sum(axis=1) > max_differences(0.9, 0.01)) < 0.015
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
-    alike = [(10, [1e300, 1e300]), (11, [1e-300, 1e-300, 0.0]), (11, [2.0, 2.0]), (None, [1.0, 1.1])]
+    alike = [(10, [1e300, 1e300]), (11, [1e-300, 1e-300, 0.0]), (11, [2, 2]), (None, [1, 1.1])]
     found = near_duplicate_vectors(embeddings(spark, [*enumerate(unusable), *alike, (12, [-1.0])]))
     assert tuples(found) == [
         (None, 3, 10, False),
