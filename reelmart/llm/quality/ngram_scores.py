@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.common.arrays import offsets_of, ranges
-from reelmart.llm.common.tasks import Columns, documents_as_bytes, map_batches, sliced
+from reelmart.llm.common.arrays import binary_column, flat_values, offsets_of, run_starts
+from reelmart.llm.common.tasks import Columns, arrow_schema, documents_as_bytes, map_batches, sliced
 from reelmart.llm.common.tiles import map_tiles
 from reelmart.llm.quality.bloom import LEVEL_COUNTS
 from reelmart.llm.quality.ngram_counts import (
@@ -20,10 +20,13 @@ from reelmart.llm.quality.ngram_counts import (
     shard_of,
     within_text,
 )
-from reelmart.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
-PROBES_PER_TILE = 1_000_000
+
+# Beyond that size, texts ask in bundles of about this many bytes, and a task answers as many keys
+# at once as this many bundles have.
+BUNDLE_BYTES = 4 << 20
+BUNDLES_PER_TILE = 2
 
 # Witten-Bell smoothing gives the shorter context as much weight as the longer one has distinct
 # successors. Heaps' law, factor * count ** exponent, stands in for that number.
@@ -89,40 +92,46 @@ def _score_by_broadcast(docs: DataFrame, model: NgramModel, smoothing: _Smoothin
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
-    order, shards = model.order, model.shards
+    """Deal the texts into bundles, each of which asks once for every distinct n-gram in it.
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sliced(batches):
-            keys, lengths = ngram_keys(batch["text"], order)
-            owners = batch.drop_columns("text").take(np.arange(len(batch)).repeat(lengths * order))
-            keys = keys.ravel()
-            yield *owners.columns, ranges(0, lengths * order), keys, shard_of(keys, shards)
+    A bundle sends each shard its keys in order, so the answers need not repeat them.
+    """
+    order, shards, schema = model.order, model.shards, arrow_schema(_SCORES)
+    size = docs.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BUNDLE_BYTES + 1))
+    bundles = docs.withColumn("bundle", bundle).groupBy("bundle")
+
+    def ask(texts: pa.Table) -> pa.Table:
+        keys = np.sort(ngram_keys(texts["text"], order)[0].ravel())
+        keys = keys[run_starts(keys)]
+        shard = shard_of(keys, shards)
+        firsts = run_starts(shard)
+        asker = np.full(len(firsts), texts["bundle"][0].as_py())
+        packed = binary_column(keys, np.append(firsts, len(keys))).cast(pa.binary())
+        return pa.table({"node": asker, "shard": shard[firsts], "keys": packed})
 
     def answer(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
         for start, end in pairwise(tiles):
-            first_probe = start + batch["resident"][start].as_py()
-            shard, probes = batch[start:first_probe], batch[first_probe:end]
-            found = LoadedShards.from_rows(shard, shards).look_up(probes["key"].to_numpy())
-            yield probes["doc_id"], probes["row"], probes["place"], *found
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            _, levels, counts = (part.to_numpy() for part in batch["found"].flatten().flatten())
-            lengths = batch["found"].value_lengths().to_numpy() // order
-            yield batch["doc_id"], *smoothing.scores(lengths, levels, counts)
-
-    # Row numbers tell repeated ids apart. They are stored, so that a retry cannot change them.
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    places = "doc_id long, row long, place long"
-    probes = materialize(map_batches(numbered, ask, f"{places}, key long, shard long"), "probes")
-    is_probe = F.col("key").isNotNull()
-    entries = probes.unionByName(model.table, allowMissingColumns=True).select(
-        "*",
-        F.col("shard").alias("bucket"),
-        F.xxhash64("row", "place").alias("node"),
-        (~is_probe).alias("resident"),
-        is_probe.alias("visitor"),
-    )
-    answers = map_tiles(entries, answer, f"{places}, level byte, count long", PROBES_PER_TILE)
-    found = F.sort_array(F.collect_list(F.struct("place", "level", "count"))).alias("found")
-    return map_batches(answers.groupBy("doc_id", "row").agg(found), score, _SCORES)
+            first_question = start + batch["resident"][start].as_py()
+            shard, asked = batch[start:first_question], batch[first_question:end]
+            keys, offsets = flat_values(asked["keys"], np.int64)
+            found = LoadedShards.from_rows(shard, shards).look_up(keys)
+            yield asked["node"], asked["shard"], *(binary_column(part, offsets) for part in found)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, lengths = ngram_keys(texts["text"], order)
+        _, which = np.unique(keys.ravel(), return_inverse=True)
+        answers = answers.sort_by("shard")
+        levels = flat_values(answers["levels"].combine_chunks(), np.uint8)[0]
+        counts = flat_values(answers["counts"].combine_chunks(), np.int64)[0]
+        scores = smoothing.scores(lengths, levels[which], counts[which])
+        return pa.table([texts["doc_id"], *scores], schema)
+
+    questions = bundles.applyInArrow(ask, "node long, shard long, keys binary")
+    is_question = F.col("keys").isNotNull()
+    entries = questions.unionByName(model.table, allowMissingColumns=True).fillna({"node": 0})
+    roles = {"bucket": F.col("shard"), "resident": ~is_question, "visitor": is_question}
+    answered = "asker long, shard long, levels binary, counts binary"
+    # The more shards there are, the fewer keys a question holds.
+    answers = map_tiles(entries.withColumns(roles), answer, answered, BUNDLES_PER_TILE * shards)
+    return bundles.cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)

@@ -82,7 +82,7 @@ def test_scores_are_close_to_those_from_exact_counts(model, counts, scores):
 
 
 def test_probing_at_the_shards_gives_the_same_scores(odd_docs, model, scores, monkeypatch):
-    monkeypatch.setattr(ngram_scores, "PROBES_PER_TILE", 5000)
+    monkeypatch.setattr(ngram_scores, "BUNDLE_BYTES", 50_000)
     assert tuples(score_texts(odd_docs, model, max_broadcast_bytes=0)) == scores
 
 
