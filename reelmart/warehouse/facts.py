@@ -5,9 +5,10 @@ key is its natural id, which is unique already: numbering the largest tables wou
 and would not stay stable across incremental loads.
 
 No dimension is broadcast by force. Spark does that below its size threshold, and beyond it the rows
-of hot customers and copies are salted.
+of hot customers, copies, films and stores are salted.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,10 +42,15 @@ def rental_measures(rentals: DataFrame) -> DataFrame:
     )
 
 
-def known_copies(inventory: DataFrame, films: DataFrame, stores: DataFrame) -> DataFrame:
+def known_copies(
+    inventory: DataFrame,
+    films: DataFrame,
+    stores: DataFrame,
+    join: Callable[..., DataFrame] = join_salted,
+) -> DataFrame:
     """The copies whose film and store exist, with the columns of both."""
     copies = inventory.select("inventory_id", "film_id", "store_id")
-    return copies.join(stores, "store_id").join(films, "film_id")
+    return join(join(copies, stores, "store_id", inventory), films, "film_id", inventory)
 
 
 def rental_facts(

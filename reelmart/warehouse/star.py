@@ -187,7 +187,7 @@ class LiveStar(Star):
         check_customer: bool = True,
     ) -> DataFrame:
         films, stores = self.films("rental_rate", *film), self.stores(*store)
-        copies = facts.known_copies(self.shop.inventory, films, stores)
+        copies = facts.known_copies(self.shop.inventory, films, stores, self._join)
         source = self.shop.rentals
         rows = self._with_customer(facts.rental_measures(source), customer, check_customer, source)
         return self._join(rows, copies, "inventory_id", source)
