@@ -4,14 +4,14 @@ from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmart.llm.common.tasks import Columns, text_measures
 from reelmart.llm.dedup.components import with_component_ids
 from reelmart.llm.dedup.pigeonhole import BITS, hamming_links
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import broadcast_if_few, lookup
 from reelmart.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -60,15 +60,19 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, the one with the smallest id, with all its columns.
 
     A null id counts as the largest. Among rows that share an id, a hash of the text decides.
+    Texts are shuffled once at most, and not at all if few rows go.
     """
     doc_id = F.col("doc_id").cast("long")
     key = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("hash"))
     grouped = _group(docs, key, shingle_words, max_distance)
-    survivors = grouped.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    copies = grouped.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
+    surplus = materialize(copies.count().where("count > 1 OR NOT stays"), "surplus")
     keyed = docs.select(key.alias("doc_id"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    once = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(survivors, "doc_id", "left_semi").select("row.*")
+    kept = keyed.join(broadcast_if_few(surplus), "doc_id", "left_anti")
+    if not (repeated := surplus.where("stays")).isEmpty():
+        twins = keyed.join(broadcast_if_few(repeated), "doc_id", "left_semi")
+        kept = kept.unionByName(twins.dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
 
 
 def _group(docs: DataFrame, identity: Column, shingle_words: int, max_distance: int) -> DataFrame:
