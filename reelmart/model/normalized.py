@@ -78,12 +78,7 @@ LOOKUPS = _lookup(
     Field("name", TEXT),
     Field("country_id", BIGINT, nullable=True),
 )
-LOOKUP_KINDS = {
-    "countries": "country",
-    "cities": "city",
-    "languages": "language",
-    "categories": "category",
-}
+LOOKUP_KINDS = by_name(COUNTRIES, CITIES, LANGUAGES, CATEGORIES)
 
 # The files that an export has in place of `addresses` and `films`.
 EXPORT_FILES = by_name(LOOKUPS, ADDRESS_ROWS, FILM_ROWS, FILM_CATEGORIES)

@@ -102,19 +102,19 @@ film_text_versions AS (
 -- The four tables in the export's lookups. `spelling` stands in for the root collation.
 countries AS (
     SELECT lookup_id AS country_id, name AS country, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'country'
+    FROM lookups WHERE kind = 'countries'
 ),
 cities AS (
     SELECT lookup_id AS city_id, name AS city, country_id, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'city'
+    FROM lookups WHERE kind = 'cities'
 ),
 languages AS (
     SELECT lookup_id AS language_id, name, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'language'
+    FROM lookups WHERE kind = 'languages'
 ),
 categories AS (
     SELECT lookup_id AS category_id, name, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'category'
+    FROM lookups WHERE kind = 'categories'
 ),
 film_words AS (
     SELECT film_id, lower(unnest(regexp_extract_all(title, '[\p{L}\p{N}]+'))) AS word,

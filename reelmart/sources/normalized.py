@@ -26,7 +26,7 @@ class NormalizedFolder(TableFolder):
         if name in self._published:
             return self.open(table)
         if name in LOOKUP_KINDS:
-            entries = self.open(LOOKUPS).where(F.col("kind") == LOOKUP_KINDS[name])
+            entries = self.open(LOOKUPS).where(F.col("kind") == name)
             return entries.select("lookup_id", "name", *table.columns[2:]).toDF(*table.columns)
         return self.open(FILM_ROWS if table is FILM_TEXTS else table).select(*table.columns)
 

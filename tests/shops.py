@@ -300,7 +300,7 @@ def awkward_shop(seed: int) -> dict[str, Rows]:
 def _normalized_export(tables: Mapping[str, Rows], draw: "_Dice") -> dict[str, Rows]:
     """Lookups keyed in under several spellings, and the addresses and films that refer to them."""
     ids = draw.ids(40)
-    names = "country", "city", "language", "category", "City"
+    names = "countries", "cities", "languages", "categories", "Cities"
     kinds = {kind: ids[number::5] for number, kind in enumerate(names)}
     countries, cities, languages, categories, _ = kinds.values()
     spellings = ("Été", "ETE", "ete", "ete ", "e-te", "Farce")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from reelmart import cli
 from reelmart.audits import constraints
 from reelmart.maintenance import jobs, references
-from reelmart.model.normalized import BASE_TABLES, NORMALIZED_TABLES
+from reelmart.model.normalized import BASE_TABLES, LOOKUP_KINDS, NORMALIZED_TABLES
 from reelmart.model.shop import SOURCE_TABLES
 from reelmart.plans.jobs import source_load_normalized
 from reelmart.reports import listings
+from reelmart.sources.normalized import NormalizedFolder
 from reelmart.sources.releases import Draft, Release
 from reelmart.sources.shop import NORMALIZED_SOURCE, Shop
 from tests.comparison import lines, tuples
-from tests.shops import rows
+from tests.shops import read_rows, rows
 
 LOOKUPS = {
     "countries": "VALUES (1, 'Canada') t(country_id, country)",
@@ -82,11 +83,17 @@ def test_only_unused_languages_go_while_bridge_rows_go_freely(spark, tables):
     assert draft["film_categories"].isEmpty()
 
 
+def test_every_lookup_row_of_the_sample_lands_in_a_table(spark, samples):
+    export = NormalizedFolder(spark, str(samples / "sf0.001"))
+    sizes = [export[name].count() for name in LOOKUP_KINDS]
+    assert min(sizes) > 0 and sum(sizes) == len(read_rows(samples / "sf0.001", "lookups"))
+
+
 def test_the_command_line_reads_an_export_and_keeps_an_unused_category(
     spark, make_shop, target, configure
 ):
     configure({NORMALIZED_SOURCE: "false"})
-    lookups = rows("lookup_id kind name", (7, "category", "Unused"), (8, "language", "Faloric"))
+    lookups = rows("lookup_id kind name", (7, "categories", "Unused"), (8, "languages", "Faloric"))
     cli.main(["--normalized", "dim_category", make_shop(lookups=lookups), "--target-dir", target])
     assert tuples(Release(spark, target)["dim_category"]) == [(1, 7, "Unused")]
 
@@ -111,7 +118,7 @@ def test_a_fault_runs_along_a_chain_of_stores_and_managers_but_spares_a_sound_pa
     # The manager of each store works at the next, and the last at one that does not exist.
     chain = range(1, 12)
     folder = make_shop(
-        lookups=[{"kind": "city"}],
+        lookups=[{"kind": "cities"}],
         address_rows=[{}],
         stores=rows("store_id manager_staff_id", (50, 50), *((n, n) for n in chain)),
         staff=rows("staff_id store_id", (50, 50), *((n, n + 1) for n in chain)),
