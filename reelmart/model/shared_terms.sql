@@ -99,22 +99,24 @@ film_text_versions AS (
     UNION ALL
     SELECT new_film_id, new_title, new_description, seq, true, triggered FROM real_updates
 ),
--- The four tables in the export's lookups. `spelling` stands in for the root collation.
+-- The export's lookups and their four tables. `spelling` stands in for the root collation, which
+-- treats a stroke through a letter as an accent.
+spelled_lookups AS (
+    SELECT *, translate(lower(strip_accents(name)), 'łø', 'lo') AS spelling FROM lookups
+),
 countries AS (
-    SELECT lookup_id AS country_id, name AS country, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'countries'
+    SELECT lookup_id AS country_id, name AS country, spelling
+    FROM spelled_lookups WHERE kind = 'countries'
 ),
 cities AS (
-    SELECT lookup_id AS city_id, name AS city, country_id, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'cities'
+    SELECT lookup_id AS city_id, name AS city, country_id, spelling
+    FROM spelled_lookups WHERE kind = 'cities'
 ),
 languages AS (
-    SELECT lookup_id AS language_id, name, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'languages'
+    SELECT lookup_id AS language_id, name, spelling FROM spelled_lookups WHERE kind = 'languages'
 ),
 categories AS (
-    SELECT lookup_id AS category_id, name, lower(strip_accents(name)) AS spelling
-    FROM lookups WHERE kind = 'categories'
+    SELECT lookup_id AS category_id, name, spelling FROM spelled_lookups WHERE kind = 'categories'
 ),
 film_words AS (
     SELECT film_id, lower(unnest(regexp_extract_all(title, '[\p{L}\p{N}]+'))) AS word,
