@@ -13,15 +13,17 @@ from reelmart.routines import accounts, rewards, stock
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import Star
 
-# The call's arguments are joined to the entries, because comparing them in a WHERE clause would
-# plan a nested loop. Null-safe equality keeps that join apart from the sum after it, which lets
-# Spark split a hot account.
+# A balance is the totals of the days that have closed, plus the entries of the day itself so far.
+# The call's arguments are joined to these postings, because comparing them in a WHERE clause would
+# plan a nested loop.
 BALANCE_FUNCTION = """
 get_customer_balance(account BIGINT, effective_at TIMESTAMP_NTZ) RETURNS DECIMAL(22, 2)
-RETURN SELECT zeroifnull(sum(entry.owed))
-       FROM (SELECT account AS asked_for, effective_at AS cut_off) AS request
-       JOIN reelmart_ledger AS entry
-         ON entry.customer_id <=> request.asked_for AND entry.posted_at <= request.cut_off
+RETURN SELECT zeroifnull(sum(posting.owed))
+       FROM (SELECT account AS asked_for, effective_at AS cut_off,
+                    explode(array(NULL, to_date(effective_at))) AS open_day) AS request
+       JOIN reelmart_postings AS posting
+         ON posting.customer_id = request.asked_for AND posting.open_day <=> request.open_day
+        AND posting.posted_at <= request.cut_off
 """
 
 IN_STOCK_FUNCTION = """
@@ -105,9 +107,8 @@ def register_sql(shop: Shop, star: Star) -> None:
     only serve the functions.
     """
     register_counts(shop)
-    owed = F.coalesce(accounts.charge(), -F.col("amount"))
     views = {
-        "reelmart_ledger": accounts.ledger(shop).withColumn("owed", owed),
+        "reelmart_postings": accounts.postings(shop),
         "reelmart_customers": shop.rental_customers,
     }
     _define(shop, views | _report_views(shop, star.deferred()), ROUTINES)

@@ -43,6 +43,26 @@ def charge() -> Column:
     return (F.col("rental_rate") + F.col("late_days") * LATE_FEE_PER_DAY).cast(TOTAL)
 
 
+def postings(shop: Shop) -> DataFrame:
+    """What each customer came to owe, summed so that any balance takes few rows of a busy account.
+
+    Every entry counts in two rows: at its own time under its `open_day`, and in its day's total,
+    which has no `open_day` and is posted at the next midnight. A balance is the sum of the rows
+    posted by its time that have either no `open_day` or that time's day.
+    """
+    day = F.to_date("posted_at")
+    midnight = F.date_add(day, 1).cast("timestamp_ntz")
+    at_once = F.struct(day.alias("open_day"), "posted_at")
+    at_closing = F.struct(F.lit(None).cast("date").alias("open_day"), midnight.alias("posted_at"))
+    owed = F.coalesce(charge(), -F.col("amount")).alias("owed")
+    return (
+        ledger(shop)
+        .select("customer_id", F.inline(F.array(at_once, at_closing)), owed)
+        .groupBy("customer_id", "open_day", "posted_at")
+        .agg(F.sum("owed").alias("owed"))
+    )
+
+
 def balances(shop: Shop, effective_at: datetime) -> DataFrame:
     """Each customer's rental fees, late fees, payments and balance up to a time, inclusive."""
     entries = ledger(shop).where(F.col("posted_at") <= wall_clock(effective_at))

@@ -1,14 +1,15 @@
 """Balances, rewards and stock, as jobs and as SQL functions."""
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelmart.plans.sql_interface import register_sql
-from reelmart.routines import jobs
+from reelmart.routines import accounts, jobs
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar
 from tests.comparison import lines, tuples
@@ -37,6 +38,24 @@ def test_late_fee_counts_from_checkout_even_if_the_return_comes_later(spark, cor
     assert lines(balances)[0] == "1 | 2.99 | 2.00 | 2.99 | 2.00"
 
 
+def test_sql_balances_change_exactly_when_an_entry_is_posted(spark, sql, corner_shop):
+    owed = F.coalesce(accounts.charge(), -F.col("amount"))
+    ledger = accounts.ledger(Shop.from_folder(spark, corner_shop))
+    entries = ledger.select("customer_id", "posted_at", owed).collect()
+    asked = {
+        (account, moment - timedelta(microseconds=early))
+        for account, posted, _ in entries
+        for moment in (posted, datetime.fromordinal(posted.toordinal() + 1))
+        for early in (0, 1)
+    }
+    calls = spark.createDataFrame(sorted(asked), "account long, moment timestamp_ntz")
+    answers = sql("SELECT *, get_customer_balance(account, moment) FROM {calls}", calls=calls)
+    assert {(account, moment): balance for account, moment, balance in answers.collect()} == {
+        (account, moment): sum(due for who, at, due in entries if who == account and at <= moment)
+        for account, moment in asked
+    }
+
+
 @pytest.mark.parametrize(("purchases", "amount", "rewarded"), REWARD_CASES)
 def test_rewards_need_strictly_more_than_both_minimums(
     spark, sql, corner_shop, caplog, purchases, amount, rewarded
