@@ -12,6 +12,7 @@ from reelmart.llm.common.arrays import binary_column, ranges, ranks_in_runs
 from reelmart.llm.common.tasks import Columns, documents_as_bytes, local_table, map_batches, sliced
 from reelmart.llm.tokens.encoder import END_ID, ID, Encoder
 from reelmart.operators.joins import broadcast_if_few
+from reelmart.operators.numbering import number_rows
 from reelmart.sources.scratch import materialize
 
 WINDOW = 1024
@@ -25,6 +26,7 @@ def pack_documents(
     window: int = WINDOW,
     depth: int = DEPTH,
     max_padding_share: float = MAX_PADDING_SHARE,
+    order: Column | None = None,
 ) -> DataFrame:
     """Cut every document, with its end id, into pieces, and give each a place in a sequence.
 
@@ -36,12 +38,17 @@ def pack_documents(
     where that takes it, so with a share of 1 none is. Tails of equal length are interchangeable and
     are taken in the order of the input.
 
+    Sequences are numbered by the `order` of the document that opens each, so a mixture stays evenly
+    mixed along them; the shorter tails behind that piece come from anywhere. Without an `order`,
+    sequences with the same combination of lengths are neighbors, which saves a sort and a join.
+
     A null or empty text is just the end id. Repeated rows and rows with null ids are all packed.
     An empty table gives no rows.
     """
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be positive")
-    pieces = materialize(_numbered_pieces(docs, encoder, window), "pieces", "zstd")
+    texts = documents_as_bytes(docs, (F.lit(0) if order is None else order).alias("order"))
+    pieces = materialize(_numbered_pieces(texts, encoder, window), "pieces", "zstd")
     # Tasks have numbered their own pieces, so ranking all pieces takes only their counts, and a
     # length that a third of them share costs one row per task.
     earlier_tasks = Window.partitionBy("length").orderBy("task")
@@ -52,7 +59,8 @@ def pack_documents(
     for length, count in counts.groupBy("length").sum("count").collect():
         histogram[length] = count
 
-    placements = plan_packing(histogram, depth, int(max_padding_share * window))
+    max_padding = int(max_padding_share * window)
+    placements = plan_packing(histogram, depth, max_padding)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     schema = "planned long, first_rank long, count long, position long, stride long"
     plan = F.broadcast(local_table(docs.sparkSession, columns, schema))
@@ -60,7 +68,11 @@ def pack_documents(
     step = F.col("before") + F.col("rank") - F.col("first_rank")
     covers = (F.col("length") == F.col("planned")) & (step >= 0) & (step < F.col("count"))
     position = F.col("position") + step * F.col("stride")
-    return _cut_at_sequence_ends(ranked.join(plan, covers).withColumn("position", position), window)
+    placed = ranked.join(plan, covers).withColumn("position", position)
+    packed = _cut_at_sequence_ends(placed, window)
+    if order is not None and placements:
+        packed = _renumbered(packed, filled=(placements[-1].end + max_padding) // window)
+    return packed.drop("order")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:
@@ -77,9 +89,9 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = EN
     return sequences.select("sequence_id", "length", ids.alias("ids"), offsets)
 
 
-def _numbered_pieces(docs: DataFrame, encoder: Encoder, window: int) -> DataFrame:
+def _numbered_pieces(texts: DataFrame, encoder: Encoder, window: int) -> DataFrame:
     """Pieces of up to `window` ids, with their `rank` among their `task`'s of the same length."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = texts.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         seen = np.zeros(window + 1, np.int64)
@@ -93,12 +105,12 @@ def _numbered_pieces(docs: DataFrame, encoder: Encoder, window: int) -> DataFram
             by_length, ranks = np.argsort(lengths, kind="stable"), seen[lengths]
             ranks[by_length] += ranks_in_runs(lengths[by_length])
             seen += np.bincount(lengths, minlength=window + 1)
-            packed = binary_column(ids, bounds)
-            yield batch["doc_id"].take(rows), starts, lengths, packed, doc_tokens[rows], ranks
+            owners = batch["doc_id"].take(rows), batch["order"].take(rows)
+            yield *owners, starts, lengths, binary_column(ids, bounds), doc_tokens[rows], ranks
 
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, rank long"
-    pieces = map_batches(documents_as_bytes(docs), cut, schema)
-    return pieces.withColumn("task", F.spark_partition_id())
+    owner = f"doc_id long, order {texts.schema['order'].dataType.simpleString()}"
+    schema = f"{owner}, start long, length long, ids binary, doc_tokens long, rank long"
+    return map_batches(texts, cut, schema).withColumn("task", F.spark_partition_id())
 
 
 def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
@@ -115,8 +127,18 @@ def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
         "doc_tokens",
         F.expr(f"(position + skip) div {window}").alias("sequence_id"),
         offset.alias("offset"),
+        "order",
     )
 
 
+def _renumbered(packed: DataFrame, filled: int) -> DataFrame:
+    """Number the `filled` sequences by their opening pieces; an unfilled one stays last."""
+    openers = packed.where(F.col("offset") == 0).select("order", "start", "sequence_id")
+    numbers = number_rows(openers, [F.col("sequence_id") >= filled, *openers.columns], "number")
+    numbers = materialize(numbers.select("sequence_id", "number"), "numbers")
+    renumbered = packed.join(broadcast_if_few(numbers), "sequence_id")
+    return renumbered.withColumn("sequence_id", F.col("number") - 1).select(*packed.columns)
+
+
 def _id_range(ids: Column, start: Column, length: Column) -> Column:
     return F.substring(ids, start.cast("int") * ID.itemsize + 1, length.cast("int") * ID.itemsize)

@@ -31,6 +31,11 @@ class Placement(NamedTuple):
     position: int
     stride: int
 
+    @property
+    def end(self) -> int:
+        """The position just after the last piece."""
+        return self.position + (self.count - 1) * self.stride + self.length
+
 
 def plan_packing(histogram: np.ndarray, depth: int, max_padding: int) -> list[Placement]:
     """Place `histogram[n]` pieces of each length n, up to the window, which is the last index.

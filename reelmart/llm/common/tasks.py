@@ -36,8 +36,8 @@ def text_bytes(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).cast("binary")
 
 
-def documents_as_bytes(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+def documents_as_bytes(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), *more)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Reading a corpus folder, and reporting token ids compactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rowsets import estimated_bytes
@@ -19,6 +20,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if is_one_piece and tasks > 1 else rows
 
 
+def written_order(rows: DataFrame) -> Column:
+    """A key that sorts a Parquet table as Spark wrote it, and any other rows as they come.
+
+    A scan alone does not keep that order, because it takes the largest files first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(origin["file_name"].alias("file"), origin["row_index"].alias("line"))
+
+
 def with_checksums(rows: DataFrame) -> DataFrame:
     """Replace the packed `ids` by their CRC-32, `ids_crc32`."""
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

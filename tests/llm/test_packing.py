@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from reelmart.llm.assembly.nnls import solve_nnls
 from reelmart.llm.assembly.packing import assemble_sequences, pack_documents
 from reelmart.llm.assembly.packing_plan import exact_combinations, plan_packing
+from reelmart.llm.tables import written_order
 from reelmart.llm.tokens.encoder import ID
+from reelmart.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows
 
 
@@ -44,8 +46,12 @@ def test_a_plan_places_each_piece_once_with_little_padding(counts, max_padding,
         end = start + length
 
 
-def test_pieces_give_back_every_document_and_fill_the_sequences(odd_docs, encoder, library_ids):
-    packed = pack_documents(odd_docs, encoder, window=100, max_padding_share=0.03)
+@pytest.mark.parametrize("ordered", [False, True])
+def test_pieces_give_back_every_document_and_fill_the_sequences(
+    odd_docs, encoder, library_ids, ordered
+):
+    order = written_order(odd_docs) if ordered else None
+    packed = pack_documents(odd_docs, encoder, window=100, max_padding_share=0.03, order=order)
     whole = {doc_id: library_ids(text) for doc_id, text, *_ in odd_rows()}
     covered, sequences = Counter(), defaultdict(list)
     for piece in packed.orderBy("sequence_id", "offset").collect():
@@ -71,5 +77,17 @@ def test_tails_that_fit_badly_are_cut_only_on_demand(spark, encoder, share, sequ
     assert all(len(p.ids) == 4 * p.length and p.offset + p.length <= 10 for p in packed)
 
 
+def test_filled_sequences_follow_the_order_in_which_a_table_was_written(spark, encoder):
+    docs = documents(spark, [" ".join(map(str, range(number))) for number in range(90)])
+    ascending = docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    stored = materialize(ascending, "docs")
+    assert [row.doc_id for row in stored.collect()] != list(range(90))
+    packed = pack_documents(stored, encoder, window=32, order=written_order(stored))
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    *filled, _ = [(piece.doc_id, piece.start) for piece in pieces if piece.offset == 0]
+    assert filled == sorted(filled)
+    assert pieces[-1].offset + pieces[-1].length < 32
+
+
 def test_an_empty_table_gives_no_pieces(no_docs, encoder):
     assert pack_documents(no_docs, encoder, window=16).collect() == []
