@@ -14,7 +14,7 @@ from reelmart.llm.assembly.packing import pack_documents
 from reelmart.llm.dedup.simhash import drop_near_duplicates
 from reelmart.llm.quality.language import keep_languages, train_language_model
 from reelmart.llm.quality.toxicity import drop_toxic, learn_lexicon
-from reelmart.llm.tables import read_table
+from reelmart.llm.tables import read_table, written_order
 from reelmart.llm.tokens.encoder import BYTE_BPE_FILE, Encoder, tokenizer_file
 from reelmart.sources.scratch import materialize
 
@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, each with its place, its ids and their checksum."""
-    pieces = pack_documents(docs, Encoder(tokenizer_file(BYTE_BPE_FILE)))
+    """The pieces of the training sequences, each with its place, its ids and their checksum.
+
+    Sequences are numbered in the order in which the mixture was written.
+    """
+    pieces = pack_documents(docs, Encoder(tokenizer_file(BYTE_BPE_FILE)), order=written_order(docs))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
