@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmart.llm import jobs
+from reelmart.llm.assembly.mixing import mix_documents
 from reelmart.llm.tables import read_table
 from reelmart.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose, table, with_clashing_columns
@@ -32,10 +33,10 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, target, li
     write_corpus(spark, target, rows + blanks + copies, labels)
 
     docs = given = read_table(spark, target, "documents")
-    kept = []
+    kept, stored = [], {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
-        docs = materialize(stage(spark, docs, target), name)
+        docs = stored[name] = materialize(stage(spark, docs, target), name)
         kept.append(sorted(row.doc_id for row in docs.collect()))
     clean = [number for number in range(300) if number % 10]
     assert kept[0] == sorted([*clean, 3, 400, 401, 402, 500, 501])
@@ -44,6 +45,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, target, li
     assert set(clean[:27]) < set(kept[3]) < set(clean) and len(kept[3]) > 200
     tokens = dict(docs.groupBy("doc_id").sum("length").collect())
     assert tokens == {number: len(library_ids(rows[number][1])) for number in kept[3]}
+    mixture = [row.doc_id for row in mix_documents(stored["simhash_near_dedup"]).collect()]
+    *filled, _ = [row.doc_id for row in docs.where("offset = 0").orderBy("sequence_id").collect()]
+    assert filled == sorted(filled, key=mixture.index)
 
 
 def test_an_empty_corpus_passes_through(spark, target):
