@@ -18,14 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelmart.llm.common.arrays import (
-    binary_column,
-    flat_values,
-    offsets_of,
-    ranges,
-    run_starts,
-    scramble,
-)
+from reelmart.llm.common.arrays import flat_values, offsets_of, ranges, run_starts, scramble
+from reelmart.llm.common.planes import pack_small, pack_sorted, unpack_small, unpack_sorted
 from reelmart.llm.common.tasks import Columns, arrow_schema, map_batches, sliced, text_bytes
 from reelmart.llm.quality.bloom import build_filter, read_levels
 from reelmart.sources.scratch import materialize
@@ -160,10 +154,10 @@ def _tally(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         held.clear()
         keys.sort()
         firsts = run_starts(keys)
-        keys, counts = keys[firsts], np.diff(firsts, append=len(keys)).astype(np.uint32)
+        keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
         shard = shard_of(keys, shards)
         offsets = np.append(run_starts(shard), len(keys))
-        return shard[offsets[:-1]], binary_column(keys, offsets), binary_column(counts, offsets)
+        return shard[offsets[:-1]], pack_sorted(keys, offsets), pack_small(counts, offsets)
 
     for batch in sliced(batches):
         keys, lengths = ngram_keys(batch["text"], order)
@@ -177,8 +171,8 @@ def _tally(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _build_shard(batches: Iterator[pa.RecordBatch]) -> tuple:
     keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.concatenate([keys, flat_values(batch["keys"], np.int64)[0]])
-        counts = np.concatenate([counts, flat_values(batch["counts"], np.uint32)[0]])
+        keys = np.concatenate([keys, unpack_sorted(batch["keys"])[0]])
+        counts = np.concatenate([counts, unpack_small(batch["counts"])[0]])
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
         keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)

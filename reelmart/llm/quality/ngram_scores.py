@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.common.arrays import binary_column, flat_values, offsets_of, run_starts
+from reelmart.llm.common.planes import pack_small, pack_sorted, unpack_small, unpack_sorted
 from reelmart.llm.common.tasks import Columns, arrow_schema, documents_as_bytes, map_batches, sliced
 from reelmart.llm.common.tiles import map_tiles
 from reelmart.llm.quality.bloom import LEVEL_COUNTS
@@ -107,23 +108,24 @@ def _score_at_shards(docs: DataFrame, model: NgramModel, smoothing: _Smoothing)
         shard = shard_of(keys, shards)
         firsts = run_starts(shard)
         asker = np.full(len(firsts), texts["bundle"][0].as_py())
-        packed = binary_column(keys, np.append(firsts, len(keys))).cast(pa.binary())
+        packed = pack_sorted(keys, np.append(firsts, len(keys))).cast(pa.binary())
         return pa.table({"node": asker, "shard": shard[firsts], "keys": packed})
 
     def answer(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
         for start, end in pairwise(tiles):
             first_question = start + batch["resident"][start].as_py()
             shard, asked = batch[start:first_question], batch[first_question:end]
-            keys, offsets = flat_values(asked["keys"], np.int64)
-            found = LoadedShards.from_rows(shard, shards).look_up(keys)
-            yield asked["node"], asked["shard"], *(binary_column(part, offsets) for part in found)
+            keys, offsets = unpack_sorted(asked["keys"])
+            levels, counts = LoadedShards.from_rows(shard, shards).look_up(keys)
+            found = binary_column(levels, offsets), pack_small(counts, offsets)
+            yield asked["node"], asked["shard"], *found
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, lengths = ngram_keys(texts["text"], order)
         _, which = np.unique(keys.ravel(), return_inverse=True)
         answers = answers.sort_by("shard")
         levels = flat_values(answers["levels"].combine_chunks(), np.uint8)[0]
-        counts = flat_values(answers["counts"].combine_chunks(), np.int64)[0]
+        counts = unpack_small(answers["counts"].combine_chunks())[0]
         scores = smoothing.scores(lengths, levels[which], counts[which])
         return pa.table([texts["doc_id"], *scores], schema)
 
