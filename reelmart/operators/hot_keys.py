@@ -1,6 +1,7 @@
 """Finding the keys that hold a large part of a table, and joining on them without a straggler."""
 
 import math
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ MAX_SALTED_KEYS = 100
 # A table with fewer bytes than this per row of one group is too small to be worth a sample.
 BYTES_PER_ROW = 100
 
+Join = Callable[[DataFrame, DataFrame, str, DataFrame], DataFrame]
+
 
 def crowded_values(rows: DataFrame, value: Column, most: int) -> dict[int, int]:
     """The `most` frequent values with too many rows, and into how many pieces to cut each.
@@ -52,5 +55,10 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, source: DataFrame)
     return dealt.join(copied, [key, "_salt"]).drop("_salt")
 
 
+def join_plain(rows: DataFrame, table: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """Stands in for `join_salted` in views, which must read nothing until they are queried."""
+    return rows.join(table, key)
+
+
 def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))

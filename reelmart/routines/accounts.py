@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import days_rented, month_key, wall_clock
 from reelmart.functions.money import as_total
 from reelmart.model.tables import MONEY, TOTAL
+from reelmart.operators.hot_keys import Join, join_plain, join_salted
 from reelmart.routines.loans import film_rentals
 from reelmart.sources.shop import Shop
 
 LATE_FEE_PER_DAY = Decimal("1.00")
 
 
-def ledger(shop: Shop) -> DataFrame:
+def ledger(shop: Shop, join: Join = join_salted) -> DataFrame:
     """One entry per rental and payment: `customer_id`, `posted_at` and the amounts that apply.
 
     A rental has a `rental_rate` and `late_days`, both posted at checkout even if the return comes
     much later. An open rental has no late days. A payment has an `amount`.
     """
     beyond_term = days_rented().cast("long") - F.col("rental_duration")
-    charges = film_rentals(shop, "rental_rate", "rental_duration").select(
+    charges = film_rentals(shop, "rental_rate", "rental_duration", join=join).select(
         "customer_id",
         F.col("rental_date").alias("posted_at"),
         "rental_rate",
@@ -56,7 +57,7 @@ def postings(shop: Shop) -> DataFrame:
     at_closing = F.struct(F.lit(None).cast("date").alias("open_day"), midnight.alias("posted_at"))
     owed = F.coalesce(charge(), -F.col("amount")).alias("owed")
     return (
-        ledger(shop)
+        ledger(shop, join_plain)
         .select("customer_id", F.inline(F.array(at_once, at_closing)), owed)
         .groupBy("customer_id", "open_day", "posted_at")
         .agg(F.sum("owed").alias("owed"))

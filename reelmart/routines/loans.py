@@ -1,17 +1,19 @@
-"""Rentals with the copy and film that they lend."""
+"""Rentals with the copy and film that they lend. Hot copies and films are salted."""
 
 from pyspark.sql import Column, DataFrame
 
+from reelmart.operators.hot_keys import Join, join_salted
 from reelmart.sources.shop import Shop
 
 
 def copy_rentals(shop: Shop) -> DataFrame:
     """The rentals whose copy exists, with its `film_id` and `store_id`."""
-    return shop.rentals.join(shop.inventory.drop("last_update"), "inventory_id")
+    copies = shop.inventory.drop("last_update")
+    return join_salted(shop.rentals, copies, "inventory_id", shop.rentals)
 
 
-def film_rentals(shop: Shop, *film_columns: Column | str) -> DataFrame:
+def film_rentals(shop: Shop, *film_columns: Column | str, join: Join = join_salted) -> DataFrame:
     """The rentals whose copy and film exist, with `film_id`, `store_id` and the film's columns."""
     films = shop.films.select("film_id", *film_columns)
-    copies = shop.inventory.drop("last_update").join(films, "film_id")
-    return shop.rentals.join(copies, "inventory_id")
+    copies = join(shop.inventory.drop("last_update"), films, "film_id", shop.inventory)
+    return join(shop.rentals, copies, "inventory_id", shop.rentals)

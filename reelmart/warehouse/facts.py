@@ -8,7 +8,6 @@ No dimension is broadcast by force. Spark does that below its size threshold, an
 of hot customers, copies, films and stores are salted.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key, days_rented
 from reelmart.model.star import FACT_RENTAL
-from reelmart.operators.hot_keys import join_salted
+from reelmart.operators.hot_keys import Join, join_salted
 from reelmart.operators.joins import follow
 
 
@@ -43,10 +42,7 @@ def rental_measures(rentals: DataFrame) -> DataFrame:
 
 
 def known_copies(
-    inventory: DataFrame,
-    films: DataFrame,
-    stores: DataFrame,
-    join: Callable[..., DataFrame] = join_salted,
+    inventory: DataFrame, films: DataFrame, stores: DataFrame, join: Join = join_salted
 ) -> DataFrame:
     """The copies whose film and store exist, with the columns of both."""
     copies = inventory.select("inventory_id", "film_id", "store_id")

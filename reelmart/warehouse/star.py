@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.star import STAR_TABLES
-from reelmart.operators.hot_keys import join_salted
+from reelmart.operators.hot_keys import join_plain, join_salted
 from reelmart.sources.releases import Release
 from reelmart.sources.scratch import materialize
 from reelmart.sources.shop import Shop
@@ -143,6 +143,7 @@ class LiveStar(Star):
         self.shop = shop
         self._whole_calendar = whole_calendar
         self._lazy = lazy
+        self._join = join_plain if lazy else join_salted
 
     @cached_property
     def _span(self) -> Span:
@@ -212,9 +213,6 @@ class LiveStar(Star):
             return self._join(rows, self.customers(*columns), "customer_id", source)
         return rows.withColumnRenamed("customer_id", "customer_key")
 
-    def _join(self, rows: DataFrame, table: DataFrame, key: str, source: DataFrame) -> DataFrame:
-        return rows.join(table, key) if self._lazy else join_salted(rows, table, key, source)
-
 
 def _keyed_by_id(rows: DataFrame, entity: str, columns: Columns) -> DataFrame:
     return rows.select(F.col(f"{entity}_id").alias(f"{entity}_key"), f"{entity}_id", *columns)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelmart.operators.hot_keys import MAX_GROUP_ROWS
 from reelmart.plans.sql_interface import register_sql
-from reelmart.routines import accounts, jobs
+from reelmart.routines import accounts, jobs, loans
 from reelmart.sources.shop import Shop
 from reelmart.warehouse.star import LiveStar
 from tests.comparison import lines, tuples
@@ -56,6 +57,16 @@ def test_sql_balances_change_exactly_when_an_entry_is_posted(spark, sql, corner_
     }
 
 
+@pytest.mark.parametrize("build", [loans.copy_rentals, loans.film_rentals, accounts.ledger])
+def test_salting_hot_copies_and_films_changes_no_row(spark, awkward_shop, configure, build):
+    shop = Shop.from_folder(spark, awkward_shop)
+    plain = build(shop)
+    configure({MAX_GROUP_ROWS: "1"})
+    salted = build(shop)
+    assert not salted.sameSemantics(plain)
+    assert (salted.columns, tuples(salted)) == (plain.columns, tuples(plain))
+
+
 @pytest.mark.parametrize(("purchases", "amount", "rewarded"), REWARD_CASES)
 def test_rewards_need_strictly_more_than_both_minimums(
     spark, sql, corner_shop, caplog, purchases, amount, rewarded
