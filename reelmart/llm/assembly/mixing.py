@@ -10,10 +10,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.assembly.pfair import Turn, one_period, whole_shares
+from reelmart.llm.assembly.pfair import timetable, whole_shares
 from reelmart.llm.common.tasks import local_table
 from reelmart.sources.scratch import materialize
 
@@ -25,8 +25,7 @@ POOLED = "(small sources)"
 
 Source = str | None
 
-_SOURCES = "name string, number long, total long, share long, weight double"
-_TURNS = "number long, turn long, release long, deadline long, slot long"
+_SOURCES = "stream binary, total long, quota long, share string, weight double"
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,6 @@ class Recipe:
     With `weights`, other sources are left out, and the mixture ends when a source has been used
     `max_epochs` times. Without, weights follow size ** `size_exponent` and aim at the size of the
     corpus, except that no source is asked for more than `max_epochs` times what it has.
-
-    Weights are kept to one part in `pfair.MAX_PERIOD`. A source whose derived weight is rounded up
-    beyond what it has leaves its last slots empty.
     """
 
     weights: Mapping[Source, float] | None = None
@@ -99,24 +95,33 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe, size: Column | None)
     size = F.greatest(F.octet_length("text") if size is None else size, F.lit(1)).cast("long")
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 1)
     rows = docs.select(source, size.alias("size"), lot.alias("lot"), carried.alias("carried"))
-    streams, totals = _lay_out(rows.withColumn("stream", F.col("source")))
+    rows = rows.withColumn("stream", F.col("source"))
+    streams, totals = _lay_out(rows)
     if recipe.weights is None and totals.count() > MAX_STREAMS:
-        streams, totals = _lay_out(_pool_small_sources(rows, totals))
-    sizes = dict(totals.orderBy("stream").collect())
-    shares, slots = recipe.shares_and_slots(sizes)
-    sources, turns = _timetable(docs.sparkSession, sizes, shares)
-
-    period_start = F.expr("block div share") * sum(shares)
-    times = [(period_start + F.col(name)).alias(name) for name in ("release", "deadline", "slot")]
+        streams, totals = _lay_out(_pool_small_sources(rows.drop("stream"), totals))
+    stream = F.coalesce(F.concat(F.lit("+"), "stream"), F.lit("")).cast("binary")
+    found = totals.select("stream", "size", stream).collect()
+    shares, slots = recipe.shares_and_slots({row[0]: row[1] for row in found})
+    period = sum(shares)
+    columns = [
+        [row[2] for row in found],
+        [row[1] for row in found],
+        [-(-slots * share // period) for share in shares],
+        [str(share) for share in shares],
+        [share / period for share in shares],
+    ]
+    sources = local_table(docs.sparkSession, columns, _SOURCES)
+
+    times = "release", "deadline", "slot"
     return (
-        streams.join(F.broadcast(sources), F.col("stream").eqNullSafe(F.col("name")))
+        streams.withColumn("stream", stream)
+        .join(F.broadcast(sources), "stream")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("offset", F.col("offset") + F.col("epoch") * F.col("total"))
         .withColumn("block", F.expr(f"offset div {recipe.block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(turns), ["number", "turn"])
+        .where(F.col("block") < F.col("quota"))
+        .join(timetable(sources, period).where(F.col("slot") < slots), ["stream", "block"])
         .select("carried", "source", "weight", "size", "epoch", "offset", "block", *times)
-        .where(F.col("slot") < slots)
     )
 
 
@@ -147,13 +152,3 @@ def _pool_small_sources(rows: DataFrame, totals: DataFrame) -> DataFrame:
 def _size_before(group: str, *order: str) -> Column:
     so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
-
-
-def _timetable(
-    spark: SparkSession, sizes: dict[Source, int], shares: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    """The streams and the turns of one period. Neither grows with the corpus."""
-    weights = np.array(shares) / max(sum(shares), 1)
-    sources = [list(sizes), np.arange(len(sizes)), list(sizes.values()), shares, weights]
-    turns = np.array(one_period(shares), np.int64).reshape(-1, len(Turn._fields)).T
-    return local_table(spark, sources, _SOURCES), local_table(spark, turns, _TURNS)

@@ -4,52 +4,145 @@ A source with the share w of all slots must place its block j, counted from 0, i
 release floor(j / w) up to but not including its deadline ceil((j + 1) / w). Earliest deadline first
 always manages that. After any t slots, each source is then less than one block away from w * t.
 
-With whole shares of a period, the order repeats every period. One period thus tells the slot of
-every block, however long the mixture is.
+To find that order in parallel, time is cut into spans:
+
+1. Each span is filled with only the blocks released in it. A block that does not fit even then
+   cannot be placed before the next span.
+2. A block that is due by the end of its earliest span stays there. The others, at most one per
+   source and span, get the room that is left in the spans, again by earliest deadline.
+3. Each span now knows its blocks and orders them.
+
+The result is that of a single pass over all slots, whatever the length of a span.
 """
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
+from itertools import batched, count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-MAX_PERIOD = 100_000
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelmart.llm.common.tasks import Columns, map_batches
+from reelmart.sources.scratch import materialize
 
-class Turn(NamedTuple):
-    """The `slot` of a source's block number `turn` within a period."""
+MAX_SPAN = 65_536
+ROWS_AT_ONCE = 10_000
+
+# The deadline of a block whose weight is so small that no 64-bit slot number reaches it.
+_NEVER = 2**63 - 1
+_BLOCKS = "deadline long, stream binary, block long, release long"
+
+
+class Block(NamedTuple):
+    """Blocks sort by urgency. Equal deadlines go to the stream that sorts first."""
 
-    source: int
-    turn: int
-    release: int
     deadline: int
-    slot: int
+    stream: bytes
+    block: int
+    release: int
 
+    @classmethod
+    def of(cls, stream: bytes, block: int, share: int, period: int) -> "Block":
+        deadline = -(-(block + 1) * period // share)
+        return cls(min(deadline, _NEVER), stream, block, block * period // share)
 
-def whole_shares(weights: Sequence[float], max_period: int = MAX_PERIOD) -> list[int]:
-    """Whole numbers in the proportions of positive weights.
 
-    They are exact if their sum can be `max_period` or less. Otherwise each is its nearest share of
-    `max_period`, and at least 1.
-    """
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in exactly the proportions of positive weights."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), max_period)
-    return [max(round(weight / total * period), 1) for weight in exact]
-
-
-def one_period(shares: Sequence[int]) -> list[Turn]:
-    """The turns of a period in slot order. Equal deadlines go to the earlier source."""
-    period = sum(shares)
-    unreleased = [(0, source, 0) for source in range(len(shares))]
-    released, turns = [], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            release, source, turn = heapq.heappop(unreleased)
-            deadline = -(-(turn + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source, turn, release))
-        deadline, source, turn, release = heapq.heappop(released)
-        turns.append(Turn(source, turn, release, deadline, slot))
-        heapq.heappush(unreleased, ((turn + 1) * period // shares[source], source, turn + 1))
-    return turns
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
+
+
+def earliest_deadline_first(
+    arrivals: Iterable[tuple[int, Block]], times: Iterable[int]
+) -> Iterator[tuple[int, Block]]:
+    """Give each time to the most urgent block that has arrived by then. Both must ascend."""
+    arrivals, waiting = iter(arrivals), []
+    coming = next(arrivals, None)
+    for time in times:
+        while coming and coming[0] <= time:
+            heapq.heappush(waiting, coming[1])
+            coming = next(arrivals, None)
+        if waiting:
+            yield time, heapq.heappop(waiting)
+        elif not coming:
+            return
+
+
+def timetable(streams: DataFrame, period: int) -> DataFrame:
+    """The `release`, `deadline` and `slot` of each `block` below the `quota` of each `stream`.
+
+    A stream, named by bytes, gets `share` of every `period` slots. A share that is too large for
+    64 bits can be given as a string of digits.
+    """
+    sources, slots = streams.agg(F.count("*"), F.sum("quota")).first()
+    # This length makes a span about as much work as handing out the room of all spans.
+    length = min(math.isqrt(sources * (slots or 0)) + 1, MAX_SPAN)
+    released_in = F.expr(f"release div {length}")
+    trial = _fill_spans(_blocks(streams, period, length).withColumn("span", released_in), length)
+    earliest = F.least(F.expr(f"slot div {length}"), released_in + 1)
+    blocks = materialize(trial.select(earliest.alias("span"), *Block._fields), "blocks")
+    is_due = F.col("deadline") <= (F.col("span") + 1) * length
+    taken = dict(blocks.where(is_due).groupBy("span").count().collect())
+    others = _hand_out_room(blocks.where(~is_due), taken, length)
+    return materialize(_fill_spans(blocks.where(is_due).unionByName(others), length), "timetable")
+
+
+def _blocks(streams: DataFrame, period: int, length: int) -> DataFrame:
+    def expand(runs: Iterator[tuple]) -> Iterator[tuple]:
+        for stream, share, quota, first in runs:
+            for block in range(first, min(first + length, quota)):
+                yield Block.of(stream, block, int(share), period)
+
+    first = F.explode(F.sequence(F.lit(0), F.col("quota") - 1, F.lit(length))).alias("first")
+    runs = streams.where("quota > 0").select("stream", F.col("share").cast("string"), "quota", first)
+    return _map_rows(_dealt_by(runs, "stream", "first"), expand, _BLOCKS)
+
+
+def _fill_spans(blocks: DataFrame, length: int) -> DataFrame:
+    """Give each block a `slot` from the start of its `span` on, past the end if there is no room."""
+
+    def fill(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for span, members in groupby(rows, itemgetter(0)):
+            arrivals = ((block.release, block) for block in (Block(*row[1:]) for row in members))
+            for slot, block in earliest_deadline_first(arrivals, count(span * length)):
+                yield slot, *block
+
+    spans = _dealt_by(blocks.select("span", *Block._fields), "span")
+    return _map_rows(spans.sortWithinPartitions("span", "release"), fill, f"slot long, {_BLOCKS}")
+
+
+def _hand_out_room(blocks: DataFrame, taken: dict[int, int], length: int) -> DataFrame:
+    """Move each block from its earliest `span` to the one in which its turn comes."""
+
+    def hand_out(rows: Iterator[tuple]) -> Iterator[tuple]:
+        room = (span for span in count() for _ in range(length - taken.get(span, 0)))
+        arrivals = ((row[0], Block(*row[1:])) for row in rows)
+        return ((span, *block) for span, block in earliest_deadline_first(arrivals, room))
+
+    in_order = blocks.select("span", *Block._fields).repartition(1).sortWithinPartitions("span")
+    return _map_rows(in_order, hand_out, f"span long, {_BLOCKS}")
+
+
+def _dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows are narrow for the work they cause, so Spark must not merge their partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _map_rows(
+    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """`map_batches` on tuples of Python values, whose integers cannot overflow."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return (list(map(list, zip(*some))) for some in batched(work(given), ROWS_AT_ONCE))
+
+    return map_batches(rows, run, schema)

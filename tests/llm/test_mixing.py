@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.assembly import mixing
 from reelmart.llm.assembly.mixing import Recipe, mix_documents, schedule_mixture
-from reelmart.llm.assembly.pfair import one_period, whole_shares
+from reelmart.llm.assembly.pfair import Block, earliest_deadline_first, timetable, whole_shares
 from tests.comparison import tuples
 from tests.llm.corpus import DOCUMENTS, table
 
@@ -21,20 +21,62 @@ def one_byte_documents(spark, sizes):
     return table(spark, [(n, "x", None, source) for n, source in enumerate(sources)], DOCUMENTS)
 
 
+def in_one_pass(shares):
+    period = sum(shares)
+    blocks = [
+        Block.of(bytes([source]), block, share, period)
+        for source, share in enumerate(shares)
+        for block in range(share)
+    ]
+    arrivals = sorted((block.release, block) for block in blocks)
+    return list(earliest_deadline_first(arrivals, range(period)))
+
+
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=8))
 def test_every_prefix_is_within_one_block_of_the_weights(shares):
     period, placed = sum(shares), np.zeros(len(shares), int)
-    for slot, turn in enumerate(one_period(shares)):
-        assert turn.release <= turn.slot == slot < turn.deadline
-        assert turn.turn == placed[turn.source]
-        placed[turn.source] += 1
+    for slot, (given_slot, turn) in enumerate(in_one_pass(shares)):
+        assert turn.release <= given_slot == slot < turn.deadline
+        assert turn.block == placed[turn.stream[0]]
+        placed[turn.stream[0]] += 1
         assert np.abs(placed * period - (slot + 1) * np.array(shares)).max() < period
     assert placed.tolist() == shares
 
 
-def test_shares_are_exact_where_they_can_be_and_never_zero():
+@pytest.mark.parametrize(
+    "shares", [[997, 601, 89, 13, 2, 1], [1] * 60 + [700, 7], [3000 // n**2 for n in range(1, 50)]]
+)
+def test_spans_give_the_order_of_a_single_pass(spark, shares):
+    rows = [(bytes([source]), share, share) for source, share in enumerate(shares)]
+    found = timetable(table(spark, rows, "stream binary, share long, quota long"), sum(shares))
+    assert [(row.slot, row[1:]) for row in found.orderBy("slot").collect()] == in_one_pass(shares)
+
+
+def test_shares_are_exact_and_never_zero():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert whole_shares([1, 1e-9], max_period=100) == [100, 1]
+    assert whole_shares([1, 1e-9]) == [10**9, 1]
+
+
+def test_a_long_mixture_holds_the_whole_quota_of_every_source(spark):
+    sizes = {"large": 140_001, None: 27} | {f"site {n}": 1 + n % 2 for n in range(4000)}
+    recipe, slots = Recipe(size_exponent=1, block_size=1), sum(sizes.values())
+    drawn = schedule_mixture(one_byte_documents(spark, sizes), recipe).collect()
+    assert len(drawn) == slots
+    assert Counter(row.source for row in drawn) == sizes
+    assert sorted(row.slot for row in drawn) == list(range(slots))
+    for row in drawn:
+        quota = sizes[row.source]
+        assert row.weight == quota / slots
+        assert row.block * slots // quota == row.release <= row.slot
+        assert row.slot < row.deadline == -(-(row.block + 1) * slots // quota)
+
+
+def test_given_weights_may_need_shares_beyond_64_bits(spark):
+    docs = one_byte_documents(spark, {"web": 40, "books": 40, "rare": 5})
+    recipe = Recipe({"web": 2 / 3, "books": 1 / 3, "rare": 1e-30}, block_size=1)
+    drawn = schedule_mixture(docs, recipe).collect()
+    assert sorted(row.slot for row in drawn) == list(range(60))
+    assert Counter(row.source for row in drawn) == {"web": 40, "books": 20}
 
 
 def test_a_mixture_keeps_its_weights_until_a_source_runs_out(spark):
