@@ -9,7 +9,6 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +18,6 @@ from reelmart.sources.scratch import materialize
 
 MIN_LANES = 512
 
-# Without given weights, the sources beyond this many largest share one stream and one weight.
-MAX_STREAMS = 10_000
-POOLED = "(small sources)"
-
 Source = str | None
 
 _SOURCES = "stream binary, total long, quota long, share string, weight double"
@@ -34,7 +29,8 @@ class Recipe:
 
     With `weights`, other sources are left out, and the mixture ends when a source has been used
     `max_epochs` times. Without, weights follow size ** `size_exponent` and aim at the size of the
-    corpus, except that no source is asked for more than `max_epochs` times what it has.
+    corpus, except that no source is asked for more than `max_epochs` times what it has. Every source
+    has a weight of its own, however many there are.
     """
 
     weights: Mapping[Source, float] | None = None
@@ -49,19 +45,6 @@ class Recipe:
         if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError("weights must be finite and not negative")
 
-    def shares_and_slots(self, sizes: Mapping[Source, int]) -> tuple[list[int], int]:
-        """The slots per period of each source, and the length of the mixture in slots."""
-        supply = [-(-size * self.max_epochs // self.block_size) for size in sizes.values()]
-        if self.weights is not None:
-            shares = whole_shares([self.weights[source] for source in sizes])
-            period = sum(shares)
-            ends = (blocks * period // share for blocks, share in zip(supply, shares, strict=True))
-            return shares, min(ends, default=0)
-        damped = np.array(list(sizes.values()), float) ** self.size_exponent
-        wanted = np.ceil(damped / damped.sum() * sum(sizes.values()) / self.block_size)
-        blocks = np.minimum(wanted, supply).astype(np.int64).tolist()
-        return whole_shares(blocks), sum(blocks)
-
 
 def schedule_mixture(
     docs: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None
@@ -95,29 +78,22 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe, size: Column | None)
     size = F.greatest(F.octet_length("text") if size is None else size, F.lit(1)).cast("long")
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 1)
     rows = docs.select(source, size.alias("size"), lot.alias("lot"), carried.alias("carried"))
-    rows = rows.withColumn("stream", F.col("source"))
-    streams, totals = _lay_out(rows)
-    if recipe.weights is None and totals.count() > MAX_STREAMS:
-        streams, totals = _lay_out(_pool_small_sources(rows.drop("stream"), totals))
-    stream = F.coalesce(F.concat(F.lit("+"), "stream"), F.lit("")).cast("binary")
-    found = totals.select("stream", "size", stream).collect()
-    shares, slots = recipe.shares_and_slots({row[0]: row[1] for row in found})
-    period = sum(shares)
-    columns = [
-        [row[2] for row in found],
-        [row[1] for row in found],
-        [-(-slots * share // period) for share in shares],
-        [str(share) for share in shares],
-        [share / period for share in shares],
-    ]
-    sources = local_table(docs.sparkSession, columns, _SOURCES)
-
+    rows = rows.withColumn("lane", _lane(rows))
+    lanes = rows.groupBy("lane").agg(F.sum("size").alias("size"))
+    lanes = materialize(lanes.withColumn("before", _size_before("lane.source", "lane")), "lanes")
+    totals = lanes.groupBy("lane.source").agg(F.sum("size").alias("total"))
+    apportion = _quotas_by_size if recipe.weights is None else _quotas_by_weight
+    sources, period, slots = apportion(totals.withColumn("stream", _stream("source")), recipe)
+
+    # Rows meet their source through their lane, so a large source is not joined in one task.
+    lanes = lanes.drop("size").withColumn("stream", _stream("lane.source")).join(sources, "stream")
+    offset = F.col("epoch") * F.col("total") + F.col("before") + F.col("within")
     times = "release", "deadline", "slot"
     return (
-        streams.withColumn("stream", stream)
-        .join(F.broadcast(sources), "stream")
+        rows.withColumn("within", _size_before("lane", "lot", "size"))
+        .join(lanes, "lane")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .withColumn("offset", F.col("offset") + F.col("epoch") * F.col("total"))
+        .withColumn("offset", offset)
         .withColumn("block", F.expr(f"offset div {recipe.block_size}"))
         .where(F.col("block") < F.col("quota"))
         .join(timetable(sources, period).where(F.col("slot") < slots), ["stream", "block"])
@@ -125,28 +101,49 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe, size: Column | None)
     )
 
 
-def _lay_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add each row's `offset` in its `stream`, in the order of `lot`; also give each stream's size.
-
-    A stream is split into lanes by ranges of `lot`, so the largest still spreads over all tasks.
-    """
+def _lane(rows: DataFrame) -> Column:
+    """A source is split into lanes by ranges of `lot`, so the largest spreads over all tasks."""
     count = max(MIN_LANES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    lane = F.struct("stream", F.expr(f"lot div {2**63 // count}").alias("number"))
-    rows = rows.withColumn("lane", lane)
-    size = F.sum("size").alias("size")
-    lanes = rows.groupBy("lane").agg(size).withColumn("before", _size_before("lane.stream", "lane"))
-    lanes = materialize(lanes, "lanes")
-    within = rows.withColumn("offset", _size_before("lane", "lot", "size"))
-    placed = within.join(lanes.drop("size"), "lane")
-    placed = placed.withColumn("offset", F.col("before") + F.col("offset"))
-    return placed, lanes.groupBy("lane.stream").agg(size)
-
-
-def _pool_small_sources(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    largest = totals.orderBy(F.desc("size"), "stream").limit(MAX_STREAMS).toDF("stream", "own_size")
-    marked = rows.join(F.broadcast(largest), F.col("source").eqNullSafe(F.col("stream")), "left")
-    stream = F.when(F.col("own_size").isNull(), POOLED).otherwise(F.col("stream"))
-    return marked.select(*rows.columns, stream.alias("stream"))
+    return F.struct("source", F.expr(f"lot div {2**63 // count}").alias("number"))
+
+
+def _stream(source: str) -> Column:
+    """A name in bytes that is never null and sorts like the sources."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit("")).cast("binary")
+
+
+def _quotas_by_size(totals: DataFrame, recipe: Recipe) -> tuple[DataFrame, int, int]:
+    """Each source's `quota` of blocks, the period and the slots. Every such block gets a slot."""
+    total = F.col("total")
+    damped = F.pow(total, float(recipe.size_exponent))
+    largest, corpus = totals.agg(F.max(damped), F.sum(total)).first()
+    damped = damped / F.lit(largest)
+    # A sum of decimals, unlike one of doubles, does not depend on the partitioning.
+    whole = totals.agg(F.sum(damped.cast("decimal(38, 25)")).cast("double")).first()[0]
+    wanted = F.greatest(F.ceil(damped * F.lit(corpus) / F.lit(whole) / recipe.block_size), F.lit(1))
+    supply = F.expr(f"(total * {recipe.max_epochs} - 1) div {recipe.block_size} + 1")
+    quotas = totals.select("stream", "total", F.least(wanted, supply).alias("quota"))
+    quotas, quota = materialize(quotas, "quotas"), F.col("quota")
+    slots = quotas.agg(F.sum(quota)).first()[0] or 0
+    return quotas.withColumns({"share": quota, "weight": quota / slots}), slots, slots
+
+
+def _quotas_by_weight(totals: DataFrame, recipe: Recipe) -> tuple[DataFrame, int, int]:
+    """The same for the recipe's sources. A `quota` counts the blocks released before the end."""
+    found = totals.collect()
+    shares = whole_shares([recipe.weights[row.source] for row in found])
+    period = sum(shares)
+    supply = (-(-row.total * recipe.max_epochs // recipe.block_size) for row in found)
+    ends = (blocks * period // share for blocks, share in zip(supply, shares, strict=True))
+    slots = min(ends, default=0)
+    columns = [
+        [row.stream for row in found],
+        [row.total for row in found],
+        [-(-slots * share // period) for share in shares],
+        [str(share) for share in shares],
+        [share / period for share in shares],
+    ]
+    return local_table(totals.sparkSession, columns, _SOURCES), period, slots
 
 
 def _size_before(group: str, *order: str) -> Column:

@@ -102,12 +102,12 @@ def _blocks(streams: DataFrame, period: int, length: int) -> DataFrame:
                 yield Block.of(stream, block, int(share), period)
 
     first = F.explode(F.sequence(F.lit(0), F.col("quota") - 1, F.lit(length))).alias("first")
-    runs = streams.where("quota > 0").select("stream", F.col("share").cast("string"), "quota", first)
+    runs = streams.where("quota > 0").select("stream", "share", "quota", first)
     return _map_rows(_dealt_by(runs, "stream", "first"), expand, _BLOCKS)
 
 
 def _fill_spans(blocks: DataFrame, length: int) -> DataFrame:
-    """Give each block a `slot` from the start of its `span` on, past the end if there is no room."""
+    """Give each block a `slot` from the start of its `span` on, past the end if need be."""
 
     def fill(rows: Iterator[tuple]) -> Iterator[tuple]:
         for span, members in groupby(rows, itemgetter(0)):

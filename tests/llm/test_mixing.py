@@ -9,7 +9,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmart.llm.assembly import mixing
 from reelmart.llm.assembly.mixing import Recipe, mix_documents, schedule_mixture
 from reelmart.llm.assembly.pfair import Block, earliest_deadline_first, timetable, whole_shares
 from tests.comparison import tuples
@@ -100,14 +99,25 @@ def test_default_weights_thin_out_a_large_source_and_spare_the_small(spark):
     assert Counter(row.source for row in drawn) == {"large": 733, "medium": 100, "tiny": 1}
 
 
-def test_a_long_tail_of_sources_shares_one_stream(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_STREAMS", 2)
+def test_each_source_of_a_long_tail_has_its_own_weight(spark):
     sizes = {"large": 20, None: 10} | {f"site {number}": 1 for number in range(10)}
     recipe = Recipe(size_exponent=1, block_size=1)
     drawn = schedule_mixture(one_byte_documents(spark, sizes), recipe).collect()
     assert Counter(row.source for row in drawn) == sizes
     assert sorted(row.slot for row in drawn) == list(range(40))
-    assert {row.weight for row in drawn if row.source != "large"} == {0.25}
+    assert all(row.weight == sizes[row.source] / 40 for row in drawn)
+
+
+def test_sources_of_one_size_are_kept_whole_however_many(spark):
+    sizes = {f"site {number}": 3 for number in range(20_000)}
+    recipe = Recipe(size_exponent=0.5, block_size=1)
+    drawn = schedule_mixture(one_byte_documents(spark, sizes), recipe).collect()
+    assert len(drawn) == 60_000
+    assert Counter(row.source for row in drawn) == sizes
+    assert sorted(row.slot for row in drawn) == list(range(60_000))
+    for row in drawn:
+        assert row.weight == 1 / 20_000
+        assert row.block * 20_000 == row.release <= row.slot < row.deadline == row.release + 20_000
 
 
 def test_odd_rows_are_laid_end_to_end_whatever_the_partitioning(odd_docs, configure):
