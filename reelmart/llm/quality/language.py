@@ -12,6 +12,7 @@ from reelmart.llm.common.arrays import flat_values, offsets_of, ranges, run_star
 from reelmart.llm.common.tasks import (
     Columns,
     documents_as_bytes,
+    local_table,
     map_batches,
     sliced,
     text_bytes,
@@ -31,7 +32,6 @@ WINDOWS_AT_ONCE = 2048
 MIN_HIDDEN, MAX_HIDDEN = 8, 64
 
 MAX_EXAMPLES = 10_000
-EXCERPT_CHARACTERS = 600
 TRAINING_STEPS = 250
 TRAINING_WINDOWS = 48
 TRAINING_RATE = 0.03
@@ -70,32 +70,30 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    excerpt_characters: int = EXCERPT_CHARACTERS,
     hidden: int | None = None,
     steps: int = TRAINING_STEPS,
 ) -> LanguageModel:
     """Learn the values of `lang` from at most `max_examples` documents.
 
-    Each gives `excerpt_characters` from a random place in its text, which bounds the sample.
+    Training windows are drawn from anywhere in their texts, and only those windows are collected.
     Rows with a null `lang` or without a letter teach nothing. Languages are shown equally often,
     so a rare one is not drowned out. The same rows give the same model however they are laid out.
     """
-    text = F.col("text").cast("string")
-    room = F.greatest(F.length(text) - excerpt_characters + 1, F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash(text), room) + 1, excerpt_characters)
     labeled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-        "doc_id", F.col("lang").cast("string"), excerpt.alias("text")
+        "doc_id", F.col("lang").cast("string"), _key(), F.length(text_bytes()).alias("length")
     )
-    sample = balanced_sample(labeled, "lang", max_examples).withColumn("text", text_bytes())
-    examples = sample.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    sample = balanced_sample(labeled, "lang", max_examples)
+    examples = sample.toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
     languages, sizes = np.unique(examples["lang"].to_numpy(), return_counts=True)
     hidden = hidden or min(max(2 * len(languages), MIN_HIDDEN), MAX_HIDDEN)
     network = ByteTagger.random(hidden, max(len(languages), 1))
     if len(languages) > 1:
-        data, offsets = flat_values(examples["text"].combine_chunks(), np.uint8)
         optimizer, random = Adam(network.parameters, TRAINING_RATE, steps), np.random.default_rng(0)
-        for _ in range(steps):
-            optimizer.step(network.gradients(*_training_windows(data, offsets, sizes, random)))
+        classes = random.integers(len(sizes), size=steps * TRAINING_WINDOWS)
+        drawn = examples.take(offsets_of(sizes)[classes] + random.integers(sizes[classes]))
+        windows = _read_windows(docs, drawn, classes, random)
+        for batch in windows.to_batches(TRAINING_WINDOWS):
+            optimizer.step(network.gradients(*_training_windows(batch, random)))
     return LanguageModel(tuple(languages) or (UNDETERMINED,), network)
 
 
@@ -149,6 +147,11 @@ def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
+def _key() -> Column:
+    """Finds a sampled text again, even if its id is null or repeated."""
+    return F.xxhash64("doc_id", text_bytes()).alias("key")
+
+
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> Columns:
         pooled = model.pooled(texts)
@@ -173,17 +176,28 @@ def _text_windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
         yield owners[some], _symbols(data, starts[some], offsets[owners[some] + 1])
 
 
+def _read_windows(
+    docs: DataFrame, drawn: pa.Table, classes: np.ndarray, random: np.random.Generator
+) -> pa.Table:
+    """For each drawn example in turn, its `label` and a window from a random place as `text`."""
+    starts = random.integers(np.maximum(drawn["length"].to_numpy() - WINDOW + 1, 1))
+    columns = [np.arange(len(drawn)), classes, drawn["key"], starts]
+    places = local_table(docs.sparkSession, columns, "turn long, label long, key long, start int")
+    found = docs.select(_key(), text_bytes().alias("text")).join(F.broadcast(places), "key")
+    window = F.substring("text", F.col("start") + 1, WINDOW).alias("text")
+    windows = found.select("turn", "label", window).distinct()
+    return windows.toArrow().sort_by("turn").combine_chunks()
+
+
 def _training_windows(
-    data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+    windows: pa.RecordBatch, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Random windows with the class of each byte, from excerpts sorted by class.
+    """The symbols of one step's windows, with the class of each byte.
 
     Some are cut short like the end of a text, and a quarter go over into another window.
     """
-    classes = random.integers(len(sizes), size=TRAINING_WINDOWS)
-    rows = offsets_of(sizes)[classes] + random.integers(sizes[classes])
-    firsts, ends = offsets[rows], offsets[rows + 1]
-    starts = firsts + random.integers(np.maximum(ends - firsts - WINDOW, 1))
+    data, offsets = flat_values(windows["text"], np.uint8)
+    classes, starts, ends = windows["label"].to_numpy(), offsets[:-1], offsets[1:]
     lengths = random.integers(4, 3 * WINDOW, TRAINING_WINDOWS)
     symbols = _symbols(data, starts, np.minimum(ends, starts + lengths))
     switched = np.arange(WINDOW)[:, None] >= random.integers(1, 4 * WINDOW, TRAINING_WINDOWS)

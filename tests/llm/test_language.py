@@ -61,6 +61,15 @@ def test_unseen_texts_are_identified_even_in_a_rare_language(spark, model):
     assert keep_languages(docs, model, {"east"}).count() == 40
 
 
+def test_every_part_of_a_long_text_is_learned_from(spark):
+    # Each made-up text changes its letter every 5,000 characters.
+    letters = {"north": "abcd", "south": "wxyz"}
+    rows = [(None, "".join(c * 5000 for c in own), lang, None) for lang, own in letters.items()]
+    model = train_language_model(table(spark, rows * 2, DOCUMENTS), steps=100)
+    pooled = model.pooled(pa.array([c.encode() * 64 for c in "abcdwxyz"]))
+    assert min(pooled[:4, 0].min(), pooled[4:, 1].min()) > 0.9
+
+
 def test_the_whole_text_decides_and_spans_show_where_it_changes(spark, model):
     source = random.Random(4)
     opening, rest = prose(source, 10_000, "north"), prose(source, 40_000, "south")
