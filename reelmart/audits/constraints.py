@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import timestamp_text
 from reelmart.functions.rules import declared_rules
 from reelmart.model.tables import TIME, ForeignKey, Table
+from reelmart.operators.hot_keys import count_by_key
 from reelmart.operators.rowsets import union_all
 from reelmart.sources.tables import Tables
 
@@ -41,7 +42,7 @@ def _duplicates(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFram
         is_time = table.schema[name].dataType == TIME
         return timestamp_text(F.col(name)) if is_time else F.col(name).cast("string")
 
-    counts = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    counts = count_by_key(rows.dropna(subset=list(key)), key).withColumnRenamed("count", "n_rows")
     return counts.where(F.col("n_rows") > 1).select(
         F.lit(table.name).alias("table_name"),
         F.lit(",".join(key)).alias("key_columns"),

@@ -1,7 +1,7 @@
-"""Finding the keys that hold a large part of a table, and joining on them without a straggler."""
+"""Finding the keys that hold a large part of a table; joining and counting without a straggler."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,9 @@ MAX_SALTED_KEYS = 100
 # A table with fewer bytes than this per row of one group is too small to be worth a sample.
 BYTES_PER_ROW = 100
 
+# A task that counts keys is given as many rows as this many groups at the limit.
+GROUPS_PER_TASK = 5
+
 Join = Callable[[DataFrame, DataFrame, str, DataFrame], DataFrame]
 
 
@@ -60,5 +63,23 @@ def join_plain(rows: DataFrame, table: DataFrame, key: str, source: DataFrame) -
     return rows.join(table, key)
 
 
+def count_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The exact `count` of rows per value of a `key` that may have as many values as rows.
+
+    Ids take a few bytes in a shuffle but about a hundred in a hash table, so adaptive execution,
+    which merges partitions by their bytes, would give one task many millions of them. A large table
+    is therefore dealt over a number of tasks that follows its row count. Hot values stay out of
+    that shuffle: every task that reads them adds up its own share first.
+    """
+    limit = _group_limit(rows)
+    if estimated_bytes(rows) < BYTES_PER_ROW * limit:
+        return rows.groupBy(*key).count()
+    tasks = max(math.ceil(rows.count() / (GROUPS_PER_TASK * limit)), 1)
+    hashed = F.xxhash64(*key)
+    is_hot = hashed.isin(*crowded_values(rows, hashed, MAX_SALTED_KEYS))
+    dealt = rows.where(~is_hot).select(*key).repartition(tasks, *key)
+    return dealt.groupBy(*key).count().unionByName(rows.where(is_hot).groupBy(*key).count())
+
+
 def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))

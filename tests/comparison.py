@@ -32,6 +32,18 @@ def rows_scanned(result: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows the shuffles of a plan without adaptive execution write."""
+    result.collect()
+    pending, total = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def query_duckdb(source_dir: str, statement: str) -> list[tuple]:
     with open_duckdb(source_dir) as connection:
         return connection.sql(with_shared_terms(statement)).fetchall()
